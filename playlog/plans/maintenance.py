@@ -1,0 +1,18 @@
+"""Keeping a store fast after many small loads."""
+
+from __future__ import annotations
+
+from playlog.plans.run import log_counts
+from playlog.sources.store import Table
+
+
+def compact(table: Table) -> int:
+    """Rewrite a table's many appended files as few well-sized ones, and return its row count.
+
+    A table with a time key is laid out in time order, so that merges can skip most of its files.
+    """
+    rows, spec = table.read(), table.spec
+    rows = rows.repartitionByRange(spec.time_key) if spec.time_key else rows.hint("rebalance")
+    row_count = table.replace(rows)
+    log_counts(f"compact {spec.name}", {"rows": row_count})
+    return row_count

@@ -1,0 +1,62 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The file system that holds ``root``, reached with the session's own credentials."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def matching(self, pattern: str) -> list[str]:
+        found = self._system.globStatus(self._path(pattern)) or []
+        return sorted(found[index].getPath().toString() for index in range(len(found)))
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that readers see whole or not at all. An existing file is an error."""
+        draft = self._path(f"{path}.{uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+            self._system.delete(draft, False)
+            raise FileExistsError(path)
+
+    def move(self, source: str, target: str) -> None:
+        self._system.mkdirs(self._path(target).getParent())
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Cannot move {source} to {target}.")
+
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """An unused folder name below ``parent``; the first write into it creates the folder."""
+        folder = f"{parent}/{prefix}{uuid4().hex}"
+        self._own.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that :meth:`new_folder` of this object named. Any other one stays."""
+        if folder in self._own:
+            self._system.delete(self._path(folder), True)
+            self._own.remove(folder)

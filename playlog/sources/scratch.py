@@ -1,0 +1,54 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playlog.sources.files import Files
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="playlog-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return _local_folder()
+
+
+class Scratch:
+    """A new folder within the shared one. In a ``with`` block, it is removed at the end."""
+
+    def __init__(self, spark: SparkSession):
+        parent = shared_folder(spark)
+        self._files = Files(spark, parent)
+        self.folder = self._files.new_folder(parent, "playlog-")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._files.discard(self.folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and read them from Parquet from here on.
+
+        This cuts the lineage, and the optimizer learns their true size before it picks a join.
+        """
+        folder = self._files.new_folder(self.folder, "rows-")
+        rows.write.parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like :meth:`Scratch.keep`, for rows that a returned DataFrame will still have to read."""
+    return Scratch(rows.sparkSession).keep(rows)
