@@ -49,7 +49,7 @@ def listeners_with_similar_library(played: DataFrame, threshold: float = 0.3) ->
 
 
 def artists_heard_together(played: DataFrame, links: DataFrame, min_baskets: int = 50) -> DataFrame:
-    """Pairs and triples of lead artists that share many baskets, a basket being a listener's day."""
+    """Pairs and triples of lead artists that share many baskets. A basket is a listener's day."""
     dated = played.where("played_at is not null")
     counts = count_plays(dated, "listener_id", local_date("played_at").alias("day"))
     baskets = skew_join(counts, lead_links(links), "track_id").selectExpr(

@@ -48,7 +48,8 @@ def popularity_when_played(
     played: DataFrame, links: DataFrame, artist_pages: DataFrame
 ) -> DataFrame:
     """How mainstream each listener's month was, by the leads' popularity at the time of a play."""
-    observed = _observations(artist_pages, "id is not null and popularity is not null", "popularity")
+    rated = "id is not null and popularity is not null"
+    observed = _observations(artist_pages, rated, "popularity")
     heard = skew_join(played.where("played_at is not null"), lead_links(links), "track_id")
     return (
         as_of_join(heard, "played_at", observed, "fetched_at", "artist_id")

@@ -1,4 +1,4 @@
-"""How far the store can be trusted: missed plays, overstated time, failing polls, broken keys."""
+"""How far the store can be trusted: missed plays, overstated time and failing polls."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlog.analytics.credits import lead_credits
 from playlog.functions.times import year_and_month
 from playlog.operators.cleaning import REPLAY_WINDOW_MS
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import skew_join, union_all
 from playlog.operators.timeline import SLICE_MS, gaps
 from playlog.sources.pages import PAGE_LIMIT, page_sizes
 from playlog.sources.scratch import materialize
@@ -24,13 +24,15 @@ def reconcile_history(
     Plays are compared within time slices. A stored play near an edge appears in both slices, so
     that each exported play finds its closest stored neighbours in a single sorted pass.
     """
-    exported = history_plays.select(*_PLAY).distinct()
-    reach = ", ".join(f"floor((unix_timestamp {side} {tolerance_ms}) / {SLICE_MS})" for side in "-+")
-    timeline = played.selectExpr(
-        *_PLAY, "unix_timestamp as stored_ms", f"explode(sequence({reach})) as slice"
-    ).unionByName(
-        exported.selectExpr("*", "null as stored_ms", f"floor(unix_timestamp / {SLICE_MS}) as slice")
+    earliest, own, latest = (
+        f"floor((unix_timestamp + {shift}) / {SLICE_MS})"
+        for shift in (-tolerance_ms, 0, tolerance_ms)
     )
+    stored = played.selectExpr(
+        *_PLAY, "unix_timestamp as stored_ms", f"explode(sequence({earliest}, {latest})) as slice"
+    )
+    exported = history_plays.select(*_PLAY).distinct().selectExpr("*", f"{own} as slice")
+    timeline = union_all([stored, exported])
     same_track = "partition by listener_id, track_id, slice order by unix_timestamp"
     distance = f"""least(unix_timestamp - max(stored_ms) over ({same_track}),
                          min(stored_ms) over ({same_track} desc) - unix_timestamp,

@@ -98,7 +98,9 @@ def album_totals(played: DataFrame, tracks: DataFrame) -> DataFrame:
             F.expr("sum(plays * duration_ms) as ms"),
         )
         .groupBy("album_id", "tracks_heard")
-        .agg(F.expr("count(*) as listeners"), F.expr("sum(plays) as plays"), F.expr("sum(ms) as ms"))
+        .agg(
+            F.expr("count(*) as listeners"), F.expr("sum(plays) as plays"), F.expr("sum(ms) as ms")
+        )
     )
     return (
         albums.join(by_coverage, "album_id", "left")

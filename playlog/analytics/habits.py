@@ -78,7 +78,8 @@ def monthly_discoveries(played: DataFrame, links: DataFrame) -> DataFrame:
         .selectExpr("listener_id", "artist_id", "year", "month")
         .distinct()
     )
-    last_heard = "lag(year * 12 + month) over (partition by listener_id, artist_id order by year, month)"
+    same_artist = "partition by listener_id, artist_id order by year, month"
+    last_heard = f"lag(year * 12 + month) over ({same_artist})"
     return (
         heard.selectExpr("*", f"year * 12 + month - {last_heard} as months_since")
         .groupBy("listener_id", "year", "month")

@@ -16,7 +16,7 @@ _LARGE_CAST = 16
 
 
 def _collaborator_counts(credited: DataFrame) -> DataFrame:
-    """Each artist's number of distinct ``collaborators``, for links with their track's ``cast_size``.
+    """Each artist's number of distinct ``collaborators``, from links with a ``cast_size``.
 
     Artists who are in exactly the same large casts form a circle, for which the members of these
     casts are listed only once. Partners from small casts are added unless that list has them.

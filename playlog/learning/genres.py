@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +12,17 @@ from playlog.analytics.credits import lead_links
 from playlog.functions.values import all_finite
 from playlog.learning.scores import report_scores
 from playlog.operators.joins import skew_join
-from playlog.schemas import ARTIST, AUDIO_FEATURES, SOUND_MEASURES, TRACK_ARTIST
+from playlog.schemas import ARTIST, AUDIO_FEATURES, SOUND_MEASURES, TRACK_ARTIST, TableSpec
 from playlog.sources.scratch import materialize
 from playlog.sources.store import Store
 
-GENRE_MODEL = "artist_genre"
+# One row per genre. The weights follow SOUND_MEASURES.
+GENRE_WEIGHTS = TableSpec(
+    "genre_weights",
+    {"genre": "string", "intercept": "double", "weights": "array<double>"},
+    key=("genre",),
+    area="models",
+)
 
 
 def artist_sounds(artists: DataFrame, links: DataFrame, features: DataFrame) -> DataFrame:
@@ -35,32 +41,42 @@ def artist_sounds(artists: DataFrame, links: DataFrame, features: DataFrame) ->
     return labelled.join(sounds, "artist_id")
 
 
-def fit_genres(training: DataFrame) -> PipelineModel:
-    """A multinomial logistic regression that adds ``predicted_genre`` to artists' sounds."""
+def fit_genres(training: DataFrame) -> DataFrame:
+    """The weights of a multinomial logistic regression from sound to ``known_genre``."""
     genres = StringIndexer(inputCol="known_genre", outputCol="label").fit(training)
-    stages = [
-        VectorAssembler(inputCols=SOUND_MEASURES, outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-4),
-        IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres.labels),
-    ]
-    return Pipeline(stages=stages).fit(genres.transform(training))
+    vectors = VectorAssembler(inputCols=SOUND_MEASURES, outputCol="features").transform(training)
+    regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-4)
+    fitted = regression.fit(genres.transform(vectors))
+    model = {
+        "genre": genres.labels,
+        "intercept": fitted.interceptVector.toArray(),
+        "weights": fitted.coefficientMatrix.toArray().tolist(),
+    }
+    return training.sparkSession.createDataFrame(pa.table(model))
+
+
+def predict_genres(sounds: DataFrame, model: DataFrame) -> DataFrame:
+    """Each artist's most likely genre; null if the model knows none."""
+    terms = " + ".join(f"g.weights[{axis}] * {name}" for axis, name in enumerate(SOUND_MEASURES))
+    scored = f"transform(genres, g -> struct(g.intercept + {terms} as score, g.genre as genre))"
+    genres = model.selectExpr("collect_list(struct(*))").scalar()
+    return sounds.withColumn("genres", genres).selectExpr(
+        "artist_id", "known_genre", f"array_max({scored}).genre as predicted_genre"
+    )
 
 
 def learn_genres(store: Store) -> DataFrame:
     """Fit and save the model, and predict the genre of the held-out and the untagged artists."""
     sounds = materialize(artist_sounds(*map(store.read, (ARTIST, TRACK_ARTIST, AUDIO_FEATURES))))
     is_training = F.expr("known_genre is not null and not held_out")
-    training, wanted = sounds.where(is_training), sounds.where(~is_training)
+    training, model = sounds.where(is_training), store.table(GENRE_WEIGHTS)
     commonest = training.agg(F.mode("known_genre", deterministic=True)).first()[0]
-    if commonest is None:
-        return wanted.selectExpr("artist_id", "known_genre", "string(null) as predicted_genre")
+    model.replace(GENRE_WEIGHTS.empty(store.spark) if commonest is None else fit_genres(training))
 
-    model = fit_genres(training)
-    store.save_model(GENRE_MODEL, model.save)
-    predicted = model.transform(wanted).select("artist_id", "known_genre", "predicted_genre")
+    predicted = predict_genres(sounds.where(~is_training), model.read())
     accuracies = [
         F.avg((F.col("known_genre") == guess).cast("int"))
         for guess in (F.col("predicted_genre"), commonest)
     ]
-    report_scores(store, GENRE_MODEL, "accuracy", *predicted.agg(*accuracies).first())
+    report_scores(model, "accuracy", *predicted.agg(*accuracies).first())
     return predicted

@@ -90,9 +90,10 @@ def recommend(store: Store, cutoff: datetime, places: int = 10) -> DataFrame:
         heard = run.keep(artist_plays(played.where(is_early), links))
         popular = run.start(lambda: run.keep(popular_candidates(heard, places)))
         baseline = run.start(lambda: hits(best_unheard(popular.result(), heard, places)))
-        store.table(ARTIST_NEIGHBOURS).replace(fit_neighbours(heard))
-        candidates = taste_candidates(heard, store.read(ARTIST_NEIGHBOURS)).union(popular.result())
+        model = store.table(ARTIST_NEIGHBOURS)
+        model.replace(fit_neighbours(heard))
+        candidates = taste_candidates(heard, model.read()).union(popular.result())
         store.table(RECOMMENDATIONS).replace(best_unheard(candidates, heard, places))
         recommended = store.read(RECOMMENDATIONS)
-        report_scores(store, ARTIST_NEIGHBOURS.name, "hits", hits(recommended), baseline.result())
+        report_scores(model, "hits", hits(recommended), baseline.result())
     return recommended

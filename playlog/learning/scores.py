@@ -6,19 +6,16 @@ from collections.abc import Mapping
 from typing import Any
 
 from playlog.plans.run import log_counts
-from playlog.sources.store import Store
+from playlog.sources.store import Table
 
 
-def report_scores(
-    store: Store, model: str, metric: str, score: float | None, baseline: float | None
-) -> None:
-    """Log a saved model's score beside that of a naive baseline, and note both in its versions."""
+def report_scores(model: Table, metric: str, score: float | None, baseline: float | None) -> None:
+    """Log a saved model's score beside that of a naive baseline, and note both in its table."""
     scores = {"metric": metric, "model": score, "baseline": baseline}
-    versions = store.model_versions(model)
-    latest = versions.latest()
-    versions.add(latest, latest.folders, scores=scores)
-    log_counts(model, scores)
+    latest = model.versions.latest()
+    model.versions.add(latest, latest.folders, scores=scores)
+    log_counts(model.spec.name, scores)
 
 
-def latest_scores(store: Store, model: str) -> Mapping[str, Any]:
-    return store.model_versions(model).latest().notes["scores"]
+def latest_scores(model: Table) -> Mapping[str, Any]:
+    return model.versions.latest().notes["scores"]

@@ -97,13 +97,15 @@ def learn_skips(store: Store, entries: DataFrame, cutoff: datetime) -> DataFrame
         plays = history_plays(entries, "platform", "reason_start", "shuffle", "skipped")
         plays = scratch.keep(plays.drop("played_at"))
         labelled = plays.where(is_early).where("skipped is not null")
-        store.table(SKIP_EFFECTS).replace(fit_effects(labelled, scratch))
+        model = store.table(SKIP_EFFECTS)
+        model.replace(fit_effects(labelled, scratch))
         predicted = materialize(
-            with_skip_probability(plays.where(~is_early), store.read(SKIP_EFFECTS)).select(
+            with_skip_probability(plays.where(~is_early), model.read()).select(
                 "file_id", "entry_index", "skipped", "skip_probability"
             )
         )
-        compared = predicted.withColumn("rate", labelled.selectExpr("avg(int(skipped))").scalar())
+        rate = labelled.selectExpr("avg(int(skipped))").scalar()
+        tested = predicted.where("skipped is not null").withColumn("rate", rate)
         losses = [f"-avg(ln(if(skipped, {p}, 1 - {p})))" for p in ("skip_probability", "rate")]
-        report_scores(store, SKIP_EFFECTS.name, "log loss", *compared.selectExpr(*losses).first())
+        report_scores(model, "log loss", *tested.selectExpr(*losses).first())
     return predicted

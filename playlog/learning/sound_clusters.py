@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ SOUND_CLUSTERS = TableSpec(
 )
 
 _AXES = range(len(SOUND_MEASURES))
+_ATTEMPTS = 5
 
 
 def _standardised(scaling: Row) -> Column:
@@ -57,6 +58,24 @@ def assign_clusters(features: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def _fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """K-means over the distinct points, weighted by their copies.
+
+    Once in a while a cluster runs empty; the fit then starts over from other seeds.
+    """
+    with Scratch(points.sparkSession) as scratch:
+        distinct = scratch.keep(points.groupBy("point").count())
+        distinct = distinct.withColumn("features", array_to_vector("point"))
+        for seed in range(_ATTEMPTS):
+            # Only the row solver copes with fewer points than clusters.
+            k_means = KMeans(k=clusters, weightCol="count", seed=seed, tol=0.01, solver="row")
+            model = k_means.setPredictionCol("cluster_no").fit(distinct)
+            sizes = model.summary.clusterSizes
+            if all(sizes) or sum(sizes) < clusters:
+                break
+    return model
+
+
 def learn_clusters(store: Store, clusters: int = 8) -> DataFrame:
     """Fit and save k-means clusters; return each track's cluster and distance to its mean."""
     measured = store.read(AUDIO_FEATURES).where(all_finite(SOUND_MEASURES))
@@ -69,14 +88,8 @@ def learn_clusters(store: Store, clusters: int = 8) -> DataFrame:
         return measured.selectExpr("track_id", "0 as cluster_no", "0d as distance")
 
     points = measured.select("track_id", _standardised(scaling))
-    points = points.withColumn("features", array_to_vector("point"))
-    with Scratch(store.spark) as scratch:
-        # Equal points become one weighted point, so that copies cannot seed several clusters.
-        distinct = scratch.keep(points.groupBy("point").count())
-        means_model = KMeans(k=clusters, weightCol="count", seed=1, tol=0.01).fit(
-            distinct.withColumn("features", array_to_vector("point"))
-        )
-    assigned = means_model.setPredictionCol("cluster_no").transform(points)
+    vectors = points.withColumn("features", array_to_vector("point"))
+    assigned = _fit(points, clusters).transform(vectors)
 
     centre = f"array({', '.join(f'avg(point[{axis}])' for axis in _AXES)}) as centre"
     model = assigned.groupBy("cluster_no").agg(F.expr(centre))

@@ -29,6 +29,4 @@ def load_features(
         unanswered = answers.where("status = 'missing'")
         run.start_counted("unanswered", store.table(UNANSWERED_TRACKS).replace, unanswered)
         answered = answers.where("status != 'missing'")
-        merge = stage_and_merge(store, AUDIO_FEATURES, answered, run_time)
-        run.counts |= {"inserted": merge.inserted, "updated": merge.updated}
-        return merge
+        return stage_and_merge(store, AUDIO_FEATURES, answered, run_time)

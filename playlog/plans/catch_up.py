@@ -16,7 +16,7 @@ from playlog.operators.cleaning import (
 from playlog.operators.cursors import stored_cursors, under_moving_cursor
 from playlog.operators.joins import skew_join
 from playlog.plans.load import PER_PAGE, Load, make_ready
-from playlog.schemas import ARTIST_PAGES, PLAY_PAGES, PLAYED
+from playlog.schemas import PLAY_PAGES, PLAYED
 from playlog.sources.inputs import read_input
 from playlog.sources.lookups import Lookup, RecordedLookup
 from playlog.sources.scratch import materialize
@@ -32,12 +32,13 @@ def catch_up(
 ) -> DataFrame:
     """Store the plays that a run after each landed page would have stored.
 
-    Every page is cleaned alone, and its listener's cursor moves before their next page. Returns
-    the added plays, each with the ``page_id`` that stored it and that run's ``cursor_before``.
+    Every page is cleaned alone, and its listener's cursor moves before their next page. All runs
+    are merged together, so a track gets only its last run's values, and the stamps of one load.
+    Returns the added plays with the ``page_id`` that stored them and that run's ``cursor_before``.
     """
     store = Store(spark, store_folder)
     make_ready(store)
-    lookup = artist_lookup or RecordedLookup(read_input(spark, landing, ARTIST_PAGES))
+    lookup = artist_lookup or RecordedLookup(landing)
     with Load(store, "catch up", run_time) as load:
         cursors = load.start(load.keep, stored_cursors(store.read(PLAYED)).drop("stored_plays"))
         landed = load.read_pages(read_input(spark, landing, PLAY_PAGES))

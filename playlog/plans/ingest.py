@@ -13,7 +13,7 @@ from playlog.operators.cleaning import judge_plays, newest_tracks
 from playlog.operators.cursors import after_cursor
 from playlog.plans.load import Load, LoadResult, OnMerged, load_state, make_ready
 from playlog.plans.monthly import rebuild_monthly
-from playlog.schemas import ARTIST_PAGES, NEW_PLAYS, PLAY_PAGES, PLAYED, PLAYED_RAW, TableSpec
+from playlog.schemas import NEW_PLAYS, PLAY_PAGES, PLAYED, PLAYED_RAW, TableSpec
 from playlog.sources.inputs import read_input
 from playlog.sources.lookups import Lookup, RecordedLookup
 from playlog.sources.store import Store
@@ -56,20 +56,33 @@ def ingest(
     with Load(store, "ingest", run_time) as load:
         if not resumed and not hand_off_new_plays(load, read_input(spark, landing, PLAY_PAGES)):
             return LoadResult(store, counts=load.counts)
-        lookup = artist_lookup or RecordedLookup(read_input(spark, landing, ARTIST_PAGES))
+        lookup = artist_lookup or RecordedLookup(landing)
         _stage_handoff(load, NEW_PLAYS, lookup)
         return replace(load.merge(on_merged), resumed=resumed)
 
 
 def ingest_and_rebuild(
-    spark: SparkSession, landing: str, store_folder: str, run_time: datetime, zone: str = UTC
+    spark: SparkSession,
+    landing: str,
+    store_folder: str,
+    run_time: datetime,
+    zone: str = UTC,
+    artist_lookup: Lookup | None = None,
 ) -> LoadResult:
     """Run the scheduled load and, only if it succeeds, rebuild the monthly table."""
-    result = ingest(spark, landing, store_folder, run_time)
+    result = ingest(spark, landing, store_folder, run_time, artist_lookup)
     rebuild_monthly(spark, store_folder, run_time, zone)
     return result
 
 
+def receive_handoff(store: Store, plays: DataFrame) -> int:
+    """Take over flat play rows from another task, for :func:`load_handoff`; return their count."""
+    handoff = store.table(PLAYED_RAW)
+    if not handoff.is_empty():
+        raise FileExistsError(f"An earlier hand-off is still waiting in {handoff.folder}.")
+    return handoff.replace(plays)
+
+
 def load_handoff(
     spark: SparkSession, store_folder: str, run_time: datetime, artist_lookup: Lookup
 ) -> LoadResult:

@@ -152,16 +152,20 @@ class Load(Run):
         self.start(self._stage, TRACK_ARTIST, links)
 
     def merge(self, on_merged: OnMerged | None = None) -> LoadResult:
-        """Check the staging tables, write the four merges at once and publish them in order."""
+        """Check the staging tables, then publish their merges in order.
+
+        The files of all four merges are written while the check runs. If it fails, none of them
+        is published, and the load does not count as staged.
+        """
         self.wait()
-        self._record("staged")
         store = self.store
         staged = {spec: store.read(spec.staging) for spec in MERGE_ORDER}
-        require_valid(staged, store)
         prepared = [
             self.start(prepare_merge, store.table(spec), rows, self.run_time)
             for spec, rows in staged.items()
         ]
+        require_valid(staged, store)
+        self._record("staged")
         merges = [future.result() for future in prepared]
         for merge in merges:
             merge.publish()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playlog.operators.checks import dangling_ids, foreign_key_columns
 from playlog.operators.joins import union_all
 from playlog.operators.merge import new_rows, upserted_rows
-from playlog.plans.run import count_rows
+from playlog.plans.run import Run, count_rows
 from playlog.schemas import TableSpec
 from playlog.sources.store import Store, Table, Version
 
@@ -112,9 +112,18 @@ def prepare_merge(table: Table, staged: DataFrame, run_time: datetime) -> Merge:
     return Merge(table, base, kept, changed, row_count - updated, updated)
 
 
+def merge_staged(store: Store, spec: TableSpec, run_time: datetime) -> Merge:
+    """Check the keys and required values of one staging table, and merge it."""
+    staged = store.read(spec.staging)
+    with Run(store.spark, f"merge {spec.name}") as run:
+        run.start(require_valid, {spec: staged})
+        merge = prepare_merge(store.table(spec), staged, run_time)
+        run.wait()
+        run.counts |= {"inserted": merge.inserted, "updated": merge.updated}
+        return merge.publish()
+
+
 def stage_and_merge(store: Store, spec: TableSpec, rows: DataFrame, run_time: datetime) -> Merge:
-    """Load a single table: replace its staging table, check keys and required values, merge."""
+    """Load a single table through a fresh staging table."""
     store.table(spec.staging).replace(rows)
-    staged = store.read(spec.staging)
-    require_valid({spec: staged})
-    return prepare_merge(store.table(spec), staged, run_time).publish()
+    return merge_staged(store, spec, run_time)

@@ -10,14 +10,7 @@ from playlog.plans.ingest import hand_off_new_plays
 from playlog.plans.load import Load
 from playlog.plans.quarantine import REJECTED_ITEMS, quarantine
 from playlog.queries.trial import RUN_TIME, trial_store
-from playlog.schemas import (
-    ARTIST_PAGES,
-    FEATURE_PAGES,
-    NEW_PLAYS,
-    PLAY_PAGES,
-    PLAYED,
-    TRACK_PAGES,
-)
+from playlog.schemas import ARTIST_PAGES, FEATURE_PAGES, NEW_PLAYS, PLAY_PAGES, PLAYED, TRACK_PAGES
 from playlog.sources import history, pages
 from playlog.sources.inputs import read_input, read_inputs
 

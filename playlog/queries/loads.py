@@ -17,16 +17,9 @@ from playlog.plans.load import MERGE_ORDER
 from playlog.plans.merging import Merge
 from playlog.queries import merges, preparation
 from playlog.queries.extraction import HISTORY_PLAYS_SQL, NEW_PLAYS_SQL
-from playlog.queries.trial import RUN_TIME, recorded, trial_store
-from playlog.schemas import (
-    ARTIST,
-    ARTIST_PAGES,
-    PLAYED,
-    PLAYED_RAW,
-    TRACK,
-    TRACK_ARTIST,
-    TRACK_PAGES,
-)
+from playlog.queries.trial import RUN_TIME, trial_store
+from playlog.schemas import PLAYED, PLAYED_RAW, TRACK
+from playlog.sources.lookups import RecordedLookup
 
 
 def _load_sql(tracks: str, plays: str, row_order: str, links: str) -> str:
@@ -175,14 +168,14 @@ def _merge_totals(run_no: int, merge: Merge) -> DataFrame:
 def load_pending_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hand-off, run again an hour later without one, and count what each run changed."""
     store = trial_store(spark, data_dir, *MERGE_ORDER, PLAYED_RAW)
-    lookup = recorded(spark, data_dir, ARTIST_PAGES)
+    lookup = RecordedLookup(data_dir)
     totals = [
         _merge_totals(run_no, merge)
         for run_no, run_time in enumerate([RUN_TIME, RUN_TIME + timedelta(hours=1)], start=1)
         for merge in load_handoff(spark, store.folder, run_time, lookup).merges
     ]
-    counts = ("rows_before", "inserted", "updated", "rows_after")
-    return union_all(totals).groupBy("run_no", "table_name").agg(*[F.max(c).alias(c) for c in counts])
+    counts = [F.max(n).alias(n) for n in ("rows_before", "inserted", "updated", "rows_after")]
+    return union_all(totals).groupBy("run_no", "table_name").agg(*counts)
 
 
 HANDOFF_TOTALS_SQL = f"""
@@ -204,8 +197,8 @@ UNION ALL SELECT 2, table_name, rows_after, 0, 0, rows_after FROM totals
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all exported history, and list every row that this inserted or changed."""
     store = trial_store(spark, data_dir, *MERGE_ORDER)
-    lookups = [recorded(spark, data_dir, pages) for pages in (TRACK_PAGES, ARTIST_PAGES)]
-    return backfill(spark, data_dir, store.folder, RUN_TIME, *lookups).changes()
+    lookup = RecordedLookup(data_dir)
+    return backfill(spark, data_dir, store.folder, RUN_TIME, lookup, lookup).changes()
 
 
 _BACKFILLED_PLAYS_SQL = preparation.without_replays_sql(

@@ -14,18 +14,9 @@ from playlog.plans.merging import stage_and_merge
 from playlog.plans.quarantine import REJECTED_ARTISTS, REJECTED_LINKS
 from playlog.queries import preparation
 from playlog.queries.extraction import FEATURE_ENTRIES_SQL
-from playlog.queries.trial import RUN_TIME, RUN_TIME_SQL, recorded, trial_store
-from playlog.schemas import (
-    ARTIST,
-    ARTIST_PAGES,
-    AUDIO_FEATURES,
-    FEATURE_PAGES,
-    PLAYED,
-    TRACK,
-    TRACK_ARTIST,
-    TableSpec,
-)
-from playlog.sources.lookups import ARTISTS
+from playlog.queries.trial import RUN_TIME, RUN_TIME_SQL, trial_store
+from playlog.schemas import ARTIST, AUDIO_FEATURES, PLAYED, TRACK, TRACK_ARTIST, TableSpec
+from playlog.sources.lookups import ARTISTS, RecordedLookup
 from playlog.sources.scratch import materialize
 
 
@@ -99,7 +90,7 @@ def insert_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir, ARTIST, TRACK_ARTIST)
     links = preparation.track_artist_links(spark, data_dir)
     with Load(store, "insert links", RUN_TIME) as load:
-        lookup = recorded(spark, data_dir, ARTIST_PAGES)
+        lookup = RecordedLookup(data_dir)
         answers = load.keep(look_up(links, "artist_id", ARTISTS, lookup))
         judged = materialize(judge_links(storable_links(links), answers, store.read(ARTIST)))
         rejected = new_rows(store.read(TRACK_ARTIST), judged.where("not has_artist"), TRACK_ARTIST)
@@ -127,7 +118,7 @@ MERGED_LINKS_SQL = merged_links_sql(preparation.LINKS_SQL, preparation.ARTIST_AN
 def load_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audio feature table after looking up every stored track."""
     store = trial_store(spark, data_dir, TRACK, AUDIO_FEATURES)
-    load_features(spark, store.folder, RUN_TIME, recorded(spark, data_dir, FEATURE_PAGES))
+    load_features(spark, store.folder, RUN_TIME, RecordedLookup(data_dir))
     return store.read(AUDIO_FEATURES)
 
 

@@ -12,9 +12,10 @@ from playlog.plans.load import MERGE_ORDER
 from playlog.plans.monthly import ARTIST_MONTHLY, rebuild_monthly, refresh_monthly, top_artist
 from playlog.plans.publish import publish_top_artists
 from playlog.queries.loads import HANDOFF_LOAD_SQL, SCHEDULED_LOAD_SQL
-from playlog.queries.trial import LOCAL_ZONE, RUN_TIME, recorded, trial_store
-from playlog.schemas import ARTIST_PAGES, PLAYED, PLAYED_RAW, TRACK, TRACK_ARTIST
+from playlog.queries.trial import LOCAL_ZONE, RUN_TIME, trial_store
+from playlog.schemas import PLAYED, PLAYED_RAW, TRACK, TRACK_ARTIST
 from playlog.sources.inputs import read_inputs
+from playlog.sources.lookups import RecordedLookup
 
 
 def dated_plays_sql(played: str = "played", zone: str = "UTC") -> str:
@@ -95,7 +96,7 @@ def refresh_artist_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rows that loading the hand-off adds or changes, found without a rebuild."""
     store = trial_store(spark, data_dir, *MERGE_ORDER, PLAYED_RAW)
     rebuild_monthly(spark, store.folder, RUN_TIME - timedelta(hours=1))
-    load_handoff(spark, store.folder, RUN_TIME, recorded(spark, data_dir, ARTIST_PAGES))
+    load_handoff(spark, store.folder, RUN_TIME, RecordedLookup(data_dir))
     return refresh_monthly(spark, store.folder, RUN_TIME)
 
 

@@ -14,12 +14,12 @@ from playlog.queries.extraction import (
     TRACK_ENTRIES_SQL,
     json_list_sql,
 )
-from playlog.queries.trial import RUN_TIME, recorded, reported, trial_store
-from playlog.schemas import ARTIST_CSV, ARTIST_PAGES, PLAYED, PLAYED_RAW, TRACK_PAGES
+from playlog.queries.trial import RUN_TIME, reported, trial_store
+from playlog.schemas import ARTIST_CSV, PLAYED, PLAYED_RAW
 from playlog.sources.csv_files import read_csv, write_csv
 from playlog.sources.history import history_entries, history_plays, read_history_files
 from playlog.sources.inputs import read_input
-from playlog.sources.lookups import ARTISTS, TRACKS
+from playlog.sources.lookups import ARTISTS, TRACKS, RecordedLookup
 from playlog.sources.scratch import Scratch
 
 
@@ -108,7 +108,7 @@ def lookup_id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current details of every artist in the hand-off, and which lookups failed."""
     links = track_artist_links(spark, data_dir)
-    return look_up(links, "artist_id", ARTISTS, recorded(spark, data_dir, ARTIST_PAGES))
+    return look_up(links, "artist_id", ARTISTS, RecordedLookup(data_dir))
 
 
 def newest_answers_sql(entries: str, id_column: str = "id") -> str:
@@ -138,7 +138,7 @@ ARTIST_ANSWERS_SQL = artist_answers_sql(LINKS_SQL)
 def lookup_history_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The details of every track that history files name, and which lookups failed."""
     plays = history_plays(history_entries(read_history_files(spark, data_dir)))
-    return look_up(plays, "track_id", TRACKS, recorded(spark, data_dir, TRACK_PAGES))
+    return look_up(plays, "track_id", TRACKS, RecordedLookup(data_dir))
 
 
 HISTORY_TRACKS_SQL = f"""
@@ -190,7 +190,8 @@ WITH split AS (
 ), judged AS (
     SELECT record_id, c, {json_list_sql("c[7]", "$", IMAGES_JSON)} AS images,
            CASE WHEN whole IS NOT TRUE THEN 'bad_record'
-                WHEN list_bool_or([NOT regexp_full_match(x, '-?[0-9]+') OR TRY_CAST(x AS INT) IS NULL
+                WHEN list_bool_or([NOT regexp_full_match(x, '-?[0-9]+')
+                                   OR TRY_CAST(x AS INT) IS NULL
                                    FOR x IN [c[3], c[5]] IF x IS NOT NULL]) THEN 'bad_number'
                 WHEN NOT regexp_full_match(c[4], '\{{("[^"\\]*"(,"[^"\\]*")*)?\}}')
                 THEN 'bad_genres'

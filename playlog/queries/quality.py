@@ -61,7 +61,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that rows waiting for a merge repeat, and whether the repeats disagree."""
     handoff, records = read_inputs(spark, data_dir, PLAYED_RAW, ARTIST_CSV)
     links = cleaning.artist_links(cleaning.complete_tracks(cleaning.newest_tracks(handoff)))
-    artists = materialize(type_artist_records(records).drop("csv_text")).where("status = 'ok'")
+    artists = materialize(type_artist_records(records).drop("csv_text")).where("id is not null")
     return union_all(
         [
             checks.repeated_keys(handoff, PLAYED, ["track_id"]),
@@ -176,7 +176,7 @@ FROM nearest GROUP BY ALL
 
 
 def credited_vs_heard_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per artist, how far crediting whole tracks overstates what exported history says was heard."""
+    """Per artist, how far crediting whole tracks overstates the time that was really heard."""
     plays = history_plays(history_entries(read_history_files(spark, data_dir)), "ms_played")
     return audits.credited_and_heard(plays, *read_inputs(spark, data_dir, TRACK, TRACK_ARTIST))
 

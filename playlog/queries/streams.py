@@ -11,7 +11,7 @@ from playlog.plans.load import MERGE_ORDER
 from playlog.queries import extraction, preparation
 from playlog.queries.monthly import MONTHLY_TOTALS_SQL
 from playlog.queries.reports import SESSIONS_SQL
-from playlog.queries.trial import recorded, trial_store
+from playlog.queries.trial import trial_store
 from playlog.schemas import (
     ARTIST,
     ARTIST_PAGES,
@@ -21,6 +21,7 @@ from playlog.schemas import (
     TRACK,
     TRACK_ARTIST,
 )
+from playlog.sources.lookups import RecordedLookup
 from playlog.streaming import artists, monthly, plays, sessions, trending, uploads
 from playlog.streaming.runner import replay
 
@@ -30,7 +31,7 @@ def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir, *MERGE_ORDER)
     played = store.table(PLAYED)
     before = played.versions.latest()
-    lookup = recorded(spark, data_dir, ARTIST_PAGES)
+    lookup = RecordedLookup(data_dir)
     replay(spark, data_dir, PLAY_PAGES, partial(plays.start, store=store, artist_lookup=lookup))
     return played.read(played.versions.latest().added_since(before))
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from playlog.plans.run import count_rows, log_counts
 from playlog.schemas import TableSpec
-from playlog.sources.inputs import adopt, read_input
-from playlog.sources.lookups import RecordedLookup
+from playlog.sources.inputs import adopt
 from playlog.sources.scratch import Scratch, materialize
 from playlog.sources.store import Store
 
@@ -28,10 +27,6 @@ def trial_store(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Store
     return store
 
 
-def recorded(spark: SparkSession, data_dir: str, pages: TableSpec) -> RecordedLookup:
-    return RecordedLookup(read_input(spark, data_dir, pages))
-
-
 def reported(step: str, rows: DataFrame, **conditions: Column | str) -> DataFrame:
     """Compute rows once, and log how many of them meet each condition."""
     counted, observation = count_rows(rows, **conditions)

@@ -9,7 +9,16 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from playlog.operators.ranking import first_per
-from playlog.schemas import ARTIST, AUDIO_FEATURES, TRACK, TableSpec
+from playlog.schemas import (
+    ARTIST,
+    ARTIST_PAGES,
+    AUDIO_FEATURES,
+    FEATURE_PAGES,
+    TRACK,
+    TRACK_PAGES,
+    TableSpec,
+)
+from playlog.sources.inputs import read_input
 from playlog.sources.pages import flatten_artists, flatten_audio_features, flatten_tracks
 from playlog.sources.scratch import materialize
 from playlog.sources.service import Fetch, RateLimit, fetch_pages
@@ -19,8 +28,9 @@ NEWEST_ANSWER_FIRST = "fetched_at desc, page_id desc, item_index"
 
 @dataclass(frozen=True)
 class Subject:
-    """What is looked up: how its pages are flattened, and the table that the answers are for."""
+    """What is looked up: its pages, how they are flattened, and the table that they are for."""
 
+    pages: TableSpec
     flatten: Callable[[DataFrame], DataFrame]
     table: TableSpec
 
@@ -29,9 +39,9 @@ class Subject:
         return self.table.key[0]
 
 
-TRACKS = Subject(flatten_tracks, TRACK)
-ARTISTS = Subject(flatten_artists, ARTIST)
-FEATURES = Subject(flatten_audio_features, AUDIO_FEATURES)
+TRACKS = Subject(TRACK_PAGES, flatten_tracks, TRACK)
+ARTISTS = Subject(ARTIST_PAGES, flatten_artists, ARTIST)
+FEATURES = Subject(FEATURE_PAGES, flatten_audio_features, AUDIO_FEATURES)
 
 
 class Lookup(Protocol):
@@ -39,17 +49,23 @@ class Lookup(Protocol):
         """For calls (``batch_no``, ``ids``), one flattened row per id that has an answer."""
 
 
+def _newest_answers(calls: DataFrame, pages: DataFrame, subject: Subject) -> DataFrame:
+    """Each asked id's newest entry in the pages, taken whole: older entries fill no gaps."""
+    asked = calls.selectExpr(f"explode(ids) as {subject.id_column}")
+    newest = first_per(subject.flatten(pages), [subject.id_column], NEWEST_ANSWER_FIRST)
+    answers = newest.join(asked, subject.id_column, "left_semi")
+    return answers.drop("page_id", "item_index", "fetched_at")
+
+
 @dataclass(frozen=True)
 class RecordedLookup:
-    """Answers each id with its newest entry in recorded pages. Older entries fill no gaps."""
+    """Answers from the pages that a landing folder holds at the time of asking."""
 
-    pages: DataFrame
+    folder: str
 
     def answer(self, calls: DataFrame, subject: Subject) -> DataFrame:
-        asked = calls.selectExpr(f"explode(ids) as {subject.id_column}")
-        newest = first_per(subject.flatten(self.pages), [subject.id_column], NEWEST_ANSWER_FIRST)
-        answers = newest.join(asked, subject.id_column, "left_semi")
-        return answers.drop("page_id", "item_index", "fetched_at")
+        pages = read_input(calls.sparkSession, self.folder, subject.pages)
+        return _newest_answers(calls, pages, subject)
 
 
 @dataclass(frozen=True)
@@ -62,4 +78,4 @@ class ServiceLookup:
     def answer(self, calls: DataFrame, subject: Subject) -> DataFrame:
         answered = materialize(fetch_pages(calls, self.fetch, self.limit))
         pages = answered.selectExpr("batch_no as page_id", "fetched_at", "body")
-        return RecordedLookup(pages).answer(answered, subject)
+        return _newest_answers(answered, pages, subject)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from time import sleep
 from typing import Any
 
 import pyarrow as pa
@@ -40,7 +40,7 @@ def fetch_pages(requests: DataFrame, fetch: Fetch, limit: RateLimit) -> DataFram
             times, bodies = [], []
             for request in batch.to_pylist():
                 if made and made % limit.calls == 0:
-                    time.sleep(limit.pause_sec)
+                    sleep(limit.pause_sec)
                 bodies.append(fetch(request))
                 times.append(datetime.now(timezone.utc))
                 made += 1
@@ -89,5 +89,5 @@ class HttpFetch:
             except OSError:
                 body = None
             if attempt < self.attempts:
-                time.sleep(wait_sec)
+                sleep(wait_sec)
         return body

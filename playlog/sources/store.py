@@ -6,7 +6,7 @@ write goes to a new folder, and a numbered JSON note then names the folders that
     <store>/tables/played/write=w<id>/part-*.parquet
     <store>/tables/played/_versions/00000007.json
 
-Superseded folders stay in place for readers that still use them; see :meth:`Table.unused_folders`.
+Superseded folders stay in place for readers that still use them; see :meth:`Store.unused_folders`.
 A store has one writing job at a time.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -155,12 +155,6 @@ class Table:
             for path in self.paths(base.folders):
                 self._files.discard(path)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded and failed writes, for a retention job to expire between runs."""
-        used = {folder.split("/")[0] for folder in self.versions.latest().folders}
-        written = self._files.matching(f"{self.folder}/{_WRITE_PREFIX}*")
-        return [path for path in written if path.rsplit("/", 1)[1] not in used]
-
 
 class Store:
     """A folder of tables: the stored ones, staging, hand-off, quarantine and statistics."""
@@ -177,24 +171,16 @@ class Store:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def save_model(self, name: str, save: Callable[[str], None]) -> None:
-        """Let ``save`` write a model to a new folder, which then becomes the current one."""
-        folder = self._files.new_folder(f"{self.folder}/models/{name}", _WRITE_PREFIX)
-        save(folder)
-        versions = self.model_versions(name)
-        versions.add(versions.latest(), [folder.rsplit("/", 1)[1]])
-
-    def model_folder(self, name: str) -> str:
-        """The folder of the model that was last saved under a name."""
-        folders = self.model_versions(name).latest().folders
-        if not folders:
-            raise FileNotFoundError(f"No model {name} has been saved in {self.folder}.")
-        return f"{self.folder}/models/{name}/{folders[0]}"
-
-    def model_versions(self, name: str) -> VersionLog:
-        return VersionLog(self._files, f"{self.folder}/models/{name}/_versions")
-
     def create_tables(self) -> None:
         """Create those of the five stored tables that are missing."""
         for spec in STORED_TABLES:
             self.table(spec).create()
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded and failed writes, for a retention job to expire between runs."""
+        unused = []
+        for versions in self._files.matching(f"{self.folder}/*/*/_versions"):
+            used = {f.split("/")[0] for f in VersionLog(self._files, versions).latest().folders}
+            written = self._files.matching(f"{versions.rsplit('/', 1)[0]}/{_WRITE_PREFIX}*")
+            unused += [path for path in written if path.rsplit("/", 1)[1] not in used]
+        return unused
