@@ -9,9 +9,10 @@ from playlog.analytics.credits import count_plays, lead_links
 from playlog.functions.times import local_date
 from playlog.functions.values import all_finite
 from playlog.operators.graphs import propagate_labels
+from playlog.operators.itemsets import frequent_sets
 from playlog.operators.joins import skew_join
 from playlog.operators.neighbours import nearest_neighbours
-from playlog.operators.overlap import frequent_combinations, most_similar, similar_pairs
+from playlog.operators.overlap import most_similar, similar_pairs
 from playlog.schemas import SOUND_MEASURES
 from playlog.sources.scratch import materialize
 
@@ -52,11 +53,11 @@ def artists_heard_together(played: DataFrame, links: DataFrame, min_baskets: int
     """Pairs and triples of lead artists that share many baskets. A basket is a listener's day."""
     dated = played.where("played_at is not null")
     counts = count_plays(dated, "listener_id", local_date("played_at").alias("day"))
-    baskets = skew_join(counts, lead_links(links), "track_id").selectExpr(
-        "artist_id as set_id", "concat(listener_id, ':', unix_date(day)) as member"
+    contents = skew_join(counts, lead_links(links), "track_id").selectExpr(
+        "concat(listener_id, ':', unix_date(day)) as basket", "artist_id as item"
     )
-    return frequent_combinations(materialize(baskets.distinct()), min_baskets).selectExpr(
-        "array_join(set_ids, ',') as artist_set", "size(set_ids) as set_size", "shared as baskets"
+    return frequent_sets(materialize(contents.distinct()), min_baskets).selectExpr(
+        "array_join(items, ',') as artist_set", "size(items) as set_size", "baskets"
     )
 
 

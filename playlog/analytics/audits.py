@@ -33,9 +33,9 @@ def reconcile_history(
     )
     exported = history_plays.select(*_PLAY).distinct().selectExpr("*", f"{own} as slice")
     timeline = union_all([stored, exported])
-    same_track = "partition by listener_id, track_id, slice order by unix_timestamp"
-    distance = f"""least(unix_timestamp - max(stored_ms) over ({same_track}),
-                         min(stored_ms) over ({same_track} desc) - unix_timestamp,
+    window = "partition by listener_id, track_id, slice order by unix_timestamp, stored_ms"
+    distance = f"""least(unix_timestamp - lag(stored_ms) ignore nulls over ({window}),
+                         lead(stored_ms) ignore nulls over ({window}) - unix_timestamp,
                          {tolerance_ms}) as distance"""
     return (
         timeline.selectExpr("*", distance)

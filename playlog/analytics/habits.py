@@ -19,17 +19,16 @@ def session_summaries(
 ) -> DataFrame:
     """One row per session, with its span, its plays, its distinct tracks and its length."""
     slots = number_sessions(slot_spans(played, pause_ms), pause_ms).drop("plays")
-    counts = count_plays(with_slot(played, pause_ms), "listener_id", "slot")
-    timed = skew_join(counts, durations(tracks), "track_id", "left")
+    timed = skew_join(with_slot(played, pause_ms), durations(tracks), "track_id", "left")
     return (
         skew_join(timed, slots, ["listener_id", "slot"])
         .groupBy("listener_id", "session_no")
         .agg(
             F.expr("min(start_ms) as start_ms"),
             F.expr("max(end_ms) as end_ms"),
-            F.expr("sum(plays) as plays"),
+            F.expr("count(*) as plays"),
             F.expr("count(distinct track_id) as tracks"),
-            F.expr("sum(plays * coalesce(duration_ms, 0)) div 1000 as sec_listened"),
+            F.expr("sum(coalesce(duration_ms, 0)) div 1000 as sec_listened"),
         )
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,11 @@ from playlog.plans import ingest, monthly, publish
 from playlog.plans.artist_csv import stage_artist_records
 from playlog.plans.audio_features import load_features
 from playlog.plans.backfill import backfill
+from playlog.plans.catalog import refresh_catalog
 from playlog.plans.catch_up import catch_up
 from playlog.plans.maintenance import compact
-from playlog.plans.merging import merge_staged
+from playlog.plans.merging import ConstraintError, merge_staged
+from playlog.plans.quarantine import quarantine_summary
 from playlog.queries.catalog import QUERIES
 from playlog.session import build_session
 from playlog.sources.csv_files import read_csv
@@ -30,6 +32,8 @@ from playlog.streaming import artists, plays, sessions, trending, uploads
 from playlog.streaming import monthly as live_monthly
 from playlog.streaming.runner import read_landing
 
+log = logging.getLogger("playlog")
+
 _STORED = {spec.name: spec for spec in schemas.STORED_TABLES}
 
 _PUBLISHED = {
@@ -71,6 +75,14 @@ _OPTIONS = {
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "see list-queries"},
 }
 
+_COMMANDS: dict[str, Callable[..., None]] = {}
+
+
+def command(function: Callable[..., None]) -> Callable[..., None]:
+    """Offer ``run_some_job`` as the command ``some-job``."""
+    _COMMANDS[function.__name__.removeprefix("run_").replace("_", "-")] = function
+    return function
+
 
 def _deliver(rows: DataFrame, out: str | None) -> None:
     if out:
@@ -79,17 +91,20 @@ def _deliver(rows: DataFrame, out: str | None) -> None:
         rows.show(truncate=60)
 
 
+@command
 def run_adopt(spark: SparkSession, data: str, store: str) -> None:
     """Start a store from existing Parquet tables, without copying them."""
     adopt(Store(spark, store), data)
 
 
+@command
 def run_ingest(spark: SparkSession, landing: str, store: str, run_time: datetime) -> None:
     """Load the landed plays that are newer than the stored ones."""
     while ingest.ingest(spark, landing, store, run_time).resumed:
-        logging.getLogger(__name__).info("Finished a stopped load; going on with the new pages.")
+        log.info("Finished a stopped load; going on with the new pages.")
 
 
+@command
 def run_ingest_and_rebuild(
     spark: SparkSession, landing: str, store: str, run_time: datetime, zone: str
 ) -> None:
@@ -97,11 +112,13 @@ def run_ingest_and_rebuild(
     ingest.ingest_and_rebuild(spark, landing, store, run_time, zone)
 
 
+@command
 def run_catch_up(spark: SparkSession, landing: str, store: str, run_time: datetime) -> None:
     """Load a backlog of polls as if each had been loaded on its own."""
     catch_up(spark, landing, store, run_time)
 
 
+@command
 def run_load_handoff(
     spark: SparkSession, landing: str, store: str, run_time: datetime, csv: str | None
 ) -> None:
@@ -111,6 +128,7 @@ def run_load_handoff(
     ingest.load_handoff(spark, store, run_time, RecordedLookup(landing))
 
 
+@command
 def run_load_artist_csv(spark: SparkSession, landing: str, store: str, run_time: datetime) -> None:
     """Stage landed artist CSV records, and merge them if they pass the checks."""
     target = Store(spark, store)
@@ -118,6 +136,7 @@ def run_load_artist_csv(spark: SparkSession, landing: str, store: str, run_time:
     merge_staged(target, schemas.ARTIST, run_time)
 
 
+@command
 def run_backfill(
     spark: SparkSession,
     history: str,
@@ -134,21 +153,31 @@ def run_backfill(
     backfill(spark, history, store, run_time, lookup, lookup, listener, export)
 
 
+@command
+def run_refresh_catalog(spark: SparkSession, landing: str, store: str, run_time: datetime) -> None:
+    """Look up all stored tracks and their artists again."""
+    refresh_catalog(spark, store, run_time, RecordedLookup(landing), RecordedLookup(landing))
+
+
+@command
 def run_audio_features(spark: SparkSession, landing: str, store: str, run_time: datetime) -> None:
     """Look up and merge the audio features of all stored tracks."""
     load_features(spark, store, run_time, RecordedLookup(landing))
 
 
+@command
 def run_rebuild_monthly(spark: SparkSession, store: str, run_time: datetime, zone: str) -> None:
     """Replace the monthly table of listening time per listener and artist."""
     monthly.rebuild_monthly(spark, store, run_time, zone)
 
 
+@command
 def run_refresh_monthly(spark: SparkSession, store: str, run_time: datetime) -> None:
     """Apply the loads since its last update to the monthly table."""
     monthly.refresh_monthly(spark, store, run_time)
 
 
+@command
 def run_top_artist(
     spark: SparkSession,
     store: str,
@@ -161,11 +190,13 @@ def run_top_artist(
     _deliver(monthly.top_artist(spark, store, year, month, listener), out)
 
 
+@command
 def run_publish(spark: SparkSession, store: str, product: str) -> None:
     """Replace one of the tables that other tools read."""
-    _PUBLISHED[product](Store(spark, store))
+    _PUBLISHED[product](Store.existing(spark, store))
 
 
+@command
 def run_stream(
     spark: SparkSession,
     job: str,
@@ -181,54 +212,61 @@ def run_stream(
     start(stream, Store(spark, store), *lookups, interval=interval).awaitTermination()
 
 
+@command
+def run_quarantine(spark: SparkSession, store: str, out: str | None) -> None:
+    """Count the quarantined input by kind and reason."""
+    _deliver(quarantine_summary(Store.existing(spark, store)), out)
+
+
+@command
 def run_compact(spark: SparkSession, store: str, table: str) -> None:
     """Rewrite a table's many small files as few large ones."""
-    compact(Store(spark, store).table(_STORED[table]))
+    compact(Store.existing(spark, store).table(_STORED[table]))
 
 
+@command
 def run_unused_folders(spark: SparkSession, store: str) -> None:
     """List the folders that no current table uses. Nothing is deleted."""
     for folder in Store(spark, store).unused_folders():
         print(folder)
 
 
+@command
 def run_query(spark: SparkSession, name: str, data: str, out: str | None) -> None:
     """Run a report, or try out a job, without changing the data."""
     _deliver(QUERIES[name](spark, data), out)
 
 
+@command
 def run_list_queries() -> None:
     """List the queries and what they return."""
     for name, query in QUERIES.items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-_COMMANDS = {
-    name.removeprefix("run_").replace("_", "-"): function
-    for name, function in list(globals().items())
-    if name.startswith("run_")
-}
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="playlog", description="Load and analyse listening history.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in _COMMANDS.items():
-        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for option in inspect.signature(function).parameters:
             if option != "spark":
-                command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+                subparser.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
-    command = _COMMANDS[options.pop("command")]
+    run = _COMMANDS[options.pop("command")]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("playlog").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     if "run_time" in options:
         options["run_time"] = options["run_time"] or utc_now()
-    if "spark" in inspect.signature(command).parameters:
+    if "spark" in inspect.signature(run).parameters:
         options["spark"] = SparkSession.getActiveSession() or build_session()
-    command(**options)
+    try:
+        run(**options)
+    except (ConstraintError, FileExistsError, FileNotFoundError) as error:
+        log.error("%s", error)
+        return 1
     return 0

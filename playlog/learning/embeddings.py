@@ -42,13 +42,11 @@ def _neighbourhoods(played: DataFrame) -> DataFrame:
 
 def _smooth(neighbours: DataFrame, components: list[str]) -> DataFrame:
     """Each track's weighted sum of the given components of its neighbours, scaled to length 1."""
-    sums = ", ".join(f"sum(weight * {component})" for component in components)
-    return (
-        neighbours.groupBy("track_id")
-        .agg(F.expr(f"array({sums}) as total"))
-        .selectExpr("*", "sqrt(aggregate(total, 0d, (squares, x) -> squares + x * x)) as length")
-        .selectExpr("track_id", "transform(total, x -> float(try_divide(x, length))) as embedding")
-    )
+    sums = {f"x{axis}": f"sum(weight * {value})" for axis, value in enumerate(components)}
+    length = f"nullif(sqrt({' + '.join(f'{x} * {x}' for x in sums)}), 0) as length"
+    scaled = f"array({', '.join(f'float({x} / length)' for x in sums)}) as embedding"
+    totals = neighbours.groupBy("track_id").agg(*[F.expr(f"{s} as {x}") for x, s in sums.items()])
+    return totals.selectExpr("*", length).selectExpr("track_id", scaled)
 
 
 def learn_embeddings(store: Store, dimensions: int = 48, steps: int = 2) -> DataFrame:

@@ -12,7 +12,7 @@ from playlog.functions.times import as_utc
 from playlog.learning.scores import report_scores
 from playlog.operators.joins import skew_join
 from playlog.operators.overlap import most_similar
-from playlog.operators.ranking import number_in_order, top_per
+from playlog.operators.ranking import number_rows, top_per
 from playlog.plans.run import Run
 from playlog.schemas import PLAYED, TRACK_ARTIST, TableSpec
 from playlog.sources.store import Store
@@ -52,7 +52,7 @@ def fit_neighbours(heard: DataFrame, neighbours: int = 20) -> DataFrame:
 def popular_candidates(heard: DataFrame, places: int) -> DataFrame:
     """Score, for each listener, so many of the most popular artists that ``places`` are unheard."""
     audiences = heard.groupBy("artist_id").count()
-    chart = number_in_order(audiences, [F.desc("count"), "artist_id"], "rank")
+    chart = number_rows(audiences.orderBy(F.desc("count"), "artist_id"), "rank")
     wanted = heard.groupBy("listener_id").count()
     wanted = wanted.selectExpr("listener_id", f"explode(sequence(0, count + {places - 1})) as rank")
     return skew_join(wanted, chart, "rank").select(

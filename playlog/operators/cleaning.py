@@ -74,25 +74,23 @@ def storable_links(links: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return first_per(links, TRACK_ARTIST.key, ", ".join([*per, "artist_position"])).drop(*per)
 
 
-def replay_marks(
-    plays: DataFrame, window_ms: int = REPLAY_WINDOW_MS, per: Sequence[str] = ()
-) -> DataFrame:
+def _replays(plays: DataFrame, window_ms: int, per: Sequence[str]) -> DataFrame:
     """The milliseconds at which a listener played a track again less than a window later.
 
-    ``replays`` counts the replays in that millisecond, and ``replayed_ms`` is the latest play that
-    one of them repeats. Copies of a play are counted up before anything is sorted.
+    Copies of a play are counted up before anything is sorted.
     """
-    listener = [*per, "listener_id"]
-    instants = plays.groupBy(*listener, "track_id", "unix_timestamp").agg(
+    same_track = [*per, "listener_id", "track_id"]
+    instants = plays.groupBy(*same_track, "unix_timestamp").agg(
         F.expr(f"if({window_ms} > 0, count(*) - 1, 0) as copies")
     )
     return (
-        with_previous(instants, [*listener, "track_id"], window_ms - 1, ["unix_timestamp"])
+        with_previous(instants, same_track, window_ms - 1, ["unix_timestamp"])
         .where("follows or copies > 0")
-        .groupBy(*listener, "unix_timestamp")
-        .agg(
-            F.expr("sum(copies + int(follows)) as replays"),
-            F.expr("max(if(copies > 0, unix_timestamp, previous_unix_timestamp)) as replayed_ms"),
+        .selectExpr(
+            *same_track,
+            "unix_timestamp",
+            "copies + int(follows) as replays",
+            "if(copies > 0, unix_timestamp, previous_unix_timestamp) as replayed_ms",
         )
     )
 
@@ -103,16 +101,21 @@ def judge_plays(
     window_ms: int = REPLAY_WINDOW_MS,
     per: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each play's ``verdict``, and the columns of :func:`replay_marks` where it is marked.
+    """Give each play a ``verdict``, in place of its track's details.
 
     The verdict is ``no_track`` if its track is not among the clean ``tracks``; ``replay`` if one of
     the listener's replays marks its millisecond, whatever their tracks; and ``kept`` otherwise.
-    The track's details are dropped from wide play rows.
+    A marked millisecond has its number of ``replays``, and the latest play that one of them
+    repeats as ``replayed_ms``.
     """
     plays = plays.drop(*(name for name in NAME_IN_PLAY.values() if name != "track_id"))
     known = tracks.selectExpr(*per, "id as track_id", "true as _known")
     matched = skew_join(plays, known, [*per, "track_id"], "left")
-    marks = replay_marks(matched.where("_known"), window_ms, per)
+    marks = (
+        skew_join(_replays(plays, window_ms, per), known, [*per, "track_id"])
+        .groupBy(*per, *PLAYED.key)
+        .agg(F.expr("sum(replays) as replays"), F.expr("max(replayed_ms) as replayed_ms"))
+    )
     return skew_join(matched, marks, [*per, *PLAYED.key], "left").selectExpr(
         *plays.columns,
         "replays",

@@ -29,17 +29,18 @@ def all_cursors(played: DataFrame, listeners: DataFrame) -> DataFrame:
     )
 
 
-def after_cursor(plays: DataFrame, played: DataFrame) -> DataFrame:
-    """The landed plays above their listener's cursor, each from the first page that delivered it.
+def with_cursor(plays: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Add the listener's ``cursor_ms``, and ``is_new`` for plays above it or without a cursor."""
+    joined = skew_join(plays, cursors, "listener_id", "left")
+    return joined.selectExpr("*", "coalesce(unix_timestamp > cursor_ms, true) as is_new")
 
-    A stored play older than every landed one can hold nothing back, so the scan skips those.
-    """
-    oldest = plays.select(F.min("unix_timestamp")).scalar()
-    cursors = stored_cursors(played.where(F.col("unix_timestamp") >= oldest))
+
+def after_cursor(plays: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The landed plays above their listener's cursor, each from the first page that has it."""
     delivery = "rank() over (partition by listener_id, unix_timestamp, track_id order by page_id)"
     return (
-        skew_join(plays, cursors, "listener_id", "left")
-        .where("cursor_ms is null or unix_timestamp > cursor_ms")
+        with_cursor(plays, cursors)
+        .where("is_new")
         .selectExpr(*plays.columns, f"{delivery} as _delivery")
         .where("_delivery = 1")
         .drop("_delivery")

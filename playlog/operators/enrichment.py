@@ -9,7 +9,7 @@ from playlog.functions.values import all_filled
 from playlog.operators.joins import skew_join
 from playlog.operators.merge import new_rows
 from playlog.operators.ranking import number_rows
-from playlog.schemas import ARTIST
+from playlog.schemas import ARTIST, TRACK_ARTIST
 from playlog.sources.lookups import Lookup, Subject
 
 # The most ids that the service accepts in one call.
@@ -21,7 +21,7 @@ def id_batches(rows: DataFrame, column: str, batch_size: int = BATCH_SIZE) -> Da
     if batch_size < 1:
         raise ValueError(f"A batch must hold at least one id, not {batch_size}.")
     ids = rows.select(column).where(f"{column} is not null").distinct()
-    return number_rows(ids, column, "_number").selectExpr(
+    return number_rows(ids, "_number").selectExpr(
         column, f"_number div {batch_size} as batch_no", f"int(_number % {batch_size}) as slot"
     )
 
@@ -35,12 +35,9 @@ def look_up(
     the subject's table requires, and ``complete`` otherwise.
     """
     id_column = subject.id_column
-    ids = rows.selectExpr(f"{column} as {id_column}").where(f"{id_column} is not null").distinct()
-    calls = (
-        id_batches(ids, id_column, batch_size)
-        .groupBy("batch_no")
-        .agg(F.expr(f"sort_array(collect_list({id_column})) as ids"))
-    )
+    batches = id_batches(rows, column, batch_size).withColumnRenamed(column, id_column)
+    ids = batches.select(id_column)
+    calls = batches.groupBy("batch_no").agg(F.expr(f"collect_list({id_column}) as ids"))
     answers = lookup.answer(calls, subject)
     values = [name for name in answers.columns if name != id_column]
     judged = answers.withColumn("_complete", all_filled(subject.table.required))
@@ -48,8 +45,16 @@ def look_up(
     return ids.join(judged, id_column, "left").selectExpr(id_column, f"{status} as status", *values)
 
 
-def judge_links(links: DataFrame, artist_answers: DataFrame, artists: DataFrame) -> DataFrame:
-    """Add ``has_artist``: false where a link's artist is not stored and its lookup has failed."""
-    failed = artist_answers.where("status != 'complete'").select("id")
-    unknown = new_rows(artists, failed, ARTIST).selectExpr("id as artist_id", "false as has_artist")
-    return skew_join(links, unknown, "artist_id", "left").fillna({"has_artist": True})
+def failed_lookups(answers: DataFrame) -> DataFrame:
+    """The ids without a complete answer, with their status as the ``reason``."""
+    return answers.where("status != 'complete'").withColumnRenamed("status", "reason")
+
+
+def split_links(
+    links: DataFrame, artist_answers: DataFrame, artists: DataFrame, stored_links: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The links whose artist is stored or was just found, and the new links to other artists."""
+    unknown = new_rows(artists, failed_lookups(artist_answers), ARTIST).selectExpr("id artist_id")
+    orphans = skew_join(links, unknown, "artist_id", "left_semi")
+    accepted = skew_join(links, unknown, "artist_id", "left_anti")
+    return accepted, new_rows(stored_links, orphans, TRACK_ARTIST)

@@ -22,9 +22,15 @@ def _rows_with_staged_keys(stored: DataFrame, staged: DataFrame, spec: TableSpec
     return stored.join(staged, list(spec.key), "left_semi")
 
 
-def new_rows(stored: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFrame:
-    """The staged rows whose key is not stored yet."""
-    return staged.join(_rows_with_staged_keys(stored, staged, spec), list(spec.key), "left_anti")
+def new_rows(
+    stored: DataFrame, staged: DataFrame, spec: TableSpec, doubtful: DataFrame | None = None
+) -> DataFrame:
+    """The staged rows whose key is not stored yet.
+
+    A caller who knows that only some ``doubtful`` staged rows can be stored has only these checked.
+    """
+    found = _rows_with_staged_keys(stored, staged if doubtful is None else doubtful, spec)
+    return staged.join(found, list(spec.key), "left_anti")
 
 
 def upserted_rows(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from playlog.operators.joins import skew_join
 from playlog.operators.ranking import top_per
+from playlog.session import shuffle_partitions
 from playlog.sources.scratch import materialize
 
 _TIERS_PER_DOUBLING = 4
@@ -38,9 +39,9 @@ class _Sets:
 
     def __init__(self, memberships: DataFrame):
         tier = F.expr(f"int({_TIERS_PER_DOUBLING} * log2(count(*))) as tier")
-        self.members = materialize(
-            skew_join(memberships, memberships.groupBy("member").agg(tier), "member")
-        )
+        tiered = skew_join(memberships, memberships.groupBy("member").agg(tier), "member")
+        # The joins multiply these rows, so they are dealt out evenly, however few bytes they take.
+        self.members = materialize(tiered.repartition(shuffle_partitions(tiered.sparkSession)))
         upwards = "over (partition by set_id order by tier desc)"
         self.tiers = materialize(
             self.members.groupBy("set_id", "tier")
@@ -80,26 +81,20 @@ class _Sets:
             .agg(F.expr("count(*) as least_shared"), F.expr(f"count(*) + {unseen} as most_shared"))
         )
 
-    def shared_members(self, pairs: DataFrame) -> DataFrame:
-        """One row per pair and shared member, found by looking up those of the smaller set."""
+    def measure(self, pairs: DataFrame) -> DataFrame:
+        """Exact ``shared`` and ``similarity``, by looking up the members of the smaller set."""
         sides = pairs.selectExpr(
             *_PAIR,
             f"if({_SMALLER_FIRST}, set_id, other_id) as smaller",
             f"if({_SMALLER_FIRST}, other_id, set_id) as larger",
         )
         listed = skew_join(self.members.selectExpr("set_id as smaller", "member"), sides, "smaller")
-        return self.holding(listed, "larger").select(*_PAIR, "member")
-
-    def holding(self, rows: DataFrame, set_column: str) -> DataFrame:
-        """The rows whose ``member`` belongs to the set that ``set_column`` names."""
-        held = self.members.selectExpr(f"set_id as {set_column}", "member")
-        return skew_join(rows, held, [set_column, "member"], "left_semi")
-
-    def measure(self, pairs: DataFrame) -> DataFrame:
-        """The exact ``shared`` members and Jaccard ``similarity`` of pairs."""
-        counted = self.shared_members(pairs).groupBy(*_PAIR).agg(F.expr("count(*) as shared"))
-        return counted.selectExpr(
-            "set_id", "other_id", "shared", f"{_jaccard('shared')} as similarity"
+        held = self.members.selectExpr("set_id as larger", "member")
+        return (
+            skew_join(listed, held, ["larger", "member"], "left_semi")
+            .groupBy(*_PAIR)
+            .agg(F.expr("count(*) as shared"))
+            .selectExpr("set_id", "other_id", "shared", f"{_jaccard('shared')} as similarity")
         )
 
 
@@ -142,29 +137,3 @@ def most_similar(memberships: DataFrame, places: int) -> DataFrame:
     )
     candidates = pairs.where(f"{_jaccard('most_shared')} >= floor")
     return top_per(sets.measure(candidates), ["set_id"], best_first, places)
-
-
-def frequent_combinations(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """All pairs and triples of sets, as sorted ``set_ids``, with at least so many ``shared``.
-
-    A triple is counted only if its three pairs are frequent, and only on the members that its two
-    smallest sets share.
-    """
-    sets = _Sets(memberships)
-    # Sparing all but one of the required members would be correct too, but leave a useless bound.
-    prefix = sets.tiers.where(f"size >= {min_shared} and 2 * rest > {min_shared}")
-    candidates = sets.meet(prefix, prefix, _SMALLER_FIRST).where(f"most_shared >= {min_shared}")
-    together = materialize(sets.shared_members(candidates))
-
-    def frequent(rows: DataFrame, *ids: str) -> DataFrame:
-        return rows.groupBy(*ids).agg(F.expr("count(*) as shared")).where(f"shared >= {min_shared}")
-
-    pairs = materialize(frequent(together, "set_id", "other_id"))
-    onward = pairs.selectExpr("set_id as other_id", "other_id as third_id")
-    closing = pairs.selectExpr("set_id", "other_id as third_id")
-    triangles = skew_join(pairs, onward, "other_id").join(closing, closing.columns, "left_semi")
-    extended = sets.holding(skew_join(together, triangles, ["set_id", "other_id"]), "third_id")
-    triples = frequent(extended, "set_id", "other_id", "third_id")
-    return pairs.selectExpr("sort_array(array(set_id, other_id)) as set_ids", "shared").union(
-        triples.selectExpr("sort_array(array(set_id, other_id, third_id))", "shared")
-    )

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.session import shuffle_partitions
 from playlog.sources.scratch import materialize
 
 
@@ -27,26 +26,18 @@ def first_per(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     return top_per(rows, group, order, 1, "_place").drop("_place")
 
 
-def _number_by_bucket(bucketed: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number rows within each ``_bucket``. Only the buckets' sizes are added up in one place."""
-    sizes = bucketed.groupBy("_bucket").agg(F.expr("count(*) as _size"))
-    offsets = sizes.selectExpr("_bucket", "sum(_size) over (order by _bucket) - _size as _offset")
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return (
-        bucketed.withColumn("_place", place)
-        .join(offsets, "_bucket")
-        .selectExpr("* except (_bucket, _offset, _place)", f"_offset + _place - 1 as {name}")
-    )
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 0 without gaps; sorted rows get their numbers in that order.
 
-
-def number_rows(rows: DataFrame, unique_column: str, name: str) -> DataFrame:
-    """Number rows from 0 without gaps, in an arbitrary order that a retried task reproduces."""
-    buckets = 4 * shuffle_partitions(rows.sparkSession)
-    bucketed = rows.selectExpr("*", f"pmod(xxhash64({unique_column}), {buckets}) as _bucket")
-    return _number_by_bucket(bucketed, [unique_column], name)
-
-
-def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number rows from 0 in a total order. The sampled ranges are written to pin them down."""
-    ranges = rows.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id())
-    return _number_by_bucket(materialize(ranges), order, name)
+    Each partition counts its own rows, and the result is written so that no retry can change it.
+    Only the partitions' sizes are collected, to give each partition its offset.
+    """
+    positions = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    pinned = materialize(rows.withColumns(positions))
+    partitions = pinned.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect()
+    offsets, total = {}, 0
+    for partition, first_id, size in sorted(partitions):
+        offsets[partition] = total - first_id
+        total += size
+    listed = ", ".join(f"{offsets.get(p, 0)}L" for p in range(max(offsets, default=0) + 1))
+    return pinned.selectExpr(*rows.columns, f"_id + array({listed})[_partition] as {name}")

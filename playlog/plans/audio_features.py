@@ -22,7 +22,7 @@ def load_features(
     spark: SparkSession, store_folder: str, run_time: datetime, lookup: Lookup
 ) -> Merge:
     """Look up every stored track and upsert the answers. Tracks without one go to a report."""
-    store = Store(spark, store_folder)
+    store = Store.existing(spark, store_folder)
     store.create_tables()
     with Run(spark, "load audio features") as run:
         answers = run.keep(look_up(store.read(TRACK), "id", FEATURES, lookup), requested="true")

@@ -13,10 +13,10 @@ from playlog.operators.cleaning import (
     newest_tracks,
     storable_plays,
 )
-from playlog.operators.cursors import stored_cursors, under_moving_cursor
-from playlog.operators.joins import skew_join
+from playlog.operators.cursors import under_moving_cursor, with_cursor
+from playlog.plans.cursors import current_cursors
 from playlog.plans.load import PER_PAGE, Load, make_ready
-from playlog.schemas import PLAY_PAGES, PLAYED
+from playlog.schemas import PLAY_PAGES
 from playlog.sources.inputs import read_input
 from playlog.sources.lookups import Lookup, RecordedLookup
 from playlog.sources.scratch import materialize
@@ -40,12 +40,10 @@ def catch_up(
     make_ready(store)
     lookup = artist_lookup or RecordedLookup(landing)
     with Load(store, "catch up", run_time) as load:
-        cursors = load.start(load.keep, stored_cursors(store.read(PLAYED)).drop("stored_plays"))
+        cursors = load.start(current_cursors, store)
         landed = load.read_pages(read_input(spark, landing, PLAY_PAGES))
         tracks = load.keep(newest_tracks(landed, "item_index", PER_PAGE))
-        plays = skew_join(landed, cursors.result(), "listener_id", "left").where(
-            "cursor_ms is null or unix_timestamp > cursor_ms"
-        )
+        plays = with_cursor(landed, cursors.result()).where("is_new")
         judged = load.keep(judge_plays(plays, complete_tracks(tracks), per=PER_PAGE))
         taken = materialize(under_moving_cursor(judged))
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playlog.functions.times import UTC
 from playlog.operators.cleaning import judge_plays, newest_tracks
 from playlog.operators.cursors import after_cursor
+from playlog.plans.cursors import current_cursors
 from playlog.plans.load import Load, LoadResult, OnMerged, load_state, make_ready
 from playlog.plans.monthly import rebuild_monthly
-from playlog.schemas import NEW_PLAYS, PLAY_PAGES, PLAYED, PLAYED_RAW, TableSpec
+from playlog.schemas import NEW_PLAYS, PLAY_PAGES, PLAYED_RAW, TableSpec
 from playlog.sources.inputs import read_input
 from playlog.sources.lookups import Lookup, RecordedLookup
 from playlog.sources.store import Store
@@ -23,7 +24,8 @@ log = logging.getLogger(__name__)
 
 def hand_off_new_plays(load: Load, play_pages: DataFrame) -> int:
     """Write the landed plays above their cursors as the load's hand-off; return their number."""
-    plays = after_cursor(load.read_pages(play_pages), load.store.read(PLAYED))
+    cursors = load.start(current_cursors, load.store)
+    plays = after_cursor(load.read_pages(play_pages), cursors.result())
     load.counts["plays_after_cursor"] = load.store.table(NEW_PLAYS).replace(plays)
     return load.counts["plays_after_cursor"]
 

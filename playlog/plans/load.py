@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from playlog.functions.times import as_utc
 from playlog.operators import cleaning
 from playlog.operators.checks import row_key
-from playlog.operators.enrichment import judge_links, look_up
+from playlog.operators.cursors import with_cursor
+from playlog.operators.enrichment import failed_lookups, look_up, split_links
 from playlog.operators.joins import union_all
 from playlog.operators.ranking import first_per
+from playlog.plans.cursors import current_cursors
 from playlog.plans.merging import Merge, prepare_merge, require_valid
 from playlog.plans.quarantine import (
     REJECTED_ARTISTS,
@@ -144,11 +146,10 @@ class Load(Run):
         self.start(self._stage, ARTIST, answers.where("status = 'complete'"))
         links = cleaning.storable_links(links, per)
         if self.counts["artists_failed"]:
-            failed = answers.where("status != 'complete'").withColumnRenamed("status", "reason")
-            self.set_aside(REJECTED_ARTISTS, failed)
-            judged = judge_links(links, answers, self.store.read(ARTIST))
-            self.set_aside(REJECTED_LINKS, judged.where("not has_artist"), "unknown_artist")
-            links = judged.where("has_artist")
+            self.set_aside(REJECTED_ARTISTS, failed_lookups(answers))
+            stored = map(self.store.read, (ARTIST, TRACK_ARTIST))
+            links, rejected = split_links(links, answers, *stored)
+            self.set_aside(REJECTED_LINKS, rejected, "unknown_artist")
         self.start(self._stage, TRACK_ARTIST, links)
 
     def merge(self, on_merged: OnMerged | None = None) -> LoadResult:
@@ -160,10 +161,7 @@ class Load(Run):
         self.wait()
         store = self.store
         staged = {spec: store.read(spec.staging) for spec in MERGE_ORDER}
-        prepared = [
-            self.start(prepare_merge, store.table(spec), rows, self.run_time)
-            for spec, rows in staged.items()
-        ]
+        prepared = [self.start(self._prepare, spec, rows) for spec, rows in staged.items()]
         require_valid(staged, store)
         self._record("staged")
         merges = [future.result() for future in prepared]
@@ -178,6 +176,16 @@ class Load(Run):
         self._record("merged", handoff=None)
         return LoadResult(store, merges, self.counts)
 
+    def _prepare(self, spec: TableSpec, staged: DataFrame) -> Merge:
+        doubtful = self._late_plays(staged) if spec is PLAYED else None
+        return prepare_merge(self.store.table(spec), staged, self.run_time, doubtful)
+
+    def _late_plays(self, staged: DataFrame) -> DataFrame:
+        """Only plays at or below their cursor can be stored already. Without any, none is read."""
+        late = with_cursor(staged, current_cursors(self.store)).where("not is_new")
+        late = self.keep(late.select(*PLAYED.key), late_plays="true")
+        return late if self.counts["late_plays"] else late.where("false")
+
     def _stage(self, spec: TableSpec, rows: DataFrame) -> None:
         self.counts[f"staged_{spec.name}"] = self.store.table(spec.staging).replace(rows)
 

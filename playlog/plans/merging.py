@@ -26,15 +26,21 @@ class ConstraintError(ValueError):
 def _key_and_value_faults(staged: Mapping[TableSpec, DataFrame]) -> DataFrame:
     keyed = union_all(
         rows.selectExpr(
-            f"concat('{spec.name} ', to_json(struct({', '.join(spec.key)}))) as row_name",
+            f"'{spec.name}' as table_name",
+            *spec.key,
             f"{' or '.join(f'{name} is null' for name in spec.required)} as incomplete",
         )
         for spec, rows in staged.items()
     )
-    fault = """case when bool_or(incomplete) then concat(row_name, ' lacks a required value')
-                    when count(*) > 1 then concat(row_name, ' is repeated')
-               end as fault"""
-    return keyed.groupBy("row_name").agg(F.expr(fault)).select("fault").dropna()
+    keys = sorted({name for spec in staged for name in spec.key})
+    key = f"to_json(struct({', '.join(keys)}))"
+    fault = "if(incomplete, 'lacks a required value', 'is repeated')"
+    return (
+        keyed.groupBy("table_name", *keys)
+        .agg(F.expr("bool_or(incomplete) as incomplete"), F.expr("count(*) as copies"))
+        .where("incomplete or copies > 1")
+        .selectExpr(f"concat_ws(' ', table_name, {key}, {fault}) as fault")
+    )
 
 
 def _foreign_key_faults(staged: Mapping[TableSpec, DataFrame], store: Store) -> list[DataFrame]:
@@ -89,16 +95,19 @@ class Merge:
         return kept.unionByName(self.changed_rows())
 
 
-def prepare_merge(table: Table, staged: DataFrame, run_time: datetime) -> Merge:
+def prepare_merge(
+    table: Table, staged: DataFrame, run_time: datetime, doubtful: DataFrame | None = None
+) -> Merge:
     """Write the files of an upsert or, for a table without stamps, of an insert of new keys.
 
     Stored rows are rewritten only if one of them changes. The staged keys must be unique.
+    For ``doubtful``, see :func:`playlog.operators.merge.new_rows`.
     """
     spec, base = table.spec, table.versions.latest()
     stored, kept = table.read(base.folders), list(base.folders)
     staged = spec.staging.conform(staged)
     if not spec.updatable:
-        added, inserted = table.write(new_rows(stored, staged, spec) if kept else staged)
+        added, inserted = table.write(new_rows(stored, staged, spec, doubtful) if kept else staged)
         return Merge(table, base, kept, added, inserted, updated=0)
 
     changes, observation = count_rows(

@@ -16,9 +16,8 @@ from playlog.functions.times import UTC, as_utc
 from playlog.operators.checks import dangling_ids
 from playlog.operators.joins import skew_join
 from playlog.plans.merging import require_valid
-from playlog.plans.run import Run
+from playlog.plans.run import Run, reported
 from playlog.schemas import ARTIST, PLAYED, STAMPS, TRACK, TRACK_ARTIST, TableSpec
-from playlog.sources.scratch import materialize
 from playlog.sources.store import Store, Table, Version
 
 log = logging.getLogger(__name__)
@@ -77,7 +76,7 @@ def rebuild_monthly(
 
     Artists that the artist table lacks are reported, but keep their rows.
     """
-    store = Store(spark, store_folder)
+    store = Store.existing(spark, store_folder)
     table, sources = store.table(ARTIST_MONTHLY), _current_sources(store)
     base, now = table.versions.latest(), F.lit(as_utc(run_time))
     totals = monthly_totals(_read(store, sources, PLAYED), _credits(store, sources), zone)
@@ -145,7 +144,7 @@ def _earlier_sources(store: Store, note: Mapping[str, int] | None, now: Sources)
     if note is None:
         return None
     earlier = {spec: store.table(spec).versions.at(note[spec.name]) for spec in now}
-    only_added = set(earlier[PLAYED].folders) <= set(now[PLAYED].folders)
+    only_added = now[PLAYED].extends(earlier[PLAYED])
     usable = only_added and all(store.table(spec).can_read(earlier[spec]) for spec in earlier)
     return earlier if usable else None
 
@@ -174,7 +173,7 @@ def refresh_monthly(spark: SparkSession, store_folder: str, run_time: datetime)
     Returns the rows that are new or whose seconds changed. If the table's earlier sources have
     expired or were compacted, the changes are found by comparing with freshly computed totals.
     """
-    store = Store(spark, store_folder)
+    store = Store.existing(spark, store_folder)
     table, now = store.table(ARTIST_MONTHLY), _current_sources(store)
     notes = table.versions.latest().notes
     zone = notes.get("zone", UTC)
@@ -184,7 +183,8 @@ def refresh_monthly(spark: SparkSession, store_folder: str, run_time: datetime)
         else:
             totals = monthly_totals(_read(store, now, PLAYED), _credits(store, now), zone)
             delta = _difference(totals, table.read(), MONTHLY_KEY, "plays", "ms_listened")
-        return add_to_monthly(table, materialize(delta), run_time, sources=_as_note(now), zone=zone)
+        delta = reported("refresh monthly table", delta, rows_touched="true")
+        return add_to_monthly(table, delta, run_time, sources=_as_note(now), zone=zone)
 
 
 def top_artist(
@@ -198,7 +198,7 @@ def top_artist(
 
     Only that month's folder of the monthly table is read. A month without plays gives no rows.
     """
-    store = Store(spark, store_folder)
+    store = Store.existing(spark, store_folder)
     table = store.table(ARTIST_MONTHLY)
     if not table.exists():
         raise FileNotFoundError(f"The monthly table has not been built in {store.folder}.")

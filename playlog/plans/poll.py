@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.operators.cursors import stored_cursors
 from playlog.operators.ranking import number_rows
-from playlog.plans.run import count_rows, log_counts
-from playlog.schemas import PLAY_PAGES, PLAYED
+from playlog.plans.cursors import current_cursors
+from playlog.plans.run import reported
+from playlog.schemas import PLAY_PAGES
 from playlog.sources.files import Files
 from playlog.sources.inputs import input_path, read_input
 from playlog.sources.pages import PAGE_LIMIT
-from playlog.sources.scratch import materialize
 from playlog.sources.service import Fetch, RateLimit, fetch_pages
 from playlog.sources.store import Store
 
@@ -38,16 +37,14 @@ def poll(
     ``fetch`` gets its columns, ``after`` (None for a new listener) and the page's ``limit``.
     A failed call lands too, with a null body, so that the poll health report shows it.
     """
-    cursors = stored_cursors(Store(spark, store_folder).read(PLAYED))
+    cursors = current_cursors(Store(spark, store_folder))
     requests = cursors.selectExpr("listener_id", "cursor_ms as after")
     if accounts is not None:
         requests = accounts.join(requests, "listener_id", "left")
-    requests = number_rows(requests, "listener_id", "page_id").withColumns(
+    requests = number_rows(requests, "page_id").withColumns(
         {"page_id": F.col("page_id") + _next_page_id(spark, landing), "limit": F.lit(PAGE_LIMIT)}
     )
     answers = PLAY_PAGES.conform(fetch_pages(requests, fetch, limit), "after")
-    answers, observation = count_rows(answers, polls="true", unanswered="body is null")
-    pages = materialize(answers)
+    pages = reported("poll", answers, polls="true", unanswered="body is null")
     PLAY_PAGES.conform(pages).write.mode("append").parquet(input_path(landing, PLAY_PAGES))
-    log_counts("poll", observation.get)
     return pages

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.times import as_utc
+from playlog.operators.joins import union_all
 from playlog.plans.merging import prepare_merge
 from playlog.schemas import ARTIST, ARTIST_CSV, HISTORY_FILES, TRACK, TRACK_ARTIST, TableSpec
 from playlog.sources.store import Store
@@ -39,6 +40,17 @@ REJECTED_ENTRIES = _rejects(
     *_HISTORY_ENTRY,
 )
 
+QUARANTINE_TABLES = (
+    REJECTED_ITEMS,
+    REJECTED_TRACKS,
+    REJECTED_ARTISTS,
+    REJECTED_LINKS,
+    REJECTED_ARTIST_ENTRIES,
+    REJECTED_ARTIST_RECORDS,
+    REJECTED_FILES,
+    REJECTED_ENTRIES,
+)
+
 
 def quarantine(
     store: Store, spec: TableSpec, rows: DataFrame, run_time: datetime, reason: str | None = None
@@ -50,3 +62,14 @@ def quarantine(
     added = {"rejected_at": F.lit(as_utc(run_time))} | ({"reason": F.lit(reason)} if reason else {})
     rejects = rows.withColumns(added).fillna("", list(spec.key)).dropDuplicates(list(spec.key))
     return prepare_merge(store.table(spec), rejects, run_time).publish().inserted
+
+
+def quarantine_summary(store: Store) -> DataFrame:
+    """How many rows of each kind lie in quarantine for each reason, and when the last one came."""
+    rejects = union_all(
+        store.read(spec).selectExpr(f"'{spec.name}' as kind", "reason", "rejected_at")
+        for spec in QUARANTINE_TABLES
+    )
+    return rejects.groupBy("kind", "reason").agg(
+        F.expr("count(*) as row_count"), F.expr("max(rejected_at) as last_rejected")
+    )

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from playlog.analytics.credits import count_plays
 from playlog.operators.joins import skew_join, union_all
 from playlog.plans.backfill import backfill
+from playlog.plans.catalog import refresh_catalog
 from playlog.plans.catch_up import catch_up
 from playlog.plans.ingest import ingest, load_handoff
 from playlog.plans.load import MERGE_ORDER
 from playlog.plans.merging import Merge
+from playlog.plans.quarantine import quarantine_summary
 from playlog.queries import merges, preparation
-from playlog.queries.extraction import HISTORY_PLAYS_SQL, NEW_PLAYS_SQL
-from playlog.queries.trial import RUN_TIME, trial_store
+from playlog.queries.extraction import (
+    HISTORY_PLAYS_SQL,
+    NEW_PLAYS_SQL,
+    PAGE_REJECTS_SQL,
+    TRACK_ENTRIES_SQL,
+)
+from playlog.queries.trial import RUN_TIME, RUN_TIME_SQL, trial_store
 from playlog.schemas import PLAYED, PLAYED_RAW, TRACK
 from playlog.sources.lookups import RecordedLookup
 
@@ -213,3 +220,37 @@ WITH found AS MATERIALIZED (FROM ({preparation.HISTORY_TRACKS_SQL}) WHERE status
 {_BACKFILL_LOAD_SQL}
 FROM final_rows WHERE action <> 'unchanged'
 """
+
+
+def refresh_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up all stored tracks again, and list every row that this inserted or changed."""
+    store, lookup = trial_store(spark, data_dir, *MERGE_ORDER), RecordedLookup(data_dir)
+    return refresh_catalog(spark, store.folder, RUN_TIME, lookup, lookup).changes()
+
+
+CATALOG_CHANGES_SQL = f"""
+WITH found AS MATERIALIZED (
+    FROM ({preparation.newest_answers_sql(TRACK_ENTRIES_SQL)})
+    WHERE id IN (SELECT id FROM track) AND {preparation.IS_COMPLETE_TRACK_SQL}),
+{_load_sql("FROM found", "FROM played LIMIT 0", "s.track_id", preparation.links_sql("FROM found"))}
+FROM final_rows WHERE action <> 'unchanged'
+"""
+
+
+def load_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scheduled load, and count what it set aside by kind and reason."""
+    store = trial_store(spark, data_dir, *MERGE_ORDER)
+    ingest(spark, data_dir, store.folder, RUN_TIME)
+    return quarantine_summary(store)
+
+
+QUARANTINE_COUNTS_SQL = f"""
+WITH {SCHEDULED_LOAD_SQL},
+rejects(kind, reason) AS (
+    SELECT 'play_items', reason FROM ({PAGE_REJECTS_SQL})
+    UNION ALL SELECT 'artists', status FROM answers WHERE status <> 'complete'
+    UNION ALL SELECT 'links', 'unknown_artist' FROM merged_links WHERE action = 'rejected'
+    UNION ALL SELECT 'tracks', 'incomplete' FROM ({preparation.NEWEST_TRACKS_SQL})
+              WHERE {preparation.IS_COMPLETE_TRACK_SQL} IS NOT TRUE GROUP BY coalesce(id, ''))
+SELECT *, count(*) AS row_count, {RUN_TIME_SQL} AS last_rejected FROM rejects GROUP BY kind, reason
+"""

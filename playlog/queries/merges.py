@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators.cleaning import storable_links, storable_plays
-from playlog.operators.enrichment import judge_links, look_up
-from playlog.operators.merge import new_rows
+from playlog.operators.enrichment import failed_lookups, look_up, split_links
 from playlog.plans.audio_features import load_features
 from playlog.plans.load import Load
 from playlog.plans.merging import stage_and_merge
@@ -50,8 +49,7 @@ def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir, ARTIST)
     with Load(store, "upsert artists", RUN_TIME) as load:
         answers = load.keep(preparation.enrich_artists(spark, data_dir))
-        failed = answers.where("status != 'complete'").withColumnRenamed("status", "reason")
-        load.set_aside(REJECTED_ARTISTS, failed)
+        load.set_aside(REJECTED_ARTISTS, failed_lookups(answers))
         complete = answers.where("status = 'complete'")
         return stage_and_merge(store, ARTIST, complete, RUN_TIME).rows_after()
 
@@ -88,15 +86,13 @@ MERGED_PLAYS_SQL = merged_plays_sql(preparation.CLEAN_PLAYS_SQL, "row_id")
 def insert_new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link of the hand-off: inserted, ignored as stored, or rejected for an unknown artist."""
     store = trial_store(spark, data_dir, ARTIST, TRACK_ARTIST)
-    links = preparation.track_artist_links(spark, data_dir)
+    links = storable_links(preparation.track_artist_links(spark, data_dir))
+    answers = materialize(look_up(links, "artist_id", ARTISTS, RecordedLookup(data_dir)))
+    accepted, rejected = split_links(links, answers, store.read(ARTIST), store.read(TRACK_ARTIST))
     with Load(store, "insert links", RUN_TIME) as load:
-        lookup = RecordedLookup(data_dir)
-        answers = load.keep(look_up(links, "artist_id", ARTISTS, lookup))
-        judged = materialize(judge_links(storable_links(links), answers, store.read(ARTIST)))
-        rejected = new_rows(store.read(TRACK_ARTIST), judged.where("not has_artist"), TRACK_ARTIST)
         load.set_aside(REJECTED_LINKS, rejected, "unknown_artist")
-        merge = stage_and_merge(store, TRACK_ARTIST, judged.where("has_artist"), RUN_TIME)
-    stored = merge.rows_after(untouched="ignored").join(judged, list(TRACK_ARTIST.key), "left_semi")
+        merge = stage_and_merge(store, TRACK_ARTIST, accepted, RUN_TIME)
+    stored = merge.rows_after(untouched="ignored").join(links, list(TRACK_ARTIST.key), "left_semi")
     return stored.union(TRACK_ARTIST.conform(rejected).withColumn("action", F.lit("rejected")))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlog.operators import cleaning
 from playlog.operators.enrichment import id_batches, look_up
 from playlog.plans.artist_csv import stage_artist_records
+from playlog.plans.run import reported
 from playlog.queries.extraction import (
     ARTIST_ENTRIES_SQL,
     HISTORY_PLAYS_SQL,
@@ -14,7 +15,7 @@ from playlog.queries.extraction import (
     TRACK_ENTRIES_SQL,
     json_list_sql,
 )
-from playlog.queries.trial import RUN_TIME, reported, trial_store
+from playlog.queries.trial import RUN_TIME, trial_store
 from playlog.schemas import ARTIST_CSV, PLAYED, PLAYED_RAW
 from playlog.sources.csv_files import read_csv, write_csv
 from playlog.sources.history import history_entries, history_plays, read_history_files

@@ -42,7 +42,7 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             self._system.delete(draft, False)
-            raise FileExistsError(path)
+            raise FileExistsError(f"Another writer has created {path}.")
 
     def move(self, source: str, target: str) -> None:
         self._system.mkdirs(self._path(target).getParent())

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.schemas import STORED_TABLES, TableSpec
+from playlog.sources.files import Files
 from playlog.sources.store import Store
 
 
@@ -32,8 +33,12 @@ def adopt(store: Store, folder: str, specs: Iterable[TableSpec] = STORED_TABLES)
 
     Nothing is copied, and the adopted files are never changed or removed.
     """
-    origin = Store(store.spark, folder)
+    origin, files = Store(store.spark, folder), Files(store.spark, folder)
     for spec in specs:
-        stored = origin.table(spec)
-        paths = stored.paths() if stored.exists() else [input_path(origin.folder, spec)]
-        store.table(spec).create(paths)
+        stored, path = origin.table(spec), input_path(origin.folder, spec)
+        if stored.exists():
+            store.table(spec).create(stored.paths())
+        elif files.exists(path):
+            store.table(spec).create([path])
+        else:
+            raise FileNotFoundError(f"There is no table {spec.name} in {origin.folder}.")

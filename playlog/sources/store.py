@@ -7,7 +7,7 @@ write goes to a new folder, and a numbered JSON note then names the folders that
     <store>/tables/played/_versions/00000007.json
 
 Superseded folders stay in place for readers that still use them; see :meth:`Store.unused_folders`.
-A store has one writing job at a time.
+A table has one writing job at a time.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ class Version:
     folders: tuple[str, ...] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def extends(self, earlier: Version) -> bool:
+        """Whether rows were only added since an earlier version, and none rewritten."""
+        return set(earlier.folders) <= set(self.folders)
+
     def added_since(self, earlier: Version) -> list[str]:
         return sorted(set(self.folders) - set(earlier.folders))
 
@@ -165,6 +169,14 @@ class Store:
         self.folder = self._files.absolute(folder)
         self.load_journal = VersionLog(self._files, f"{self.folder}/staging/_journal")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str) -> Store:
+        """Open a store for a job that only builds on it, where a wrong folder must not pass."""
+        store = cls(spark, folder)
+        if not any(store.table(spec).exists() for spec in STORED_TABLES):
+            raise FileNotFoundError(f"There is no store in {store.folder}.")
+        return store
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self._files, f"{self.folder}/{spec.area}/{spec.name}", spec)
 

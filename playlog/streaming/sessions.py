@@ -42,7 +42,8 @@ def _within_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
         F.expr(f"min(start_ms) - {SESSION_PAUSE_MS} as from_ms"),
         F.expr(f"max(end_ms) + {SESSION_PAUSE_MS} as to_ms"),
     )
-    nearby = sessions.join(reach, "listener_id").where("end_ms >= from_ms and start_ms <= to_ms")
+    recent = sessions.where(F.col("end_ms") >= reach.select(F.min("from_ms")).scalar())
+    nearby = recent.join(reach, "listener_id").where("end_ms >= from_ms and start_ms <= to_ms")
     return nearby.select(*sessions.columns)
 
 

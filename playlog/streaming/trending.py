@@ -44,10 +44,11 @@ WINDOW_COUNTS = TableSpec(
 )
 
 
-def _add_to_counts(table: Table, plays: DataFrame, batch_no: int) -> None:
+def _add_to_counts(table: Table, plays: DataFrame, batch_no: int, scratch: Scratch) -> None:
     window = F.window(F.timestamp_millis("unix_timestamp"), WINDOW_LENGTH, WINDOW_SLIDE)
-    added = plays.select(window["start"].alias("window_start"), "track_id", F.expr("1L as plays"))
-    added = added.select("*", *year_and_month("window_start"))
+    counted = plays.groupBy(window, "track_id").count()
+    added = counted.selectExpr("window.start as window_start", "track_id", "count as plays")
+    added = scratch.keep(added.select("*", *year_and_month("window_start")))
     months = table.partitions_of(added)
     counts = (
         table.read(months)
@@ -68,8 +69,8 @@ def count_pages(store: Store, play_pages: DataFrame, batch_no: int) -> None:
     counts = store.table(WINDOW_COUNTS)
     with Scratch(store.spark) as scratch:
         fresh = prepare_merge(store.table(COUNTED_PLAYS), scratch.keep(plays.distinct()), utc_now())
-    if fresh.inserted and not has_batch(counts, batch_no):
-        _add_to_counts(counts, fresh.changed_rows(), batch_no)
+        if fresh.inserted and not has_batch(counts, batch_no):
+            _add_to_counts(counts, fresh.changed_rows(), batch_no, scratch)
     fresh.publish()
 
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from playlog.operators import cleaning
-from playlog.operators.cursors import after_cursor
+from playlog.operators.cursors import after_cursor, stored_cursors
 from playlog.operators.timeline import SLICE_MS
 from playlog.schemas import PLAY_PAGES, PLAYED, PLAYED_RAW
 from playlog.sources.pages import flatten_plays
@@ -98,5 +98,5 @@ def test_only_plays_above_the_cursor_pass_and_only_from_their_first_page(spark):
         play_page(3, 2, [(5, "a")]),
     ]
     played = frame(spark, PLAYED, [stored_play(1, 1000, "x"), stored_play(3, 9999, "x")])
-    fresh = after_cursor(flatten_plays(frame(spark, PLAY_PAGES, landed)), played)
+    fresh = after_cursor(flatten_plays(frame(spark, PLAY_PAGES, landed)), stored_cursors(played))
     assert tuples(fresh, "page_id", "item_index") == [(1, 2), (1, 3), (2, 1), (3, 0)]

@@ -7,6 +7,7 @@ import pytest
 from playlog.plans import quarantine
 from playlog.plans.audio_features import UNANSWERED_TRACKS, load_features
 from playlog.plans.backfill import backfill
+from playlog.plans.cursors import current_cursors
 from playlog.plans.ingest import ingest, ingest_and_rebuild, load_handoff, receive_handoff
 from playlog.plans.load import MERGE_ORDER
 from playlog.plans.monthly import ARTIST_MONTHLY
@@ -236,3 +237,23 @@ def test_a_poll_asks_after_each_cursor_and_lands_every_answer(spark, store, tmp_
         (2, None),
         (3, '[null, 50, "north"]'),
     ]
+
+
+def test_saved_cursors_follow_added_and_rewritten_plays(spark, store):
+    fill(store, PLAYED, [stored_play(1, 50, "t"), stored_play(2, 70, "t")])
+    assert tuples(current_cursors(store)) == [(1, 50), (2, 70)]
+    added = frame(spark, PLAYED, [stored_play(1, 5, "t"), stored_play(2, 90, "t")])
+    store.table(PLAYED).replace(added, only=[])
+    assert tuples(current_cursors(store)) == [(1, 50), (2, 90)]
+    fill(store, PLAYED, [stored_play(1, 5, "t")])
+    assert tuples(current_cursors(store)) == [(1, 5)]
+
+
+def test_with_saved_cursors_a_scheduled_load_reads_no_stored_play(spark, tmp_path):
+    pages = [play_page(1, 1, [(9, "t1"), (5, "t0")])]
+    landing = write_tables(tmp_path, played=[stored_play(1, 5, "t0")], play_pages=pages)
+    store = seeded_store(spark, landing, tmp_path / "store")
+    current_cursors(store)
+    # Deliberately corrupted for the test: any read of the stored plays would now fail.
+    (tmp_path / "played.parquet").write_text("not Parquet")
+    assert ingest(spark, landing, store.folder, MONDAY).counts["inserted_played"] == 1

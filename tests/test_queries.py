@@ -26,6 +26,8 @@ SQL_OF = {
     loads.ingest_restart_after_stop: loads.LINKS_AFTER_LOAD_SQL,
     loads.load_pending_handoff: loads.HANDOFF_TOTALS_SQL,
     loads.backfill_history: loads.BACKFILL_CHANGES_SQL,
+    loads.refresh_stored_catalog: loads.CATALOG_CHANGES_SQL,
+    loads.load_quarantine_report: loads.QUARANTINE_COUNTS_SQL,
     monthly.rebuild_artist_monthly: monthly.MONTHLY_SECONDS_SQL,
     monthly.top_artist_of_month: monthly.TOP_ARTISTS_OF_MONTH_SQL,
     monthly.ingest_then_analytics: monthly.MONTHLY_AFTER_LOAD_SQL,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlog.operators.as_of import as_of_join
-from playlog.operators.ranking import number_in_order
+from playlog.operators.ranking import number_rows
 from playlog.operators.timeline import SLICE_MS, gaps, with_previous, with_running
 from tests.helpers import frame, instant, settings, tuples
 
@@ -78,5 +78,5 @@ def test_each_event_gets_the_latest_observation_at_or_before_it(spark):
 
 def test_numbering_in_order_across_partitions(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        numbered = number_in_order(spark.range(500), [F.desc("id")], "number")
+        numbered = number_rows(spark.range(500).orderBy(F.desc("id")), "number")
         assert tuples(numbered) == [(n, 499 - n) for n in range(500)]
