@@ -14,7 +14,7 @@ from playlog.operators.joins import skew_join
 from playlog.operators.neighbours import nearest_neighbours
 from playlog.operators.overlap import most_similar, similar_pairs
 from playlog.schemas import SOUND_MEASURES
-from playlog.sources.scratch import materialize
+from playlog.scratch import materialize
 
 # The sound measures that run from 0 to 1, and so can be compared without scaling.
 UNIT_MEASURES = [name for name in SOUND_MEASURES if name not in ("loudness", "tempo")]

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from playlog.analytics.credits import lead_links
 from playlog.functions.times import year_and_month
-from playlog.operators.as_of import as_of_join
-from playlog.operators.joins import skew_join
+from playlog.operators.as_of import Observations
+from playlog.operators.joins import hot_keys, probe, salted_join, skew_join
 from playlog.operators.ranking import first_per
 from playlog.operators.timeline import with_running
+from playlog.scratch import materialize
 from playlog.sources.pages import flatten_artists
-from playlog.sources.scratch import materialize
 
 
-def _observations(artist_pages: DataFrame, usable: str, *values: str) -> DataFrame:
+def _entries(artist_pages: DataFrame, usable: str, *values: str) -> DataFrame:
     """One ``usable`` entry per artist and fetch time, parsed once."""
     entries = flatten_artists(artist_pages).where(usable)
     chosen = first_per(entries, ["id", "fetched_at"], "page_id desc, item_index")
@@ -24,7 +24,7 @@ def _observations(artist_pages: DataFrame, usable: str, *values: str) -> DataFra
 
 def artist_versions(artist_pages: DataFrame) -> DataFrame:
     """One row per stretch of time in which an artist's name, followers and popularity held."""
-    observed = _observations(artist_pages, "id != ''", "(name, followers, popularity) as details")
+    observed = _entries(artist_pages, "id != ''", "(name, followers, popularity) as details")
     compared = with_running(
         observed, "artist_id", ["fetched_at"], before={"latest": ("max", "(fetched_at, details)")}
     )
@@ -49,10 +49,12 @@ def popularity_when_played(
 ) -> DataFrame:
     """How mainstream each listener's month was, by the leads' popularity at the time of a play."""
     rated = "id is not null and popularity is not null"
-    observed = _observations(artist_pages, rated, "popularity")
-    heard = skew_join(played.where("played_at is not null"), lead_links(links), "track_id")
+    known = Observations(_entries(artist_pages, rated, "popularity"), "artist_id", "fetched_at")
+    dated, leads = played.where("played_at is not null"), lead_links(links)
+    stars = hot_keys(skew_join(probe(dated), leads, "track_id"), "artist_id")
+    heard = salted_join(dated, known.with_grid(leads), "track_id", spread_by="played_at")
     return (
-        as_of_join(heard, "played_at", observed, "fetched_at", "artist_id")
+        known.as_of(heard, "played_at", stars)
         .groupBy("listener_id", *year_and_month("played_at"))
         .agg(
             F.expr("count(*) as lead_plays"),

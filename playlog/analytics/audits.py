@@ -10,8 +10,8 @@ from playlog.functions.times import year_and_month
 from playlog.operators.cleaning import REPLAY_WINDOW_MS
 from playlog.operators.joins import skew_join, union_all
 from playlog.operators.timeline import SLICE_MS, gaps
+from playlog.scratch import materialize
 from playlog.sources.pages import PAGE_LIMIT, page_sizes
-from playlog.sources.scratch import materialize
 
 _PLAY = ("listener_id", "track_id", "unix_timestamp")
 

@@ -17,7 +17,7 @@ from playlog.functions.times import year_and_month
 from playlog.operators.joins import skew_join
 from playlog.operators.ranking import top_per
 from playlog.operators.sessions import successions
-from playlog.sources.scratch import materialize
+from playlog.scratch import materialize
 
 
 def _places_a_month_earlier(chart: DataFrame, totals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.times import year_and_month
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join, skew_join
 
 
 def play_facts(
@@ -25,7 +25,7 @@ def play_facts(
     sound = features.select("track_id", "energy", "valence", "tempo")
     details = described.join(names, "track_id", "full").join(sound, "track_id", "full")
     year, month = year_and_month("played_at")
-    return skew_join(played, details, "track_id", "left").select(
+    return salted_join(played, details, "track_id", "left").select(
         "listener_id",
         "unix_timestamp",
         "track_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlog.analytics.credits import count_monthly_plays, count_plays, durations, lead_links
 from playlog.functions.times import UTC, local_date, local_hour
 from playlog.functions.values import finite_or_null
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join, skew_join
 from playlog.operators.sessions import SESSION_PAUSE_MS, number_sessions, slot_spans, with_slot
 
 PROFILE_MEASURES = ("danceability", "energy", "valence", "acousticness", "tempo")
@@ -19,7 +19,7 @@ def session_summaries(
 ) -> DataFrame:
     """One row per session, with its span, its plays, its distinct tracks and its length."""
     slots = number_sessions(slot_spans(played, pause_ms), pause_ms).drop("plays")
-    timed = skew_join(with_slot(played, pause_ms), durations(tracks), "track_id", "left")
+    timed = salted_join(with_slot(played, pause_ms), durations(tracks), "track_id", "left")
     return (
         skew_join(timed, slots, ["listener_id", "slot"])
         .groupBy("listener_id", "session_no")

@@ -9,7 +9,7 @@ from playlog.analytics.credits import lead_links
 from playlog.operators.graphs import connected_components, page_rank
 from playlog.operators.joins import skew_join
 from playlog.operators.sessions import successions
-from playlog.sources.scratch import materialize
+from playlog.scratch import materialize
 
 # Above this many artists, a track's cast is counted as a whole and not artist by artist.
 _LARGE_CAST = 16

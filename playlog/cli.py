@@ -18,10 +18,9 @@ from playlog.plans.audio_features import load_features
 from playlog.plans.backfill import backfill
 from playlog.plans.catalog import refresh_catalog
 from playlog.plans.catch_up import catch_up
-from playlog.plans.maintenance import compact
 from playlog.plans.merging import ConstraintError, merge_staged
 from playlog.plans.quarantine import quarantine_summary
-from playlog.queries.catalog import QUERIES
+from playlog.queries.registry import QUERIES
 from playlog.session import build_session
 from playlog.sources.csv_files import read_csv
 from playlog.sources.history import ExportFormat
@@ -220,8 +219,9 @@ def run_quarantine(spark: SparkSession, store: str, out: str | None) -> None:
 
 @command
 def run_compact(spark: SparkSession, store: str, table: str) -> None:
-    """Rewrite a table's many small files as few large ones."""
-    compact(Store.existing(spark, store).table(_STORED[table]))
+    """Rewrite a table's recent small files as few large ones."""
+    row_count = Store.existing(spark, store).table(_STORED[table]).compact()
+    log.info("Compacted %d rows of %s.", row_count, table)
 
 
 @command

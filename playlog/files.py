@@ -55,6 +55,11 @@ class Files:
         self._own.add(folder)
         return folder
 
+    def discard_at_exit(self, folder: str) -> None:
+        """Like :meth:`discard`, but only when the application ends."""
+        if folder in self._own:
+            self._system.deleteOnExit(self._path(folder))
+
     def discard(self, folder: str) -> None:
         """Remove a folder that :meth:`new_folder` of this object named. Any other one stays."""
         if folder in self._own:

@@ -14,7 +14,7 @@ from playlog.analytics.credits import count_plays
 from playlog.operators.joins import skew_join
 from playlog.operators.sessions import successions
 from playlog.schemas import PLAYED, TableSpec
-from playlog.sources.scratch import Scratch
+from playlog.scratch import Scratch
 from playlog.sources.store import Store
 
 TRACK_EMBEDDINGS = TableSpec(

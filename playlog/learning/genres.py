@@ -13,7 +13,7 @@ from playlog.functions.values import all_finite
 from playlog.learning.scores import report_scores
 from playlog.operators.joins import skew_join
 from playlog.schemas import ARTIST, AUDIO_FEATURES, SOUND_MEASURES, TRACK_ARTIST, TableSpec
-from playlog.sources.scratch import materialize
+from playlog.scratch import materialize
 from playlog.sources.store import Store
 
 # One row per genre. The weights follow SOUND_MEASURES.

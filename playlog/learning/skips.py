@@ -15,8 +15,8 @@ from playlog.functions.times import as_utc
 from playlog.learning.scores import report_scores
 from playlog.operators.joins import skew_join, union_all
 from playlog.schemas import TableSpec
+from playlog.scratch import Scratch, materialize
 from playlog.sources.history import history_plays
-from playlog.sources.scratch import Scratch, materialize
 from playlog.sources.store import Store
 
 SKIP_EFFECTS = TableSpec(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions.values import all_finite
 from playlog.schemas import AUDIO_FEATURES, SOUND_MEASURES, TableSpec
-from playlog.sources.scratch import Scratch
+from playlog.scratch import Scratch
 from playlog.sources.store import Store
 
 # One row per cluster. The arrays follow SOUND_MEASURES; the scaling is the same in every row.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join, skew_join
 from playlog.operators.timeline import with_running
 
 
@@ -13,38 +15,46 @@ def _bucket(time: str) -> str:
     return f"least((unix_micros({time}) - _origin) div _width, _last_bucket)"
 
 
-def as_of_join(
-    events: DataFrame, event_time: str, observations: DataFrame, observed_at: str, key: str
-) -> DataFrame:
-    """Add the values of the key's latest observation at or before each event, or else nulls.
+class Observations:
+    """Values that were seen at certain times, unique per ``key`` and time.
 
-    Observations must be unique per key and time. The time that a key's observations span is cut
-    into as many equal buckets as it has observations, and each of them is copied to the buckets
-    in which it holds, which at most doubles their number. An event then meets only the few
-    observations of its own bucket, and the events of a hot key are never sorted together.
+    The time that a key's observations span is cut into as many equal buckets as there are
+    observations. Each is copied to the buckets in which it holds, which at most doubles their
+    number. An event then meets only the few observations of its own bucket, and the events of a
+    hot key are never sorted together.
     """
-    values = [name for name in observations.columns if name not in (key, observed_at)]
-    micros = f"unix_micros({observed_at})"
-    grids = observations.groupBy(key).agg(
-        F.expr(f"min({micros}) as _origin"),
-        F.expr(f"(max({micros}) - min({micros})) div count(*) + 1 as _width"),
-        F.expr("count(*) - 1 as _last_bucket"),
-    )
-    spans = with_running(observations, key, [observed_at], after={"_until": ("min", observed_at)})
-    # The last observation has no end, and least() skips that null in favour of the last bucket.
-    holding = skew_join(spans, grids, key).selectExpr(
-        key,
-        f"explode(sequence({_bucket(observed_at)}, {_bucket('_until')})) as _bucket",
-        f"{observed_at} as _since",
-        "_until",
-        *values,
-    )
-    placed = skew_join(events, grids, key, "left").selectExpr(
-        *events.columns,
-        f"if(unix_micros({event_time}) >= _origin, {_bucket(event_time)}, -1) as _bucket",
-    )
-    return (
-        skew_join(placed, holding, [key, "_bucket"], "left")
-        .where(f"coalesce(_since <= {event_time}, true) and coalesce({event_time} < _until, true)")
-        .select(*events.columns, *values)
-    )
+
+    def __init__(self, rows: DataFrame, key: str, observed_at: str):
+        self._key = key
+        self._values = [name for name in rows.columns if name not in (key, observed_at)]
+        micros = f"unix_micros({observed_at})"
+        self._grids = rows.groupBy(key).agg(
+            F.expr(f"min({micros}) as _origin"),
+            F.expr(f"(max({micros}) - min({micros})) div count(*) + 1 as _width"),
+            F.expr("count(*) - 1 as _last_bucket"),
+        )
+        spans = with_running(rows, key, [observed_at], after={"_until": ("min", observed_at)})
+        # The last observation has no end, and least() skips that null for the last bucket.
+        self._holding = skew_join(spans, self._grids, key).selectExpr(
+            key,
+            f"explode(sequence({_bucket(observed_at)}, {_bucket('_until')})) as _bucket",
+            f"{observed_at} as _since",
+            "_until",
+            *self._values,
+        )
+
+    def with_grid(self, rows: DataFrame) -> DataFrame:
+        """Add each key's bucket grid: to the events, or to a smaller table that they will join."""
+        return skew_join(rows, self._grids, self._key, "left")
+
+    def as_of(self, events: DataFrame, time: str, hot: Sequence | None = None) -> DataFrame:
+        """Give events that have their grid the latest values at or before their time, or nulls."""
+        placed = events.selectExpr(
+            "* except (_origin, _width, _last_bucket)",
+            f"if(unix_micros({time}) >= _origin, {_bucket(time)}, -1) as _bucket",
+        )
+        return (
+            salted_join(placed, self._holding, [self._key, "_bucket"], "left", hot, spread_by=time)
+            .where(f"coalesce(_since <= {time}, true) and coalesce({time} < _until, true)")
+            .select(*placed.columns[:-1], *self._values)
+        )

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from playlog.functions.json_text import parse_json
 from playlog.functions.values import all_filled
-from playlog.operators.joins import skew_join, union_all
+from playlog.operators.joins import salted_join, skew_join, union_all
 from playlog.operators.ranking import first_per
 from playlog.operators.timeline import with_previous
-from playlog.schemas import IMAGES, PLAYED, TRACK, TRACK_ARTIST
-from playlog.sources.pages import NAME_IN_PLAY
-from playlog.sources.scratch import materialize
+from playlog.schemas import IMAGES, NAME_IN_PLAY, PLAYED, TRACK, TRACK_ARTIST
+from playlog.scratch import materialize
 
 # A track that ends again this soon was restarted or reported twice, not heard twice.
 REPLAY_WINDOW_MS = 30_000
@@ -110,7 +109,9 @@ def judge_plays(
     """
     plays = plays.drop(*(name for name in NAME_IN_PLAY.values() if name != "track_id"))
     known = tracks.selectExpr(*per, "id as track_id", "true as _known")
-    matched = skew_join(plays, known, [*per, "track_id"], "left")
+    # Keys that include the page are small by nature.
+    join = skew_join if per else salted_join
+    matched = join(plays, known, ["track_id", *per], "left")
     marks = (
         skew_join(_replays(plays, window_ms, per), known, [*per, "track_id"])
         .groupBy(*per, *PLAYED.key)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join, skew_join
 from playlog.operators.timeline import with_running
 
 _RUN_ORDER = ("fetched_at", "page_id")
@@ -31,7 +31,7 @@ def all_cursors(played: DataFrame, listeners: DataFrame) -> DataFrame:
 
 def with_cursor(plays: DataFrame, cursors: DataFrame) -> DataFrame:
     """Add the listener's ``cursor_ms``, and ``is_new`` for plays above it or without a cursor."""
-    joined = skew_join(plays, cursors, "listener_id", "left")
+    joined = salted_join(plays, cursors, "listener_id", "left")
     return joined.selectExpr("*", "coalesce(unix_timestamp > cursor_ms, true) as is_new")
 
 

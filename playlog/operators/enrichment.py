@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +13,30 @@ from playlog.functions.values import all_filled
 from playlog.operators.joins import skew_join
 from playlog.operators.merge import new_rows
 from playlog.operators.ranking import number_rows
-from playlog.schemas import ARTIST, TRACK_ARTIST
-from playlog.sources.lookups import Lookup, Subject
+from playlog.schemas import ARTIST, TRACK_ARTIST, TableSpec
 
 # The most ids that the service accepts in one call.
 BATCH_SIZE = 50
 
 
+@dataclass(frozen=True)
+class Subject:
+    """What is looked up: its pages, how they are flattened, and the table that they are for."""
+
+    pages: TableSpec
+    flatten: Callable[[DataFrame], DataFrame]
+    table: TableSpec
+
+    @property
+    def id_column(self) -> str:
+        return self.table.key[0]
+
+
+class Lookup(Protocol):
+    def answer(self, calls: DataFrame, subject: Subject) -> DataFrame:
+        """For calls (``batch_no``, ``ids``), one flattened row per id that has an answer."""
+
+
 def id_batches(rows: DataFrame, column: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Give each distinct id a ``batch_no`` and a ``slot``. All batches but the last are full."""
     if batch_size < 1:
@@ -37,7 +58,7 @@ def look_up(
     id_column = subject.id_column
     batches = id_batches(rows, column, batch_size).withColumnRenamed(column, id_column)
     ids = batches.select(id_column)
-    calls = batches.groupBy("batch_no").agg(F.expr(f"collect_list({id_column}) as ids"))
+    calls = batches.groupBy("batch_no").agg(F.expr(f"sort_array(collect_list({id_column})) as ids"))
     answers = lookup.answer(calls, subject)
     values = [name for name in answers.columns if name != id_column]
     judged = answers.withColumn("_complete", all_filled(subject.table.required))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlog.operators.joins import skew_join
 from playlog.operators.ranking import first_per
-from playlog.sources.scratch import Scratch, materialize
+from playlog.scratch import Scratch, materialize
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -71,7 +71,7 @@ def page_rank(
     spread = named.join(outgoing, "source", "left_anti").select(
         "source", F.lit(""), F.lit(damping / node_count)
     )
-    base = named.limit(1).selectExpr("'' as source")
+    base = nodes.sparkSession.range(1, numPartitions=1).selectExpr("'' as source")
 
     with Scratch(nodes.sparkSession) as scratch:
         direct = scratch.keep(passed_on.union(spread).union(base.selectExpr("source", "''", "0d")))

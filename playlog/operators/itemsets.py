@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.joins import skew_join
+from playlog.scratch import materialize
 from playlog.session import shuffle_partitions
-from playlog.sources.scratch import materialize
 
 # A group of anchors gets about this many baskets. An item in more is spread over several groups.
 BASKETS_PER_GROUP = 100_000

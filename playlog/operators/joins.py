@@ -1,4 +1,4 @@
-"""Putting DataFrames together."""
+"""Unions, and joins in which one key, such as a hit track, may hold much of the data."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with more than one in this many rows is hot, and is salted into this many parts.
+_SALTS = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,3 +31,35 @@ def skew_join(
     key_hash = f"xxhash64({', '.join(keys)}) as _key_hash"
     hashed_facts, hashed_details = (side.selectExpr("*", key_hash) for side in (facts, details))
     return hashed_facts.join(hashed_details, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def hot_keys(rows: DataFrame, column: str) -> list:
+    """At most 32 values of a column, among them all hot ones. The rows are not shuffled."""
+    return [key for key in rows.freqItems([column], 1 / _SALTS).first()[0] if key is not None]
+
+
+def probe(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell the hot keys. It decides what is salted, never what is joined."""
+    return rows.sample(0.02, seed=1)
+
+
+def salted_join(
+    plays: DataFrame,
+    details: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: Sequence | None = None,
+    spread_by: str = "unix_timestamp",
+) -> DataFrame:
+    """A :func:`skew_join` for single plays, which no aggregation has thinned out.
+
+    Adaptive execution judges skew by compressed bytes, and the rows of one key compress well. So
+    the ``hot`` values of the first key, found in ``plays`` by default, are salted beforehand. Only
+    their own details are copied for each salt.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    is_hot = F.col(keys[0]).isin(hot_keys(probe(plays), keys[0]) if hot is None else list(hot))
+    salts = F.when(is_hot, _SALTS).otherwise(1)
+    salted = plays.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(salted, copied, [*keys, "_salt"], how).drop("_salt")

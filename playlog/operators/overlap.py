@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from playlog.operators.joins import skew_join
 from playlog.operators.ranking import top_per
+from playlog.scratch import materialize
 from playlog.session import shuffle_partitions
-from playlog.sources.scratch import materialize
 
 _TIERS_PER_DOUBLING = 4
 _PAIR = ("set_id", "other_id", "size", "other_size")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.sources.scratch import materialize
+from playlog.scratch import materialize
 
 
 def top_per(

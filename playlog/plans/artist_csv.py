@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from playlog.plans.load import Load, make_ready
 from playlog.plans.quarantine import REJECTED_ARTIST_RECORDS
 from playlog.schemas import ARTIST
+from playlog.scratch import materialize
 from playlog.sources.csv_files import type_artist_records
-from playlog.sources.scratch import materialize
 from playlog.sources.store import Store
 
 

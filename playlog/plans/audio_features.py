@@ -6,11 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from playlog.operators.enrichment import look_up
+from playlog.operators.enrichment import Lookup, look_up
 from playlog.plans.merging import Merge, stage_and_merge
 from playlog.plans.run import Run
 from playlog.schemas import AUDIO_FEATURES, TRACK, TableSpec
-from playlog.sources.lookups import FEATURES, Lookup
+from playlog.sources.lookups import FEATURES
 from playlog.sources.store import Store
 
 UNANSWERED_TRACKS = TableSpec(

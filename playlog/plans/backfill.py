@@ -9,11 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators.cleaning import judge_plays
-from playlog.operators.enrichment import look_up
-from playlog.operators.joins import skew_join, union_all
+from playlog.operators.enrichment import Lookup, look_up
+from playlog.operators.joins import salted_join, union_all
 from playlog.plans.load import Load, LoadResult, make_ready
 from playlog.plans.quarantine import REJECTED_ENTRIES, REJECTED_FILES
 from playlog.plans.run import count_rows, log_counts
+from playlog.scratch import materialize
 from playlog.sources.history import (
     ENTRY_OUTCOMES,
     ExportFormat,
@@ -21,8 +22,7 @@ from playlog.sources.history import (
     history_plays,
     read_history_files,
 )
-from playlog.sources.lookups import TRACKS, Lookup
-from playlog.sources.scratch import materialize
+from playlog.sources.lookups import TRACKS
 from playlog.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def scan_history(
 def _rejected_entries(entries: DataFrame, tracks: DataFrame) -> DataFrame:
     faulty = entries.where(ENTRY_OUTCOMES["rejected"]).withColumnRenamed("outcome", "reason")
     known = tracks.selectExpr("id as track_id")
-    unknown = skew_join(history_plays(entries, "track_uri"), known, "track_id", "left_anti")
+    unknown = salted_join(history_plays(entries, "track_uri"), known, "track_id", "left_anti")
     return union_all([faulty, unknown.selectExpr("*", "'unknown_track' as reason")])
 
 
@@ -82,7 +82,7 @@ def backfill(
 
         load.begin_staging()
         tracks = load.stage_tracks(look_up(plays, "track_id", TRACKS, track_lookup))
-        load.stage_plays(judge_plays(plays, tracks), "file_id, entry_index")
-        load.set_aside(REJECTED_ENTRIES, _rejected_entries(entries, tracks))
         load.stage_artists_and_links(tracks, artist_lookup)
+        load.set_aside(REJECTED_ENTRIES, _rejected_entries(entries, tracks))
+        load.stage_plays(judge_plays(plays, tracks), "file_id, entry_index")
         return load.merge()

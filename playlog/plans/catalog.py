@@ -6,10 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from playlog.operators.enrichment import look_up
+from playlog.operators.enrichment import Lookup, look_up
 from playlog.plans.load import Load, LoadResult, make_ready
 from playlog.schemas import PLAYED, TRACK
-from playlog.sources.lookups import TRACKS, Lookup
+from playlog.sources.lookups import TRACKS
 from playlog.sources.store import Store
 
 

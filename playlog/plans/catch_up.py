@@ -14,12 +14,13 @@ from playlog.operators.cleaning import (
     storable_plays,
 )
 from playlog.operators.cursors import under_moving_cursor, with_cursor
+from playlog.operators.enrichment import Lookup
 from playlog.plans.cursors import current_cursors
 from playlog.plans.load import PER_PAGE, Load, make_ready
 from playlog.schemas import PLAY_PAGES
+from playlog.scratch import materialize
 from playlog.sources.inputs import read_input
-from playlog.sources.lookups import Lookup, RecordedLookup
-from playlog.sources.scratch import materialize
+from playlog.sources.lookups import RecordedLookup
 from playlog.sources.store import Store
 
 
@@ -48,10 +49,10 @@ def catch_up(
         taken = materialize(under_moving_cursor(judged))
 
         load.begin_staging()
-        load.stage_plays(taken, "item_index")
         seen = taken.selectExpr("page_id", "track_id as id").distinct()
         clean = load.stage_tracks(tracks.join(seen, ["page_id", "id"], "left_semi"), PER_PAGE)
         load.stage_artists_and_links(clean, lookup, PER_PAGE)
+        load.stage_plays(taken, "item_index")
         load.merge()
     added = storable_plays(kept_plays(taken), "item_index", "page_id", "cursor_before")
     return added.drop("played_at")

@@ -20,17 +20,13 @@ CURSORS = TableSpec(
 def current_cursors(store: Store) -> DataFrame:
     """Each stored listener's ``cursor_ms``, advanced by the plays added since the last call.
 
-    The table notes which version of the plays it reflects, so no crash can leave it stale. After
-    plays were rewritten and not just added, it is computed afresh.
+    The table notes which version of the plays it reflects, so no crash can leave it stale.
     """
     table, played = store.table(CURSORS), store.table(PLAYED)
-    seen = played.versions.at(table.versions.latest().notes.get("played", 0))
-    now = played.versions.latest()
-    if now.folders != seen.folders:
-        if now.extends(seen):
-            saved = table.read().withColumnRenamed("cursor_ms", "unix_timestamp")
-            plays = union_all([saved, played.read(now.added_since(seen))])
-        else:
-            plays = played.read(now.folders)
+    seen, now = table.versions.latest().notes.get("played"), played.versions.latest()
+    if seen != now.number:
+        appended = None if seen is None else played.read_appended(seen, now.number)
+        saved = table.read().withColumnRenamed("cursor_ms", "unix_timestamp")
+        plays = played.read(now.folders) if appended is None else union_all([saved, appended])
         table.replace(stored_cursors(plays), played=now.number)
     return table.read()

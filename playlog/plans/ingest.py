@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from playlog.functions.times import UTC
 from playlog.operators.cleaning import judge_plays, newest_tracks
 from playlog.operators.cursors import after_cursor
+from playlog.operators.enrichment import Lookup
 from playlog.plans.cursors import current_cursors
 from playlog.plans.load import Load, LoadResult, OnMerged, load_state, make_ready
 from playlog.plans.monthly import rebuild_monthly
 from playlog.schemas import NEW_PLAYS, PLAY_PAGES, PLAYED_RAW, TableSpec
 from playlog.sources.inputs import read_input
-from playlog.sources.lookups import Lookup, RecordedLookup
+from playlog.sources.lookups import RecordedLookup
 from playlog.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,8 @@ def _stage_handoff(load: Load, handoff: TableSpec, artist_lookup: Lookup) -> Non
     plays, row_order = load.store.read(handoff), ", ".join(handoff.key)
     load.begin_staging(handoff)
     tracks = load.stage_tracks(newest_tracks(plays, row_order))
-    load.stage_plays(judge_plays(plays, tracks), row_order)
     load.stage_artists_and_links(tracks, artist_lookup)
+    load.stage_plays(judge_plays(plays, tracks), row_order)
 
 
 def ingest(

@@ -18,7 +18,7 @@ from playlog.functions.times import as_utc
 from playlog.operators import cleaning
 from playlog.operators.checks import row_key
 from playlog.operators.cursors import with_cursor
-from playlog.operators.enrichment import failed_lookups, look_up, split_links
+from playlog.operators.enrichment import Lookup, failed_lookups, look_up, split_links
 from playlog.operators.joins import union_all
 from playlog.operators.ranking import first_per
 from playlog.plans.cursors import current_cursors
@@ -32,7 +32,7 @@ from playlog.plans.quarantine import (
 )
 from playlog.plans.run import Run
 from playlog.schemas import ARTIST, HANDOFFS, PLAYED, TRACK, TRACK_ARTIST, TableSpec
-from playlog.sources.lookups import ARTISTS, Lookup
+from playlog.sources.lookups import ARTISTS
 from playlog.sources.pages import play_items, readable_plays, rejected_items
 from playlog.sources.store import Store
 
@@ -108,7 +108,7 @@ class Load(Run):
         self._record("staging", run_time=self.run_time.isoformat(), handoff=name)
 
     def stage_tracks(self, tracks: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-        """Stage and return the complete track records. Of several runs, the last one's win."""
+        """Stage and return the complete track records. Of several runs, the latest wins."""
         complete = cleaning.is_complete_track()
         tracks = self.keep(
             tracks,
@@ -124,33 +124,16 @@ class Load(Run):
         self.start(self._stage, TRACK, cleaning.final_tracks(latest))
         return clean
 
-    def stage_plays(self, judged: DataFrame, row_order: str) -> None:
-        """Stage the plays whose verdict is ``kept``, and count what each cleaning rule removed."""
-
-        def count_and_stage() -> None:
-            kept = cleaning.kept_plays(self.keep(judged, **cleaning.VERDICT_COUNTS))
-            self._stage(PLAYED, cleaning.storable_plays(kept, row_order))
-
-        self.start(count_and_stage)
-
     def stage_artists_and_links(
         self, tracks: DataFrame, artist_lookup: Lookup, per: Sequence[str] = ()
     ) -> None:
-        """Look up all artists of clean tracks, stored ones too, so that their details refresh."""
-        links = cleaning.artist_links(tracks, per)
-        answers = self.keep(
-            look_up(links, "artist_id", ARTISTS, artist_lookup),
-            artists_requested="true",
-            artists_failed="status != 'complete'",
-        )
-        self.start(self._stage, ARTIST, answers.where("status = 'complete'"))
-        links = cleaning.storable_links(links, per)
-        if self.counts["artists_failed"]:
-            self.set_aside(REJECTED_ARTISTS, failed_lookups(answers))
-            stored = map(self.store.read, (ARTIST, TRACK_ARTIST))
-            links, rejected = split_links(links, answers, *stored)
-            self.set_aside(REJECTED_LINKS, rejected, "unknown_artist")
-        self.start(self._stage, TRACK_ARTIST, links)
+        """Start looking up all artists of clean tracks, stored ones too, to keep them fresh."""
+        self.start(self._look_up_and_stage, tracks, artist_lookup, per)
+
+    def stage_plays(self, judged: DataFrame, row_order: str) -> None:
+        """Stage the plays whose verdict is ``kept``, and count what each cleaning rule removed."""
+        kept = cleaning.kept_plays(self.keep(judged, **cleaning.VERDICT_COUNTS))
+        self._stage(PLAYED, cleaning.storable_plays(kept, row_order))
 
     def merge(self, on_merged: OnMerged | None = None) -> LoadResult:
         """Check the staging tables, then publish their merges in order.
@@ -176,6 +159,22 @@ class Load(Run):
         self._record("merged", handoff=None)
         return LoadResult(store, merges, self.counts)
 
+    def _look_up_and_stage(self, tracks: DataFrame, lookup: Lookup, per: Sequence[str]) -> None:
+        links = cleaning.artist_links(tracks, per)
+        answers = self.keep(
+            look_up(links, "artist_id", ARTISTS, lookup),
+            artists_requested="true",
+            artists_failed="status != 'complete'",
+        )
+        self.start(self._stage, ARTIST, answers.where("status = 'complete'"))
+        links = cleaning.storable_links(links, per)
+        if self.counts["artists_failed"]:
+            self.set_aside(REJECTED_ARTISTS, failed_lookups(answers))
+            stored = map(self.store.read, (ARTIST, TRACK_ARTIST))
+            links, rejected = split_links(links, answers, *stored)
+            self.set_aside(REJECTED_LINKS, rejected, "unknown_artist")
+        self.start(self._stage, TRACK_ARTIST, links)
+
     def _prepare(self, spec: TableSpec, staged: DataFrame) -> Merge:
         doubtful = self._late_plays(staged) if spec is PLAYED else None
         return prepare_merge(self.store.table(spec), staged, self.run_time, doubtful)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playlog.analytics.credits import MONTHLY_KEY, lead_credits, monthly_totals, top_artists
 from playlog.functions.times import UTC, as_utc
 from playlog.operators.checks import dangling_ids
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join
 from playlog.plans.merging import require_valid
 from playlog.plans.run import Run, reported
 from playlog.schemas import ARTIST, PLAYED, STAMPS, TRACK, TRACK_ARTIST, TableSpec
@@ -139,30 +139,28 @@ def _difference(new: DataFrame, old: DataFrame, key: Sequence[str], *amounts: st
     )
 
 
-def _earlier_sources(store: Store, note: Mapping[str, int] | None, now: Sources) -> Sources | None:
-    """The noted sources, provided that they can still be read and plays were only added since."""
-    if note is None:
-        return None
-    earlier = {spec: store.table(spec).versions.at(note[spec.name]) for spec in now}
-    only_added = now[PLAYED].extends(earlier[PLAYED])
-    usable = only_added and all(store.table(spec).can_read(earlier[spec]) for spec in earlier)
-    return earlier if usable else None
-
-
-def _delta_since(run: Run, store: Store, earlier: Sources, now: Sources, zone: str) -> DataFrame:
-    """The totals of the added plays, and the corrections for tracks whose credits have changed.
+def _delta_since(
+    run: Run, store: Store, noted: Mapping[str, int], now: Sources, zone: str
+) -> DataFrame | None:
+    """What has changed since the noted sources, or None if these can no longer be read.
 
-    The earlier plays are read only if a duration or a lead has changed.
+    The added plays are counted with the earlier credits. Then all plays of the tracks whose
+    duration or leads have changed are corrected; without such a track, no older play is read.
     """
-    credits = _credits(store, now)
-    added = now[PLAYED].added_since(earlier[PLAYED])
-    gained = monthly_totals(store.table(PLAYED).read(added), credits, zone)
+    earlier = {spec: store.table(spec).versions.at(noted[spec.name]) for spec in now}
+    added = store.table(PLAYED).read_appended(earlier[PLAYED].number, now[PLAYED].number)
+    readable = (store.table(spec).can_read(earlier[spec].folders) for spec in (TRACK, TRACK_ARTIST))
+    if added is None or not all(readable):
+        return None
+
+    credits = _credits(store, earlier)
+    gained = monthly_totals(added, credits, zone)
     link = ["track_id", "artist_id"]
-    excess = _difference(_credits(store, earlier), credits, link, "weight", "duration_ms")
+    excess = _difference(credits, _credits(store, now), link, "weight", "duration_ms")
     excess = run.keep(excess, changed_credits="true")
     if not run.counts["changed_credits"]:
         return gained
-    affected = skew_join(_read(store, earlier, PLAYED), excess, "track_id", "left_semi")
+    affected = salted_join(_read(store, now, PLAYED), excess, "track_id", "left_semi")
     overstated = monthly_totals(affected, excess, zone)
     return _difference(gained, overstated, MONTHLY_KEY, "plays", "ms_listened")
 
@@ -171,16 +169,15 @@ def refresh_monthly(spark: SparkSession, store_folder: str, run_time: datetime)
     """Bring the monthly table up to date with all loads since it was last built or refreshed.
 
     Returns the rows that are new or whose seconds changed. If the table's earlier sources have
-    expired or were compacted, the changes are found by comparing with freshly computed totals.
+    expired, the changes are found by comparing it with freshly computed totals.
     """
     store = Store.existing(spark, store_folder)
     table, now = store.table(ARTIST_MONTHLY), _current_sources(store)
     notes = table.versions.latest().notes
-    zone = notes.get("zone", UTC)
+    zone, noted = notes.get("zone", UTC), notes.get("sources")
     with Run(spark, "refresh monthly table") as run:
-        if earlier := _earlier_sources(store, notes.get("sources"), now):
-            delta = _delta_since(run, store, earlier, now, zone)
-        else:
+        delta = _delta_since(run, store, noted, now, zone) if noted else None
+        if delta is None:
             totals = monthly_totals(_read(store, now, PLAYED), _credits(store, now), zone)
             delta = _difference(totals, table.read(), MONTHLY_KEY, "plays", "ms_listened")
         delta = reported("refresh monthly table", delta, rows_touched="true")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.files import Files
 from playlog.operators.ranking import number_rows
 from playlog.plans.cursors import current_cursors
 from playlog.plans.run import reported
 from playlog.schemas import PLAY_PAGES
-from playlog.sources.files import Files
 from playlog.sources.inputs import input_path, read_input
 from playlog.sources.pages import PAGE_LIMIT
 from playlog.sources.service import Fetch, RateLimit, fetch_pages

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.sources.scratch import Scratch, materialize
+from playlog.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 

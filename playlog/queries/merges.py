@@ -15,8 +15,8 @@ from playlog.queries import preparation
 from playlog.queries.extraction import FEATURE_ENTRIES_SQL
 from playlog.queries.trial import RUN_TIME, RUN_TIME_SQL, trial_store
 from playlog.schemas import ARTIST, AUDIO_FEATURES, PLAYED, TRACK, TRACK_ARTIST, TableSpec
+from playlog.scratch import materialize
 from playlog.sources.lookups import ARTISTS, RecordedLookup
-from playlog.sources.scratch import materialize
 
 
 def upsert_sql(table: TableSpec, staged: str) -> str:

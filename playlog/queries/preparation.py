@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators import cleaning
-from playlog.operators.enrichment import id_batches, look_up
+from playlog.operators.enrichment import BATCH_SIZE, id_batches, look_up
 from playlog.plans.artist_csv import stage_artist_records
 from playlog.plans.run import reported
 from playlog.queries.extraction import (
@@ -17,11 +17,11 @@ from playlog.queries.extraction import (
 )
 from playlog.queries.trial import RUN_TIME, trial_store
 from playlog.schemas import ARTIST_CSV, PLAYED, PLAYED_RAW
+from playlog.scratch import Scratch
 from playlog.sources.csv_files import read_csv, write_csv
 from playlog.sources.history import history_entries, history_plays, read_history_files
 from playlog.sources.inputs import read_input
 from playlog.sources.lookups import ARTISTS, TRACKS, RecordedLookup
-from playlog.sources.scratch import Scratch
 
 
 def tracks_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +55,12 @@ WHERE {IS_COMPLETE_TRACK_SQL}
 """
 
 
-def clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_plays(
+    spark: SparkSession, data_dir: str, window_ms: int = cleaning.REPLAY_WINDOW_MS
+) -> DataFrame:
     """The hand-off's plays without those of unusable tracks and without quick replays."""
     tracks = cleaning.complete_tracks(tracks_from_plays(spark, data_dir))
-    judged = cleaning.judge_plays(read_input(spark, data_dir, PLAYED_RAW), tracks)
+    judged = cleaning.judge_plays(read_input(spark, data_dir, PLAYED_RAW), tracks, window_ms)
     return cleaning.kept_plays(reported("clean plays", judged, **cleaning.VERDICT_COUNTS))
 
 
@@ -101,9 +103,9 @@ def links_sql(tracks: str) -> str:
 LINKS_SQL = links_sql(NEWEST_TRACKS_SQL)
 
 
-def lookup_id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_id_batches(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
     """The ids of all played tracks, dealt into the fewest lookup calls."""
-    return id_batches(read_input(spark, data_dir, PLAYED), "track_id")
+    return id_batches(read_input(spark, data_dir, PLAYED), "track_id", size)
 
 
 def enrich_artists(spark: SparkSession, data_dir: str) -> DataFrame:

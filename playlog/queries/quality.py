@@ -13,6 +13,7 @@ from playlog.schemas import (
     ARTIST,
     ARTIST_CSV,
     ARTIST_PAGES,
+    NAME_IN_PLAY,
     PLAY_PAGES,
     PLAYED,
     PLAYED_RAW,
@@ -20,11 +21,11 @@ from playlog.schemas import (
     TRACK,
     TRACK_ARTIST,
 )
+from playlog.scratch import materialize
 from playlog.sources.csv_files import type_artist_records
 from playlog.sources.history import history_entries, history_plays, read_history_files
 from playlog.sources.inputs import read_input, read_inputs
-from playlog.sources.pages import NAME_IN_PLAY, flatten_artists
-from playlog.sources.scratch import materialize
+from playlog.sources.pages import flatten_artists
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,10 @@ def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that streaming all landed pages adds to the store, late ones included."""
     store = trial_store(spark, data_dir, *MERGE_ORDER)
     played = store.table(PLAYED)
-    before = played.versions.latest()
+    before = played.versions.latest().number
     lookup = RecordedLookup(data_dir)
     replay(spark, data_dir, PLAY_PAGES, partial(plays.start, store=store, artist_lookup=lookup))
-    return played.read(played.versions.latest().added_since(before))
+    return played.read_appended(before, played.versions.latest().number)
 
 
 # Where plays of different tracks compete for one millisecond, any one of them may be stored.

@@ -7,8 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from playlog.schemas import TableSpec
+from playlog.scratch import Scratch
 from playlog.sources.inputs import adopt
-from playlog.sources.scratch import Scratch
 from playlog.sources.store import Store
 
 # Trial runs have a fixed time, so that their load stamps can be reproduced.

@@ -182,6 +182,20 @@ _WIDE_PLAY = {
     "track_uri": "string",
 }
 
+# Each column of a track record, and its name in a wide play row.
+NAME_IN_PLAY = {
+    "id": "track_id",
+    "name": "track_name",
+    "popularity": "popularity",
+    "duration_ms": "duration_ms",
+    "artist_ids": "artist_ids",
+    "artist_names": "artist_names",
+    "album_id": "album_id",
+    "album_name": "album_name",
+    "album_images": "album_images",
+    "uri": "track_uri",
+}
+
 # A hand-off holds wide play rows that wait for their load; its key is also the order of its rows.
 # The scheduled load writes NEW_PLAYS. PLAYED_RAW is the flat form that other tasks hand over.
 NEW_PLAYS = TableSpec(

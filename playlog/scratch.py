@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.sources.files import Files
+from playlog.files import Files
 
 
 @cache
@@ -25,6 +25,24 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them from Parquet from here on, until the application ends.
+
+    This cuts the lineage, and the optimizer learns their true size before it picks a join.
+    """
+    parent = shared_folder(rows.sparkSession)
+    files = Files(rows.sparkSession, parent)
+    folder = files.new_folder(parent, "playlog-")
+    written = _written(rows, folder)
+    files.discard_at_exit(folder)
+    return written
+
+
 class Scratch:
     """A new folder within the shared one. In a ``with`` block, it is removed at the end."""
 
@@ -40,15 +58,5 @@ class Scratch:
         self._files.discard(self.folder)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once and read them from Parquet from here on.
-
-        This cuts the lineage, and the optimizer learns their true size before it picks a join.
-        """
-        folder = self._files.new_folder(self.folder, "rows-")
-        rows.write.parquet(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like :meth:`Scratch.keep`, for rows that a returned DataFrame will still have to read."""
-    return Scratch(rows.sparkSession).keep(rows)
+        """Like :func:`materialize`, for rows that are needed only as long as this folder."""
+        return _written(rows, self._files.new_folder(self.folder, "rows-"))

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is measured in compressed bytes, which understates a partition full of one key.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no Parquet statistics, so filters on it cannot skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -33,18 +33,25 @@ def write_csv(rows: DataFrame, spec: TableSpec, folder: str) -> None:
     cells.write.options(**_DIALECT, quoteAll=True, timestampFormat=_EXACT_TIME).csv(folder)
 
 
+def _parse_list(name: str, kind: str) -> Column:
+    from_json = F.from_json(name, kind, {"mode": "FAILFAST"})
+    if kind != "array<string>":
+        return from_json
+    return F.coalesce(from_array_text(F.col(name)), from_json)
+
+
 def read_csv(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
     """Read CSV files with the table's declared types, so that ``NA`` or ``007`` stay text.
 
-    An empty cell is null. List cells are parsed as JSON, with double or single quotes. A file
-    whose header or cells do not fit the table is an error.
+    An empty cell is null. List cells are JSON, with double or single quotes, or SQL array text.
+    A file whose header or cells do not fit the table is an error.
     """
     lists = _list_columns(spec)
     schema = ", ".join(
         f"`{name}` {'string' if name in lists else kind}" for name, kind in spec.columns.items()
     )
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    parsed = {name: F.from_json(name, kind, {"mode": "FAILFAST"}) for name, kind in lists.items()}
+    parsed = {name: _parse_list(name, kind) for name, kind in lists.items()}
     return reader.schema(schema).csv(folder).withColumns(parsed)
 
 

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.files import Files
 from playlog.functions.json_text import parse_json
 from playlog.functions.times import epoch_ms
 from playlog.schemas import HISTORY_FILES
-from playlog.sources.files import Files
 from playlog.sources.inputs import input_path, read_input
 
 HISTORY_PLAY_COLUMNS = [

@@ -6,8 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlog.files import Files
 from playlog.schemas import STORED_TABLES, TableSpec
-from playlog.sources.files import Files
 from playlog.sources.store import Store
 
 

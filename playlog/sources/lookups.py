@@ -2,53 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from playlog.operators.enrichment import Subject
 from playlog.operators.ranking import first_per
-from playlog.schemas import (
-    ARTIST,
-    ARTIST_PAGES,
-    AUDIO_FEATURES,
-    FEATURE_PAGES,
-    TRACK,
-    TRACK_PAGES,
-    TableSpec,
-)
+from playlog.schemas import ARTIST, ARTIST_PAGES, AUDIO_FEATURES, FEATURE_PAGES, TRACK, TRACK_PAGES
+from playlog.scratch import materialize
 from playlog.sources.inputs import read_input
 from playlog.sources.pages import flatten_artists, flatten_audio_features, flatten_tracks
-from playlog.sources.scratch import materialize
 from playlog.sources.service import Fetch, RateLimit, fetch_pages
 
 NEWEST_ANSWER_FIRST = "fetched_at desc, page_id desc, item_index"
 
-
-@dataclass(frozen=True)
-class Subject:
-    """What is looked up: its pages, how they are flattened, and the table that they are for."""
-
-    pages: TableSpec
-    flatten: Callable[[DataFrame], DataFrame]
-    table: TableSpec
-
-    @property
-    def id_column(self) -> str:
-        return self.table.key[0]
-
-
 TRACKS = Subject(TRACK_PAGES, flatten_tracks, TRACK)
 ARTISTS = Subject(ARTIST_PAGES, flatten_artists, ARTIST)
 FEATURES = Subject(FEATURE_PAGES, flatten_audio_features, AUDIO_FEATURES)
 
 
-class Lookup(Protocol):
-    def answer(self, calls: DataFrame, subject: Subject) -> DataFrame:
-        """For calls (``batch_no``, ``ids``), one flattened row per id that has an answer."""
-
-
 def _newest_answers(calls: DataFrame, pages: DataFrame, subject: Subject) -> DataFrame:
     """Each asked id's newest entry in the pages, taken whole: older entries fill no gaps."""
     asked = calls.selectExpr(f"explode(ids) as {subject.id_column}")

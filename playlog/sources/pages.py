@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playlog.functions.json_text import parse_json
 from playlog.functions.times import epoch_ms
 from playlog.functions.values import all_filled, to_array_text
-from playlog.schemas import AUDIO_FEATURES, IMAGES, TRACK
+from playlog.schemas import AUDIO_FEATURES, IMAGES, NAME_IN_PLAY, NEW_PLAYS, TRACK
 
 # The most plays that the service returns for one poll.
 PAGE_LIMIT = 50
@@ -32,7 +32,7 @@ _FEATURES_JSON = "struct<id:string, {}>".format(
 )
 
 # Each column of a track record, and its path within the service's track object.
-TRACK_FIELDS = {
+_TRACK_PATHS = {
     "id": "id",
     "name": "name",
     "popularity": "popularity",
@@ -45,22 +45,6 @@ TRACK_FIELDS = {
     "uri": "uri",
 }
 
-# Each column of a track record, and its name in a wide play row.
-NAME_IN_PLAY = {name: name for name in TRACK_FIELDS} | {
-    "id": "track_id",
-    "name": "track_name",
-    "uri": "track_uri",
-}
-
-PLAY_COLUMNS = [
-    "page_id",
-    "item_index",
-    "listener_id",
-    "unix_timestamp",
-    "played_at",
-    *NAME_IN_PLAY.values(),
-]
-
 
 def _parsed(pages: DataFrame, list_name: str | None, entry_type: str) -> DataFrame:
     """Distinct pages with the list in their body as ``entries``, which is null if unreadable."""
@@ -91,7 +75,7 @@ def _lookup_rows(
 
 def flatten_tracks(track_pages: DataFrame) -> DataFrame:
     """One row per answered track."""
-    return _lookup_rows(track_pages, "tracks", _TRACK_JSON, TRACK_FIELDS)
+    return _lookup_rows(track_pages, "tracks", _TRACK_JSON, _TRACK_PATHS)
 
 
 def flatten_artists(artist_pages: DataFrame) -> DataFrame:
@@ -127,7 +111,7 @@ def play_items(play_pages: DataFrame) -> DataFrame:
     :func:`readable_plays` and :func:`rejected_items`.
     """
     entries = _exploded(_parsed(play_pages, "items", _PLAY_JSON))
-    complete = all_filled(f"entry.track.{TRACK_FIELDS[name]}" for name in TRACK.required)
+    complete = all_filled(f"entry.track.{_TRACK_PATHS[name]}" for name in TRACK.required)
     checked = entries.where("entry is not null or not readable").withColumns(
         {"unix_timestamp": epoch_ms(F.col("entry.played_at")), "complete": complete}
     )
@@ -147,7 +131,7 @@ def play_items(play_pages: DataFrame) -> DataFrame:
         "fetched_at",
         "unix_timestamp",
         "entry.played_at",
-        *[f"entry.track.{path} as {NAME_IN_PLAY[name]}" for name, path in TRACK_FIELDS.items()],
+        *[f"entry.track.{path} as {NAME_IN_PLAY[name]}" for name, path in _TRACK_PATHS.items()],
         "reason",
         "if(reason is null, null, body) as body",
     )
@@ -155,7 +139,7 @@ def play_items(play_pages: DataFrame) -> DataFrame:
 
 def readable_plays(items: DataFrame, *extra: str) -> DataFrame:
     """The items that name a readable time. Nothing else about them is cleaned."""
-    return items.where("unix_timestamp is not null").select(*PLAY_COLUMNS, *extra)
+    return items.where("unix_timestamp is not null").select(*NEW_PLAYS.columns, *extra)
 
 
 def rejected_items(items: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from http.client import HTTPException
 from time import sleep
 from typing import Any
 
@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from playlog.functions.times import utc_now
+
 # Takes one request row as a dict and returns the answer's body, or None if there was no answer.
 Fetch = Callable[[Mapping[str, Any]], str | None]
 
@@ -35,17 +37,14 @@ def fetch_pages(requests: DataFrame, fetch: Fetch, limit: RateLimit) -> DataFram
     """
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = 0
-        for batch in batches:
-            times, bodies = [], []
-            for request in batch.to_pylist():
-                if made and made % limit.calls == 0:
-                    sleep(limit.pause_sec)
-                bodies.append(fetch(request))
-                times.append(datetime.now(timezone.utc))
-                made += 1
-            stamped = batch.append_column("fetched_at", pa.array(times, pa.timestamp("us", "UTC")))
-            yield stamped.append_column("body", pa.array(bodies, pa.string()))
+        # One row at a time, since a whole batch of bodies could fill a worker's memory.
+        singly = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        for made, request in enumerate(singly):
+            if made and made % limit.calls == 0:
+                sleep(limit.pause_sec)
+            body = pa.array([fetch(request.to_pylist()[0])], pa.string())
+            now = pa.array([utc_now()], pa.timestamp("us", "UTC"))
+            yield request.append_column("fetched_at", now).append_column("body", body)
 
     schema = StructType(list(requests.schema)).add("fetched_at", "timestamp").add("body", "string")
     return requests.repartition(limit.workers).mapInArrow(call_all, schema)
@@ -86,7 +85,7 @@ class HttpFetch:
                     return body
                 asked = error.headers.get("Retry-After", "")
                 wait_sec = int(asked) if asked.isdigit() else wait_sec
-            except OSError:
+            except (OSError, HTTPException):
                 body = None
             if attempt < self.attempts:
                 sleep(wait_sec)

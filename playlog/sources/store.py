@@ -16,13 +16,14 @@ import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.files import Files
 from playlog.schemas import STORED_TABLES, TableSpec
-from playlog.sources.files import Files
 
 # Named like a partition, so that Spark reads partitions of several writes in one scan.
 _WRITE_PREFIX = "write=w"
@@ -36,12 +37,8 @@ class Version:
     folders: tuple[str, ...] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
-    def extends(self, earlier: Version) -> bool:
-        """Whether rows were only added since an earlier version, and none rewritten."""
-        return set(earlier.folders) <= set(self.folders)
-
-    def added_since(self, earlier: Version) -> list[str]:
-        return sorted(set(self.folders) - set(earlier.folders))
+    def folders_not_in(self, other: Version) -> list[str]:
+        return sorted(set(self.folders) - set(other.folders))
 
 
 class VersionLog:
@@ -95,7 +92,7 @@ class Table:
     def create(self, paths: Sequence[str] = ()) -> None:
         """Create the table unless it exists: empty, or from Parquet data that is read in place."""
         if not self.exists():
-            self.versions.add(Version(), paths)
+            self.versions.add(Version(), paths, schema=self.spec.ddl, key=self.spec.key)
 
     def paths(self, folders: Sequence[str] | None = None) -> list[str]:
         """The full paths of some of the table's folders, by default of its current ones."""
@@ -113,10 +110,20 @@ class Table:
             return reader.parquet(*paths)
         return reader.option("basePath", self.folder).parquet(*paths).select(*self.spec.columns)
 
-    def can_read(self, version: Version) -> bool:
-        """Whether all folders of an earlier version are still there."""
-        superseded = self.paths(sorted(set(version.folders) - set(self.versions.latest().folders)))
-        return all(Files(self.spark, path).exists(path) for path in superseded)
+    def can_read(self, folders: Sequence[str]) -> bool:
+        """Whether folders of earlier versions are all still there."""
+        superseded = sorted(set(folders) - set(self.versions.latest().folders))
+        return all(Files(self.spark, path).exists(path) for path in self.paths(superseded))
+
+    def read_appended(self, since: int, until: int) -> DataFrame | None:
+        """The rows appended between two version numbers; None if any were changed or expired."""
+        appended = []
+        for before, after in pairwise(map(self.versions.at, range(since, until + 1))):
+            if after.notes.get("compacted") != after.number:
+                if before.folders_not_in(after):
+                    return None
+                appended += after.folders_not_in(before)
+        return self.read(appended) if self.can_read(appended) else None
 
     def write(self, rows: DataFrame, *extra: str) -> tuple[list[str], int]:
         """Write rows to folders that no version names yet; return the folders and the row count."""
@@ -135,6 +142,8 @@ class Table:
             self._files.discard(target)
             return [], 0
         leaves = self._files.matching(target + "".join(f"/{c}=*" for c in spec.partition_by))
+        if not leaves:
+            raise OSError(f"Cannot find {target}. A store's path may hold no glob characters.")
         return [leaf.removeprefix(f"{self.folder}/") for leaf in leaves], row_count
 
     def replace(self, rows: DataFrame, only: Sequence[str] | None = None, **notes: Any) -> int:
@@ -151,6 +160,18 @@ class Table:
         wanted = {"/".join(f"{k}={v}" for k, v in row.asDict().items()) for row in partitions}
         return [f for f in self.versions.latest().folders if f.partition("/")[2] in wanted]
 
+    def compact(self) -> int:
+        """Rewrite the small writes since the last compaction as one, and return their row count.
+
+        A table with a time key is laid out in time order, so that merges can skip most files.
+        """
+        base, time_key = self.versions.latest(), self.spec.time_key
+        recent = base.folders_not_in(self.versions.at(base.notes.get("compacted", 0)))
+        recent = [folder for folder in recent if folder.startswith(_WRITE_PREFIX)]
+        rows = self.read(recent)
+        rows = rows.repartitionByRange(time_key) if time_key else rows.hint("rebalance")
+        return self.replace(rows, only=recent, compacted=base.number + 1)
+
     def clear(self) -> None:
         """Empty the table, and remove those of its files that this very run has written."""
         base = self.versions.latest()
@@ -173,7 +194,7 @@ class Store:
     def existing(cls, spark: SparkSession, folder: str) -> Store:
         """Open a store for a job that only builds on it, where a wrong folder must not pass."""
         store = cls(spark, folder)
-        if not any(store.table(spec).exists() for spec in STORED_TABLES):
+        if not store._files.exists(f"{store.folder}/tables"):
             raise FileNotFoundError(f"There is no store in {store.folder}.")
         return store
 

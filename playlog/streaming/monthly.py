@@ -12,7 +12,7 @@ from playlog.analytics.credits import lead_credits, monthly_totals
 from playlog.functions.times import utc_now
 from playlog.plans.monthly import ARTIST_MONTHLY, add_to_monthly
 from playlog.schemas import TRACK, TRACK_ARTIST
-from playlog.sources.scratch import Scratch
+from playlog.scratch import Scratch
 from playlog.sources.store import Store
 from playlog.streaming.runner import has_batch, start_job
 

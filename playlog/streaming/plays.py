@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlog.functions.times import utc_now
 from playlog.operators.cleaning import judge_plays, newest_tracks
+from playlog.operators.enrichment import Lookup
 from playlog.plans.load import PER_PAGE, Load, LoadResult, make_ready
-from playlog.sources.lookups import Lookup
 from playlog.sources.store import Store
 from playlog.streaming.runner import start_job
 
@@ -24,8 +24,8 @@ def load_pages(
         plays = load.read_pages(play_pages)
         load.begin_staging()
         tracks = load.stage_tracks(newest_tracks(plays, "item_index", PER_PAGE), PER_PAGE)
-        load.stage_plays(judge_plays(plays, tracks, per=PER_PAGE), "page_id, item_index")
         load.stage_artists_and_links(tracks, artist_lookup, PER_PAGE)
+        load.stage_plays(judge_plays(plays, tracks, per=PER_PAGE), "page_id, item_index")
         return load.merge()
 
 

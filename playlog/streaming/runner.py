@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playlog.files import Files
 from playlog.schemas import TableSpec
-from playlog.sources.files import Files
+from playlog.scratch import Scratch
 from playlog.sources.inputs import input_path, read_input
-from playlog.sources.scratch import Scratch
 from playlog.sources.store import Store, Table
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlog.functions.times import year_and_month
 from playlog.operators.sessions import SESSION_PAUSE_MS, join_spans, slot_spans
 from playlog.schemas import TableSpec
-from playlog.sources.scratch import Scratch
+from playlog.scratch import Scratch
 from playlog.sources.store import Store
 from playlog.streaming.runner import has_batch, start_job
 

@@ -12,8 +12,8 @@ from playlog.functions.times import utc_now, year_and_month
 from playlog.operators.ranking import top_per
 from playlog.plans.merging import prepare_merge
 from playlog.schemas import TableSpec
+from playlog.scratch import Scratch
 from playlog.sources.pages import flatten_plays
-from playlog.sources.scratch import Scratch
 from playlog.sources.store import Store, Table
 from playlog.streaming.runner import has_batch, start_job
 

@@ -10,9 +10,8 @@ from playlog.plans.catch_up import catch_up
 from playlog.plans.ingest import ingest
 from playlog.plans.load import MERGE_ORDER
 from playlog.queries.extraction import CURSORS_SQL, RECENT_PLAYS_SQL
-from playlog.schemas import PLAYED, TRACK
+from playlog.schemas import NAME_IN_PLAY, PLAYED, TRACK
 from playlog.sources.inputs import adopt
-from playlog.sources.pages import NAME_IN_PLAY
 from playlog.sources.store import Store
 from tests.helpers import (
     MONDAY,

@@ -22,12 +22,12 @@ from playlog.schemas import TRACK_ARTIST
 from tests.helpers import frame, records, run_sql, tuples, write_tables
 
 
-def test_audiences_are_close_to_the_true_counts(spark, sample_dir):
+def test_audiences_are_close_to_the_true_counts(spark, data_dir):
     exact = f"""SELECT artist_id, year, coalesce(month, 0), count(*), count(DISTINCT listener_id)
                 FROM ({LEAD_PLAYS_SQL}) GROUP BY artist_id, year, ROLLUP (month)"""
-    assert tuples(estimates.approx_artist_audience(spark, sample_dir)) == [
+    assert tuples(estimates.approx_artist_audience(spark, data_dir)) == [
         (*row, pytest.approx(listeners, rel=0.05, abs=1))
-        for *row, listeners in tuples(run_sql(sample_dir, exact))
+        for *row, listeners in tuples(run_sql(data_dir, exact))
     ]
 
 
@@ -43,9 +43,7 @@ def test_a_listener_of_several_months_counts_once_for_the_year(spark):
     )
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_gap_quantiles_are_real_gaps_of_nearly_the_right_rank(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_gap_quantiles_are_real_gaps_of_nearly_the_right_rank(spark, data_dir):
     exact = f"""SELECT year(epoch_ms(unix_timestamp)), month(epoch_ms(unix_timestamp)), list(gap)
                 FROM ({PLAYS_IN_ORDER_SQL}) WHERE gap IS NOT NULL GROUP BY ALL"""
     months = {(year, month): sorted(gaps) for year, month, gaps in tuples(run_sql(data_dir, exact))}
@@ -70,10 +68,10 @@ def assert_heavy(found, counts: Counter, share: float) -> None:
         assert 0 <= counts[year, track] - plays <= share / 4 * total
 
 
-def test_heavy_tracks_of_the_sample(spark, sample_dir):
+def test_heavy_tracks_are_all_found(spark, data_dir):
     dated = "SELECT year(played_at AT TIME ZONE 'UTC') y, track_id FROM played WHERE y IS NOT NULL"
-    counts = Counter(tuples(run_sql(sample_dir, dated)))
-    assert_heavy(estimates.approx_heavy_tracks(spark, sample_dir), counts, 0.001)
+    counts = Counter(tuples(run_sql(data_dir, dated)))
+    assert_heavy(estimates.approx_heavy_tracks(spark, data_dir), counts, 0.001)
 
 
 def test_heavy_tracks_survive_a_long_tail_that_overflows_the_summaries(spark):

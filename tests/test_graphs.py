@@ -61,9 +61,7 @@ def test_page_rank_with_and_without_dead_ends(spark, edges):
     assert dict(tuples(ranked)) == pytest.approx(plain_page_rank(set("abc"), weights), rel=1e-12)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_influence_follows_the_steps_between_artists(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_influence_follows_the_steps_between_artists(spark, data_dir):
     leads, weights = defaultdict(set), Counter()
     lead_links = run_sql(data_dir, "FROM track_artist WHERE artist_position = 0")
     for track, artist, _ in tuples(lead_links):

@@ -174,3 +174,17 @@ def test_embeddings_place_the_next_track_of_later_sessions_nearby(store, large_d
     unrelated = np.random.default_rng(1).permutation(following)
     closer = (current * following).sum(axis=1) > (current * unrelated).sum(axis=1)
     assert closer.mean() > 0.75
+
+
+def test_tracks_of_one_session_lie_closer_than_those_a_long_pause_apart(store):
+    sessions = ["abcabc", "xyzxyz", "l", "rrr"]
+    plays = [
+        (1, day * 86_400_000 + place, None, track)
+        for day, session in enumerate(sessions)
+        for place, track in enumerate(session)
+    ]
+    fill(store, PLAYED, plays)
+    vectors = {track: np.array(vector) for track, vector in tuples(learn_embeddings(store))}
+    assert sorted(vectors) == list("abclrxyz")
+    assert vectors["a"] @ vectors["c"] > 0.9
+    assert all(abs(vectors["a"] @ vectors[other]) < 0.5 for other in "lrx")

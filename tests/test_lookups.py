@@ -83,6 +83,14 @@ def test_calls_pause_as_the_rate_limit_says(spark):
     assert paused == [False, True, False, True]
 
 
+def test_the_url_client_runs_on_the_executors(spark, tmp_path):
+    (tmp_path / "artists?ids=a1").write_text(json.dumps({"artists": [artist_json("a1")]}))
+    # A file stands in for the service, and the token is made up.
+    fetch = HttpFetch((tmp_path / "artists").as_uri(), ("ids",), lambda request: "made-up")
+    answers = look_up(frame(spark, "id string", [("a1",)]), "id", ARTISTS, ServiceLookup(fetch))
+    assert tuples(answers, "id", "status") == [("a1", "complete")]
+
+
 @pytest.fixture
 def fake_network(monkeypatch):
     """Answers HTTP calls from a script of statuses and errors, and notes calls and waits."""

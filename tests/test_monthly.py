@@ -1,9 +1,10 @@
 from __future__ import annotations
 
+from shutil import rmtree
+
 import pytest
 
 from playlog.functions.times import utc_now
-from playlog.plans.maintenance import compact
 from playlog.plans.merging import stage_and_merge
 from playlog.plans.monthly import (
     ARTIST_MONTHLY,
@@ -59,8 +60,8 @@ def test_a_rebuild_in_another_zone_leaves_nothing_of_the_earlier_one(spark, smal
     assert refresh_monthly(spark, small_store.folder, TUESDAY).isEmpty()
 
 
-@pytest.mark.parametrize("compacted", [False, True])
-def test_a_refresh_applies_late_plays_new_durations_and_new_leads(spark, small_store, compacted):
+@pytest.mark.parametrize("upkeep", ["none", "compacted", "expired"])
+def test_a_refresh_applies_late_plays_new_durations_and_new_leads(spark, small_store, upkeep):
     table = small_store.table(ARTIST_MONTHLY)
     rebuild_monthly(spark, small_store.folder, MONDAY)
     before = table.versions.latest()
@@ -71,8 +72,11 @@ def test_a_refresh_applies_late_plays_new_durations_and_new_leads(spark, small_s
     }
     for spec, rows in loads.items():
         stage_and_merge(small_store, spec, frame(spark, spec, rows), TUESDAY)
-    if compacted:
-        compact(small_store.table(PLAYED))
+    if upkeep != "none":
+        small_store.table(PLAYED).compact()
+    if upkeep == "expired":
+        for folder in small_store.unused_folders():
+            rmtree(folder.removeprefix("file:"))
 
     changes = refresh_monthly(spark, small_store.folder, TUESDAY)
 
@@ -83,7 +87,7 @@ def test_a_refresh_applies_late_plays_new_durations_and_new_leads(spark, small_s
         (3, "a2", 0, 200, MONDAY, MONDAY),
         (5, "a2", 0, 100, MONDAY, MONDAY),
     ]
-    assert len(table.versions.latest().added_since(before)) == 2
+    assert len(table.versions.latest().folders_not_in(before)) == 2
     assert refresh_monthly(spark, small_store.folder, TUESDAY).isEmpty()
 
 

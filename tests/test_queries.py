@@ -17,7 +17,7 @@ from playlog.queries import (
     reports,
     streams,
 )
-from playlog.queries.catalog import QUERIES
+from playlog.queries.registry import QUERIES
 from tests.helpers import assert_same_rows, run_sql, write_tables
 
 SQL_OF = {

@@ -8,14 +8,14 @@ import pytest
 
 from playlog.analytics.credits import lead_credits, monthly_totals
 from playlog.operators.cleaning import newest_tracks
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join, skew_join
 from playlog.operators.merge import new_rows
 from playlog.queries import extraction
 from playlog.queries.monthly import top_artist_of_month
 from playlog.schemas import PLAYED, PLAYED_RAW, TRACK, TRACK_ARTIST
 from playlog.sources.history import history_entries, history_plays, read_history_files
 from playlog.sources.inputs import read_input, read_inputs
-from tests.helpers import fill, settings, stored_play
+from tests.helpers import fill, settings, stored_play, tuples, values
 
 
 def executed_plan(rows) -> str:
@@ -57,6 +57,20 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
         assert "skew=true" in executed_plan(skew_join(facts, details, "k").groupBy("k").sum())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_a_hot_key_by_itself_and_changes_no_row(spark, how):
+    plays = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id as unix_timestamp", "case id % 3 when 0 then 0 when 1 then 1 else id % 5000 end as k"
+    )
+    details = spark.range(0, 5000, 2).selectExpr("id as k", "explode(array('a', 'b')) as lead")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        joined = salted_join(plays, details, "k", how)
+        sizes = values(joined.selectExpr("spark_partition_id() p").groupBy("p").count(), "count")
+        assert max(sizes) < sum(sizes) / 4
+        assert tuples(joined) == tuples(plays.join(details, "k", how))
+
+
 def test_the_plays_of_a_hit_track_are_cut_down_before_the_shuffle(spark, sample_dir):
     plan = executed_plan(newest_tracks(read_input(spark, sample_dir, PLAYED_RAW)))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)

@@ -5,10 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from playlog.plans.maintenance import compact
 from playlog.schemas import PLAYED, STORED_TABLES, TableSpec
+from playlog.scratch import Scratch, shared_folder
 from playlog.sources.inputs import adopt, read_input
-from playlog.sources.scratch import Scratch, shared_folder
 from playlog.sources.store import Store
 from tests.helpers import fill, frame, stored_play, tuples, values, write_tables
 
@@ -68,7 +67,7 @@ def test_replacing_some_partitions_leaves_the_files_of_the_others(spark, tmp_pat
     rows = frame(spark, YEARLY, [(4, 2024), (5, 2025)])
     table.replace(rows, only=table.partitions_of(rows))
     assert tuples(table.read()) == [(1, 2023), (3, None), (4, 2024), (5, 2025)]
-    rewritten = table.versions.latest().added_since(before)
+    rewritten = table.versions.latest().folders_not_in(before)
     assert [folder.split("/")[1] for folder in rewritten] == ["year=2024", "year=2025"]
 
 
@@ -96,14 +95,18 @@ def test_a_store_serves_as_a_data_folder(spark, store, tmp_path):
     assert values(read_input(spark, store.folder, PLAYED), "track_id") == ["t1"]
 
 
-def test_compaction_keeps_all_rows_in_fewer_files(spark, store):
+def test_compaction_rewrites_recent_writes_once_and_adds_no_rows(spark, store):
     table = store.table(PLAYED)
-    plays = [stored_play(1, millis, "t1") for millis in range(3)]
-    for play in plays:
-        table.replace(frame(spark, PLAYED, [play]), only=[])
-    compact(table)
+    plays = [stored_play(1, millis, "t1") for millis in range(4)]
+    for pair in (plays[:2], plays[2:]):
+        for play in pair:
+            table.replace(frame(spark, PLAYED, [play]), only=[])
+        assert table.compact() == 2
     assert tuples(table.read()) == plays
-    assert len(table.read().inputFiles()) == 1
+    assert len(table.read().inputFiles()) == 2
+    assert tuples(table.read_appended(1, table.versions.latest().number)) == plays[1:]
+    fill(store, PLAYED, plays)
+    assert table.read_appended(1, table.versions.latest().number) is None
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):

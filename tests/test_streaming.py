@@ -33,9 +33,7 @@ from tests.helpers import (
 MINUTE = 60_000
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_streamed_pages_add_one_play_for_each_surviving_millisecond(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_streamed_pages_add_one_play_for_each_surviving_millisecond(spark, data_dir):
     added = tuples(stream_ingest_plays(spark, data_dir))
     candidates = tuples(run_sql(data_dir, STREAMED_PLAY_CANDIDATES_SQL))
     assert set(added) <= set(candidates)

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from playlog.operators.as_of import as_of_join
+from playlog.operators.as_of import Observations
 from playlog.operators.ranking import number_rows
 from playlog.operators.timeline import SLICE_MS, gaps, with_previous, with_running
 from tests.helpers import frame, instant, settings, tuples
@@ -63,13 +63,10 @@ def test_each_event_gets_the_latest_observation_at_or_before_it(spark):
     observed = timelines(4)
     events = [(key, time) for key in range(4) for time in timelines(5)[2] for _ in range(2)]
     observations = [(key, instant(t), t) for key, times in observed.items() for t in times]
-    joined = as_of_join(
-        frame(spark, "key int, at timestamp", [(key, instant(time)) for key, time in events]),
-        "at",
-        frame(spark, "key int, seen timestamp, value bigint", observations),
-        "seen",
-        "key",
-    )
+    seen = frame(spark, "key int, seen timestamp, value bigint", observations)
+    dated = frame(spark, "key int, at timestamp", [(key, instant(time)) for key, time in events])
+    known = Observations(seen, "key", "seen")
+    joined = known.as_of(known.with_grid(dated), "at")
     assert tuples(joined) == [
         (key, instant(time), max((t for t in observed.get(key, []) if t <= time), default=None))
         for key, time in events
