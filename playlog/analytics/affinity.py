@@ -1,4 +1,4 @@
-"""What belongs together, judged by who plays it and by how it sounds."""
+"""What belongs together, going by who plays it and by how it sounds."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def artist_scenes(played: DataFrame, links: DataFrame, neighbours: int = 10) ->
     """Communities in the graph that ties each artist to those with the most similar audience.
 
     One row per played lead artist. A scene is named by its lowest artist id. ``cohesion`` is the
-    share of the artist's similarity that stays within the scene; it is low for all-round stars.
+    share of the artist's similarity that stays within the scene; it is low for stars of all scenes.
     """
     audiences = _audiences(played, links)
     ties = materialize(

@@ -23,7 +23,11 @@ def _entries(artist_pages: DataFrame, usable: str, *values: str) -> DataFrame:
 
 
 def artist_versions(artist_pages: DataFrame) -> DataFrame:
-    """One row per stretch of time in which an artist's name, followers and popularity held."""
+    """One row per stretch of time in which an artist's name, followers and popularity held.
+
+    A version is valid from the lookup that first saw it until the next version's, or null for the
+    current one. Returning to earlier values starts a new version.
+    """
     observed = _entries(artist_pages, "id != ''", "(name, followers, popularity) as details")
     compared = with_running(
         observed, "artist_id", ["fetched_at"], before={"latest": ("max", "(fetched_at, details)")}
@@ -47,7 +51,11 @@ def artist_versions(artist_pages: DataFrame) -> DataFrame:
 def popularity_when_played(
     played: DataFrame, links: DataFrame, artist_pages: DataFrame
 ) -> DataFrame:
-    """How mainstream each listener's month was, by the leads' popularity at the time of a play."""
+    """How mainstream each listener's month was, by the leads' popularity at the time of a play.
+
+    Only lookups at or before a play are used, however old. A play before an artist's first lookup
+    is counted, but is not among the ``known_plays``.
+    """
     rated = "id is not null and popularity is not null"
     known = Observations(_entries(artist_pages, rated, "popularity"), "artist_id", "fetched_at")
     dated, leads = played.where("played_at is not null"), lead_links(links)

@@ -51,7 +51,11 @@ def reconcile_history(
 
 
 def credited_and_heard(history_plays: DataFrame, tracks: DataFrame, links: DataFrame) -> DataFrame:
-    """Per artist, the time credited for whole tracks beside the ``ms_played`` really heard."""
+    """Per artist, the time credited for whole tracks beside the ``ms_played`` really heard.
+
+    A play that was exported several times counts once, with its longest time. Entries without a
+    usable time are left out.
+    """
     per_track = (
         history_plays.where("ms_played >= 0")
         .groupBy(*_PLAY)
@@ -72,7 +76,11 @@ def credited_and_heard(history_plays: DataFrame, tracks: DataFrame, links: DataF
 
 
 def poll_health(play_pages: DataFrame) -> DataFrame:
-    """Per listener, the polls that failed or were full, and the longest wait for a readable one."""
+    """Per listener, the polls that failed or were full, and the longest wait for a readable one.
+
+    A poll returns one page and is not followed up, so a full page or a long wait means that plays
+    may have been missed.
+    """
     polls = materialize(page_sizes(play_pages))
     readable = polls.where("items is not null").selectExpr("*", "unix_micros(fetched_at) as micros")
     longest = (

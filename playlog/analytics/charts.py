@@ -39,7 +39,11 @@ def _places_a_month_earlier(chart: DataFrame, totals: DataFrame) -> DataFrame:
 def artist_chart(
     played: DataFrame, tracks: DataFrame, artists: DataFrame, links: DataFrame, places: int = 10
 ) -> DataFrame:
-    """The most heard artists of each UTC month, with their place in the month before."""
+    """The most heard artists of each UTC month, with their place in the month before.
+
+    Ties go to the lowest artist id. The earlier place may lie beyond the chart, and is null for an
+    artist who was not heard then. An artist who is not stored charts without a name.
+    """
     totals = materialize(
         monthly_totals(played, lead_credits(tracks, links))
         .groupBy("year_played", "month_played", "artist_id")
@@ -65,7 +69,11 @@ def artist_chart(
 
 
 def top_tracks_per_year(played: DataFrame, tracks: DataFrame, places: int = 5) -> DataFrame:
-    """Each listener's most played stored tracks of each UTC year."""
+    """Each listener's most played stored tracks of each UTC year.
+
+    Ties go to the lowest track id. Titles are joined after ranking, so that only the winners carry
+    them through a shuffle.
+    """
     year, _ = year_and_month("played_at")
     counts = count_plays(played.where("played_at is not null"), "listener_id", year)
     timed = skew_join(counts, durations(tracks), "track_id")
@@ -84,7 +92,11 @@ def top_tracks_per_year(played: DataFrame, tracks: DataFrame, places: int = 5) -
 
 
 def album_totals(played: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Listening per album, played or not, and how many listeners heard all of its tracks."""
+    """Listening per album, played or not, and how many listeners heard all of its tracks.
+
+    An album is its stored tracks; if they disagree about its name, the lowest one stands. Undated
+    plays count too.
+    """
     albums = tracks.groupBy("album_id").agg(
         F.expr("min(album_name) as album_name"), F.expr("count(*) as tracks")
     )
@@ -118,7 +130,11 @@ def album_totals(played: DataFrame, tracks: DataFrame) -> DataFrame:
 def genre_shares(
     played: DataFrame, tracks: DataFrame, artists: DataFrame, links: DataFrame
 ) -> DataFrame:
-    """Each genre's share of a month's listening time. A play counts fully for all of its genres."""
+    """Each genre's share of a month's listening time. A play counts fully for all of its genres.
+
+    A track's genres are those of its lead artists, compared exactly. Plays without a genre still
+    add to the month's time, so the shares need not add up to 1.
+    """
     tagged = artists.selectExpr("id as artist_id", "genres")
     track_genres = (
         skew_join(lead_links(links), tagged, "artist_id")
@@ -144,7 +160,11 @@ def genre_shares(
 
 
 def next_tracks(played: DataFrame, places: int = 5) -> DataFrame:
-    """For each track, the other tracks that most often follow it within a session."""
+    """For each track, the other tracks that most often follow it within a session.
+
+    Ties go to the lowest id. ``probability`` is the share among all steps from the track to another
+    one, including those that did not place.
+    """
     moves = successions(played).where("track_id != next_track_id")
     leaving = moves.groupBy("track_id").agg(F.expr("sum(times) as leaving"))
     best = top_per(moves, ["track_id"], "times desc, next_track_id", places)

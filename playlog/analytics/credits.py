@@ -38,7 +38,11 @@ def count_monthly_plays(played: DataFrame, *groups: Column | str, zone: str = UT
 
 
 def monthly_totals(played: DataFrame, credits: DataFrame, zone: str = UTC) -> DataFrame:
-    """The ``plays`` and ``ms_listened`` of each listener, month and artist."""
+    """The ``plays`` and ``ms_listened`` of each listener, month and artist.
+
+    Plays without a time or without ``credits`` are left out. A track with two leads counts fully
+    for both.
+    """
     counts = count_monthly_plays(played, "listener_id", zone=zone)
     return (
         skew_join(counts, credits, "track_id")
@@ -89,7 +93,10 @@ def artist_months_in_zone(
 
 
 def time_by_role(played: DataFrame, tracks: DataFrame, links: DataFrame) -> DataFrame:
-    """Each artist's plays and time as lead and as guest, and who heard them only as a guest."""
+    """Each artist's plays and time as lead and as guest, and who heard them only as a guest.
+
+    Every artist of a track gets its whole duration. Undated plays count too.
+    """
     roles = skew_join(links, durations(tracks), "track_id")
     per_listener = (
         skew_join(count_plays(played, "listener_id"), roles, "track_id")
@@ -111,7 +118,11 @@ def time_by_role(played: DataFrame, tracks: DataFrame, links: DataFrame) -> Data
 
 
 def lead_conflicts(played: DataFrame, tracks: DataFrame, links: DataFrame) -> DataFrame:
-    """Tracks without exactly one lead, and the time that is lost or counted twice through them."""
+    """Tracks without exactly one lead, and the time that is lost or counted twice through them.
+
+    Links are never changed, so a track whose lead was replaced ends up with two. ``miscounted_ms``
+    is negative where time is lost.
+    """
     leads = lead_links(links).groupBy("track_id").agg(F.expr("collect_list(artist_id) as leads"))
     return (
         durations(tracks)

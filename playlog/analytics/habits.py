@@ -17,7 +17,11 @@ PROFILE_MEASURES = ("danceability", "energy", "valence", "acousticness", "tempo"
 def session_summaries(
     played: DataFrame, tracks: DataFrame, pause_ms: int = SESSION_PAUSE_MS
 ) -> DataFrame:
-    """One row per session, with its span, its plays, its distinct tracks and its length."""
+    """One row per session, with its span, its plays, its distinct tracks and its length.
+
+    A pause of exactly ``pause_ms`` continues a session. Every play belongs to one, and a play of an
+    unknown track adds no time.
+    """
     slots = number_sessions(slot_spans(played, pause_ms), pause_ms).drop("plays")
     timed = salted_join(with_slot(played, pause_ms), durations(tracks), "track_id", "left")
     return (
@@ -34,7 +38,10 @@ def session_summaries(
 
 
 def longest_streaks(played: DataFrame) -> DataFrame:
-    """Each listener's runs of consecutive UTC days with music, and the earliest longest one."""
+    """Each listener's runs of consecutive UTC days with music, and the earliest longest one.
+
+    Plays are reduced to days first, so the window holds one row per calendar day at most.
+    """
     dated = played.where("played_at is not null")
     days = dated.select("listener_id", local_date("played_at").alias("day")).distinct()
     # Along a streak, the day and its number among the listener's days grow in step.
@@ -55,7 +62,11 @@ def longest_streaks(played: DataFrame) -> DataFrame:
 
 
 def weekly_clock(played: DataFrame, tracks: DataFrame, zone: str = UTC) -> DataFrame:
-    """Each listener's plays by local weekday (1 is Monday) and hour."""
+    """Each listener's plays by local weekday (1 is Monday) and hour.
+
+    A track's whole duration goes to the hour in which it ended. ``share`` is the hour's part of all
+    the listener's dated plays; its window holds 168 rows at most.
+    """
     weekday = (F.weekday(local_date("played_at", zone)) + 1).alias("weekday")
     hour = local_hour("played_at", zone).alias("hour")
     counts = count_plays(played.where("played_at is not null"), "listener_id", weekday, hour)
@@ -71,7 +82,10 @@ def weekly_clock(played: DataFrame, tracks: DataFrame, zone: str = UTC) -> DataF
 
 
 def monthly_discoveries(played: DataFrame, links: DataFrame) -> DataFrame:
-    """Each listener's artists of a month: new, kept from the month before, or returned to."""
+    """Each listener's artists of a month: new, kept from the month before, or returned to.
+
+    Only lead artists count, and how often they were played does not matter.
+    """
     heard = (
         skew_join(count_monthly_plays(played, "listener_id"), lead_links(links), "track_id")
         .selectExpr("listener_id", "artist_id", "year", "month")
@@ -92,7 +106,11 @@ def monthly_discoveries(played: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def monthly_sound(played: DataFrame, features: DataFrame) -> DataFrame:
-    """The mean sound of each listener's month. A mean skips the plays that lack its measure."""
+    """The mean sound of each listener's month. A mean skips the plays that lack its measure.
+
+    Means run over plays, not tracks, and a value that is not finite counts as lacking.
+    ``major_share`` is taken among the plays whose mode is known.
+    """
     sound = features.select(
         "track_id",
         F.expr("1 as described"),

@@ -47,7 +47,11 @@ def _collaborator_counts(credited: DataFrame) -> DataFrame:
 
 
 def collaboration_groups(artists: DataFrame, links: DataFrame) -> DataFrame:
-    """Every artist's group of those reachable through shared tracks, named by its lowest id."""
+    """Every artist's group of those reachable through shared tracks, named by its lowest id.
+
+    An artist who shares no track is a group of one. ``collaborators`` counts the distinct artists
+    who share a track with this one directly.
+    """
     casts = links.groupBy("track_id").agg(
         F.expr("min(artist_id) as hub"), F.expr("count(*) as cast_size")
     )
@@ -69,7 +73,11 @@ def collaboration_groups(artists: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def influence_ranks(played: DataFrame, links: DataFrame, iterations: int = 20) -> DataFrame:
-    """PageRank of lead artists, where each step from one artist's track to another's is a link."""
+    """PageRank of lead artists, where each step from one artist's track to another's is a link.
+
+    Steps count within sessions only, from each lead of a track to each other lead of the next.
+    ``in_weight`` is the number of steps that lead to an artist.
+    """
     leads = lead_links(links)
     from_artist = skew_join(successions(played), leads.toDF("track_id", "source"), "track_id")
     flows = materialize(

@@ -22,12 +22,12 @@ from playlog.scratch import materialize
 # A track that ends again this soon was restarted or reported twice, not heard twice.
 REPLAY_WINDOW_MS = 30_000
 
-# What a load reports about its plays, as conditions on the rows of judge_plays.
-VERDICT_COUNTS = {
+# What a load reports about its plays, as conditions on the rows of screen_plays.
+OUTCOME_COUNTS = {
     "plays_in": "true",
-    "plays_without_track": "verdict = 'no_track'",
-    "replays_removed": "verdict = 'replay'",
-    "plays_out": "verdict = 'kept'",
+    "plays_without_track": "outcome = 'no_track'",
+    "replays_removed": "outcome = 'replay'",
+    "plays_out": "outcome = 'kept'",
 }
 
 
@@ -94,15 +94,15 @@ def _replays(plays: DataFrame, window_ms: int, per: Sequence[str]) -> DataFrame:
     )
 
 
-def judge_plays(
+def screen_plays(
     plays: DataFrame,
     tracks: DataFrame,
     window_ms: int = REPLAY_WINDOW_MS,
     per: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each play a ``verdict``, in place of its track's details.
+    """Give each play an ``outcome``, in place of its track's details.
 
-    The verdict is ``no_track`` if its track is not among the clean ``tracks``; ``replay`` if one of
+    The outcome is ``no_track`` if its track is not among the clean ``tracks``; ``replay`` if one of
     the listener's replays marks its millisecond, whatever their tracks; and ``kept`` otherwise.
     A marked millisecond has its number of ``replays``, and the latest play that one of them
     repeats as ``replayed_ms``.
@@ -124,12 +124,12 @@ def judge_plays(
         """case when _known is null then 'no_track'
                 when replays is not null then 'replay'
                 else 'kept'
-           end as verdict""",
+           end as outcome""",
     )
 
 
-def kept_plays(judged: DataFrame) -> DataFrame:
-    return judged.where("verdict = 'kept'").drop("verdict", "replays", "replayed_ms")
+def kept_plays(screened: DataFrame) -> DataFrame:
+    return screened.where("outcome = 'kept'").drop("outcome", "replays", "replayed_ms")
 
 
 def storable_plays(plays: DataFrame, row_order: str, *extra: str) -> DataFrame:
@@ -145,13 +145,13 @@ def cleaning_counts(plays: DataFrame, window_ms: int = REPLAY_WINDOW_MS) -> Data
         newest_tracks(plays).select("id", "artist_ids", is_complete_track().alias("complete"))
     )
     clean = tracks.where("complete")
-    judged = judge_plays(plays, clean, window_ms)
-    instants = judged.groupBy(*PLAYED.key, "verdict", "replays").count()
+    screened = screen_plays(plays, clean, window_ms)
+    instants = screened.groupBy(*PLAYED.key, "outcome", "replays").count()
     parts = [
         tracks.selectExpr("1 as tracks_in", "int(not complete) as tracks_removed"),
         instants.selectExpr(
-            *[f"if({test}, count, 0) as {name}" for name, test in VERDICT_COUNTS.items()],
-            "if(verdict = 'replay', replays, 0) as replays_found",
+            *[f"if({test}, count, 0) as {name}" for name, test in OUTCOME_COUNTS.items()],
+            "if(outcome = 'replay', replays, 0) as replays_found",
         ),
         artist_links(clean)
         .groupBy("artist_id")

@@ -63,22 +63,22 @@ def _replays_let_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield batch.filter(pa.array(passed, pa.bool_()))
 
 
-def _cursor_per_page(judged: DataFrame) -> DataFrame:
+def _cursor_per_page(screened: DataFrame) -> DataFrame:
     """Each page's ``cursor_before``: the newest play stored before its run.
 
     That is a running maximum over the plays that are stored in any case, with one exception. A
     replay gets through if the cursor hides its original, and if it is also the page's newest
     play, it moves the cursor. Only those few replays have to be decided one after the other.
     """
-    pages = judged.groupBy("listener_id", *_RUN_ORDER).agg(
+    pages = screened.groupBy("listener_id", *_RUN_ORDER).agg(
         F.expr("max(cursor_ms) as stored_ms"),
-        F.expr("max(if(verdict = 'kept', unix_timestamp, null)) as kept_ms"),
-        F.expr("max(if(verdict != 'no_track', unix_timestamp, null)) as newest_ms"),
+        F.expr("max(if(outcome = 'kept', unix_timestamp, null)) as kept_ms"),
+        F.expr("max(if(outcome != 'no_track', unix_timestamp, null)) as newest_ms"),
     )
     limits = {"lowest_cursor": ("max", "kept_ms"), "highest_cursor": ("max", "newest_ms")}
     bounded = with_running(pages, "listener_id", _RUN_ORDER, before=limits)
     contested = (
-        skew_join(judged.where("verdict = 'replay'"), bounded, ["listener_id", *_RUN_ORDER])
+        skew_join(screened.where("outcome = 'replay'"), bounded, ["listener_id", *_RUN_ORDER])
         .where("replayed_ms <= highest_cursor")
         .where("coalesce(unix_timestamp > greatest(lowest_cursor, kept_ms), true)")
         .selectExpr(
@@ -103,14 +103,14 @@ def _cursor_per_page(judged: DataFrame) -> DataFrame:
     return moved.selectExpr("page_id", "greatest(stored_ms, reached_ms) as cursor_before")
 
 
-def under_moving_cursor(judged: DataFrame) -> DataFrame:
-    """The plays that one run per page would take, with its ``cursor_before`` and their verdict.
+def under_moving_cursor(screened: DataFrame) -> DataFrame:
+    """The plays that one run per page would take, with its ``cursor_before`` and their outcome.
 
-    ``judged`` holds the plays above the stored ``cursor_ms``, each judged within its own page. A
+    ``screened`` holds the plays above the stored ``cursor_ms``, each cleaned within its own page. A
     run does not see plays at or below its cursor, so a replay of one of those counts as ``kept``.
     """
-    taken = skew_join(judged, _cursor_per_page(judged), "page_id").where(
+    taken = skew_join(screened, _cursor_per_page(screened), "page_id").where(
         "cursor_before is null or unix_timestamp > cursor_before"
     )
-    verdict = "if(verdict = 'replay' and replayed_ms <= cursor_before, 'kept', verdict)"
-    return taken.withColumn("verdict", F.expr(verdict))
+    outcome = "if(outcome = 'replay' and replayed_ms <= cursor_before, 'kept', outcome)"
+    return taken.withColumn("outcome", F.expr(outcome))

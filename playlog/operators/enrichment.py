@@ -61,9 +61,10 @@ def look_up(
     calls = batches.groupBy("batch_no").agg(F.expr(f"sort_array(collect_list({id_column})) as ids"))
     answers = lookup.answer(calls, subject)
     values = [name for name in answers.columns if name != id_column]
-    judged = answers.withColumn("_complete", all_filled(subject.table.required))
+    checked = answers.withColumn("_complete", all_filled(subject.table.required))
     status = "if(_complete is null, 'missing', if(_complete, 'complete', 'incomplete'))"
-    return ids.join(judged, id_column, "left").selectExpr(id_column, f"{status} as status", *values)
+    everyone = ids.join(checked, id_column, "left")
+    return everyone.selectExpr(id_column, f"{status} as status", *values)
 
 
 def failed_lookups(answers: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def _keep_and_test(scratch: Scratch, rows: DataFrame) -> tuple[DataFrame, bool]:
     return kept.drop("moved"), observation.get["moved"] > 0
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges from a ``high`` to a ``low`` node."""
     below = edges.groupBy("high").agg(F.min("low")).toDF("low", "lower")
     lowered = skew_join(edges, below, "low", "left").selectExpr(
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.selectExpr("greatest(one, other) as high", "least(one, other) as low")
         edges, moved = scratch.keep(edges.distinct()), True
         while moved:
-            edges, moved = _keep_and_test(scratch, _contract(edges))
+            edges, moved = _keep_and_test(scratch, _star_steps(edges))
         return materialize(edges.toDF("node", "root"))
 
 

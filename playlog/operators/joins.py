@@ -53,7 +53,7 @@ def salted_join(
 ) -> DataFrame:
     """A :func:`skew_join` for single plays, which no aggregation has thinned out.
 
-    Adaptive execution judges skew by compressed bytes, and the rows of one key compress well. So
+    Adaptive execution measures skew by compressed bytes, and the rows of one key compress well. So
     the ``hot`` values of the first key, found in ``plays`` by default, are salted beforehand. Only
     their own details are copied for each salt.
     """

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.operators.cleaning import judge_plays
+from playlog.operators.cleaning import screen_plays
 from playlog.operators.enrichment import Lookup, look_up
 from playlog.operators.joins import salted_join, union_all
 from playlog.plans.load import Load, LoadResult, make_ready
@@ -84,5 +84,5 @@ def backfill(
         tracks = load.stage_tracks(look_up(plays, "track_id", TRACKS, track_lookup))
         load.stage_artists_and_links(tracks, artist_lookup)
         load.set_aside(REJECTED_ENTRIES, _rejected_entries(entries, tracks))
-        load.stage_plays(judge_plays(plays, tracks), "file_id, entry_index")
+        load.stage_plays(screen_plays(plays, tracks), "file_id, entry_index")
         return load.merge()

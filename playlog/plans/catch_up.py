@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators.cleaning import (
     complete_tracks,
-    judge_plays,
     kept_plays,
     newest_tracks,
+    screen_plays,
     storable_plays,
 )
 from playlog.operators.cursors import under_moving_cursor, with_cursor
@@ -45,8 +45,8 @@ def catch_up(
         landed = load.read_pages(read_input(spark, landing, PLAY_PAGES))
         tracks = load.keep(newest_tracks(landed, "item_index", PER_PAGE))
         plays = with_cursor(landed, cursors.result()).where("is_new")
-        judged = load.keep(judge_plays(plays, complete_tracks(tracks), per=PER_PAGE))
-        taken = materialize(under_moving_cursor(judged))
+        screened = load.keep(screen_plays(plays, complete_tracks(tracks), per=PER_PAGE))
+        taken = materialize(under_moving_cursor(screened))
 
         load.begin_staging()
         seen = taken.selectExpr("page_id", "track_id as id").distinct()

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.functions.times import UTC
-from playlog.operators.cleaning import judge_plays, newest_tracks
+from playlog.operators.cleaning import newest_tracks, screen_plays
 from playlog.operators.cursors import after_cursor
 from playlog.operators.enrichment import Lookup
 from playlog.plans.cursors import current_cursors
@@ -36,7 +36,7 @@ def _stage_handoff(load: Load, handoff: TableSpec, artist_lookup: Lookup) -> Non
     load.begin_staging(handoff)
     tracks = load.stage_tracks(newest_tracks(plays, row_order))
     load.stage_artists_and_links(tracks, artist_lookup)
-    load.stage_plays(judge_plays(plays, tracks), row_order)
+    load.stage_plays(screen_plays(plays, tracks), row_order)
 
 
 def ingest(

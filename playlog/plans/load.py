@@ -130,9 +130,9 @@ class Load(Run):
         """Start looking up all artists of clean tracks, stored ones too, to keep them fresh."""
         self.start(self._look_up_and_stage, tracks, artist_lookup, per)
 
-    def stage_plays(self, judged: DataFrame, row_order: str) -> None:
-        """Stage the plays whose verdict is ``kept``, and count what each cleaning rule removed."""
-        kept = cleaning.kept_plays(self.keep(judged, **cleaning.VERDICT_COUNTS))
+    def stage_plays(self, screened: DataFrame, row_order: str) -> None:
+        """Stage the plays whose outcome is ``kept``, and count what each cleaning rule removed."""
+        kept = cleaning.kept_plays(self.keep(screened, **cleaning.OUTCOME_COUNTS))
         self._stage(PLAYED, cleaning.storable_plays(kept, row_order))
 
     def merge(self, on_merged: OnMerged | None = None) -> LoadResult:

@@ -60,8 +60,8 @@ def clean_plays(
 ) -> DataFrame:
     """The hand-off's plays without those of unusable tracks and without quick replays."""
     tracks = cleaning.complete_tracks(tracks_from_plays(spark, data_dir))
-    judged = cleaning.judge_plays(read_input(spark, data_dir, PLAYED_RAW), tracks, window_ms)
-    return cleaning.kept_plays(reported("clean plays", judged, **cleaning.VERDICT_COUNTS))
+    screened = cleaning.screen_plays(read_input(spark, data_dir, PLAYED_RAW), tracks, window_ms)
+    return cleaning.kept_plays(reported("clean plays", screened, **cleaning.OUTCOME_COUNTS))
 
 
 def without_replays_sql(plays: str, scope: str = "listener_id") -> str:
@@ -190,7 +190,7 @@ WITH split AS (
            [nullif(if(x LIKE '"%', replace(x[2:-2], '""', '"'), x), '')
             FOR x IN [m.a, m.b, m.c, m.d, m.e, m.f, m.g]] AS c
     FROM split
-), judged AS (
+), checked AS (
     SELECT record_id, c, {json_list_sql("c[7]", "$", IMAGES_JSON)} AS images,
            CASE WHEN whole IS NOT TRUE THEN 'bad_record'
                 WHEN list_bool_or([NOT regexp_full_match(x, '-?[0-9]+')
@@ -205,7 +205,7 @@ WITH split AS (
     SELECT record_id, c[1] AS id, c[2] AS name, TRY_CAST(c[3] AS INT) AS followers,
            regexp_extract_all(c[4], '"([^"]*)"', 1) AS genres, TRY_CAST(c[5] AS INT) AS popularity,
            c[6] AS uri, images
-    FROM judged WHERE status = 'ok'
+    FROM checked WHERE status = 'ok'
 )
-SELECT * FROM (SELECT record_id, status FROM judged) LEFT JOIN typed USING (record_id)
+SELECT * FROM (SELECT record_id, status FROM checked) LEFT JOIN typed USING (record_id)
 """

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from playlog.files import Files
+from playlog.functions.times import UTC
 from playlog.schemas import STORED_TABLES, TableSpec
 from playlog.sources.store import Store
 
@@ -16,12 +18,26 @@ def input_path(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{spec.name}.parquet"
 
 
+def open_input(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, spec: TableSpec
+) -> DataFrame:
+    """An input table through a batch or stream reader.
+
+    Tasks that cannot write Parquet may land the same columns as JSON Lines, in ``<table>.jsonl``.
+    """
+    files, parquet = Files(spark, folder), input_path(folder, spec)
+    json_lines = f"{folder}/{spec.name}.jsonl"
+    reader = reader.schema(spec.ddl)
+    if not files.exists(json_lines):
+        return reader.parquet(parquet)
+    rows = reader.options(timeZone=UTC, mode="FAILFAST").json(json_lines)
+    return rows.unionByName(reader.parquet(parquet)) if files.exists(parquet) else rows
+
+
 def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """A table of a data or landing folder, or its current version if the folder is a store."""
     stored = Store(spark, folder).table(spec)
-    if stored.exists():
-        return stored.read()
-    return spark.read.schema(spec.ddl).parquet(input_path(folder, spec))
+    return stored.read() if stored.exists() else open_input(spark, spark.read, folder, spec)
 
 
 def read_inputs(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:

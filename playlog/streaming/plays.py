@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.functions.times import utc_now
-from playlog.operators.cleaning import judge_plays, newest_tracks
+from playlog.operators.cleaning import newest_tracks, screen_plays
 from playlog.operators.enrichment import Lookup
 from playlog.plans.load import PER_PAGE, Load, LoadResult, make_ready
 from playlog.sources.store import Store
@@ -25,7 +25,7 @@ def load_pages(
         load.begin_staging()
         tracks = load.stage_tracks(newest_tracks(plays, "item_index", PER_PAGE), PER_PAGE)
         load.stage_artists_and_links(tracks, artist_lookup, PER_PAGE)
-        load.stage_plays(judge_plays(plays, tracks, per=PER_PAGE), "page_id, item_index")
+        load.stage_plays(screen_plays(plays, tracks, per=PER_PAGE), "page_id, item_index")
         return load.merge()
 
 

@@ -10,18 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from playlog.files import Files
 from playlog.schemas import TableSpec
 from playlog.scratch import Scratch
-from playlog.sources.inputs import input_path, read_input
+from playlog.sources.inputs import input_path, open_input, read_input
 from playlog.sources.store import Store, Table
 
 
 def read_landing(
     spark: SparkSession, landing: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of one input table, as they arrive in a landing folder."""
-    reader = spark.readStream.schema(spec.ddl).option("recursiveFileLookup", True)
+    """The files of one input table, as they arrive in a landing folder."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(input_path(landing, spec))
+    return open_input(spark, reader, landing, spec)
 
 
 def start_job(

@@ -32,8 +32,8 @@ REPLAY_CASES = {
 def surviving(spark, plays, **options) -> list[int]:
     rows = [raw_play(no, listener, ms, track) for no, (listener, track, ms) in enumerate(plays)]
     tracks = frame(spark, "id string", [("a",), ("b",)])
-    judged = cleaning.judge_plays(frame(spark, PLAYED_RAW, rows), tracks, **options)
-    return values(cleaning.kept_plays(judged), "row_id")
+    screened = cleaning.screen_plays(frame(spark, PLAYED_RAW, rows), tracks, **options)
+    return values(cleaning.kept_plays(screened), "row_id")
 
 
 @pytest.mark.parametrize("plays, expected", REPLAY_CASES.values(), ids=list(REPLAY_CASES))
