@@ -22,7 +22,7 @@ UNIT_MEASURES = [name for name in SOUND_MEASURES if name not in ("loudness", "te
 
 def _audiences(played: DataFrame, links: DataFrame) -> DataFrame:
     heard = skew_join(count_plays(played, "listener_id"), lead_links(links), "track_id")
-    return materialize(heard.selectExpr("artist_id as set_id", "listener_id as member").distinct())
+    return heard.selectExpr("artist_id as set_id", "listener_id as member").distinct()
 
 
 def artists_with_similar_audience(
@@ -67,7 +67,7 @@ def artist_scenes(played: DataFrame, links: DataFrame, neighbours: int = 10) ->
     One row per played lead artist. A scene is named by its lowest artist id. ``cohesion`` is the
     share of the artist's similarity that stays within the scene; it is low for stars of all scenes.
     """
-    audiences = _audiences(played, links)
+    audiences = materialize(_audiences(played, links))
     ties = materialize(
         most_similar(audiences, neighbours).selectExpr(
             "set_id as source", "other_id as target", "similarity as weight"

@@ -31,15 +31,18 @@ def _jaccard(shared: str) -> str:
 
 
 class _Sets:
-    """Memberships with their member's ``tier``, and ``tiers`` with one row per set and tier.
+    """``members``, coded as integers and with their ``tier``, and ``tiers`` per set and tier.
 
-    There, ``rest`` counts the set's members from that tier upwards and ``above`` those beyond it.
+    There, ``rest`` counts the set's members from that tier upwards, ``above`` those beyond it.
     ``tail`` is a 128-bit fingerprint of the members that ``rest`` counts.
     """
 
     def __init__(self, memberships: DataFrame):
+        memberships = materialize(memberships)
         tier = F.expr(f"int({_TIERS_PER_DOUBLING} * log2(count(*))) as tier")
-        tiered = skew_join(memberships, memberships.groupBy("member").agg(tier), "member")
+        coded = memberships.groupBy("member").agg(tier)
+        coded = materialize(coded.withColumn("code", F.monotonically_increasing_id()))
+        tiered = skew_join(memberships, coded, "member").selectExpr("set_id", "code member", "tier")
         # The joins multiply these rows, so they are dealt out evenly, however few bytes they take.
         self.members = materialize(tiered.repartition(shuffle_partitions(tiered.sparkSession)))
         upwards = "over (partition by set_id order by tier desc)"
@@ -61,39 +64,53 @@ class _Sets:
         )
 
     def _prefixes(self, tiers: DataFrame) -> DataFrame:
-        spared = tiers.selectExpr("*", "min(above) over (partition by set_id) as spared")
-        return skew_join(self.members, spared, ["set_id", "tier"])
+        ends = tiers.selectExpr(
+            "*",
+            "min(above) over (partition by set_id) as spared",
+            "max(tier) over (partition by set_id) as last_tier",
+        )
+        return skew_join(self.members, ends, ["set_id", "tier"])
 
     def meet(self, tiers: DataFrame, other_tiers: DataFrame, where: str, *carry: str) -> DataFrame:
-        """Pairs whose prefixes, given as their tiers, meet, with bounds on their overlap."""
+        """Pairs whose prefixes, given as their tiers, meet, with bounds on their overlap.
+
+        ``least_shared`` counts all that they share up to ``seen_tier``, such as the ``witness``.
+        """
         others = self._prefixes(other_tiers).selectExpr(
             "member",
             "set_id as other_id",
-            "size as other_size",
-            "above as other_above",
-            "spared as other_spared",
+            *[f"{name} as other_{name}" for name in ("size", "above", "spared", "last_tier")],
         )
         unseen = "min(least(above, other_above, greatest(spared, other_spared)))"
         return (
             skew_join(self._prefixes(tiers), others, "member")
             .where(where)
             .groupBy(*_PAIR, *carry)
-            .agg(F.expr("count(*) as least_shared"), F.expr(f"count(*) + {unseen} as most_shared"))
+            .agg(
+                F.expr("count(*) as least_shared"),
+                F.expr(f"count(*) + {unseen} as most_shared"),
+                F.expr("min(least(last_tier, other_last_tier)) as seen_tier"),
+                F.expr("min(member) as witness"),
+            )
         )
 
     def measure(self, pairs: DataFrame) -> DataFrame:
-        """Exact ``shared`` and ``similarity``, by looking up the members of the smaller set."""
+        """Exact ``shared`` and ``similarity``, by looking up the smaller set's unseen members.
+
+        The witness is looked up as well, so that a pair that shares nothing more keeps a row.
+        """
         sides = pairs.selectExpr(
-            *_PAIR,
+            "*",
             f"if({_SMALLER_FIRST}, set_id, other_id) as smaller",
             f"if({_SMALLER_FIRST}, other_id, set_id) as larger",
         )
-        listed = skew_join(self.members.selectExpr("set_id as smaller", "member"), sides, "smaller")
+        listed = skew_join(self.members.withColumnRenamed("set_id", "smaller"), sides, "smaller")
+        unseen = listed.where("tier > seen_tier or member = witness")
         held = self.members.selectExpr("set_id as larger", "member")
         return (
-            skew_join(listed, held, ["larger", "member"], "left_semi")
+            skew_join(unseen, held, ["larger", "member"], "left_semi")
             .groupBy(*_PAIR)
-            .agg(F.expr("count(*) as shared"))
+            .agg(F.expr("min(least_shared) + count(*) - 1 as shared"))
             .selectExpr("set_id", "other_id", "shared", f"{_jaccard('shared')} as similarity")
         )
 
