@@ -18,7 +18,7 @@ from playlog.plans.audio_features import load_features
 from playlog.plans.backfill import backfill
 from playlog.plans.catalog import refresh_catalog
 from playlog.plans.catch_up import catch_up
-from playlog.plans.merging import ConstraintError, merge_staged
+from playlog.plans.merging import ConstraintError, merge_staged, require_valid
 from playlog.plans.quarantine import quarantine_summary
 from playlog.queries.registry import QUERIES
 from playlog.session import build_session
@@ -58,6 +58,7 @@ _OPTIONS = {
     "data": {"required": True, "help": "folder with one <table>.parquet per table, or a store"},
     "history": {"required": True, "help": "folder of exported history"},
     "run_time": {"type": datetime.fromisoformat, "help": "ISO time of the run (default: now)"},
+    "since": {"type": datetime.fromisoformat, "help": "skip pages fetched before this ISO time"},
     "zone": {"default": UTC, "help": "time zone in which months are cut (default: UTC)"},
     "year": {"type": int, "help": "default: the current one"},
     "month": {"type": int, "choices": range(1, 13), "help": "default: the current one"},
@@ -97,24 +98,34 @@ def run_adopt(spark: SparkSession, data: str, store: str) -> None:
 
 
 @command
-def run_ingest(spark: SparkSession, landing: str, store: str, run_time: datetime) -> None:
+def run_ingest(
+    spark: SparkSession, landing: str, store: str, run_time: datetime, since: datetime | None
+) -> None:
     """Load the landed plays that are newer than the stored ones."""
-    while ingest.ingest(spark, landing, store, run_time).resumed:
+    while ingest.ingest(spark, landing, store, run_time, since=since).resumed:
         log.info("Finished a stopped load; going on with the new pages.")
 
 
 @command
 def run_ingest_and_rebuild(
-    spark: SparkSession, landing: str, store: str, run_time: datetime, zone: str
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    run_time: datetime,
+    since: datetime | None,
+    zone: str,
 ) -> None:
     """Load the landed plays and, if that succeeds, rebuild the monthly table."""
-    ingest.ingest_and_rebuild(spark, landing, store, run_time, zone)
+    run_ingest(spark, landing, store, run_time, since)
+    run_rebuild_monthly(spark, store, run_time, zone)
 
 
 @command
-def run_catch_up(spark: SparkSession, landing: str, store: str, run_time: datetime) -> None:
+def run_catch_up(
+    spark: SparkSession, landing: str, store: str, run_time: datetime, since: datetime | None
+) -> None:
     """Load a backlog of polls as if each had been loaded on its own."""
-    catch_up(spark, landing, store, run_time)
+    catch_up(spark, landing, store, run_time, since=since)
 
 
 @command
@@ -211,6 +222,14 @@ def run_stream(
     start(stream, Store(spark, store), *lookups, interval=interval).awaitTermination()
 
 
+@command
+def run_check(spark: SparkSession, store: str) -> None:
+    """Check the keys, required values and foreign keys of all stored tables."""
+    checked = Store.existing(spark, store)
+    require_valid({spec: checked.read(spec) for spec in schemas.STORED_TABLES}, checked)
+    log.info("All constraints hold in %s.", checked.folder)
+
+
 @command
 def run_quarantine(spark: SparkSession, store: str, out: str | None) -> None:
     """Count the quarantined input by kind and reason."""

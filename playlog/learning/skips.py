@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions.times import as_utc
 from playlog.learning.scores import report_scores
-from playlog.operators.joins import skew_join, union_all
+from playlog.operators.joins import hot_keys, probe, salted_join, union_all
 from playlog.schemas import TableSpec
 from playlog.scratch import Scratch, materialize
 from playlog.sources.history import history_plays
@@ -35,18 +35,22 @@ _FACTORS = {
 }
 _OVERALL = "overall"
 
+# The factors whose values grow with the data.
+_LARGE_FACTORS = ("listener", "track")
+
 # Every value counts as having this many further plays that went just as expected.
 _PRIOR_PLAYS = 30
 
 _PROBABILITY = "1 / (1 + exp(-greatest(least(log_odds, 15), -15)))"
 
 
-def _with_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
-    """Add a factor's effect to ``log_odds``. An unseen value has none."""
+def _with_effect(rows: DataFrame, plays: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
+    """Add a factor's effect to the ``log_odds`` of rows of ``plays``. Unseen values have none."""
+    value = f"{_FACTORS[factor]} as value"
+    hot = hot_keys(probe(plays).selectExpr(value), "value") if factor in _LARGE_FACTORS else []
     of_factor = effects.where(F.col("factor") == factor).select("value", "effect")
-    valued = rows.selectExpr("*", f"{_FACTORS[factor]} as value")
-    return skew_join(valued, of_factor, "value", "left").selectExpr(
-        "* except (value, effect, log_odds)", "log_odds + coalesce(effect, 0) as log_odds"
+    return salted_join(rows.selectExpr("*", value), of_factor, "value", "left", hot).selectExpr(
+        *plays.columns, "log_odds + coalesce(effect, 0) as log_odds"
     )
 
 
@@ -79,14 +83,14 @@ def fit_effects(labelled: DataFrame, scratch: Scratch) -> DataFrame:
     rows = _with_overall_odds(labelled, effects[0])
     for factor in _FACTORS:
         effects.append(scratch.keep(_fit_factor(rows, factor)))
-        rows = _with_effect(rows, effects[-1], factor)
+        rows = _with_effect(rows, labelled, effects[-1], factor)
     return union_all(effects)
 
 
 def with_skip_probability(plays: DataFrame, effects: DataFrame) -> DataFrame:
     rows = _with_overall_odds(plays, effects)
     for factor in _FACTORS:
-        rows = _with_effect(rows, effects, factor)
+        rows = _with_effect(rows, plays, effects, factor)
     return rows.selectExpr(*plays.columns, f"{_PROBABILITY} as skip_probability")
 
 

@@ -17,9 +17,8 @@ from playlog.operators.cursors import under_moving_cursor, with_cursor
 from playlog.operators.enrichment import Lookup
 from playlog.plans.cursors import current_cursors
 from playlog.plans.load import PER_PAGE, Load, make_ready
-from playlog.schemas import PLAY_PAGES
 from playlog.scratch import materialize
-from playlog.sources.inputs import read_input
+from playlog.sources.inputs import read_play_pages
 from playlog.sources.lookups import RecordedLookup
 from playlog.sources.store import Store
 
@@ -30,6 +29,7 @@ def catch_up(
     store_folder: str,
     run_time: datetime,
     artist_lookup: Lookup | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Store the plays that a run after each landed page would have stored.
 
@@ -42,7 +42,7 @@ def catch_up(
     lookup = artist_lookup or RecordedLookup(landing)
     with Load(store, "catch up", run_time) as load:
         cursors = load.start(current_cursors, store)
-        landed = load.read_pages(read_input(spark, landing, PLAY_PAGES))
+        landed = load.read_pages(read_play_pages(spark, landing, since))
         tracks = load.keep(newest_tracks(landed, "item_index", PER_PAGE))
         plays = with_cursor(landed, cursors.result()).where("is_new")
         screened = load.keep(screen_plays(plays, complete_tracks(tracks), per=PER_PAGE))

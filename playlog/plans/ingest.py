@@ -15,8 +15,8 @@ from playlog.operators.enrichment import Lookup
 from playlog.plans.cursors import current_cursors
 from playlog.plans.load import Load, LoadResult, OnMerged, load_state, make_ready
 from playlog.plans.monthly import rebuild_monthly
-from playlog.schemas import NEW_PLAYS, PLAY_PAGES, PLAYED_RAW, TableSpec
-from playlog.sources.inputs import read_input
+from playlog.schemas import NEW_PLAYS, PLAYED_RAW, TableSpec
+from playlog.sources.inputs import read_play_pages
 from playlog.sources.lookups import RecordedLookup
 from playlog.sources.store import Store
 
@@ -45,10 +45,12 @@ def ingest(
     store_folder: str,
     run_time: datetime,
     artist_lookup: Lookup | None = None,
+    since: datetime | None = None,
     on_merged: OnMerged | None = None,
 ) -> LoadResult:
     """Load the plays in a landing folder that are newer than what each listener has stored.
 
+    Pages fetched before ``since`` are not read; the cursors make a generous overlap harmless.
     Artists are looked up in the landing folder's recorded pages unless another lookup is given.
     After a run that stopped midway, this finishes that run's load and takes no further plays.
     """
@@ -57,7 +59,7 @@ def ingest(
         return finished
     resumed = not store.table(NEW_PLAYS).is_empty()
     with Load(store, "ingest", run_time) as load:
-        if not resumed and not hand_off_new_plays(load, read_input(spark, landing, PLAY_PAGES)):
+        if not resumed and not hand_off_new_plays(load, read_play_pages(spark, landing, since)):
             return LoadResult(store, counts=load.counts)
         lookup = artist_lookup or RecordedLookup(landing)
         _stage_handoff(load, NEW_PLAYS, lookup)
@@ -71,9 +73,10 @@ def ingest_and_rebuild(
     run_time: datetime,
     zone: str = UTC,
     artist_lookup: Lookup | None = None,
+    since: datetime | None = None,
 ) -> LoadResult:
     """Run the scheduled load and, only if it succeeds, rebuild the monthly table."""
-    result = ingest(spark, landing, store_folder, run_time, artist_lookup)
+    result = ingest(spark, landing, store_folder, run_time, artist_lookup, since)
     rebuild_monthly(spark, store_folder, run_time, zone)
     return result
 

@@ -60,9 +60,10 @@ def similar_tracks_by_sound(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.tracks_that_sound_alike(read_input(spark, data_dir, AUDIO_FEATURES))
 
 
-def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_artist_sets(spark: SparkSession, data_dir: str, min_baskets: int = 50) -> DataFrame:
     """Pairs and triples of artists that are often heard on the same day, as seeds for mixes."""
-    return affinity.artists_heard_together(*read_inputs(spark, data_dir, PLAYED, TRACK_ARTIST))
+    played, links = read_inputs(spark, data_dir, PLAYED, TRACK_ARTIST)
+    return affinity.artists_heard_together(played, links, min_baskets)
 
 
 ARTIST_SETS_SQL = f"""

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from playlog.files import Files
-from playlog.functions.times import UTC
-from playlog.schemas import STORED_TABLES, TableSpec
+from playlog.functions.times import UTC, as_utc
+from playlog.schemas import PLAY_PAGES, STORED_TABLES, TableSpec
 from playlog.sources.store import Store
 
 
@@ -44,6 +45,12 @@ def read_inputs(spark: SparkSession, folder: str, *specs: TableSpec) -> list[Dat
     return [read_input(spark, folder, spec) for spec in specs]
 
 
+def read_play_pages(spark: SparkSession, landing: str, since: datetime | None = None) -> DataFrame:
+    """The landed play pages. In a folder that keeps growing, ``since`` skips the old polls."""
+    pages = read_input(spark, landing, PLAY_PAGES)
+    return pages if since is None else pages.where(pages["fetched_at"] >= as_utc(since))
+
+
 def adopt(store: Store, folder: str, specs: Iterable[TableSpec] = STORED_TABLES) -> None:
     """Start a store's missing tables as those of a data folder or of another store.
 
