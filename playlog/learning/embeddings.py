@@ -25,14 +25,14 @@ TRACK_EMBEDDINGS = TableSpec(
 )
 
 
-def _neighbourhoods(played: DataFrame) -> DataFrame:
+def _neighbourhoods(played: DataFrame, scratch: Scratch) -> DataFrame:
     """Each track's weighted neighbours: itself, and the tracks played directly before or after it.
 
     A hit stands next to everything and so says little; its weight shrinks with its plays.
     """
     both_ways = """inline(array((track_id, next_track_id as neighbour),
                                 (next_track_id as track_id, track_id as neighbour)))"""
-    plays = count_plays(played).toDF("neighbour", "plays")
+    plays = scratch.keep(count_plays(played).toDF("neighbour", "plays"))
     adjacent = successions(played).where("track_id != next_track_id").selectExpr(both_ways, "times")
     itself = plays.selectExpr("neighbour", "neighbour", "1")
     return skew_join(adjacent.union(itself), plays, "neighbour").selectExpr(
@@ -54,7 +54,7 @@ def learn_embeddings(store: Store, dimensions: int = 48, steps: int = 2) -> Data
     axes = range(dimensions)
     random_signs = [f"(2 * getbit(xxhash64({i // 64}, neighbour), {i % 64}) - 1)" for i in axes]
     with Scratch(store.spark) as scratch:
-        neighbours = scratch.keep(_neighbourhoods(store.read(PLAYED)))
+        neighbours = scratch.keep(_neighbourhoods(store.read(PLAYED), scratch))
         vectors = _smooth(neighbours, random_signs)
         for _ in range(steps - 1):
             known = scratch.keep(vectors).withColumnRenamed("track_id", "neighbour")

@@ -81,7 +81,7 @@ def page_rank(
         received = F.expr("sum(share * part)") + restart
         parts = base.withColumn("part", F.lit(1 / node_count))
         for done in range(iterations):
-            if done and done % _ITERATIONS_PER_WRITE == 0:
+            if done % _ITERATIONS_PER_WRITE == 0:
                 parts = scratch.keep(parts)
             parts = skew_join(links, parts, "source").groupBy("target").agg(received)
             parts = parts.toDF("source", "part")
