@@ -50,7 +50,7 @@ def ingest(
 ) -> LoadResult:
     """Load the plays in a landing folder that are newer than what each listener has stored.
 
-    Pages fetched before ``since`` are not read; the cursors make a generous overlap harmless.
+    Pages fetched before ``since`` are not read. Reading a page again stores no play twice.
     Artists are looked up in the landing folder's recorded pages unless another lookup is given.
     After a run that stopped midway, this finishes that run's load and takes no further plays.
     """
