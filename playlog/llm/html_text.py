@@ -142,6 +142,10 @@ class _LineReader(HTMLParser):
             self._pieces.append(data)
             self._linked += self._in_link * len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do. The base class fails on unknown kinds."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_line()
