@@ -80,6 +80,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
+    rows = rows.drop("shard", "slot")
     wrapped = rows.select(F.struct("*").alias("row"))
     ordered = wrapped.orderBy(F.col("row")[key], F.xxhash64(F.col("row").cast("string")))
     with workspace(rows.sparkSession):
@@ -90,7 +91,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     def position(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.positions(numbers.to_numpy()))
 
-    passed_on = [F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns]
+    passed_on = [F.col("row")[name].alias(name) for name in rows.columns]
     return numbered.withColumn("position", position("number")).select(
         *passed_on,
         (F.col("position") % shards).cast("int").alias("shard"),
