@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents, by an exact Jaccard join on word shingles.
 
 Shingles are ordered from rare to common in the whole corpus. Two similar sets must share one of
-their first few shingles, and if both prefixes are longer by m - 1, they must share m. Each set
-picks the m with the lowest estimated cost (Wang, Li and Feng, "Can We Beat the Prefix Filtering?",
-2012). Candidates with enough shared prefix shingles are verified on their whole sets.
+their first few shingles, which makes them candidates. If both prefixes are longer by m - 1, they
+must share m, and each set picks the m with the lowest estimated cost (Wang, Li and Feng, "Can We
+Beat the Prefix Filtering?", 2012). Only candidates that do are verified on their whole sets.
 
 A group of n near copies has n * n links, but n of them settle the group. So equal sets are searched
 once, each set first meets only the most typical holder of each of its prefix shingles, and the full
@@ -35,8 +35,6 @@ from playlog.scratch import Scratch, materialize
 TILE_SHINGLES = 200_000
 
 _MAX_MATCHES = 8
-# Joining one prefix entry costs about as much as verifying this many shingles.
-_SHINGLES_PER_ENTRY = 20
 
 _SETS = """doc_id long, text_hash long, node long, size long, fingerprint binary, matches long,
            unshared long, shingles array<long>"""
@@ -62,12 +60,14 @@ class Similarity:
 def cheapest_matches(frequencies: np.ndarray, spare: int) -> int:
     """How many prefix shingles a set should demand, given its ascending corpus ``frequencies``.
 
-    A partner may lack ``spare`` shingles, so demanding m needs a prefix of ``spare`` + m. The join
-    costs a row for every other holder of these, and at most one in m such rows is a candidate.
+    A partner may lack ``spare`` shingles, so demanding m needs a prefix of ``spare`` + m, which is
+    compared for every candidate. At most one in m of the other holders of its shingles passes that
+    test, and is compared in full.
     """
-    joined = (frequencies[: spare + _MAX_MATCHES] - 1).cumsum()[spare:]
-    candidates = joined / np.arange(1, len(joined) + 1)
-    return int((joined + candidates * len(frequencies) / _SHINGLES_PER_ENTRY).argmin()) + 1
+    holders = (frequencies[: spare + _MAX_MATCHES] - 1.0).cumsum()[spare:]
+    candidates, matches = holders[0], np.arange(1, len(holders) + 1)
+    passing = np.minimum(candidates, holders / matches)
+    return int(matches[(candidates * (spare + matches) + passing * len(frequencies)).argmin()])
 
 
 def _ordered_sets(block: Block, totals: Iterator[Totals], similarity: Similarity) -> pa.Table:
@@ -170,20 +170,16 @@ class _Search:
     scratch: Scratch
 
     def _postings(self, sets: DataFrame) -> DataFrame:
-        listed = F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("index", "shingle")
-        entry = F.expr("struct(node, size, matches, unshared + index as position) as entry")
-        return sets.select("*", listed).select("*", entry).drop("shingles")
+        """An ``entry`` for each ``shingle`` that can be the first one a set shares with a partner."""
+        shortest = F.slice("shingles", 1, F.expr("int(prefix - matches + 1)"))
+        listed = sets.select("*", F.posexplode(shortest).alias("index", "shingle"))
+        return listed.selectExpr("*", "struct(node, size, unshared + index as position) as entry")
 
     def _may_link(self) -> Column:
-        """Whether ``entry`` and ``other`` have fitting sizes, and the shingle comes early enough in
-        both to be among the first matches of a linked pair."""
+        """Whether ``entry`` and ``other`` can link if this is the first shingle that they share."""
         parts, whole = self.similarity.ratio
-        overlap = f"({parts} * (entry.size + other.size) + {parts + whole - 1}) div {parts + whole}"
-        return F.expr(
-            f"""least(entry.size, other.size) >= {overlap} and
-                least(entry.size - entry.position, other.size - other.position)
-                    > {overlap} - least(entry.matches, other.matches)"""
-        )
+        shared = F.expr("least(entry.size - entry.position, other.size - other.position)")
+        return whole * shared >= parts * (F.expr("entry.size + other.size") - shared)
 
     def _parts(self, shingles: str) -> Column:
         return F.ceil(F.expr(shingles) / self.tile_shingles)
@@ -264,9 +260,8 @@ class _Search:
         return self._verified(
             outsiders.join(others, ["shingle", "outer_part", "part"])
             .where(F.expr("other_root is null or other_root < root") & self._may_link())
-            .groupBy(*_pair(), F.least("entry.matches", "other.matches").alias("matches"))
-            .agg(F.expr("count(*) as shared"), F.expr("min(xxhash64(shingle, outer_part, part)) tile"))
-            .where("shared >= matches")
+            .groupBy(*_pair())
+            .agg(F.expr("min(xxhash64(shingle, outer_part, part)) as tile"))
         )
 
     def components(self) -> DataFrame:
