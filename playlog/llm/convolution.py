@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from playlog.llm.words import Tokens, offsets_of
 
 _WINDOWS_AT_ONCE = 8192
+_BLAME_STEPS = 60
 
 
 @dataclass(frozen=True)
@@ -108,23 +109,26 @@ class ConvolutionalClassifier:
         return [self.filters, self.filter_biases, self.output, self.output_bias]
 
 
-def _blame(texts: np.ndarray, rows: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """For each word, the chance that it alone makes a text positive, under a noisy-or model.
+def _evidence(texts: np.ndarray, rows: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """Two measures of how strongly each word points to label 1, to start the embeddings off.
 
-    It starts the embeddings off. From a purely random start, max pooling settles on whichever words
-    happen to stand out, and a few hundred labels are then learned by heart.
+    From a purely random start, max pooling settles on whichever words happen to stand out, and a few
+    hundred labels are then learned by heart. The first measure is the chance that the word alone
+    makes a text positive, under a noisy-or model. The second is its excess share of positive texts.
     """
     holders = np.bincount(rows, minlength=size)
     positive = labels[texts] == 1
     texts, rows = texts[positive], rows[positive]
     blame = np.full(size, 1e-3)
-    for _ in range(60):
+    for _ in range(_BLAME_STEPS):
         spared = np.bincount(texts, np.log1p(-blame[rows]), len(labels))
         explained = 1 - 0.99 * np.exp(spared)
         credit = np.bincount(rows, blame[rows] / explained[texts], size)
         blame = credit / (holders + 1)
-    # One text is no evidence: any of its rare words could have taken the blame.
-    return np.maximum(credit - 1, 0) / holders
+    # A text or two are no evidence: any of their rare words could have taken the blame.
+    share = (np.bincount(rows, minlength=size) - 1) / (holders + 2)
+    excess = np.maximum(share - labels.sum() / max(len(labels), 1), 0)
+    return np.column_stack([np.maximum(credit - 2, 0) / holders, 2 * excess**2])
 
 
 def _untrained(
@@ -138,11 +142,12 @@ def _untrained(
     rows = (common.cumsum() - 1)[held[common[held]]]
 
     embeddings = random.normal(0, 0.01, (common.sum() + 1, settings.dimensions))
-    embeddings[1:, 0] = _blame(texts[common[held]], rows, labels, common.sum())
+    embeddings[1:, :2] = _evidence(texts[common[held]], rows, labels, common.sum())
     embeddings[0] = 0
     widths = np.repeat(settings.widths, settings.filters_per_width)
     filters = random.normal(0, 0.1, (len(widths), widths.max(), settings.dimensions))
-    filters[:, 0, 0] += 1
+    filters[::2, 0, 0] += 1
+    filters[1::2, 0, 1] += 1
     filters[np.arange(widths.max()) >= widths[:, None]] = 0
     odds = (labels.sum() + 0.01) / (len(labels) - labels.sum() + 1)
     weights = [
