@@ -52,6 +52,12 @@ def _training(block: Block) -> np.ndarray:
     return block.rows.field("training").to_numpy(zero_copy_only=False)
 
 
+def _n_grams(block: Block, width: int) -> tuple[Windows, np.ndarray]:
+    """The n-gram that ends in each token, and what it adds to the training counts."""
+    windows = Windows(block.tokens.padded(width - 1, 1), width)
+    return windows, np.repeat(_training(block).astype(np.int64), windows.counts)
+
+
 def _counts_in_own_text(totals: Totals) -> np.ndarray:
     """For each window, how often its own text holds it."""
     ordered = np.sort(totals.ranks.astype(np.int64) << 32 | np.arange(len(totals.ranks)))
@@ -163,15 +169,11 @@ def score_texts(
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 1 and {MAX_ORDER}.")
 
-    def n_grams(block: Block) -> Iterator[tuple[Windows, np.ndarray]]:
-        for width in range(1, order + 1):
-            windows = Windows(block.tokens.padded(width - 1, 1), width)
-            yield windows, _training(block).astype(np.int64)[windows.owners]
-
+    tally = Tally(range(1, order + 1), _n_grams, np.add)
     is_training = F.coalesce(training, F.lit(False)).alias("training")
     texts = documents.select(F.col("doc_id").cast("long"), is_training, "text")
     with workspace(documents.sparkSession) as scratch:
-        corpus = CountedCorpus(texts, Tally(n_grams, np.add), scratch, block_bytes, lower=True)
+        corpus = CountedCorpus(texts, tally, scratch, block_bytes, lower=True)
         count, words = corpus.lengths().where("training").agg(F.count("*"), F.sum("length")).first()
         size = TrainingSize(count, count + (words or 0), corpus.distinct_windows(1))
         weights = _learn_weights(corpus, size, order)

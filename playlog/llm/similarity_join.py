@@ -276,18 +276,19 @@ def _pair() -> list[Column]:
     return [F.greatest(*nodes).alias("high"), F.least(*nodes).alias("low")]
 
 
+def _shingles(block: Block, width: int) -> tuple[Windows, np.ndarray]:
+    lengths = block.tokens.lengths
+    windows = Windows(block.tokens.padded(0, np.maximum(width - lengths, 0) * (lengths > 0)), width)
+    return windows, np.ones(len(windows.owners), np.int64)
+
+
 def _shingle_sets(
     documents: DataFrame, similarity: Similarity, scratch: Scratch, block_bytes: int
 ) -> DataFrame:
-    def shingles(block: Block) -> Iterator[tuple[Windows, np.ndarray]]:
-        lengths = block.tokens.lengths
-        missing = np.maximum(similarity.words - lengths, 0) * (lengths > 0)
-        windows = Windows(block.tokens.padded(0, missing), similarity.words)
-        yield windows, np.ones(len(windows.owners), np.int64)
-
+    tally = Tally([similarity.words], _shingles, np.add, sweeps=2)
     texts = documents.select(row_key(), "text").select("key.*", "text")
     with Scratch(documents.sparkSession) as counting:
-        corpus = CountedCorpus(texts, Tally(shingles, np.add), counting, block_bytes, lower=True)
+        corpus = CountedCorpus(texts, tally, counting, block_bytes, lower=True)
         return scratch.keep(corpus.map_blocks(lambda *one: _ordered_sets(*one, similarity), _SETS))
 
 

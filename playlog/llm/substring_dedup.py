@@ -28,6 +28,11 @@ def _doc_ids(block: Block) -> np.ndarray:
     return block.rows.field("doc_id").fill_null(_LAST_ID).to_numpy()
 
 
+def _holders(block: Block, width: int) -> tuple[Windows, np.ndarray]:
+    windows = Windows(block.tokens, width)
+    return windows, np.repeat(_doc_ids(block), windows.counts)
+
+
 def _merged_spans(block: Block, totals: Iterator[Totals]) -> pa.Table:
     (first_holders,) = totals
     windows = first_holders.windows
@@ -48,14 +53,10 @@ def repeated_spans(documents: DataFrame, window: int, block_bytes: int = SLICE_B
     """The ``key`` and the word ``spans`` of each document that repeats an earlier one's windows."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
-
-    def holders(block: Block) -> Iterator[tuple[Windows, np.ndarray]]:
-        windows = Windows(block.tokens, window)
-        yield windows, _doc_ids(block)[windows.owners]
-
+    tally = Tally([window], _holders, np.minimum, sweeps=2)
     texts = documents.select(row_key(), "text").select("key.*", "text")
     with workspace(documents.sparkSession) as scratch:
-        corpus = CountedCorpus(texts, Tally(holders, np.minimum), scratch, block_bytes, lower=False)
+        corpus = CountedCorpus(texts, tally, scratch, block_bytes, lower=False)
         found = corpus.map_blocks(_merged_spans, f"doc_id long, text_hash long, {_SPANS}")
         keys = F.struct("doc_id", "text_hash").alias("key")
         return materialize(found.where(F.size("spans") > 0).select(keys, "spans").distinct())

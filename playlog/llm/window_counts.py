@@ -16,7 +16,7 @@ their size as the corpus grows, so a window is mistaken for another about once i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,19 +28,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from playlog.llm.frames import text_slices
-from playlog.llm.words import SECOND_BASE, Tokens, Windows, as_lists, distinct, run_offsets
+from playlog.llm.words import (
+    SECOND_BASE,
+    Tokens,
+    Windows,
+    as_lists,
+    distinct,
+    offsets_of,
+    run_offsets,
+)
 from playlog.operators.joins import union_all
 from playlog.scratch import Scratch
 from playlog.session import shuffle_partitions
 
 WINDOWS_PER_BUCKET = 1_000_000
 
-# The buckets are counted in so many sweeps. Only one sweep is on the shuffle disks at a time.
-SWEEPS = 2
+# Nearly all counts fit into a byte. This byte stands for the next of those that do not.
+_ESCAPE = 255
+_NUMBERS = "struct<small: binary, large: array<long>>"
 
 _BLOCK = "block long, words long, lengths array<long>, vocabulary binary, codes binary"
-_QUESTIONS = "block long, width long, bucket long, hashes array<long>, own array<long>"
-_ANSWERS = "block long, width long, bucket long, others array<long>, nonzero long"
+_QUESTIONS = f"block long, bucket long, hashes binary, own {_NUMBERS}"
+_ANSWERS = f"block long, bucket long, others {_NUMBERS}, nonzero long"
 
 
 @dataclass(frozen=True)
@@ -78,8 +87,30 @@ class Block:
             yield cls(row["block"].as_py(), row["rows"].values, tokens)
 
 
-def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two offsets, without a copy."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _from_binary(rows: pa.Array, kind: type) -> np.ndarray:
+    joined = pc.binary_join(as_lists(rows, np.array([0, len(rows)])), pa.scalar(b"", rows.type))
+    return np.frombuffer(joined[0].as_buffer(), kind)
+
+
+def _pack_numbers(values: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
+    small = np.minimum(values.view(np.uint64), _ESCAPE).astype(np.uint8)
+    escaped = np.flatnonzero(small == _ESCAPE)
+    parts = [_as_binary(small, offsets), as_lists(values[escaped], escaped.searchsorted(offsets))]
+    return pa.StructArray.from_arrays(parts, ["small", "large"])
+
+
+def _unpack_numbers(rows: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that :func:`_pack_numbers` was given."""
+    small, large = rows.combine_chunks().flatten()
+    values = _from_binary(small, np.uint8).astype(np.int64)
+    values[values == _ESCAPE] = large.flatten().to_numpy()
+    return values, offsets_of(pc.binary_length(small).to_numpy())
 
 
 def _combined(
@@ -94,46 +125,55 @@ def _combined(
 
 @dataclass(frozen=True)
 class Tally:
-    """What to total: for each width, a block's ``windows`` and a value for each, and how to
-    ``combine`` two values (``np.add`` or ``np.minimum``)."""
+    """What to total.
 
-    windows: Callable[[Block], Iterable[tuple[Windows, np.ndarray]]]
-    combine: np.ufunc
+    ``windows`` gives a block's windows of one of the ``widths``, and a value for each. ``combine`` is
+    ``np.add`` or ``np.minimum``. Each width's buckets are counted in so many ``sweeps``, of which
+    only one is on the shuffle disks at a time.
+    """
 
-    def questions(self, block: Block, buckets: int, sweep: int) -> Iterator[pa.RecordBatch]:
-        for windows, values in self.windows(block):
-            hashes = windows.hashes()
-            # Buckets ascend with the hash, so answers sorted by bucket are sorted by hash.
-            homes = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-            due = np.flatnonzero(homes % SWEEPS == sweep)
-            examples, _, own = _combined(hashes[due], values[due], self.combine)
-            examples = due[examples]
-            runs = run_offsets(homes[examples])
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(runs) - 1, block.number),
-                    "width": np.full(len(runs) - 1, windows.width),
-                    "bucket": homes[examples[runs[:-1]]],
-                    "hashes": as_lists(windows.hashes(SECOND_BASE)[examples].view(np.int64), runs),
-                    "own": as_lists(own, runs),
-                }
-            )
+    widths: Sequence[int]
+    windows: Callable[[Block, int], tuple[Windows, np.ndarray]]
+    combine: np.ufunc
+    sweeps: int = 1
+
+    def questions(self, block: Block, width: int, buckets: int, sweep: int) -> pa.RecordBatch:
+        windows, values = self.windows(block, width)
+        hashes = windows.hashes()
+        # Buckets ascend with the hash, so answers sorted by bucket are sorted by hash.
+        homes = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+        due = np.flatnonzero(homes * self.sweeps // buckets == sweep)
+        examples, _, own = _combined(hashes[due], values[due], self.combine)
+        examples = due[examples]
+        runs = run_offsets(homes[examples])
+        return pa.record_batch(
+            {
+                "block": np.full(len(runs) - 1, block.number),
+                "bucket": homes[examples[runs[:-1]]],
+                "hashes": _as_binary(windows.hashes(SECOND_BASE)[examples], runs),
+                "own": _pack_numbers(own, runs),
+            }
+        )
 
     def answers(self, bucket: pa.Table) -> pa.Table:
-        asked = bucket["own"].combine_chunks()
-        own = flat(asked)
-        _, ranks, totals = _combined(flat(bucket["hashes"]), own, self.combine)
-        nonzero = np.zeros(len(bucket), np.int64)
-        nonzero[0] = np.count_nonzero(totals)
-        others = as_lists(totals[ranks] - own, asked.offsets.to_numpy())
-        addresses = bucket.select(["block", "width", "bucket"])
-        return addresses.append_column("others", others).append_column("nonzero", [nonzero])
+        own, offsets = _unpack_numbers(bucket["own"])
+        hashes = _from_binary(bucket["hashes"].combine_chunks(), np.uint64)
+        _, ranks, totals = _combined(hashes, own, self.combine)
+        return pa.table(
+            {
+                "block": bucket["block"],
+                "bucket": bucket["bucket"],
+                "others": _pack_numbers(totals[ranks] - own, offsets),
+                "nonzero": np.count_nonzero(totals) * (np.arange(len(bucket)) == 0),
+            }
+        )
 
     def totals(self, block: Block, answers: pa.Table) -> Iterator[Totals]:
-        for windows, values in self.windows(block):
+        for width in self.widths:
+            windows, values = self.windows(block, width)
             _, ranks, own = _combined(windows.hashes(), values, self.combine)
-            answered = answers.filter(pc.equal(answers["width"], windows.width)).sort_by("bucket")
-            yield Totals(windows, ranks, own + flat(answered["others"]))
+            answered = answers.filter(pc.equal(answers["width"], width)).sort_by("bucket")
+            yield Totals(windows, ranks, own + _unpack_numbers(answered["others"])[0])
 
 
 @dataclass(frozen=True)
@@ -160,17 +200,17 @@ def _token_blocks(texts: DataFrame, block_bytes: int, lower: bool) -> DataFrame:
     return texts.mapInArrow(tokenise, schema)
 
 
-def _sweep(blocks: DataFrame, tally: Tally, buckets: int, sweep: int) -> DataFrame:
+def _sweep(blocks: DataFrame, tally: Tally, width: int, buckets: int, sweep: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in Block.unpacked(batch):
-                yield from tally.questions(block, buckets, sweep)
+                yield tally.questions(block, width, buckets, sweep)
 
     def answer(bucket: pa.Table) -> pa.Table:
         return tally.answers(bucket)
 
-    questions = blocks.mapInArrow(ask, _QUESTIONS)
-    return questions.groupBy("width", "bucket").applyInArrow(answer, _ANSWERS)
+    by_bucket = blocks.mapInArrow(ask, _QUESTIONS).groupBy("bucket")
+    return by_bucket.applyInArrow(answer, _ANSWERS).withColumn("width", F.lit(width))
 
 
 class CountedCorpus:
@@ -185,9 +225,12 @@ class CountedCorpus:
         self._tally = tally
         self._blocks = scratch.keep(_token_blocks(texts, block_bytes, lower))
         words = self._blocks.agg(F.sum("words")).first()[0] or 0
-        buckets = max(words // WINDOWS_PER_BUCKET, SWEEPS * shuffle_partitions(texts.sparkSession))
+        tasks = tally.sweeps * shuffle_partitions(texts.sparkSession)
+        buckets = max(words // WINDOWS_PER_BUCKET, tasks)
         self._answers = union_all(
-            scratch.keep(_sweep(self._blocks, tally, buckets, sweep)) for sweep in range(SWEEPS)
+            scratch.keep(_sweep(self._blocks, tally, width, buckets, sweep))
+            for width in tally.widths
+            for sweep in range(tally.sweeps)
         )
 
     def lengths(self) -> DataFrame:

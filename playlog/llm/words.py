@@ -56,14 +56,18 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 
 
 def rolling_hashes(hashes: np.ndarray, width: int, base: int = FIRST_BASE) -> np.ndarray:
-    """The Rabin-Karp hash of every ``width`` consecutive values, at a cost independent of width."""
-    count = len(hashes) - width + 1
-    if count <= 0:
-        return np.empty(0, np.uint64)
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * np.full(len(hashes), base, np.uint64).cumprod(), out=sums[1:])
-    inverse_powers = np.full(count, pow(base, -1, 2**64), np.uint64).cumprod()
-    return (sums[width:] - sums[:count]) * inverse_powers
+    """The Rabin-Karp hash of every ``width`` consecutive values: their polynomial in ``base``.
+
+    All windows grow together, by doubling, so the cost follows the logarithm of the width.
+    """
+    rolled, covered = hashes, 1
+    for bit in f"{width:b}"[1:]:
+        rolled = rolled[:-covered] * np.uint64(pow(base, covered, 2**64)) + rolled[covered:]
+        covered *= 2
+        if bit == "1":
+            rolled = rolled[:-1] * np.uint64(base) + hashes[covered:]
+            covered += 1
+    return rolled
 
 
 @dataclass(frozen=True)
