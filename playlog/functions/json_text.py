@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,23 +13,28 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# The frame's last field. No text can know its name, so none can close the frame early.
+_END = f"end_{uuid4().hex}"
+
 
 def parse_json(text: Column | str, schema: str) -> Column:
     """The value of a JSON text, or null unless the whole text is valid JSON.
 
     Plain ``from_json`` ignores whatever follows the first value, keeps the part of a text before
     a cut and reads an object as an array of one. Parsing the text inside a frame, whose last
-    field is only reached behind exactly one whole value, rules these out.
+    field is only reached behind exactly one whole value, rules these out. A text that adds fields
+    of its own to the frame is refused too.
 
     A value of the wrong type is null and costs no other field. Only texts with a fault are
     parsed a second time, to tell that case from broken syntax.
     """
-    framed = F.concat(F.lit('{"value":['), text, F.lit('],"whole":true}'))
-    parsed = F.from_json(framed, f"value array<{schema}>, whole boolean, fault string", _STRICT)
-    well_formed = F.from_json(framed, "whole boolean", _STRICT)["whole"]
+    framed = F.concat(F.lit('{"value":['), text, F.lit(f'],"{_END}":true}}'))
+    parsed = F.from_json(framed, f"value array<{schema}>, {_END} boolean, fault string", _STRICT)
+    well_formed = F.from_json(framed, f"{_END} boolean", _STRICT)[_END]
+    stays_inside = F.size(F.json_object_keys(framed)) == 2
 
     def unframe(frame: Column) -> Column:
-        single = frame["whole"] & (F.size(frame["value"]) == 1)
+        single = frame[_END] & (F.size(frame["value"]) == 1) & stays_inside
         return F.when(single & (frame["fault"].isNull() | well_formed), frame["value"][0])
 
     # As a lambda argument, the frame is parsed once however often its fields are read.

@@ -55,7 +55,8 @@ def test_json_is_read_only_if_it_is_valid_as_a_whole(spark):
     # Deliberately corrupted texts, made up for this test.
     broken = [None, "", "[", '[{"a":1},', '[{"a":1}] x', '[{"a":1}]]', '[{"a":1},]', "[],[]"]
     lenient_forms = ["[{'a':1}]", '[{"a":1,"b":NaN}]', '[{"a":01}]', '{"a":1}', "null"]
-    texts = broken + lenient_forms
+    escapes = ['[{"a":1}]],"x":[', '[{"a":1}]],"whole":true}', '[]],"value":[[{"a":1}]']
+    texts = broken + lenient_forms + escapes
     assert evaluate(spark, parse_json("x", "array<struct<a:int>>"), texts) == [None] * len(texts)
 
 
