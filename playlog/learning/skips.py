@@ -47,7 +47,7 @@ _PROBABILITY = "1 / (1 + exp(-greatest(least(log_odds, 15), -15)))"
 def _with_effect(rows: DataFrame, plays: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     """Add a factor's effect to the ``log_odds`` of rows of ``plays``. Unseen values have none."""
     value = f"{_FACTORS[factor]} as value"
-    hot = hot_keys(probe(plays).selectExpr(value), "value") if factor in _LARGE_FACTORS else []
+    hot = hot_keys(probe(plays).selectExpr(value), "value") if factor in _LARGE_FACTORS else {}
     of_factor = effects.where(F.col("factor") == factor).select("value", "effect")
     return salted_join(rows.selectExpr("*", value), of_factor, "value", "left", hot).selectExpr(
         *plays.columns, "log_odds + coalesce(effect, 0) as log_odds"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ class Observations:
         """Add each key's bucket grid: to the events, or to a smaller table that they will join."""
         return skew_join(rows, self._grids, self._key, "left")
 
-    def as_of(self, events: DataFrame, time: str, hot: Sequence | None = None) -> DataFrame:
+    def as_of(self, events: DataFrame, time: str, hot: Mapping | None = None) -> DataFrame:
         """Give events that have their grid the latest values at or before their time, or nulls."""
         placed = events.selectExpr(
             "* except (_origin, _width, _last_bucket)",

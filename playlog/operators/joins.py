@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more than one in this many rows is hot, and is salted into this many parts.
-_SALTS = 32
+from playlog.session import shuffle_partitions
+
+# A hot key is cut into parts of which so many would fill an average shuffle partition.
+_PARTS_PER_PARTITION = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,14 +32,35 @@ def skew_join(
     partitioning of its own. Details that measure small are still broadcast by Spark itself.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = f"xxhash64({', '.join(keys)}) as _key_hash"
+    # A hash depends on the type, so both sides are hashed in the type that they are compared in.
+    compared = facts.selectExpr(*keys).union(details.selectExpr(*keys)).dtypes
+    key_hash = f"xxhash64({', '.join(f'cast({key} as {kind})' for key, kind in compared)}) _key_hash"
     hashed_facts, hashed_details = (side.selectExpr("*", key_hash) for side in (facts, details))
     return hashed_facts.join(hashed_details, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def hot_keys(rows: DataFrame, column: str) -> list:
-    """At most 32 values of a column, among them all hot ones. The rows are not shuffled."""
-    return [key for key in rows.freqItems([column], 1 / _SALTS).first()[0] if key is not None]
+def hot_keys(rows: DataFrame, column: str) -> dict[Any, int]:
+    """The values that would fill much of a shuffle partition, each with the salts that it needs.
+
+    Salts follow a value's share of the rows and the number of partitions. So there are at most eight
+    hot values and sixteen salts per partition, however many rows there are.
+    """
+    parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counted = rows.rollup(column).agg(F.count("*").alias("_rows"))
+    # The largest count of a rollup is that of all rows.
+    largest = counted.orderBy(F.desc("_rows")).take(parts + 1)
+    needed = {key: -(-count * parts // largest[0][1]) for key, count in largest if key is not None}
+    return {key: 1 << (salts - 1).bit_length() for key, salts in needed.items() if salts > 1}
+
+
+def _salts(column: str, hot: Mapping[Any, int]) -> Column:
+    """Each row's number of salts. These are powers of two, so a few set lookups tell it."""
+    keys_by_salts, salts = defaultdict(list), F.lit(1)
+    for key, count in hot.items():
+        keys_by_salts[count].append(key)
+    for count, keys in keys_by_salts.items():
+        salts = F.when(F.col(column).isin(keys), count).otherwise(salts)
+    return salts
 
 
 def probe(rows: DataFrame) -> DataFrame:
@@ -48,8 +73,8 @@ def salted_join(
     details: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot: Sequence | None = None,
-    spread_by: str = "unix_timestamp",
+    hot: Mapping[Any, int] | None = None,
+    spread_by: Column | str = "unix_timestamp",
 ) -> DataFrame:
     """A :func:`skew_join` for single plays, which no aggregation has thinned out.
 
@@ -58,8 +83,7 @@ def salted_join(
     their own details are copied for each salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    is_hot = F.col(keys[0]).isin(hot_keys(probe(plays), keys[0]) if hot is None else list(hot))
-    salts = F.when(is_hot, _SALTS).otherwise(1)
+    salts = _salts(keys[0], hot_keys(probe(plays), keys[0]) if hot is None else hot)
     salted = plays.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return skew_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
