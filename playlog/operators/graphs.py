@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playlog.operators.joins import skew_join
-from playlog.operators.ranking import first_per
 from playlog.scratch import Scratch, materialize
 
 _ITERATIONS_PER_WRITE = 5
@@ -92,28 +91,35 @@ def page_rank(
     return named.join(parts, "source", "left").select("node", score.alias("score"))
 
 
-def propagate_labels(edges: DataFrame, max_iterations: int = 10) -> DataFrame:
+def propagate_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Communities of an undirected graph ``source, target, weight``, as ``node`` and ``label``.
 
-    Every node repeatedly takes the label with the most weight among its neighbours. It votes for
-    its own label with its heaviest edge, which keeps two nodes from swapping labels for ever.
+    A node wants the label with the most weight among its neighbours, and its own on a tie. If all
+    moved at once, neighbours could swap labels for ever, so each round lets only a half of them
+    move, chosen by hash. It ends when no node wants to move; ``max_rounds`` before that is an error.
     """
     ends = "inline(array((source as node, target as voter), (target as node, source as voter)))"
-    ties = edges.selectExpr(ends, "weight")
-    own = ties.groupBy("node").agg(F.expr("node as voter"), F.max("weight"))
+    # Decimal sums do not depend on the order of addition, so equal votes stay equal.
+    ties = edges.where("source != target").selectExpr(ends, "cast(weight as decimal(18, 9))")
+    own = ties.selectExpr("node", "node as voter", "cast(0 as decimal(18, 9))").distinct()
     with Scratch(edges.sparkSession) as scratch:
-        # Decimal sums do not depend on the order of addition, so equal votes stay equal.
-        exact = F.col("weight").cast("decimal(18, 9)")
-        votes = scratch.keep(ties.union(own).withColumn("weight", exact))
-        labels = votes.where("node = voter").selectExpr("node", "node as label").distinct()
-        for _ in range(max_iterations):
-            tally = (
+        votes = scratch.keep(ties.union(own))
+        labels = votes.where("node = voter").selectExpr("node", "node as label")
+        for round_no in range(max_rounds):
+            # Two successive rounds take opposite halves, so that no node waits long for its turn.
+            has_turn = f"pmod(xxhash64(node, {round_no // 2}), 2) = {round_no % 2}"
+            elected = (
                 skew_join(votes, labels.toDF("voter", "label"), "voter")
                 .groupBy("node", "label")
-                .agg(F.expr("sum(weight) as weight"), F.expr("bool_and(node != voter) as moved"))
+                .agg(F.expr("sum(weight) as weight"), F.expr("bool_or(node = voter) as is_own"))
+                .groupBy("node")
+                .agg(
+                    F.expr("min_by(label, (-weight, not is_own, label)) as wanted"),
+                    F.expr("max_by(label, is_own) as label"),
+                )
+                .selectExpr("node", f"if({has_turn}, wanted, label) label", "wanted != label moved")
             )
-            elected = first_per(tally, ["node"], "weight desc, label").drop("weight")
-            labels, moved = _keep_and_test(scratch, elected)
-            if not moved:
-                break
-        return materialize(labels)
+            labels, restless = _keep_and_test(scratch, elected)
+            if not restless:
+                return materialize(labels)
+    raise RuntimeError(f"The labels have not settled after {max_rounds} rounds.")

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from playlog.analytics.networks import collaboration_groups
-from playlog.operators.graphs import connected_components, page_rank
+from playlog.operators.graphs import connected_components, page_rank, propagate_labels
 from playlog.queries import discovery
 from playlog.schemas import ARTIST
 from tests.helpers import assert_same_rows, frame, run_sql, stored_play, tuples, write_tables
@@ -78,6 +78,17 @@ def test_influence_follows_the_steps_between_artists(spark, data_dir):
     ]
 
 
+def test_labels_settle_in_a_graph_whose_sides_would_swap_them_for_ever(spark):
+    rows = [(one, other, 1) for one, other in product("abc", "xyz")]
+    edges = frame(spark, "source string, target string, weight int", rows)
+    labels = dict(tuples(propagate_labels(edges)))
+    for side, opposite in [("abc", "xyz"), ("xyz", "abc")]:
+        votes = Counter(labels[node] for node in opposite)
+        assert all(votes[labels[node]] == max(votes.values()) for node in side)
+    with pytest.raises(RuntimeError, match="not settled"):
+        propagate_labels(edges, max_rounds=1)
+
+
 def test_scenes_are_recovered_despite_a_star_whom_everyone_hears(spark, tmp_path):
     random = Random(3)
     scenes = [[f"{scene}{n:02}" for n in range(15)] for scene in "abc"]
