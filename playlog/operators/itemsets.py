@@ -1,15 +1,19 @@
 """Exact frequent pairs and triples, without ever writing out the pairs within a basket.
 
 Items are numbered from common to rare, and a set is counted at its rarest item, its *anchor*.
-Spark sends a basket once to each group of anchors that it holds, and the counting happens there
-in arrays. This is parallel pattern growth (Li et al., "PFP: Parallel FP-Growth for Query
+Spark sends each group of anchors the part of a basket that precedes them, and the counting happens
+there in arrays. This is parallel pattern growth (Li et al., "PFP: Parallel FP-Growth for Query
 Recommendation", 2008), stopped at three items. MLlib's version cannot stop there, and would list
 every subset of a large basket that recurs.
+
+A common anchor's baskets are spread over many groups, so that every group stays small. Pairs are
+therefore summed up first, and only those that are frequent overall are extended to triples.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import skew_join
-from playlog.scratch import materialize
+from playlog.operators.joins import salted_join, skew_join, union_all
+from playlog.scratch import Scratch, materialize
 from playlog.session import shuffle_partitions
 
-# A group of anchors gets about this many baskets. An item in more is spread over several groups.
-BASKETS_PER_GROUP = 100_000
-
-_NO_ITEM = -1
+# A group gets about this many items of baskets in all, or one basket if that is larger.
+ITEMS_PER_GROUP = 2_000_000
 
 
 def _before(positions: np.ndarray, basket_starts: np.ndarray) -> np.ndarray:
@@ -39,76 +41,113 @@ def _basket_starts(baskets: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(opens, np.arange(len(baskets)), 0))
 
 
-def _partners(items: np.ndarray, baskets: np.ndarray, needed: int) -> np.ndarray:
-    """Rows of second item, third item and count, for what precedes one anchor in its baskets."""
-    names, codes, counts = np.unique(items, return_inverse=True, return_counts=True)
-    seconds = np.flatnonzero(counts >= needed)
-    found = [np.column_stack([names[seconds], np.full_like(seconds, _NO_ITEM), counts[seconds]])]
-
-    frequent = counts[codes] >= needed
-    codes, starts = codes[frequent], _basket_starts(baskets[frequent])
-    occurrences = np.split(np.argsort(codes), counts[seconds].cumsum())
-    for second, positions in zip(seconds, occurrences):
-        together = np.bincount(codes[_before(positions, starts)])
-        thirds = np.flatnonzero(together >= needed)
-        if len(thirds):
-            repeated = np.full_like(thirds, names[second])
-            found.append(np.column_stack([repeated, names[thirds], together[thirds]]))
-    return np.concatenate(found)
-
-
-def _count_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the sets of one group. ``needed`` is 0 for the items that are not its anchors."""
-    group = pa.Table.from_batches(batches)
-    items, needed = (pc.list_flatten(group[name]).to_numpy() for name in ("items", "needed"))
+class _Anchor(NamedTuple):
+    """The ``items`` that precede an anchor in a group's ``baskets``.
+
+    A set must occur ``needed`` times here to be frequent, even if all the anchor's other baskets
+    hold it.
+    """
+
+    number: int
+    needed: int
+    items: np.ndarray
+    baskets: np.ndarray
+
+
+def _anchors(group: pa.Table, min_baskets: int) -> Iterator[_Anchor]:
+    """``supports`` has the overall basket count of the group's anchors, and 0 for other items."""
+    items, supports = (pc.list_flatten(group[name]).to_numpy() for name in ("items", "supports"))
     baskets = np.repeat(np.arange(len(group)), pc.list_value_length(group["items"]).to_numpy())
     starts = _basket_starts(baskets)
-    anchored = np.flatnonzero(needed)
+    anchored = np.flatnonzero(supports)
     anchored = anchored[np.argsort(items[anchored], kind="stable")]
-    for positions in np.split(anchored, np.flatnonzero(np.diff(items[anchored])) + 1):
-        anchor, earlier = positions[0], _before(positions, starts)
-        seconds, thirds, counts = _partners(items[earlier], baskets[earlier], needed[anchor]).T
-        anchors = np.full_like(seconds, items[anchor])
-        yield pa.record_batch({"a": anchors, "b": seconds, "c": thirds, "baskets": counts})
+    for positions in filter(len, np.split(anchored, np.flatnonzero(np.diff(items[anchored])) + 1)):
+        first, earlier = positions[0], _before(positions, starts)
+        needed = max(min_baskets - (supports[first] - len(positions)), 1)
+        yield _Anchor(items[first], needed, items[earlier], baskets[earlier])
+
+
+def _count_pairs(group: pa.Table, min_baskets: int) -> Iterator[pa.RecordBatch]:
+    for anchor in _anchors(group, min_baskets):
+        seconds, counts = np.unique(anchor.items, return_counts=True)
+        pairs = {"a": np.full_like(seconds, anchor.number), "b": seconds, "baskets": counts}
+        yield pa.record_batch(pairs).filter(counts >= anchor.needed)
+
+
+def _count_triples(group: pa.Table, min_baskets: int) -> Iterator[pa.RecordBatch]:
+    """Beside its baskets, the group has a row per anchor ``a`` with its frequent ``partners``."""
+    lists = group.filter(group["a"].is_valid())
+    partners = dict(zip(lists["a"].to_pylist(), lists["partners"].to_numpy()))
+    for anchor in _anchors(group.filter(group["a"].is_null()), min_baskets):
+        frequent = np.isin(anchor.items, partners.get(anchor.number, []))
+        names, _, codes, counts = np.unique_all(anchor.items[frequent])
+        starts, found = _basket_starts(anchor.baskets[frequent]), []
+        for second, positions in zip(names, np.split(np.argsort(codes), counts.cumsum())):
+            together = np.bincount(codes[_before(positions, starts)])
+            thirds = np.flatnonzero(together >= anchor.needed)
+            found.append(np.broadcast_arrays(anchor.number, second, names[thirds], together[thirds]))
+        if found:
+            yield pa.record_batch(list(np.hstack(found)), names=["a", "b", "c", "baskets"])
+
+
+def _grouped_baskets(
+    coded: DataFrame, items_per_group: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """What each group ``g`` gets of each basket, and the groups of each anchor ``a``."""
+    placed = coded.selectExpr("*", "row_number() over (partition by basket order by a) as reach")
+    anchors = scratch.keep(
+        placed.groupBy("a")
+        .agg(F.expr("count(*) as support"), F.expr("sum(reach) as volume"))
+        .selectExpr("*", f"least(volume div {items_per_group} + 1, support) as shards")
+    )
+    volume = anchors.selectExpr("coalesce(sum(volume), 0)").first()[0]
+    groups = max(shuffle_partitions(coded.sparkSession), volume // items_per_group)
+    group = f"pmod(xxhash64(a, shard), {groups}) as g"
+    baskets = scratch.keep(
+        salted_join(coded, anchors, "a", spread_by="basket")
+        .selectExpr("*", "pmod(xxhash64(basket), shards) as shard")
+        .groupBy("basket")
+        .agg(F.expr(f"sort_array(collect_list(struct(a, support, {group}))) as entries"))
+    )
+    last_anchor = "int(size(entries) + 1 - array_position(reverse(entries.g), g))"
+    sent = (
+        baskets.selectExpr("entries", "explode(array_distinct(entries.g)) as g")
+        .selectExpr("g", f"slice(entries, 1, {last_anchor}) as part")
+        .selectExpr("g", "part.a as items", "transform(part, e -> if(e.g = g, e.support, 0)) supports")
+    )
+    shards = anchors.selectExpr("a", "explode(sequence(0, shards - 1)) as shard")
+    return sent, shards.selectExpr("a", group)
 
 
 def frequent_sets(
-    contents: DataFrame, min_baskets: int, baskets_per_group: int = BASKETS_PER_GROUP
+    contents: DataFrame, min_baskets: int, items_per_group: int = ITEMS_PER_GROUP
 ) -> DataFrame:
     """For distinct rows of ``basket`` and ``item``: sorted ``items``, and their ``baskets``."""
+
+    def frequent(rows: DataFrame, count: Callable, places: str) -> DataFrame:
+        def count_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from count(pa.Table.from_batches(batches), min_baskets)
+
+        schema = ", ".join(f"{name} bigint" for name in [*places, "baskets"])
+        counted = rows.groupBy("g").applyInArrow(count_group, schema).groupBy(*places)
+        summed = counted.agg(F.expr("sum(baskets) as baskets"))
+        return materialize(summed.where(F.col("baskets") >= min_baskets))
+
     numbered = materialize(
         contents.groupBy("item")
         .count()
         .where(F.col("count") >= min_baskets)
         .orderBy(F.desc("count"), "item")
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    size = numbered.selectExpr("coalesce(sum(count), 0)").first()[0]
-    groups = max(shuffle_partitions(contents.sparkSession), size // baskets_per_group)
-
-    # A group that sees only some of an anchor's baskets must report even a count of 1.
-    shard = f"pmod(xxhash64(basket), count div {baskets_per_group} + 1)"
-    entry = f"""struct(number, pmod(xxhash64(number, {shard}), {groups}) as group,
-                       if(count < {baskets_per_group}, {min_baskets}, 1) as needed)"""
-    counted = (
-        skew_join(contents, numbered, "item")
-        .groupBy("basket")
-        .agg(F.expr(f"sort_array(collect_list({entry})) as entries"))
-        .selectExpr("entries", "explode(array_distinct(slice(entries.group, 2, size(entries)))) g")
-        .selectExpr(
-            "g",
-            "entries.number as items",
-            "transform(entries, entry -> if(entry.group = g, entry.needed, 0)) as needed",
-        )
-        .groupBy("g")
-        .applyInArrow(_count_group, "a bigint, b bigint, c bigint, baskets bigint")
-        .groupBy("a", "b", "c")
-        .agg(F.expr("sum(baskets) as baskets"))
-        .where(F.col("baskets") >= min_baskets)
+        .select("item", F.monotonically_increasing_id().alias("a"))
     )
+    with Scratch(contents.sparkSession) as scratch:
+        coded = salted_join(contents, numbered, "item", spread_by="basket").drop("item")
+        sent, homes = _grouped_baskets(coded, items_per_group, scratch)
+        pairs = frequent(sent, _count_pairs, "ab")
+        partners = pairs.groupBy("a").agg(F.expr("collect_list(b) as partners")).join(homes, "a")
+        found = union_all([pairs, frequent(union_all([sent, partners]), _count_triples, "abc")])
     for place in "abc":
-        names = numbered.selectExpr(f"number as {place}", f"item as item_{place}")
-        counted = skew_join(counted, names, place, "left")
-    return counted.selectExpr(
+        found = skew_join(found, numbered.toDF(f"item_{place}", place), place, "left")
+    return found.selectExpr(
         "sort_array(array_compact(array(item_a, item_b, item_c))) as items", "baskets"
     )

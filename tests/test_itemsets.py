@@ -10,8 +10,8 @@ from playlog.operators.itemsets import frequent_sets
 from tests.helpers import frame, tuples
 
 
-@pytest.mark.parametrize("min_baskets, baskets_per_group", [(1, 1000), (5, 1000), (5, 20), (40, 7)])
-def test_frequent_sets_match_counting_all_subsets(spark, min_baskets, baskets_per_group):
+@pytest.mark.parametrize("min_baskets, items_per_group", [(1, 1000), (5, 1000), (5, 20), (40, 7)])
+def test_frequent_sets_match_counting_all_subsets(spark, min_baskets, items_per_group):
     random, weights = Random(1), [1 / (item + 1) for item in range(40)]
     baskets = [
         sorted(set(random.choices(range(40), weights, k=random.choice([1, 2, 4, 9, 60]))))
@@ -20,7 +20,7 @@ def test_frequent_sets_match_counting_all_subsets(spark, min_baskets, baskets_pe
     counts = Counter(items for b in baskets for size in (2, 3) for items in combinations(b, size))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     contents = frame(spark, "basket int, item int", rows)
-    assert tuples(frequent_sets(contents, min_baskets, baskets_per_group)) == sorted(
+    assert tuples(frequent_sets(contents, min_baskets, items_per_group)) == sorted(
         (list(items), count) for items, count in counts.items() if count >= min_baskets
     )
 
