@@ -16,11 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join, skew_join
 from playlog.operators.ranking import top_per
-from playlog.scratch import materialize
+from playlog.scratch import Scratch, materialize
 from playlog.session import shuffle_partitions
 
+# A member of at most so many sets is ordinary: counting its pairs costs less than bounding them.
+ORDINARY_SETS = 1000
+
 _TIERS_PER_DOUBLING = 4
 _PAIR = ("set_id", "other_id", "size", "other_size")
 _SMALLER_FIRST = "(size < other_size or (size = other_size and set_id < other_id))"
@@ -30,6 +33,14 @@ def _jaccard(shared: str) -> str:
     return f"{shared} / (size + other_size - {shared})"
 
 
+def _sided(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr(
+        "*",
+        f"if({_SMALLER_FIRST}, set_id, other_id) as smaller",
+        f"if({_SMALLER_FIRST}, other_id, set_id) as larger",
+    )
+
+
 class _Sets:
     """``members``, coded as integers and with their ``tier``, and ``tiers`` per set and tier.
 
@@ -99,11 +110,7 @@ class _Sets:
 
         The witness is looked up as well, so that a pair that shares nothing more keeps a row.
         """
-        sides = pairs.selectExpr(
-            "*",
-            f"if({_SMALLER_FIRST}, set_id, other_id) as smaller",
-            f"if({_SMALLER_FIRST}, other_id, set_id) as larger",
-        )
+        sides = _sided(pairs)
         listed = skew_join(self.members.withColumnRenamed("set_id", "smaller"), sides, "smaller")
         unseen = listed.where("tier > seen_tier or member = witness")
         held = self.members.selectExpr("set_id as larger", "member")
@@ -128,29 +135,89 @@ def similar_pairs(memberships: DataFrame, threshold: float) -> DataFrame:
     return sets.measure(candidates).where(f"similarity {reached}")
 
 
-def most_similar(memberships: DataFrame, places: int) -> DataFrame:
-    """For each set, the overlapping sets with the highest Jaccard similarity; ties by lowest id.
+def _ordinary_overlaps(members: DataFrame) -> DataFrame:
+    """How many of the given members each pair of coded sets has ``shared``, counted once a pair."""
+    holders = members.groupBy("member").agg(
+        F.expr("sort_array(collect_list(struct(set_id, size, common))) as holders")
+    )
+    # These rows multiply, so they are dealt out evenly, however few bytes they take.
+    return (
+        holders.repartition(shuffle_partitions(members.sparkSession))
+        .selectExpr("holders", "posexplode(holders) as (place, one)")
+        .selectExpr("*", "explode(sequence(place, size(holders) - 1)) as later")
+        .where("later > place")
+        .selectExpr("one.*", "holders[later] as other")
+        .groupBy("set_id", "size", "common", "other.set_id", "other.size", "other.common")
+        .count()
+        .toDF("set_id", "size", "common", "other_id", "other_size", "other_common", "shared")
+    )
+
+
+def _best(pairs: DataFrame, places: int) -> DataFrame:
+    measured = pairs.selectExpr("set_id", "other_id", "shared", f"{_jaccard('shared')} similarity")
+    return top_per(measured, ["set_id"], "similarity desc, other_id", places)
+
 
-    A first look at the rarest third of each set finds some good partners. The weakest of them
-    sets a ``floor``, which serves as that set's own threshold in the full search.
+def _with_common_overlap(counted: DataFrame, members: DataFrame, places: int) -> DataFrame:
+    """Add the common ``members`` to the overlap of all pairs that they could lift into the places.
+
+    The weakest of a set's best ``counted`` partners sets a ``floor``, which serves as that set's own
+    threshold in a prefix search over the common members.
     """
-    sets, best_first = _Sets(memberships), "similarity desc, other_id"
+    floors = _best(counted, places).groupBy("set_id")
+    floors = materialize(floors.agg(F.expr(f"if(count(*) = {places}, min(similarity), 0) floor")))
+    within_reach = skew_join(counted, floors, "set_id").where(
+        f"{_jaccard('(shared + least(common, other_common))')} >= floor"
+    )
+
+    sets = _Sets(members.select("set_id", "member"))
+    tiers = sets.tiers.drop("size").join(members.select("set_id", "size").distinct(), "set_id")
+    tiers = materialize(tiers.join(floors, "set_id", "left").fillna({"floor": 0}))
     # Sets with the same tail share the same members with anyone who meets them only there, and
     # then the smallest ones win. So a common member keeps few partners on offer, as do copies.
-    on_offer = top_per(sets.tiers, ["tail"], "size, set_id", places + 1)
-
-    rarest = "3 * rest > 2 * size"
-    glimpsed = sets.meet(sets.tiers.where(rarest), on_offer.where(rarest), "set_id != other_id")
-    promising = top_per(glimpsed, ["set_id"], f"{_jaccard('least_shared')} desc, other_id", places)
-    floors = sets.measure(promising).groupBy("set_id")
-    floors = floors.agg(F.expr(f"if(count(*) = {places}, min(similarity), 0) as floor"))
-
-    searching = sets.tiers.join(materialize(floors), "set_id", "left").fillna({"floor": 0})
-    pairs = sets.meet(
-        searching.where("rest / size >= floor"),
-        on_offer,
+    met = sets.meet(
+        tiers.where("rest / size >= floor"),
+        top_per(tiers, ["tail"], "size, set_id", places + 1),
         "set_id != other_id and least(size, other_size) / greatest(size, other_size) >= floor",
         "floor",
-    )
-    candidates = pairs.where(f"{_jaccard('most_shared')} >= floor")
-    return top_per(sets.measure(candidates), ["set_id"], best_first, places)
+    ).where(f"{_jaccard('most_shared')} >= floor")
+
+    both = within_reach.select(*_PAIR, "shared").union(met.selectExpr(*_PAIR, "0"))
+    candidates = materialize(both.groupBy(*_PAIR).agg(F.expr("max(shared) as shared")))
+    listed = skew_join(sets.members.toDF("smaller", "member", "tier"), _sided(candidates), "smaller")
+    held = sets.members.selectExpr("set_id as larger", "member")
+    added = skew_join(listed, held, ["larger", "member"], "left_semi").selectExpr(*_PAIR, "1")
+    return candidates.union(added).groupBy(*_PAIR).agg(F.expr("sum(shared) as shared"))
+
+
+def most_similar(memberships: DataFrame, places: int, ordinary: int = ORDINARY_SETS) -> DataFrame:
+    """For each set, the overlapping sets with the highest Jaccard similarity; ties by lowest id.
+
+    Pairs are counted directly over the members of at most ``ordinary`` sets, which is a bounded cost
+    per row. All other members are common, and are pruned. The result is exact for any such bound.
+    """
+    with Scratch(memberships.sparkSession) as scratch:
+        memberships = scratch.keep(memberships)
+        common = memberships.groupBy("member").count().where(F.col("count") > ordinary)
+        marked = skew_join(memberships, common.toDF("member", "holders"), "member", "left")
+        # Codes ascend with the ids, so they break ties alike.
+        codes = materialize(
+            marked.groupBy("set_id")
+            .agg(F.expr("count(*) as size"), F.expr("count(holders) as common"))
+            .orderBy("set_id")
+            .withColumn("code", F.monotonically_increasing_id())
+        )
+        coded = salted_join(marked, codes, "set_id", spread_by="member")
+        coded = coded.withColumn("set_id", F.col("code"))
+        mirrored = """inline(array(
+            struct(set_id, size, common, other_id, other_size, other_common),
+            struct(other_id as set_id, other_size as size, other_common as common,
+                   set_id as other_id, size as other_size, common as other_common)))"""
+        pairs = _ordinary_overlaps(coded.where("holders is null")).selectExpr(mirrored, "shared")
+        if not codes.where("common > 0").isEmpty():
+            pairs = _with_common_overlap(scratch.keep(pairs), coded.where("holders > 0"), places)
+        best = materialize(_best(pairs, places))
+    for side in ("set_id", "other_id"):
+        names = codes.selectExpr(f"code as {side}", "set_id as name")
+        best = skew_join(best, names, side).withColumn(side, F.col("name")).select(best.columns)
+    return best
