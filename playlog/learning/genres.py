@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -16,6 +18,8 @@ from playlog.schemas import ARTIST, AUDIO_FEATURES, SOUND_MEASURES, TRACK_ARTIST
 from playlog.scratch import materialize
 from playlog.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # One row per genre. The weights follow SOUND_MEASURES.
 GENRE_WEIGHTS = TableSpec(
     "genre_weights",
@@ -41,12 +45,14 @@ def artist_sounds(artists: DataFrame, links: DataFrame, features: DataFrame) ->
     return labelled.join(sounds, "artist_id")
 
 
-def fit_genres(training: DataFrame) -> DataFrame:
+def fit_genres(training: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """The weights of a multinomial logistic regression from sound to ``known_genre``."""
     genres = StringIndexer(inputCol="known_genre", outputCol="label").fit(training)
     vectors = VectorAssembler(inputCols=SOUND_MEASURES, outputCol="features").transform(training)
-    regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-4)
-    fitted = regression.fit(genres.transform(vectors))
+    regression = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4)
+    fitted = regression.setMaxIter(max_iterations).fit(genres.transform(vectors))
+    if fitted.summary.totalIterations >= max_iterations:
+        log.warning("The genre model has not converged after %d iterations.", max_iterations)
     model = {
         "genre": genres.labels,
         "intercept": fitted.interceptVector.toArray(),

@@ -72,8 +72,8 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
             model = k_means.setPredictionCol("cluster_no").fit(distinct)
             sizes = model.summary.clusterSizes
             if all(sizes) or sum(sizes) < clusters:
-                break
-    return model
+                return model
+    raise RuntimeError(f"Each of {_ATTEMPTS} fits left one of the {clusters} clusters empty.")
 
 
 def learn_clusters(store: Store, clusters: int = 8) -> DataFrame:
