@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.analytics.credits import count_plays, lead_links
+from playlog.analytics.credits import dated_plays_with, lead_links
 from playlog.functions.times import local_date
 from playlog.functions.values import all_finite
 from playlog.operators.graphs import propagate_labels
 from playlog.operators.itemsets import frequent_sets
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join, skew_join
 from playlog.operators.neighbours import nearest_neighbours
 from playlog.operators.overlap import most_similar, similar_pairs
 from playlog.schemas import SOUND_MEASURES
@@ -21,7 +21,7 @@ UNIT_MEASURES = [name for name in SOUND_MEASURES if name not in ("loudness", "te
 
 
 def _audiences(played: DataFrame, links: DataFrame) -> DataFrame:
-    heard = skew_join(count_plays(played, "listener_id"), lead_links(links), "track_id")
+    heard = salted_join(played, lead_links(links), "track_id")
     return heard.selectExpr("artist_id as set_id", "listener_id as member").distinct()
 
 
@@ -51,9 +51,8 @@ def listeners_with_similar_library(played: DataFrame, threshold: float = 0.3) ->
 
 def artists_heard_together(played: DataFrame, links: DataFrame, min_baskets: int = 50) -> DataFrame:
     """Pairs and triples of lead artists that share many baskets. A basket is a listener's day."""
-    dated = played.where("played_at is not null")
-    counts = count_plays(dated, "listener_id", local_date("played_at").alias("day"))
-    contents = skew_join(counts, lead_links(links), "track_id").selectExpr(
+    heard = dated_plays_with(played, lead_links(links)).withColumn("day", local_date("played_at"))
+    contents = heard.selectExpr(
         "concat(listener_id, ':', unix_date(day)) as basket", "artist_id as item"
     )
     return frequent_sets(materialize(contents.distinct()), min_baskets).selectExpr(

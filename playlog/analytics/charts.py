@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from playlog.analytics.credits import (
     count_monthly_plays,
-    count_plays,
+    dated_plays_with,
     durations,
     lead_credits,
     lead_links,
     monthly_totals,
 )
-from playlog.functions.times import year_and_month
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join, skew_join
 from playlog.operators.ranking import top_per
 from playlog.operators.sessions import successions
 from playlog.scratch import materialize
@@ -23,13 +22,14 @@ from playlog.scratch import materialize
 def _places_a_month_earlier(chart: DataFrame, totals: DataFrame) -> DataFrame:
     """For each charted artist, count the artists who did at least as well in the month before.
 
-    This gives a place however low, without sorting all artists of a month in one task.
+    This gives a place however low, without sorting all artists of a month in one task. The chart
+    has a fixed number of places per calendar month, so it can be broadcast at any size of the data.
     """
     earlier = totals.selectExpr("period + 1 as period", "artist_id", "sec_listened")
     charted = earlier.join(chart, ["period", "artist_id"], "left_semi")
     rivals = earlier.toDF("period", "rival_id", "rival_sec")
     return (
-        skew_join(rivals, charted, "period")
+        rivals.join(F.broadcast(charted), "period")
         .where("rival_sec > sec_listened or (rival_sec = sec_listened and rival_id <= artist_id)")
         .groupBy("period", "artist_id")
         .agg(F.expr("count(*) as previous_place"))
@@ -74,12 +74,14 @@ def top_tracks_per_year(played: DataFrame, tracks: DataFrame, places: int = 5) -
     Ties go to the lowest track id. Titles are joined after ranking, so that only the winners carry
     them through a shuffle.
     """
-    year, _ = year_and_month("played_at")
-    counts = count_plays(played.where("played_at is not null"), "listener_id", year)
-    timed = skew_join(counts, durations(tracks), "track_id")
-    best = top_per(timed, ["listener_id", "year"], "plays desc, track_id", places)
+    timed = (
+        dated_plays_with(played, durations(tracks))
+        .groupBy("listener_id", "year", "track_id", "duration_ms")
+        .agg(F.expr("count(*) as plays"))
+    )
+    best = materialize(top_per(timed, ["listener_id", "year"], "plays desc, track_id", places))
     titles = tracks.selectExpr("id as track_id", "name", "album_name")
-    return skew_join(best, titles, "track_id").selectExpr(
+    return salted_join(best, titles, "track_id", spread_by="listener_id").selectExpr(
         "listener_id",
         "year",
         "place",
@@ -102,12 +104,12 @@ def album_totals(played: DataFrame, tracks: DataFrame) -> DataFrame:
     )
     on_album = tracks.selectExpr("id as track_id", "album_id", "duration_ms")
     by_coverage = (
-        skew_join(count_plays(played, "listener_id"), on_album, "track_id")
+        salted_join(played, on_album, "track_id")
         .groupBy("album_id", "listener_id")
         .agg(
-            F.expr("count(*) as tracks_heard"),
-            F.expr("sum(plays) as plays"),
-            F.expr("sum(plays * duration_ms) as ms"),
+            F.expr("count(distinct track_id) as tracks_heard"),
+            F.expr("count(*) as plays"),
+            F.expr("sum(duration_ms) as ms"),
         )
         .groupBy("album_id", "tracks_heard")
         .agg(

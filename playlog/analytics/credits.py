@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.times import UTC, year_and_month
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join, skew_join
 from playlog.operators.ranking import first_per
 
 MONTHLY_KEY = ("listener_id", "year_played", "month_played", "artist_id")
@@ -27,7 +27,7 @@ def lead_credits(tracks: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def count_plays(played: DataFrame, *groups: Column | str) -> DataFrame:
-    """The ``plays`` of each track within groups. Counting before a join tames hit tracks."""
+    """The ``plays`` of each track within a few groups. Counting before a join tames hit tracks."""
     return played.groupBy(*groups, "track_id").agg(F.expr("count(*) as plays"))
 
 
@@ -37,21 +37,30 @@ def count_monthly_plays(played: DataFrame, *groups: Column | str, zone: str = UT
     return count_plays(dated, *groups, *year_and_month("played_at", zone))
 
 
+def dated_plays_with(
+    played: DataFrame, details: DataFrame, how: str = "inner", zone: str = UTC
+) -> DataFrame:
+    """Each dated play with its ``year``, its ``month`` and the ``details`` of its track.
+
+    This is for totals by listener. Counting first would leave a hit track a row for each of its
+    listeners, so it would cost a shuffle and still need the salt.
+    """
+    dated = played.where("played_at is not null")
+    joined = salted_join(dated, details, "track_id", how, spread_by="played_at")
+    return joined.select("*", *year_and_month("played_at", zone))
+
+
 def monthly_totals(played: DataFrame, credits: DataFrame, zone: str = UTC) -> DataFrame:
     """The ``plays`` and ``ms_listened`` of each listener, month and artist.
 
     Plays without a time or without ``credits`` are left out. A track with two leads counts fully
     for both.
     """
-    counts = count_monthly_plays(played, "listener_id", zone=zone)
     return (
-        skew_join(counts, credits, "track_id")
+        dated_plays_with(played, credits, zone=zone)
         .withColumnsRenamed({"year": "year_played", "month": "month_played"})
         .groupBy(*MONTHLY_KEY)
-        .agg(
-            F.expr("sum(plays * weight) as plays"),
-            F.expr("sum(plays * duration_ms) as ms_listened"),
-        )
+        .agg(F.expr("sum(weight) as plays"), F.expr("sum(duration_ms) as ms_listened"))
     )
 
 
@@ -99,13 +108,13 @@ def time_by_role(played: DataFrame, tracks: DataFrame, links: DataFrame) -> Data
     """
     roles = skew_join(links, durations(tracks), "track_id")
     per_listener = (
-        skew_join(count_plays(played, "listener_id"), roles, "track_id")
+        salted_join(played, roles, "track_id")
         .groupBy("artist_id", "listener_id")
         .agg(
-            F.expr("sum(if(artist_position = 0, plays, 0)) as lead_plays"),
-            F.expr("sum(if(artist_position = 0, 0, plays)) as guest_plays"),
-            F.expr("sum(if(artist_position = 0, plays * duration_ms, 0)) as lead_ms"),
-            F.expr("sum(if(artist_position = 0, 0, plays * duration_ms)) as guest_ms"),
+            F.expr("count_if(artist_position = 0) as lead_plays"),
+            F.expr("count_if(artist_position != 0) as guest_plays"),
+            F.expr("sum(if(artist_position = 0, duration_ms, 0)) as lead_ms"),
+            F.expr("sum(if(artist_position = 0, 0, duration_ms)) as guest_ms"),
         )
     )
     return per_listener.groupBy("artist_id").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.analytics.credits import count_monthly_plays, count_plays, durations, lead_links
+from playlog.analytics.credits import dated_plays_with, durations, lead_links
 from playlog.functions.times import UTC, local_date, local_hour
 from playlog.functions.values import finite_or_null
 from playlog.operators.joins import salted_join, skew_join
@@ -69,13 +69,12 @@ def weekly_clock(played: DataFrame, tracks: DataFrame, zone: str = UTC) -> DataF
     """
     weekday = (F.weekday(local_date("played_at", zone)) + 1).alias("weekday")
     hour = local_hour("played_at", zone).alias("hour")
-    counts = count_plays(played.where("played_at is not null"), "listener_id", weekday, hour)
     return (
-        skew_join(counts, durations(tracks), "track_id", "left")
-        .groupBy("listener_id", "weekday", "hour")
+        dated_plays_with(played, durations(tracks), "left")
+        .groupBy("listener_id", weekday, hour)
         .agg(
-            F.expr("sum(plays) as plays"),
-            F.expr("sum(plays * coalesce(duration_ms, 0)) div 1000 as sec_listened"),
+            F.expr("count(*) as plays"),
+            F.expr("sum(coalesce(duration_ms, 0)) div 1000 as sec_listened"),
         )
         .selectExpr("*", "plays / sum(plays) over (partition by listener_id) as share")
     )
@@ -87,7 +86,7 @@ def monthly_discoveries(played: DataFrame, links: DataFrame) -> DataFrame:
     Only lead artists count, and how often they were played does not matter.
     """
     heard = (
-        skew_join(count_monthly_plays(played, "listener_id"), lead_links(links), "track_id")
+        dated_plays_with(played, lead_links(links))
         .selectExpr("listener_id", "artist_id", "year", "month")
         .distinct()
     )
@@ -119,14 +118,11 @@ def monthly_sound(played: DataFrame, features: DataFrame) -> DataFrame:
     )
     means = {f"avg_{name}": name for name in PROFILE_MEASURES} | {"major_share": "major"}
     return (
-        skew_join(count_monthly_plays(played, "listener_id"), sound, "track_id", "left")
+        dated_plays_with(played, sound, "left")
         .groupBy("listener_id", "year", "month")
         .agg(
-            F.expr("sum(plays) as plays"),
-            F.expr("sum(plays * coalesce(described, 0)) as plays_with_features"),
-            *[
-                F.expr(f"sum(plays * {value}) / sum(if({value} is null, null, plays)) as {name}")
-                for name, value in means.items()
-            ],
+            F.expr("count(*) as plays"),
+            F.expr("count(described) as plays_with_features"),
+            *[F.expr(f"avg({value}) as {name}") for name, value in means.items()],
         )
     )

@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import ceil
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.analytics.credits import count_monthly_plays, lead_links
+from playlog.analytics.credits import count_plays, dated_plays_with, lead_links
 from playlog.functions.times import year_and_month
-from playlog.operators.joins import skew_join
 from playlog.operators.timeline import gaps
 
 # 2^14 HyperLogLog registers: a standard error below 1 percent, in at most about 16 kB.
@@ -27,10 +21,10 @@ GAP_QUANTILES = {"p01_ms": 0.01, "p10_ms": 0.1, "p50_ms": 0.5, "p90_ms": 0.9, "p
 def audience_sketches(played: DataFrame, links: DataFrame) -> DataFrame:
     """Per lead artist and UTC month, the exact plays and a HyperLogLog sketch of the listeners."""
     return (
-        skew_join(count_monthly_plays(played, "listener_id"), lead_links(links), "track_id")
+        dated_plays_with(played, lead_links(links))
         .groupBy("artist_id", "year", "month")
         .agg(
-            F.expr("sum(plays) as plays"),
+            F.expr("count(*) as plays"),
             F.expr(f"hll_sketch_agg(listener_id, {_AUDIENCE_PRECISION}) as audience"),
         )
     )
@@ -67,44 +61,14 @@ def gap_quantiles(played: DataFrame) -> DataFrame:
     )
 
 
-def _shrink(counts: pa.Table, capacity: int) -> pa.Table:
-    """A Misra-Gries step: per year, lower all counts until at most ``capacity`` remain."""
-    merged = counts.group_by(["year", "track_id"], use_threads=False).aggregate([("plays", "sum")])
-    years, plays = merged["year"].to_numpy(), merged["plays_sum"].to_numpy().copy()
-    for year in np.unique(years):
-        of_year = years == year
-        if of_year.sum() > capacity:
-            plays[of_year] -= np.partition(plays[of_year], -capacity - 1)[-capacity - 1]
-    lowered = merged.select(["year", "track_id"]).append_column("plays", pa.array(plays))
-    return lowered.filter(plays > 0)
-
-
 def heavy_tracks(played: DataFrame, share: float = 0.001) -> DataFrame:
-    """The tracks with at least ``share`` of a UTC year's plays, with estimated counts.
+    """The tracks with at least ``share`` of a UTC year's plays.
 
-    Each task boils its plays down to a Misra-Gries summary, so the long tail of tracks is never
-    shuffled. A count is never too high, and too low by at most a quarter of ``share`` of the
-    year's plays. Every track whose count could thus reach the share is reported.
+    Each task's partial counts are summary enough, so the result is exact. The totals come from the
+    same shuffle, and there is one per calendar year to broadcast.
     """
-    error = share / 4
-    capacity = ceil(1 / error)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary: list[pa.Table] = []
-        for batch in batches:
-            both = pa.concat_tables([*summary, pa.table(batch)], promote_options="default")
-            summary = [_shrink(both, capacity)]
-        for table in summary:
-            yield from table.to_batches()
-
     year, _ = year_and_month("played_at")
-    plays = played.where("played_at is not null").select(year, "track_id", F.expr("1L as plays"))
-    totals = plays.groupBy("year").agg(F.expr("count(*) as year_plays"))
-    counts = (
-        plays.mapInArrow(summarise, "year int, track_id string, plays bigint")
-        .groupBy("year", "track_id")
-        .agg(F.expr("sum(plays) as plays"))
-    )
-    return skew_join(counts, totals, "year").where(
-        F.col("plays") >= F.col("year_plays") * (share - error)
-    )
+    counts = count_plays(played.where("played_at is not null"), year)
+    totals = counts.groupBy("year").agg(F.expr("sum(plays) as year_plays"))
+    shares = counts.join(F.broadcast(totals), "year")
+    return shares.where(F.col("plays") / F.col("year_plays") >= share)

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.analytics.credits import count_plays, lead_links
+from playlog.analytics.credits import lead_links
 from playlog.functions.times import as_utc
 from playlog.learning.scores import report_scores
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join
 from playlog.operators.overlap import most_similar
 from playlog.operators.ranking import number_rows, top_per
 from playlog.plans.run import Run
@@ -37,8 +37,8 @@ _POPULARITY_BONUS = 0.1
 
 def artist_plays(played: DataFrame, links: DataFrame) -> DataFrame:
     """Each listener's ``plays`` of each lead artist."""
-    heard = skew_join(count_plays(played, "listener_id"), lead_links(links), "track_id")
-    return heard.groupBy("listener_id", "artist_id").agg(F.expr("sum(plays) as plays"))
+    heard = salted_join(played, lead_links(links), "track_id")
+    return heard.groupBy("listener_id", "artist_id").agg(F.expr("count(*) as plays"))
 
 
 def fit_neighbours(heard: DataFrame, neighbours: int = 20) -> DataFrame:
@@ -55,14 +55,14 @@ def popular_candidates(heard: DataFrame, places: int) -> DataFrame:
     chart = number_rows(audiences.orderBy(F.desc("count"), "artist_id"), "rank")
     wanted = heard.groupBy("listener_id").count()
     wanted = wanted.selectExpr("listener_id", f"explode(sequence(0, count + {places - 1})) as rank")
-    return skew_join(wanted, chart, "rank").select(
+    return salted_join(wanted, chart, "rank", spread_by="listener_id").select(
         "listener_id", "artist_id", (_POPULARITY_BONUS / F.expr("rank + 1")).alias("score")
     )
 
 
 def taste_candidates(heard: DataFrame, model: DataFrame) -> DataFrame:
     """Each heard artist scores its neighbours, the higher the more it was played."""
-    return skew_join(heard, model, "artist_id").selectExpr(
+    return salted_join(heard, model, "artist_id", spread_by="listener_id").selectExpr(
         "listener_id", "neighbour_id as artist_id", "log1p(plays) * similarity as score"
     )
 
