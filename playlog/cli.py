@@ -18,14 +18,17 @@ from playlog.plans.audio_features import load_features
 from playlog.plans.backfill import backfill
 from playlog.plans.catalog import refresh_catalog
 from playlog.plans.catch_up import catch_up
+from playlog.plans.csv_tables import load_csv
+from playlog.plans.exports import import_exports
 from playlog.plans.merging import ConstraintError, merge_staged, require_valid
+from playlog.plans.purge import purge_inactive
 from playlog.plans.quarantine import quarantine_summary
 from playlog.queries.registry import QUERIES
 from playlog.session import build_session
 from playlog.sources.csv_files import read_csv
-from playlog.sources.history import ExportFormat
+from playlog.sources.history import DEFAULT_FORMATS, ExportFormat, read_history_files
 from playlog.sources.inputs import adopt, read_input
-from playlog.sources.lookups import RecordedLookup
+from playlog.sources.lookups import IndexedLookup, RecordedLookup
 from playlog.sources.store import Store
 from playlog.streaming import artists, plays, sessions, trending, uploads
 from playlog.streaming import monthly as live_monthly
@@ -51,6 +54,15 @@ _STREAMS = {
     "trending": (trending.start, schemas.PLAY_PAGES),
 }
 
+# The streaming jobs that can follow the plays of the store itself.
+_FOLLOWERS = {"monthly": live_monthly.follow, "sessions": sessions.follow}
+
+
+def _export_format(text: str) -> ExportFormat:
+    name, uri_field, uri_prefix = text.split(",", 2)
+    return ExportFormat(name, uri_field, uri_prefix)
+
+
 # A command takes the options that its function names as parameters.
 _OPTIONS = {
     "store": {"required": True, "help": "folder of the store"},
@@ -59,12 +71,18 @@ _OPTIONS = {
     "history": {"required": True, "help": "folder of exported history"},
     "run_time": {"type": datetime.fromisoformat, "help": "ISO time of the run (default: now)"},
     "since": {"type": datetime.fromisoformat, "help": "skip pages fetched before this ISO time"},
+    "cutoff": {"required": True, "type": datetime.fromisoformat, "help": "ISO time"},
     "zone": {"default": UTC, "help": "time zone in which months are cut (default: UTC)"},
     "year": {"type": int, "help": "default: the current one"},
     "month": {"type": int, "choices": range(1, 13), "help": "default: the current one"},
     "listener": {"type": int, "help": "id of a single listener"},
-    "uri_field": {"default": ExportFormat.uri_field, "help": "entry field with the track's URI"},
-    "uri_prefix": {"default": ExportFormat.uri_prefix, "help": "part of that URI before the id"},
+    "formats": {
+        "type": _export_format,
+        "nargs": "+",
+        "default": DEFAULT_FORMATS,
+        "metavar": "NAME,URI_FIELD,URI_PREFIX",
+        "help": "formats of exported history (default: music,track_uri,music:track:)",
+    },
     "csv": {"help": "folder of CSV files to take over as the hand-off first"},
     "out": {"help": "new folder for the whole result as Parquet (default: show the first rows)"},
     "interval": {"help": "keep running, with a batch every '1 hour' or the like"},
@@ -146,6 +164,12 @@ def run_load_artist_csv(spark: SparkSession, landing: str, store: str, run_time:
     merge_staged(target, schemas.ARTIST, run_time)
 
 
+@command
+def run_load_csv(spark: SparkSession, landing: str, store: str, run_time: datetime) -> None:
+    """Load track.csv, played.csv, artist.csv and track_artist.csv; headers pick the columns."""
+    load_csv(spark, landing, store, run_time)
+
+
 @command
 def run_backfill(
     spark: SparkSession,
@@ -154,13 +178,19 @@ def run_backfill(
     store: str,
     run_time: datetime,
     listener: int | None,
-    uri_field: str,
-    uri_prefix: str,
+    formats: Sequence[ExportFormat],
 ) -> None:
     """Load exported history files with their tracks and artists."""
     lookup = RecordedLookup(landing)
-    export = ExportFormat(uri_field=uri_field, uri_prefix=uri_prefix)
-    backfill(spark, history, store, run_time, lookup, lookup, listener, export)
+    backfill(spark, history, store, run_time, lookup, lookup, listener, formats)
+
+
+@command
+def run_import_exports(
+    spark: SparkSession, history: str, store: str, formats: Sequence[ExportFormat]
+) -> None:
+    """Gather the distinct plays of exports in any of several formats in one table."""
+    import_exports(Store(spark, store), read_history_files(spark, history), formats)
 
 
 @command
@@ -214,12 +244,17 @@ def run_stream(
     store: str,
     interval: str | None,
     files_per_batch: int | None,
+    formats: Sequence[ExportFormat],
 ) -> None:
-    """Start or resume a streaming job."""
+    """Start or resume a streaming job. For monthly and sessions, the store may be the landing."""
+    target = Store(spark, store)
+    if job in _FOLLOWERS and Store(spark, landing).folder == target.folder:
+        _FOLLOWERS[job](target, interval).awaitTermination()
+        return
     start, followed = _STREAMS[job]
-    lookups = [RecordedLookup(landing)] if job == "plays" else []
+    own = {"plays": {"artist_lookup": IndexedLookup(landing, target)}, "uploads": {"formats": formats}}
     stream = read_landing(spark, landing, followed, files_per_batch)
-    start(stream, Store(spark, store), *lookups, interval=interval).awaitTermination()
+    start(stream, target, interval=interval, **own.get(job, {})).awaitTermination()
 
 
 @command
@@ -236,6 +271,13 @@ def run_quarantine(spark: SparkSession, store: str, out: str | None) -> None:
     _deliver(quarantine_summary(Store.existing(spark, store)), out)
 
 
+@command
+def run_purge(spark: SparkSession, landing: str, store: str, cutoff: datetime) -> None:
+    """Erase listeners with no play since the cut-off, and list the folders left to delete."""
+    for folder in purge_inactive(Store.existing(spark, store), landing, cutoff):
+        print(folder)
+
+
 @command
 def run_compact(spark: SparkSession, store: str, table: str) -> None:
     """Rewrite a table's recent small files as few large ones."""
@@ -251,9 +293,13 @@ def run_unused_folders(spark: SparkSession, store: str) -> None:
 
 
 @command
-def run_query(spark: SparkSession, name: str, data: str, out: str | None) -> None:
+def run_query(
+    spark: SparkSession, name: str, data: str, out: str | None, formats: Sequence[ExportFormat]
+) -> None:
     """Run a report, or try out a job, without changing the data."""
-    _deliver(QUERIES[name](spark, data), out)
+    query = QUERIES[name]
+    own = {"formats": formats} if "formats" in inspect.signature(query).parameters else {}
+    _deliver(query(spark, data, **own), out)
 
 
 @command

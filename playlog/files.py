@@ -58,6 +58,8 @@ class Files:
     def discard_at_exit(self, folder: str) -> None:
         """Like :meth:`discard`, but only when the application ends."""
         if folder in self._own:
+            # Only what exists can be marked for removal.
+            self._system.mkdirs(self._path(folder))
             self._system.deleteOnExit(self._path(folder))
 
     def discard(self, folder: str) -> None:

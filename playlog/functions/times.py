@@ -25,12 +25,17 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
-def epoch_ms(text: Column) -> Column:
-    """Epoch milliseconds of an ISO date and time, UTC if it names no zone; null if unreadable."""
+def parse_instant(text: Column) -> Column:
+    """The instant of an ISO date and time, UTC if it names no zone; null if unreadable."""
     zoned = F.when(text.rlike(_DATE_AND_TIME + r"(Z|[+-]\d\d:\d\d)\z"), text).when(
         text.rlike(_DATE_AND_TIME + r"\z"), F.concat(text, F.lit("Z"))
     )
-    return F.unix_millis(zoned.try_cast("timestamp"))
+    return zoned.try_cast("timestamp")
+
+
+def epoch_ms(text: Column) -> Column:
+    """Like :func:`parse_instant`, in epoch milliseconds."""
+    return F.unix_millis(parse_instant(text))
 
 
 def slot_of(millis: Column, width_ms: int) -> Column:

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 _ARRAY_TEXT = r'\A\{(?:"[^"\\]*+"(?:,"[^"\\]*+")*+)?\}\z'
 
 
+def all_filled_sql(columns: Iterable[str]) -> str:
+    return " and ".join(f"coalesce(cast({name} as string), '') != ''" for name in columns)
+
+
 def all_filled(columns: Iterable[str]) -> Column:
     """True where none of the columns is null or the empty string. Blanks are values."""
-    return F.expr(" and ".join(f"coalesce(cast({name} as string), '') != ''" for name in columns))
+    return F.expr(all_filled_sql(columns))
 
 
 def finite_or_null(column: str) -> Column:

@@ -48,11 +48,11 @@ def complete_tracks(tracks: DataFrame) -> DataFrame:
     return tracks.where(is_complete_track())
 
 
-def final_tracks(tracks: DataFrame) -> DataFrame:
+def final_tracks(tracks: DataFrame, *extra: str) -> DataFrame:
     """Track records in the shape of the track table. Images given as JSON text are parsed."""
     if dict(tracks.dtypes)["album_images"] == "string":
         tracks = tracks.withColumn("album_images", parse_json("album_images", IMAGES))
-    return TRACK.staging.conform(tracks)
+    return TRACK.staging.conform(tracks, *extra)
 
 
 def lacks_artists() -> Column:

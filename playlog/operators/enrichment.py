@@ -14,6 +14,7 @@ from playlog.operators.joins import skew_join
 from playlog.operators.merge import new_rows
 from playlog.operators.ranking import number_rows
 from playlog.schemas import ARTIST, TRACK_ARTIST, TableSpec
+from playlog.scratch import Keep, materialize
 
 # The most ids that the service accepts in one call.
 BATCH_SIZE = 50
@@ -33,22 +34,29 @@ class Subject:
 
 
 class Lookup(Protocol):
-    def answer(self, calls: DataFrame, subject: Subject) -> DataFrame:
+    def answer(self, calls: DataFrame, subject: Subject, keep: Keep) -> DataFrame:
         """For calls (``batch_no``, ``ids``), one flattened row per id that has an answer."""
 
 
-def id_batches(rows: DataFrame, column: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+def id_batches(
+    rows: DataFrame, column: str, batch_size: int = BATCH_SIZE, keep: Keep = materialize
+) -> DataFrame:
     """Give each distinct id a ``batch_no`` and a ``slot``. All batches but the last are full."""
     if batch_size < 1:
         raise ValueError(f"A batch must hold at least one id, not {batch_size}.")
     ids = rows.select(column).where(f"{column} is not null").distinct()
-    return number_rows(ids, "_number").selectExpr(
+    return number_rows(ids, "_number", keep).selectExpr(
         column, f"_number div {batch_size} as batch_no", f"int(_number % {batch_size}) as slot"
     )
 
 
 def look_up(
-    rows: DataFrame, column: str, subject: Subject, lookup: Lookup, batch_size: int = BATCH_SIZE
+    rows: DataFrame,
+    column: str,
+    subject: Subject,
+    lookup: Lookup,
+    batch_size: int = BATCH_SIZE,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Ask once for each distinct id in ``column``, and return one row per id with its answer.
 
@@ -56,10 +64,10 @@ def look_up(
     the subject's table requires, and ``complete`` otherwise.
     """
     id_column = subject.id_column
-    batches = id_batches(rows, column, batch_size).withColumnRenamed(column, id_column)
+    batches = id_batches(rows, column, batch_size, keep).withColumnRenamed(column, id_column)
     ids = batches.select(id_column)
     calls = batches.groupBy("batch_no").agg(F.expr(f"sort_array(collect_list({id_column})) as ids"))
-    answers = lookup.answer(calls, subject)
+    answers = lookup.answer(calls, subject, keep)
     values = [name for name in answers.columns if name != id_column]
     checked = answers.withColumn("_complete", all_filled(subject.table.required))
     status = "if(_complete is null, 'missing', if(_complete, 'complete', 'incomplete'))"

@@ -7,18 +7,35 @@ keys, which takes no shuffle of the stored rows as long as those keys measure sm
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import batched, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.times import as_utc
+from playlog.functions.times import DAY_MS, as_utc, slot_of
 from playlog.schemas import TableSpec
 
+_MAX_TIME_RANGES = 32
+
+
+def _at_times_of(staged: DataFrame, time_key: str) -> Column:
+    """A filter for the time that the rows span within each month, which Parquet can skip files by.
+
+    Only the widest gaps between the spans are skipped, so that the filter stays short.
+    """
+    months = staged.groupBy(slot_of(F.col(time_key), 30 * DAY_MS).alias("month"))
+    spans = sorted(months.agg(F.min(time_key), F.max(time_key)).dropna().drop("month").collect())
+    if not spans:
+        return F.lit(False)
+    gaps = sorted(((one[1], two[0]) for one, two in pairwise(spans)), key=lambda g: g[0] - g[1])
+    edges = sorted([spans[0][0], *sum(gaps[: _MAX_TIME_RANGES - 1], ()), spans[-1][1]])
+    ranges = (f"{time_key} between {start} and {end}" for start, end in batched(edges, 2))
+    return F.expr(" or ".join(ranges))
+
 
 def _rows_with_staged_keys(stored: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.time_key:
-        oldest = staged.select(F.min(spec.time_key)).scalar()
-        stored = stored.where(F.col(spec.time_key) >= oldest)
+        stored = stored.where(_at_times_of(staged, spec.time_key))
     return stored.join(staged, list(spec.key), "left_semi")
 
 

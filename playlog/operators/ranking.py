@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.scratch import materialize
+from playlog.scratch import Keep, materialize
 
 
 def top_per(
@@ -26,14 +26,14 @@ def first_per(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     return top_per(rows, group, order, 1, "_place").drop("_place")
 
 
-def number_rows(rows: DataFrame, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, keep: Keep = materialize) -> DataFrame:
     """Number rows from 0 without gaps; sorted rows get their numbers in that order.
 
     Each partition counts its own rows, and the result is written so that no retry can change it.
     Only the partitions' sizes are collected, to give each partition its offset.
     """
     positions = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    pinned = materialize(rows.withColumns(positions))
+    pinned = keep(rows.withColumns(positions))
     partitions = pinned.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect()
     offsets, total = {}, 0
     for partition, first_id, size in sorted(partitions):

@@ -25,7 +25,8 @@ def load_features(
     store = Store.existing(spark, store_folder)
     store.create_tables()
     with Run(spark, "load audio features") as run:
-        answers = run.keep(look_up(store.read(TRACK), "id", FEATURES, lookup), requested="true")
+        answers = look_up(store.read(TRACK), "id", FEATURES, lookup, keep=run.keep)
+        answers = run.keep(answers, requested="true")
         unanswered = answers.where("status = 'missing'")
         run.start_counted("unanswered", store.table(UNANSWERED_TRACKS).replace, unanswered)
         answered = answers.where("status != 'missing'")

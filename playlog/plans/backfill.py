@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from playlog.plans.quarantine import REJECTED_ENTRIES, REJECTED_FILES
 from playlog.plans.run import count_rows, log_counts
 from playlog.scratch import materialize
 from playlog.sources.history import (
+    DEFAULT_FORMATS,
     ENTRY_OUTCOMES,
     ExportFormat,
     history_entries,
@@ -39,11 +40,11 @@ def scan_history(
     spark: SparkSession,
     history: str,
     listener_id: int | None = None,
-    export: ExportFormat = ExportFormat(),
+    formats: Sequence[ExportFormat] = DEFAULT_FORMATS,
 ) -> DataFrame:
     """Read the track plays of a history folder, and report the kept and skipped entries."""
     files = read_history_files(spark, history, listener_id)
-    entries, observation = count_rows(history_entries(files, export), **_SCAN_COUNTS)
+    entries, observation = count_rows(history_entries(files, formats), **_SCAN_COUNTS)
     plays = materialize(history_plays(entries))
     _complain_if_empty(observation.get, history)
     log_counts("scan history", observation.get)
@@ -65,7 +66,7 @@ def backfill(
     track_lookup: Lookup,
     artist_lookup: Lookup,
     listener_id: int | None = None,
-    export: ExportFormat = ExportFormat(),
+    formats: Sequence[ExportFormat] = DEFAULT_FORMATS,
 ) -> LoadResult:
     """Load a history folder with its tracks, artists and links. No cursor applies.
 
@@ -75,13 +76,13 @@ def backfill(
     make_ready(store)
     with Load(store, "backfill", run_time) as load:
         files = read_history_files(spark, history, listener_id)
-        entries = load.keep(history_entries(files, export), **_SCAN_COUNTS)
+        entries = load.keep(history_entries(files, formats), **_SCAN_COUNTS)
         _complain_if_empty(load.counts, history)
         load.set_aside(REJECTED_FILES, entries.where("status = 'unreadable'"), "unreadable")
         plays = history_plays(entries)
 
         load.begin_staging()
-        tracks = load.stage_tracks(look_up(plays, "track_id", TRACKS, track_lookup))
+        tracks = load.stage_tracks(look_up(plays, "track_id", TRACKS, track_lookup, keep=load.keep))
         load.stage_artists_and_links(tracks, artist_lookup)
         load.set_aside(REJECTED_ENTRIES, _rejected_entries(entries, tracks))
         load.stage_plays(screen_plays(plays, tracks), "file_id, entry_index")

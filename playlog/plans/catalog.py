@@ -25,6 +25,6 @@ def refresh_catalog(
     with Load(store, "refresh catalog", run_time) as load:
         load.begin_staging()
         store.table(PLAYED.staging).clear()
-        answered = load.stage_tracks(look_up(store.read(TRACK), "id", TRACKS, tracks))
-        load.stage_artists_and_links(answered, artists)
+        answers = look_up(store.read(TRACK), "id", TRACKS, tracks, keep=load.keep)
+        load.stage_artists_and_links(load.stage_tracks(answers), artists)
         return load.merge()

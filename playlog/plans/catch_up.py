@@ -18,8 +18,8 @@ from playlog.operators.enrichment import Lookup
 from playlog.plans.cursors import current_cursors
 from playlog.plans.load import PER_PAGE, Load, make_ready
 from playlog.scratch import materialize
-from playlog.sources.inputs import read_play_pages
-from playlog.sources.lookups import RecordedLookup
+from playlog.sources.landing import new_pages
+from playlog.sources.lookups import IndexedLookup
 from playlog.sources.store import Store
 
 
@@ -31,7 +31,7 @@ def catch_up(
     artist_lookup: Lookup | None = None,
     since: datetime | None = None,
 ) -> DataFrame:
-    """Store the plays that a run after each landed page would have stored.
+    """Store the plays that a run after each page not yet consumed would have stored.
 
     Every page is cleaned alone, and its listener's cursor moves before their next page. All runs
     are merged together, so a track gets only its last run's values, and the stamps of one load.
@@ -39,16 +39,17 @@ def catch_up(
     """
     store = Store(spark, store_folder)
     make_ready(store)
-    lookup = artist_lookup or RecordedLookup(landing)
+    lookup = artist_lookup or IndexedLookup(landing, store)
     with Load(store, "catch up", run_time) as load:
         cursors = load.start(current_cursors, store)
-        landed = load.read_pages(read_play_pages(spark, landing, since))
+        pages = new_pages(store, landing, since)
+        landed = load.read_pages(pages.rows)
         tracks = load.keep(newest_tracks(landed, "item_index", PER_PAGE))
         plays = with_cursor(landed, cursors.result()).where("is_new")
         screened = load.keep(screen_plays(plays, complete_tracks(tracks), per=PER_PAGE))
         taken = materialize(under_moving_cursor(screened))
 
-        load.begin_staging()
+        load.begin_staging(receipt=pages.receipt)
         seen = taken.selectExpr("page_id", "track_id as id").distinct()
         clean = load.stage_tracks(tracks.join(seen, ["page_id", "id"], "left_semi"), PER_PAGE)
         load.stage_artists_and_links(clean, lookup, PER_PAGE)

@@ -16,24 +16,33 @@ from playlog.plans.cursors import current_cursors
 from playlog.plans.load import Load, LoadResult, OnMerged, load_state, make_ready
 from playlog.plans.monthly import rebuild_monthly
 from playlog.schemas import NEW_PLAYS, PLAYED_RAW, TableSpec
-from playlog.sources.inputs import read_play_pages
-from playlog.sources.lookups import RecordedLookup
+from playlog.sources.landing import confirm, new_pages
+from playlog.sources.lookups import IndexedLookup
 from playlog.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def hand_off_new_plays(load: Load, play_pages: DataFrame) -> int:
-    """Write the landed plays above their cursors as the load's hand-off; return their number."""
+def hand_off_new_plays(load: Load, landing: str, since: datetime | None = None) -> int:
+    """Write the new pages' plays above their cursors as the load's hand-off; return their number."""
+    pages, handoff = new_pages(load.store, landing, since), load.store.table(NEW_PLAYS)
+    if not pages.receipt:
+        return 0
     cursors = load.start(current_cursors, load.store)
-    plays = after_cursor(load.read_pages(play_pages), cursors.result())
-    load.counts["plays_after_cursor"] = load.store.table(NEW_PLAYS).replace(plays)
+    plays = after_cursor(load.read_pages(pages.rows), cursors.result())
+    folders, load.counts["plays_after_cursor"] = handoff.write(plays)
+    # A restart goes on from the hand-off, so the pages' faults must be in quarantine by then.
+    load.wait()
+    if folders:
+        handoff.versions.add(handoff.versions.latest(), folders, receipt=pages.receipt)
+    else:
+        confirm(load.store, pages.receipt)
     return load.counts["plays_after_cursor"]
 
 
 def _stage_handoff(load: Load, handoff: TableSpec, artist_lookup: Lookup) -> None:
     plays, row_order = load.store.read(handoff), ", ".join(handoff.key)
-    load.begin_staging(handoff)
+    load.begin_staging(handoff, load.store.table(handoff).versions.latest().notes.get("receipt"))
     tracks = load.stage_tracks(newest_tracks(plays, row_order))
     load.stage_artists_and_links(tracks, artist_lookup)
     load.stage_plays(screen_plays(plays, tracks), row_order)
@@ -50,7 +59,8 @@ def ingest(
 ) -> LoadResult:
     """Load the plays in a landing folder that are newer than what each listener has stored.
 
-    Pages fetched before ``since`` are not read. Reading a page again stores no play twice.
+    Each landed page is read by exactly one run, however late it lands, and counts as consumed once
+    that run's load is merged. Pages fetched before ``since`` are left for a later run.
     Artists are looked up in the landing folder's recorded pages unless another lookup is given.
     After a run that stopped midway, this finishes that run's load and takes no further plays.
     """
@@ -59,9 +69,9 @@ def ingest(
         return finished
     resumed = not store.table(NEW_PLAYS).is_empty()
     with Load(store, "ingest", run_time) as load:
-        if not resumed and not hand_off_new_plays(load, read_play_pages(spark, landing, since)):
+        if not resumed and not hand_off_new_plays(load, landing, since):
             return LoadResult(store, counts=load.counts)
-        lookup = artist_lookup or RecordedLookup(landing)
+        lookup = artist_lookup or IndexedLookup(landing, store)
         _stage_handoff(load, NEW_PLAYS, lookup)
         return replace(load.merge(on_merged), resumed=resumed)
 

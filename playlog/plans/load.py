@@ -32,6 +32,7 @@ from playlog.plans.quarantine import (
 )
 from playlog.plans.run import Run
 from playlog.schemas import ARTIST, HANDOFFS, PLAYED, TRACK, TRACK_ARTIST, TableSpec
+from playlog.sources.landing import Receipt, confirm
 from playlog.sources.lookups import ARTISTS
 from playlog.sources.pages import play_items, readable_plays, rejected_items
 from playlog.sources.store import Store
@@ -102,10 +103,13 @@ class Load(Run):
             self.set_aside(REJECTED_ITEMS, rejected_items(items))
         return readable_plays(items, "fetched_at")
 
-    def begin_staging(self, handoff: TableSpec | None = None) -> None:
-        """Mark the staging tables as being replaced. ``handoff`` is cleared after the merge."""
+    def begin_staging(self, handoff: TableSpec | None = None, receipt: Receipt | None = None) -> None:
+        """Mark the staging tables as being replaced.
+
+        After the merge, the ``receipt`` of the load's input is confirmed and ``handoff`` is cleared.
+        """
         name = handoff.name if handoff else None
-        self._record("staging", run_time=self.run_time.isoformat(), handoff=name)
+        self._record("staging", run_time=self.run_time.isoformat(), handoff=name, receipt=receipt)
 
     def stage_tracks(self, tracks: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """Stage and return the complete track records. Of several runs, the latest wins."""
@@ -117,8 +121,10 @@ class Load(Run):
             tracks_without_artist=complete & cleaning.lacks_artists(),
         )
         if self.counts["tracks_removed"]:
-            incomplete = cleaning.final_tracks(tracks.where(~complete))
-            self.set_aside(REJECTED_TRACKS, incomplete, "incomplete")
+            # Looked-up tracks have a status, which tells a missing answer from an incomplete one.
+            reason = "status" if "status" in tracks.columns else "'incomplete'"
+            rejected = cleaning.final_tracks(tracks.where(~complete), f"{reason} as reason")
+            self.set_aside(REJECTED_TRACKS, rejected)
         clean = tracks.where(complete)
         latest = first_per(clean, ["id"], ", ".join(f"{c} desc" for c in per)) if per else clean
         self.start(self._stage, TRACK, cleaning.final_tracks(latest))
@@ -154,15 +160,19 @@ class Load(Run):
             self.counts |= {f"inserted_{name}": merge.inserted, f"updated_{name}": merge.updated}
             if on_merged:
                 on_merged(merge)
-        if handoff := store.load_journal.latest().notes["handoff"]:
-            store.table(HANDOFFS[handoff]).clear()
-        self._record("merged", handoff=None)
+        notes = store.load_journal.latest().notes
+        confirm(store, notes.get("receipt") or {})
+        if notes["handoff"]:
+            store.table(HANDOFFS[notes["handoff"]]).clear()
+        self._record("merged", handoff=None, receipt=None)
+        for merge in merges:
+            merge.table.compact_if_due()
         return LoadResult(store, merges, self.counts)
 
     def _look_up_and_stage(self, tracks: DataFrame, lookup: Lookup, per: Sequence[str]) -> None:
         links = cleaning.artist_links(tracks, per)
         answers = self.keep(
-            look_up(links, "artist_id", ARTISTS, lookup),
+            look_up(links, "artist_id", ARTISTS, lookup, keep=self.keep),
             artists_requested="true",
             artists_failed="status != 'complete'",
         )

@@ -68,14 +68,13 @@ class Merge:
 
     table: Table
     base: Version
-    kept_folders: list[str]
     changed_folders: list[str]
     inserted: int
     updated: int
 
     def publish(self) -> Merge:
         if self.changed_folders or self.base.number == 0:
-            self.table.versions.add(self.base, self.kept_folders + self.changed_folders)
+            self.table.versions.add(self.base, [*self.base.folders, *self.changed_folders])
         return self
 
     def rows_before(self) -> DataFrame:
@@ -84,15 +83,17 @@ class Merge:
     def changed_rows(self) -> DataFrame:
         """The written rows that are new or changed, with ``action`` inserted or updated."""
         table = self.table
-        if not self.updated:
+        if not (table.spec.updatable and self.changed_folders):
             return table.read(self.changed_folders).withColumn("action", F.lit("inserted"))
         reader = table.spark.read.schema(f"{table.spec.ddl}, action string")
         return reader.parquet(*table.paths(self.changed_folders))
 
     def rows_after(self, untouched: str = "unchanged") -> DataFrame:
         """The whole merged table with ``action``, which is ``untouched`` for all other rows."""
-        kept = self.table.read(self.kept_folders).withColumn("action", F.lit(untouched))
-        return kept.unionByName(self.changed_rows())
+        kept, changed = self.rows_before(), self.changed_rows()
+        if self.updated:
+            kept = kept.join(changed, list(self.table.spec.key), "left_anti")
+        return kept.withColumn("action", F.lit(untouched)).unionByName(changed)
 
 
 def prepare_merge(
@@ -100,25 +101,21 @@ def prepare_merge(
 ) -> Merge:
     """Write the files of an upsert or, for a table without stamps, of an insert of new keys.
 
-    Stored rows are rewritten only if one of them changes. The staged keys must be unique.
+    Only new and changed rows are written. The staged keys must be unique.
     For ``doubtful``, see :func:`playlog.operators.merge.new_rows`.
     """
     spec, base = table.spec, table.versions.latest()
-    stored, kept = table.read(base.folders), list(base.folders)
-    staged = spec.staging.conform(staged)
+    stored, staged = table.read(base.folders), spec.staging.conform(staged)
     if not spec.updatable:
-        added, inserted = table.write(new_rows(stored, staged, spec, doubtful) if kept else staged)
-        return Merge(table, base, kept, added, inserted, updated=0)
+        fresh = new_rows(stored, staged, spec, doubtful) if base.folders else staged
+        return Merge(table, base, *table.write(fresh), updated=0)
 
     changes, observation = count_rows(
         upserted_rows(stored, staged, spec, run_time), updated="action = 'updated'"
     )
-    changed, row_count = table.write(changes, "action")
+    changed, row_count = table.write_patch(changes, base)
     updated = observation.get["updated"]
-    if updated:
-        changed_keys = table.read(changed).select(*spec.key)
-        kept, _ = table.write(stored.join(changed_keys, list(spec.key), "left_anti"))
-    return Merge(table, base, kept, changed, row_count - updated, updated)
+    return Merge(table, base, changed, row_count - updated, updated)
 
 
 def merge_staged(store: Store, spec: TableSpec, run_time: datetime) -> Merge:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from playlog.analytics.credits import MONTHLY_KEY, lead_credits, monthly_totals, top_artists
 from playlog.functions.times import UTC, as_utc
-from playlog.operators.checks import dangling_ids
 from playlog.operators.joins import salted_join
 from playlog.plans.merging import require_valid
-from playlog.plans.run import Run, reported
+from playlog.plans.run import Run, count_rows, reported
 from playlog.schemas import ARTIST, PLAYED, STAMPS, TRACK, TRACK_ARTIST, TableSpec
 from playlog.sources.store import Store, Table, Version
 
@@ -69,6 +68,26 @@ def _credits(store: Store, sources: Sources) -> DataFrame:
     return lead_credits(_read(store, sources, TRACK), _read(store, sources, TRACK_ARTIST))
 
 
+def _check(store: Store, monthly: DataFrame) -> int:
+    """In one read, require a sound key and report the unknown artists; return their number."""
+    incomplete = " or ".join(f"{name} is null" for name in MONTHLY_KEY)
+    artists = (
+        monthly.groupBy(*MONTHLY_KEY)
+        .count()
+        .groupBy(F.col("artist_id").alias("missing_id"))
+        .agg(F.expr("sum(count) as row_count"), F.expr(f"bool_or(count > 1 or {incomplete}) faulty"))
+    )
+    stored = store.read(ARTIST).selectExpr("id as missing_id", "true as stored")
+    suspects = artists.join(stored, "missing_id", "left").where("faulty or stored is null")
+    suspects, observation = count_rows(suspects, faults="faulty")
+    report = store.table(UNKNOWN_ARTISTS)
+    folders, unknown = report.write(suspects)
+    if observation.get["faults"]:
+        require_valid({ARTIST_MONTHLY: monthly})
+    report.versions.add(report.versions.latest(), folders)
+    return unknown
+
+
 def rebuild_monthly(
     spark: SparkSession, store_folder: str, run_time: datetime, zone: str = UTC
 ) -> DataFrame:
@@ -76,19 +95,21 @@ def rebuild_monthly(
 
     Artists that the artist table lacks are reported, but keep their rows.
     """
-    store = Store.existing(spark, store_folder)
+    return write_monthly(Store.existing(spark, store_folder), run_time, zone)
+
+
+def write_monthly(store: Store, run_time: datetime, zone: str = UTC) -> DataFrame:
+    """:func:`rebuild_monthly` as a step of a longer run on an open store."""
     table, sources = store.table(ARTIST_MONTHLY), _current_sources(store)
     base, now = table.versions.latest(), F.lit(as_utc(run_time))
     totals = monthly_totals(_read(store, sources, PLAYED), _credits(store, sources), zone)
     stamped = totals.withColumns(
         {"sec_listened": F.expr("ms_listened div 1000"), "created": now, "updated": now}
     )
-    with Run(spark, "rebuild monthly table") as run:
+    with Run(store.spark, "rebuild monthly table") as run:
         folders, run.counts["rows"] = table.write(stamped)
         written = table.read(folders)
-        unknown = dangling_ids({"artist_id": written.select("artist_id")}, store.read(ARTIST))
-        run.start_counted("unknown_artists", store.table(UNKNOWN_ARTISTS).replace, unknown)
-        require_valid({ARTIST_MONTHLY: written})
+        run.counts["unknown_artists"] = _check(store, written)
         table.versions.add(base, folders, sources=_as_note(sources), zone=zone)
     if missing := run.counts["unknown_artists"]:
         log.warning("%d credited artists are not stored; see %s.", missing, UNKNOWN_ARTISTS.name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +14,45 @@ from playlog.plans.run import log_counts
 from playlog.schemas import ARTIST, AUDIO_FEATURES, PLAYED, TRACK, TRACK_ARTIST, TableSpec
 from playlog.sources.store import Store
 
+_published = partial(TableSpec, area="published")
 
-def _publish(
-    store: Store, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()
-) -> DataFrame:
-    spec = TableSpec(
-        name, dict(rows.dtypes), tuple(key), partition_by=tuple(partition_by), area="published"
-    )
+PLAY_FACTS = _published(
+    "play_facts",
+    {
+        "listener_id": "bigint",
+        "unix_timestamp": "bigint",
+        "track_id": "string",
+        "year_played": "int",
+        "month_played": "int",
+        "track_name": "string",
+        "album_name": "string",
+        "duration_ms": "int",
+        "artist_names": "array<string>",
+        "energy": "double",
+        "valence": "double",
+        "tempo": "double",
+    },
+    key=PLAYED.key,
+    partition_by=("year_played", "month_played"),
+)
+
+TOP_ARTISTS = _published(
+    "top_artists",
+    {
+        "listener_id": "bigint",
+        "year": "int",
+        "month": "int",
+        "artist_id": "string",
+        "name": "string",
+        "image": "string",
+        "min_listened": "bigint",
+    },
+    key=("listener_id", "year", "month"),
+    partition_by=("year", "month"),
+)
+
+
+def _publish(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
     table = store.table(spec)
     log_counts(f"publish {table.folder}", {"rows": table.replace(rows)})
     return table.read()
@@ -29,7 +61,7 @@ def _publish(
 def publish_play_facts(store: Store) -> DataFrame:
     """Export one wide row per play for reporting tools, in one folder per year and month."""
     facts = play_facts(*map(store.read, (PLAYED, TRACK, ARTIST, TRACK_ARTIST, AUDIO_FEATURES)))
-    return _publish(store, "play_facts", facts, PLAYED.key, ["year_played", "month_played"])
+    return _publish(store, PLAY_FACTS, facts)
 
 
 def publish_top_artists(store: Store) -> DataFrame:
@@ -37,17 +69,18 @@ def publish_top_artists(store: Store) -> DataFrame:
     credits = lead_credits(store.read(TRACK), store.read(TRACK_ARTIST))
     totals = monthly_totals(store.read(PLAYED), credits)
     monthly = totals.selectExpr("*", "ms_listened div 1000 as sec_listened")
-    best = top_artists(monthly, store.read(ARTIST))
-    return _publish(store, "top_artists", best, ["listener_id", "year", "month"], ["year", "month"])
+    return _publish(store, TOP_ARTISTS, top_artists(monthly, store.read(ARTIST)))
 
 
 def publish_artist_versions(store: Store, artist_pages: DataFrame) -> DataFrame:
     """Write the earlier values of each artist, which the upsert overwrites."""
     versions = artist_versions(artist_pages)
-    return _publish(store, "artist_versions", versions, ["artist_id", "version_no"])
+    spec = _published("artist_versions", dict(versions.dtypes), ("artist_id", "version_no"))
+    return _publish(store, spec, versions)
 
 
 def publish_audience_sketches(store: Store) -> DataFrame:
     """Write a mergeable summary of each artist's listeners in each month."""
     sketches = audience_sketches(store.read(PLAYED), store.read(TRACK_ARTIST))
-    return _publish(store, "audience_sketches", sketches, ["artist_id", "year", "month"])
+    spec = _published("audience_sketches", dict(sketches.dtypes), ("artist_id", "year", "month"))
+    return _publish(store, spec, sketches)

@@ -33,6 +33,9 @@ REJECTED_ARTIST_ENTRIES = _rejects(
     "artist_entries", {**_PAGE_ITEM, **ARTIST.staging.columns}, *_PAGE_ITEM
 )
 REJECTED_ARTIST_RECORDS = _rejects("artist_records", ARTIST_CSV.columns, *ARTIST_CSV.key)
+REJECTED_CSV_RECORDS = _rejects(
+    "csv_records", {"table_name": "string", "record": "string"}, "table_name", "record"
+)
 REJECTED_FILES = _rejects("history_files", HISTORY_FILES.columns, *HISTORY_FILES.key)
 REJECTED_ENTRIES = _rejects(
     "history_entries",
@@ -47,6 +50,7 @@ QUARANTINE_TABLES = (
     REJECTED_LINKS,
     REJECTED_ARTIST_ENTRIES,
     REJECTED_ARTIST_RECORDS,
+    REJECTED_CSV_RECORDS,
     REJECTED_FILES,
     REJECTED_ENTRIES,
 )

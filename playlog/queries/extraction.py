@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators.cursors import all_cursors
@@ -12,6 +14,7 @@ from playlog.plans.quarantine import REJECTED_ITEMS, quarantine
 from playlog.queries.trial import RUN_TIME, trial_store
 from playlog.schemas import ARTIST_PAGES, FEATURE_PAGES, NEW_PLAYS, PLAY_PAGES, PLAYED, TRACK_PAGES
 from playlog.sources import history, pages
+from playlog.sources.history import DEFAULT_FORMATS, ExportFormat
 from playlog.sources.inputs import read_input, read_inputs
 
 IMAGES_JSON = '[{"height": "INT", "url": "TEXT", "width": "INT"}]'
@@ -38,11 +41,16 @@ def json_list_sql(text: str, path: str, structure: str) -> str:
              THEN from_json(json_extract({text}, '{path}'), '{structure}') END END"""
 
 
-def _epoch_ms_sql(text: str) -> str:
+def instant_sql(text: str, digits: int) -> str:
+    """SQL for the instant of readable time text, cut to so many digits of a second."""
     local = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
     zoned = rf"""CASE WHEN regexp_full_match({text}, '{local}') THEN {text} || 'Z'
                       WHEN regexp_full_match({text}, '{local}(Z|[+-]\d\d:\d\d)') THEN {text} END"""
-    return rf"epoch_ms(TRY_CAST(regexp_replace({zoned}, '(\.\d\d\d)\d+', '\1') AS TIMESTAMPTZ))"
+    return rf"TRY_CAST(regexp_replace({zoned}, '(\.\d{{{digits}}})\d+', '\1') AS TIMESTAMPTZ)"
+
+
+def _epoch_ms_sql(text: str) -> str:
+    return f"epoch_ms({instant_sql(text, 3)})"
 
 
 def _pages_sql(table: str, path: str, entry: str) -> str:
@@ -154,9 +162,11 @@ WHERE e IS NOT NULL
 """
 
 
-def read_history_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_history_plays(
+    spark: SparkSession, data_dir: str, formats: Sequence[ExportFormat] = DEFAULT_FORMATS
+) -> DataFrame:
     """The entries of exported music history files that are plays of a track."""
-    return scan_history(spark, data_dir)
+    return scan_history(spark, data_dir, formats=formats)
 
 
 _PARSED_FILES_SQL = f"""
@@ -181,9 +191,12 @@ WHERE is_play
 """
 
 
-def history_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_file_report(
+    spark: SparkSession, data_dir: str, formats: Sequence[ExportFormat] = DEFAULT_FORMATS
+) -> DataFrame:
     """For each exported file, whether it was read and what became of its entries."""
-    return history.file_report(history.history_entries(history.read_history_files(spark, data_dir)))
+    files = history.read_history_files(spark, data_dir)
+    return history.file_report(history.history_entries(files, formats))
 
 
 FILE_REPORT_SQL = f"""
@@ -215,7 +228,7 @@ def plays_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-off of the next load: the landed plays that are newer than the stored ones."""
     store = trial_store(spark, data_dir, PLAYED)
     with Load(store, "extract new plays", RUN_TIME) as load:
-        hand_off_new_plays(load, read_input(spark, data_dir, PLAY_PAGES))
+        hand_off_new_plays(load, data_dir)
     return store.read(NEW_PLAYS)
 
 

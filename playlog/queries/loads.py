@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.analytics.credits import count_plays
-from playlog.operators.joins import skew_join, union_all
+from playlog.functions.times import local_date
+from playlog.operators.joins import salted_join, skew_join, union_all
 from playlog.plans.backfill import backfill
 from playlog.plans.catalog import refresh_catalog
 from playlog.plans.catch_up import catch_up
@@ -25,8 +26,10 @@ from playlog.queries.extraction import (
     TRACK_ENTRIES_SQL,
 )
 from playlog.queries.trial import RUN_TIME, RUN_TIME_SQL, trial_store
-from playlog.schemas import PLAYED, PLAYED_RAW, TRACK
-from playlog.sources.lookups import RecordedLookup
+from playlog.schemas import PLAY_PAGES, PLAYED, PLAYED_RAW, TRACK
+from playlog.sources.inputs import input_path, read_input
+from playlog.sources.landing import CONSUMED_PAGES
+from playlog.sources.lookups import IndexedLookup, RecordedLookup
 
 
 def _load_sql(tracks: str, plays: str, row_order: str, links: str) -> str:
@@ -88,7 +91,7 @@ def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     details = tracks.selectExpr("id as track_id", "name as track_name", "duration_ms").join(
         skew_join(casts, names, "lead_artist_id", "left"), "track_id", "left"
     )
-    return skew_join(played, details, "track_id", "left").selectExpr(
+    return salted_join(played, details, "track_id", "left").selectExpr(
         *played.columns,
         "track_name",
         "duration_ms",
@@ -152,6 +155,29 @@ LEFT JOIN final_artist a ON a.id = l.artist_id
 """
 
 
+def ingest_new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three scheduled loads on a growing landing folder: what each changed and consumed.
+
+    The pages of 2024 land first, but for one day's, which land late with the rest. Nothing lands
+    before the third run.
+    """
+    store = trial_store(spark, data_dir, *MERGE_ORDER)
+    landing, consumed = f"{store.folder}/landing", store.table(CONSUMED_PAGES)
+    pages, day = read_input(spark, data_dir, PLAY_PAGES), local_date("fetched_at")
+    on_time = (day < "2025-01-01") & (day != "2024-12-30")
+    lookup, reports = IndexedLookup(data_dir, store), []
+    for hour, lands in enumerate([on_time, ~on_time, None]):
+        if lands is not None:
+            pages.where(lands).write.mode("append").parquet(input_path(landing, PLAY_PAGES))
+        before = consumed.versions.latest().number
+        result = ingest(spark, landing, store.folder, RUN_TIME + timedelta(hours=hour), lookup)
+        taken = consumed.read_appended(before, consumed.versions.latest().number).selectExpr(
+            f"'{PLAY_PAGES.name}' as table_name", "string(page_id) as row_key", "'consumed' action"
+        )
+        reports.append(union_all([result.changes(), taken]).selectExpr(f"{hour + 1} run_no", "*"))
+    return union_all(reports)
+
+
 def ingest_hourly_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that one run per landed page adds, each with its page and that run's cursor."""
     return catch_up(spark, data_dir, trial_store(spark, data_dir, *MERGE_ORDER).folder, RUN_TIME)

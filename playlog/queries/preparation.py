@@ -17,7 +17,7 @@ from playlog.queries.extraction import (
 )
 from playlog.queries.trial import RUN_TIME, trial_store
 from playlog.schemas import ARTIST_CSV, PLAYED, PLAYED_RAW
-from playlog.scratch import Scratch
+from playlog.scratch import application_folder
 from playlog.sources.csv_files import read_csv, write_csv
 from playlog.sources.history import history_entries, history_plays, read_history_files
 from playlog.sources.inputs import read_input
@@ -157,7 +157,7 @@ LEFT JOIN ({newest_answers_sql(TRACK_ENTRIES_SQL)}) USING (id)
 
 def handoff_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-off as another task reads it from CSV files."""
-    folder = Scratch(spark).folder
+    folder = f"{application_folder(spark)}/handoff"
     write_csv(read_input(spark, data_dir, PLAYED_RAW), PLAYED_RAW, folder)
     return read_csv(spark, PLAYED_RAW, folder)
 

@@ -18,6 +18,7 @@ from playlog.queries import (
     preparation,
     quality,
     reports,
+    retention,
     streams,
 )
 
@@ -29,6 +30,7 @@ _MODULES = (
     quality,
     monthly,
     reports,
+    retention,
     streams,
     estimates,
     discovery,

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.analytics.credits import MONTHLY_KEY
 from playlog.plans.load import MERGE_ORDER
 from playlog.queries import extraction, preparation
 from playlog.queries.monthly import MONTHLY_TOTALS_SQL
@@ -92,7 +91,7 @@ def stream_artist_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly plays and seconds per listener and artist, added up batch by batch."""
     store = trial_store(spark, data_dir, TRACK, TRACK_ARTIST)
     replay(spark, data_dir, PLAYED, partial(monthly.start, store=store))
-    return store.read(monthly.LIVE_MONTHLY).select(*MONTHLY_KEY, "plays", "sec_listened")
+    return monthly.live_totals(store)
 
 
 LIVE_MONTHLY_SQL = MONTHLY_TOTALS_SQL
@@ -102,7 +101,7 @@ def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listening sessions, grown and joined as plays arrive out of order."""
     store = trial_store(spark, data_dir)
     replay(spark, data_dir, PLAYED, partial(sessions.start, store=store))
-    return store.read(sessions.LIVE_SESSIONS).drop("year", "month")
+    return store.read(sessions.LIVE_SESSIONS)
 
 
 LIVE_SESSIONS_SQL = f"SELECT listener_id, start_ms, end_ms, plays FROM ({SESSIONS_SQL})"

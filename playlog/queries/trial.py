@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from playlog.schemas import TableSpec
-from playlog.scratch import Scratch
+from playlog.scratch import application_folder
 from playlog.sources.inputs import adopt
 from playlog.sources.store import Store
 
@@ -20,7 +20,7 @@ LOCAL_ZONE = "Europe/Berlin"
 
 
 def trial_store(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Store:
-    """A new store that starts with the given tables of a data folder, without copying them."""
-    store = Store(spark, Scratch(spark).folder)
+    """A store that starts with some tables of a data folder, and ends with the application."""
+    store = Store(spark, application_folder(spark))
     adopt(store, data_dir, tables)
     return store

@@ -15,8 +15,9 @@ STAMPS = {"created": "timestamp", "updated": "timestamp"}
 class TableSpec:
     """One table. Parquet enforces no constraints, so merges and checks take them from here.
 
-    ``area`` is the table's folder within a store. ``time_key`` names a key column that grows
-    with time: files are sorted by it, which lets a merge skip the ones older than its rows.
+    ``area`` is the table's folder within a store. ``time_key`` names a key column of epoch
+    milliseconds: files are sorted by it, which lets a merge skip those of other times. A ``summed``
+    table is appended to with partial amounts, which add up per key when it is read.
     """
 
     name: str
@@ -26,6 +27,7 @@ class TableSpec:
     foreign_keys: Mapping[str, TableSpec] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
     time_key: str | None = None
+    summed: bool = False
     area: str = "tables"
 
     @property

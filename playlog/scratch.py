@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.files import Files
 
+# Computes rows once and returns them as written: materialize, or the keep method of a Scratch.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @cache
 def _local_folder() -> str:
@@ -30,17 +34,21 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def application_folder(spark: SparkSession) -> str:
+    """A new, empty folder within the shared one, which is removed when the application ends."""
+    parent = shared_folder(spark)
+    files = Files(spark, parent)
+    folder = files.new_folder(parent, "playlog-")
+    files.discard_at_exit(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them from Parquet from here on, until the application ends.
 
     This cuts the lineage, and the optimizer learns their true size before it picks a join.
     """
-    parent = shared_folder(rows.sparkSession)
-    files = Files(rows.sparkSession, parent)
-    folder = files.new_folder(parent, "playlog-")
-    written = _written(rows, folder)
-    files.discard_at_exit(folder)
-    return written
+    return _written(rows, f"{application_folder(rows.sparkSession)}/rows")
 
 
 class Scratch:

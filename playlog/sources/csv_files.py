@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlog.files import Files
 from playlog.functions.json_text import parse_json
+from playlog.functions.times import parse_instant
 from playlog.functions.values import from_array_text
 from playlog.schemas import ARTIST, IMAGES, TableSpec
 
@@ -71,8 +75,40 @@ def split_record(text: Column, cell_count: int) -> Column:
     return F.when(whole, F.transform(cells, unquote))
 
 
-def _whole_number(text: Column) -> Column:
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("int"))
+def _typed(text: Column, kind: str) -> Column:
+    """A cell as a value of a stored type, or null unless it fits that type exactly."""
+    if kind in ("int", "bigint"):
+        return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(kind))
+    if kind == "timestamp":
+        return parse_instant(text)
+    if kind == "array<string>":
+        return F.coalesce(from_array_text(text), parse_json(text, kind))
+    return parse_json(text, kind) if kind.startswith("array") else text.try_cast(kind)
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The cells of the first record of a CSV file or folder; none if it is missing or empty."""
+    if not Files(spark, path).exists(path):
+        return []
+    return next(csv.reader(line.value.lstrip("\ufeff") for line in spark.read.text(path).take(1)), [])
+
+
+def read_records(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """Read CSV files whose header lists the table's columns, without stopping at a bad record.
+
+    Such a record has a ``reason``, ``bad_record`` or ``bad_<column>``, and its text as ``record``.
+    """
+    schema = ", ".join(f"`{name}` string" for name in [*spec.columns, "_corrupt_record"])
+    any_line_ending = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
+    reader = spark.read.options(**any_line_ending, multiLine=True, enforceSchema=False)
+    values = [_typed(F.col(name), kind).alias(name) for name, kind in spec.columns.items()]
+    records = reader.schema(schema).csv(path).withColumn("typed", F.struct(*values))
+    lost = [f"when `{n}` is not null and typed.`{n}` is null then 'bad_{n}'" for n in spec.columns]
+    reason = F.expr(f"case when _corrupt_record is not null then 'bad_record' {' '.join(lost)} end")
+    record = F.coalesce("_corrupt_record", F.to_json(F.struct(*spec.columns)))
+    return records.withColumn("reason", reason).select(
+        "typed.*", "reason", F.when(F.isnotnull("reason"), record).alias("record")
+    )
 
 
 def type_artist_records(records: DataFrame) -> DataFrame:
@@ -85,9 +121,9 @@ def type_artist_records(records: DataFrame) -> DataFrame:
     typed = records.withColumn("cells", split_record(F.col("csv_text"), len(names))).withColumns(
         cell
         | {
-            "followers": _whole_number(cell["followers"]),
+            "followers": _typed(cell["followers"], "int"),
             "genres": from_array_text(cell["genres"]),
-            "popularity": _whole_number(cell["popularity"]),
+            "popularity": _typed(cell["popularity"], "int"),
             "images": parse_json(cell["images"], IMAGES),
         }
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.files import Files
@@ -25,11 +26,23 @@ HISTORY_PLAY_COLUMNS = [
 
 @dataclass(frozen=True)
 class ExportFormat:
-    """How an export names its music files, and how an entry names its track."""
+    """How an entry of an export names its track, and how the export names its music files."""
 
-    file_pattern: str = r"\AStreaming_History_Audio_[^/]*\.json\z"
+    name: str = "music"
     uri_field: str = "track_uri"
     uri_prefix: str = "music:track:"
+    file_pattern: str = r"\AStreaming_History_Audio_[^/]*\.json\z"
+
+    def track_of(self, entry: Column) -> Column:
+        """The entry's ``uri``, its track's ``id`` and this ``format``; null unless the entry fits."""
+        uri, start = entry[self.uri_field], len(self.uri_prefix) + 1
+        found = F.struct(
+            uri.alias("uri"), F.substr(uri, F.lit(start)).alias("id"), F.lit(self.name).alias("format")
+        )
+        return F.when(uri.startswith(self.uri_prefix) & (F.length(uri) >= start), found)
+
+
+DEFAULT_FORMATS = (ExportFormat(),)
 
 
 def read_history_files(
@@ -64,17 +77,22 @@ def read_history_files(
     )
 
 
-def history_entries(files: DataFrame, export: ExportFormat = ExportFormat()) -> DataFrame:
+def history_entries(
+    files: DataFrame, formats: Sequence[ExportFormat] = DEFAULT_FORMATS
+) -> DataFrame:
     """One row per entry, and one with a null ``entry_index`` for each file without entries.
 
     ``status`` says whether the file was ``read``, ``ignored`` by its name or ``unreadable``; only
     unreadable files keep their ``body``. ``outcome`` says whether the entry is a ``play``, has a
     ``missing_uri``, as podcast episodes do, or is rejected for a ``bad_uri`` or a ``bad_time``.
+    An entry's ``format`` is the first of the given ones that it fits.
     """
+    uri_fields = list(dict.fromkeys(one.uri_field for one in formats))
+    uris = ", ".join(f"`{name}`:string" for name in uri_fields)
     entry_type = f"""struct<
-        ts:string, `{export.uri_field}`:string, ms_played:bigint, platform:string,
+        ts:string, {uris}, ms_played:bigint, platform:string,
         reason_start:string, shuffle:boolean, skipped:boolean>"""
-    wanted = F.col("file_name").rlike(export.file_pattern)
+    wanted = F.col("file_name").rlike("|".join(f"(?:{one.file_pattern})" for one in formats))
     parsed = files.withColumns(
         {"wanted": wanted, "entries": F.when(wanted, parse_json("body", f"array<{entry_type}>"))}
     ).selectExpr(
@@ -85,17 +103,17 @@ def history_entries(files: DataFrame, export: ExportFormat = ExportFormat()) ->
         "if(wanted, if(entries is null, 'unreadable', 'read'), 'ignored') as status",
         "if(wanted and entries is null, body, null) as body",
     )
-    uri = F.col("entry")[export.uri_field]
+    track = F.coalesce(*(one.track_of(F.col("entry")) for one in formats))
+    any_uri = F.coalesce(*(F.nullif(F.col("entry")[name], F.lit("")) for name in uri_fields))
     entries = parsed.selectExpr(
         "* except (entries)", "posexplode_outer(entries) as (entry_index, entry)"
     ).withColumns(
         {
             "played_at": F.col("entry.ts"),
             "unix_timestamp": epoch_ms(F.col("entry.ts")),
-            "track_uri": uri,
-            "track_id": F.when(
-                uri.startswith(export.uri_prefix), F.substr(uri, F.lit(len(export.uri_prefix) + 1))
-            ),
+            "track_uri": F.coalesce(track["uri"], any_uri),
+            "track_id": track["id"],
+            "format": track["format"],
         }
     )
     return entries.selectExpr(
@@ -106,8 +124,8 @@ def history_entries(files: DataFrame, export: ExportFormat = ExportFormat()) ->
         "entry.shuffle",
         "entry.skipped",
         """case when entry_index is null then null
-                when coalesce(track_uri, '') = '' then 'missing_uri'
-                when coalesce(track_id, '') = '' then 'bad_uri'
+                when track_uri is null then 'missing_uri'
+                when track_id is null then 'bad_uri'
                 when unix_timestamp is null then 'bad_time'
                 else 'play'
            end as outcome""",

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from playlog.files import Files
-from playlog.functions.times import UTC, as_utc
-from playlog.schemas import PLAY_PAGES, STORED_TABLES, TableSpec
+from playlog.functions.times import UTC
+from playlog.operators.joins import union_all
+from playlog.schemas import STORED_TABLES, TableSpec
 from playlog.sources.store import Store
 
 
@@ -19,20 +19,33 @@ def input_path(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{spec.name}.parquet"
 
 
+def _paths_by_format(spark: SparkSession, folder: str, spec: TableSpec) -> dict[str, str]:
+    """Tasks that cannot write Parquet may land a table as JSON Lines, in ``<table>.jsonl``."""
+    files = Files(spark, folder)
+    paths = {"parquet": input_path(folder, spec), "json": f"{folder}/{spec.name}.jsonl"}
+    if found := {kind: path for kind, path in paths.items() if files.exists(path)}:
+        return found
+    raise FileNotFoundError(f"There is no table {spec.name} in {folder}.")
+
+
 def open_input(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, spec: TableSpec
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    spec: TableSpec,
+    file_filter: str = "true",
 ) -> DataFrame:
-    """An input table through a batch or stream reader.
+    """An input table through a batch or stream reader. The filter may test ``_metadata``."""
+    reader = reader.schema(spec.ddl).options(timeZone=UTC, mode="FAILFAST")
+    paths = _paths_by_format(spark, folder, spec).items()
+    return union_all(reader.load(path, kind).where(file_filter) for kind, path in paths)
 
-    Tasks that cannot write Parquet may land the same columns as JSON Lines, in ``<table>.jsonl``.
-    """
-    files, parquet = Files(spark, folder), input_path(folder, spec)
-    json_lines = f"{folder}/{spec.name}.jsonl"
-    reader = reader.schema(spec.ddl)
-    if not files.exists(json_lines):
-        return reader.parquet(parquet)
-    rows = reader.options(timeZone=UTC, mode="FAILFAST").json(json_lines)
-    return rows.unionByName(reader.parquet(parquet)) if files.exists(parquet) else rows
+
+def input_files(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_ms`` of an input's files, none of which is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = reader.load(list(_paths_by_format(spark, folder, spec).values()))
+    return listed.selectExpr("path", "length", "unix_millis(modificationTime) as modified_ms")
 
 
 def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -45,12 +58,6 @@ def read_inputs(spark: SparkSession, folder: str, *specs: TableSpec) -> list[Dat
     return [read_input(spark, folder, spec) for spec in specs]
 
 
-def read_play_pages(spark: SparkSession, landing: str, since: datetime | None = None) -> DataFrame:
-    """The landed play pages. In a folder that keeps growing, ``since`` skips the old polls."""
-    pages = read_input(spark, landing, PLAY_PAGES)
-    return pages if since is None else pages.where(pages["fetched_at"] >= as_utc(since))
-
-
 def adopt(store: Store, folder: str, specs: Iterable[TableSpec] = STORED_TABLES) -> None:
     """Start a store's missing tables as those of a data folder or of another store.
 

@@ -8,11 +8,21 @@ from pyspark.sql import DataFrame
 
 from playlog.operators.enrichment import Subject
 from playlog.operators.ranking import first_per
-from playlog.schemas import ARTIST, ARTIST_PAGES, AUDIO_FEATURES, FEATURE_PAGES, TRACK, TRACK_PAGES
-from playlog.scratch import materialize
+from playlog.schemas import (
+    ARTIST,
+    ARTIST_PAGES,
+    AUDIO_FEATURES,
+    FEATURE_PAGES,
+    TRACK,
+    TRACK_PAGES,
+    TableSpec,
+)
+from playlog.scratch import Keep
 from playlog.sources.inputs import read_input
+from playlog.sources.landing import confirm, new_files
 from playlog.sources.pages import flatten_artists, flatten_audio_features, flatten_tracks
 from playlog.sources.service import Fetch, RateLimit, fetch_pages
+from playlog.sources.store import Store
 
 NEWEST_ANSWER_FIRST = "fetched_at desc, page_id desc, item_index"
 
@@ -21,12 +31,12 @@ ARTISTS = Subject(ARTIST_PAGES, flatten_artists, ARTIST)
 FEATURES = Subject(FEATURE_PAGES, flatten_audio_features, AUDIO_FEATURES)
 
 
-def _newest_answers(calls: DataFrame, pages: DataFrame, subject: Subject) -> DataFrame:
-    """Each asked id's newest entry in the pages, taken whole: older entries fill no gaps."""
+def _newest_answers(calls: DataFrame, entries: DataFrame, subject: Subject) -> DataFrame:
+    """Each asked id's newest entry, taken whole: older entries fill no gaps."""
     asked = calls.selectExpr(f"explode(ids) as {subject.id_column}")
-    newest = first_per(subject.flatten(pages), [subject.id_column], NEWEST_ANSWER_FIRST)
-    answers = newest.join(asked, subject.id_column, "left_semi")
-    return answers.drop("page_id", "item_index", "fetched_at")
+    answers = entries.join(asked, subject.id_column, "left_semi")
+    newest = first_per(answers, [subject.id_column], NEWEST_ANSWER_FIRST)
+    return newest.drop("page_id", "item_index", "fetched_at")
 
 
 @dataclass(frozen=True)
@@ -35,9 +45,37 @@ class RecordedLookup:
 
     folder: str
 
-    def answer(self, calls: DataFrame, subject: Subject) -> DataFrame:
+    def answer(self, calls: DataFrame, subject: Subject, keep: Keep) -> DataFrame:
         pages = read_input(calls.sparkSession, self.folder, subject.pages)
-        return _newest_answers(calls, pages, subject)
+        return _newest_answers(calls, subject.flatten(pages), subject)
+
+
+@dataclass(frozen=True)
+class IndexedLookup:
+    """A :class:`RecordedLookup` for recurring jobs, which parses each landed file only once.
+
+    The store keeps every id's newest entry, and only new files can replace one.
+    """
+
+    folder: str
+    store: Store
+
+    def answer(self, calls: DataFrame, subject: Subject, keep: Keep) -> DataFrame:
+        landed, key = new_files(self.store, self.folder, subject.pages), subject.id_column
+        entries = subject.flatten(landed.rows)
+        name = f"newest_{subject.table.name}_answers"
+        index = self.store.table(TableSpec(name, dict(entries.dtypes), (key,), area="state"))
+        if landed.receipt:
+            if index.is_empty():
+                index.replace(first_per(entries, [key], NEWEST_ANSWER_FIRST))
+            else:
+                entries = keep(entries)
+                rivals = entries.unionByName(index.read().join(entries, key, "left_semi"))
+                newest = first_per(rivals, [key], NEWEST_ANSWER_FIRST)
+                index.patch(newest.selectExpr("*", "'updated' as action"))
+                index.compact_if_due()
+            confirm(self.store, landed.receipt)
+        return _newest_answers(calls, index.read(), subject)
 
 
 @dataclass(frozen=True)
@@ -47,7 +85,7 @@ class ServiceLookup:
     fetch: Fetch
     limit: RateLimit = RateLimit()
 
-    def answer(self, calls: DataFrame, subject: Subject) -> DataFrame:
-        answered = materialize(fetch_pages(calls, self.fetch, self.limit))
+    def answer(self, calls: DataFrame, subject: Subject, keep: Keep) -> DataFrame:
+        answered = keep(fetch_pages(calls, self.fetch, self.limit))
         pages = answered.selectExpr("batch_no as page_id", "fetched_at", "body")
-        return _newest_answers(answered, pages, subject)
+        return _newest_answers(answered, subject.flatten(pages), subject)

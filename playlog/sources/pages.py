@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from playlog.functions.json_text import parse_json
 from playlog.functions.times import epoch_ms
-from playlog.functions.values import all_filled, to_array_text
+from playlog.functions.values import all_filled_sql, to_array_text
 from playlog.schemas import AUDIO_FEATURES, IMAGES, NAME_IN_PLAY, NEW_PLAYS, TRACK
 
 # The most plays that the service returns for one poll.
 PAGE_LIMIT = 50
 
+_REPEAT_SLOTS = 1 << 22
+
 _TRACK_JSON = f"""struct<
     id:string, name:string, popularity:int, duration_ms:int, uri:string,
     artists:array<struct<id:string, name:string>>,
@@ -46,13 +48,28 @@ _TRACK_PATHS = {
 }
 
 
+def _distinct(pages: DataFrame) -> DataFrame:
+    """Drop repeated pages, without shuffling the bodies of the others.
+
+    Repeats are found from the ids alone. They are broadcast as slots, whose number is fixed; a page
+    that merely shares a slot with one is shuffled in vain.
+    """
+    slot = F.pmod(F.xxhash64("page_id"), F.lit(_REPEAT_SLOTS))
+    repeated = pages.groupBy("page_id").count().where("count > 1").select(slot.alias("slot"))
+    single, suspect = (
+        pages.join(F.broadcast(repeated.distinct()), slot == F.col("slot"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(suspect.dropDuplicates(["page_id"]))
+
+
 def _parsed(pages: DataFrame, list_name: str | None, entry_type: str) -> DataFrame:
     """Distinct pages with the list in their body as ``entries``, which is null if unreadable."""
     if list_name:
         entries = parse_json("body", f"struct<{list_name}:array<{entry_type}>>")[list_name]
     else:
         entries = parse_json("body", f"array<{entry_type}>")
-    return pages.dropDuplicates(["page_id"]).withColumn("entries", entries)
+    return _distinct(pages).withColumn("entries", entries)
 
 
 def _exploded(parsed: DataFrame) -> DataFrame:
@@ -107,33 +124,37 @@ def page_sizes(play_pages: DataFrame) -> DataFrame:
 def play_items(play_pages: DataFrame) -> DataFrame:
     """Every non-null item as a wide play row, and a row at index -1 for each unreadable page.
 
-    Faulty rows carry a ``reason`` and their page's ``body``, so that one parse serves both
-    :func:`readable_plays` and :func:`rejected_items`.
+    Faulty rows carry a ``reason``, and the first of each page its ``body``, so that one parse serves
+    both :func:`readable_plays` and :func:`rejected_items`.
     """
-    entries = _exploded(_parsed(play_pages, "items", _PLAY_JSON))
-    complete = all_filled(f"entry.track.{_TRACK_PATHS[name]}" for name in TRACK.required)
-    checked = entries.where("entry is not null or not readable").withColumns(
-        {"unix_timestamp": epoch_ms(F.col("entry.played_at")), "complete": complete}
-    )
+    complete = all_filled_sql(f"entry.track.{_TRACK_PATHS[name]}" for name in TRACK.required)
     # array_contains is null, not false, for a list that holds a null.
-    reason = """
-        case when not readable then 'bad_body'
-             when unix_timestamp is null then 'bad_time'
+    reason = f"""
+        case when entry is null then null
+             when millis is null then 'bad_time'
              when entry.track is null then 'no_track'
-             when not complete then 'incomplete_track'
+             when not ({complete}) then 'incomplete_track'
              when array_size(entry.track.artists) = 0
                or array_contains(entry.track.artists.id, '') is not false then 'bad_artists'
         end"""
-    return checked.withColumn("reason", F.expr(reason)).selectExpr(
+    checked = (
+        _parsed(play_pages, "items", _PLAY_JSON)
+        .withColumn("times", F.transform("entries", lambda entry: epoch_ms(entry["played_at"])))
+        .selectExpr("*", f"zip_with(entries, times, (entry, millis) -> {reason}) as reasons")
+        .selectExpr("*", "array_position(transform(reasons, r -> isnull(r)), false) - 1 first_fault")
+    )
+    items = _exploded(checked).where("entry is not null or not readable")
+    return items.selectExpr(
         "page_id",
         "coalesce(item_index, -1) as item_index",
         "listener_id",
         "fetched_at",
-        "unix_timestamp",
+        # Without the condition, a filter on the time would be copied below the parse.
+        "if(readable, times[item_index], null) as unix_timestamp",
         "entry.played_at",
         *[f"entry.track.{path} as {NAME_IN_PLAY[name]}" for name, path in _TRACK_PATHS.items()],
-        "reason",
-        "if(reason is null, null, body) as body",
+        "if(readable, reasons[item_index], 'bad_body') as reason",
+        "if(item_index <=> first_fault, body, null) as body",
     )
 
 

@@ -6,6 +6,9 @@ write goes to a new folder, and a numbered JSON note then names the folders that
     <store>/tables/played/write=w<id>/part-*.parquet
     <store>/tables/played/_versions/00000007.json
 
+Changed rows go to a *patch*, a folder whose rows replace those with their keys until the next
+compaction, so that a write costs as much as its rows and not as much as the table.
+
 Superseded folders stay in place for readers that still use them; see :meth:`Store.unused_folders`.
 A table has one writing job at a time.
 """
@@ -23,10 +26,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.files import Files
+from playlog.operators.ranking import first_per
 from playlog.schemas import STORED_TABLES, TableSpec
 
+WRITES_PER_COMPACTION = 48
+
 # Named like a partition, so that Spark reads partitions of several writes in one scan.
 _WRITE_PREFIX = "write=w"
+_PATCH_PREFIX = f"{_WRITE_PREFIX}patch"
+
+
+def _is_patch(folder: str) -> bool:
+    return folder.rpartition("/")[2].startswith(_PATCH_PREFIX)
 
 
 @dataclass(frozen=True)
@@ -46,10 +57,10 @@ class VersionLog:
 
     def __init__(self, files: Files, folder: str):
         self._files = files
-        self._folder = folder
+        self.folder = folder
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:08d}.json"
+        return f"{self.folder}/{number:08d}.json"
 
     def _is_free(self, number: int) -> bool:
         return not self._files.exists(self._path(number))
@@ -73,6 +84,13 @@ class VersionLog:
         self._files.publish_text(self._path(base.number + 1), json.dumps(saved, indent=1))
 
 
+def _unused_folders(files: Files, table_folder: str) -> list[str]:
+    current = VersionLog(files, f"{table_folder}/_versions").latest().folders
+    used = {folder.split("/")[0] for folder in current}
+    written = files.matching(f"{table_folder}/{_WRITE_PREFIX}*")
+    return [path for path in written if path.rsplit("/", 1)[1] not in used]
+
+
 class Table:
     """One table of a store."""
 
@@ -102,7 +120,19 @@ class Table:
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or those of the given folders. Later writes do not affect them."""
-        paths = self.paths(folders)
+        paths, key = self.paths(folders), list(self.spec.key)
+        rows = self._scan([path for path in paths if not _is_patch(path)])
+        if self.spec.summed:
+            sums = [F.sum(name).alias(name) for name in self.spec.values]
+            return self.spec.conform(rows.groupBy(*key).agg(*sums))
+        if patches := list(filter(_is_patch, paths)):
+            reader = self.spark.read.schema(f"{self.spec.ddl}, action string, patch_no int")
+            changes = reader.parquet(*patches)
+            newest = first_per(changes, key, "patch_no desc").where("action != 'deleted'")
+            return self.spec.conform(rows.join(changes, key, "left_anti")).union(self.spec.conform(newest))
+        return rows
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self.spec.empty(self.spark)
         reader = self.spark.read.schema(self.spec.ddl)
@@ -123,10 +153,19 @@ class Table:
                 if before.folders_not_in(after):
                     return None
                 appended += after.folders_not_in(before)
-        return self.read(appended) if self.can_read(appended) else None
+        only_added = self.can_read(appended) and not any(map(_is_patch, appended))
+        return self.read(appended) if only_added else None
 
     def write(self, rows: DataFrame, *extra: str) -> tuple[list[str], int]:
         """Write rows to folders that no version names yet; return the folders and the row count."""
+        return self._write(rows, _WRITE_PREFIX, extra)
+
+    def write_patch(self, changes: DataFrame, base: Version) -> tuple[list[str], int]:
+        """Like :meth:`write`, for rows with an ``action``: ``deleted``, or any other to set them."""
+        numbered = changes.withColumn("patch_no", F.lit(len(base.folders)))
+        return self._write(numbered, _PATCH_PREFIX, ["action", "patch_no"])
+
+    def _write(self, rows: DataFrame, prefix: str, extra: Sequence[str]) -> tuple[list[str], int]:
         spec = self.spec
         rows = spec.conform(rows, *extra)
         if spec.partition_by:
@@ -134,7 +173,7 @@ class Table:
         elif spec.time_key:
             rows = rows.sortWithinPartitions(spec.time_key)
         written = Observation()
-        target = self._files.new_folder(self.folder, _WRITE_PREFIX)
+        target = self._files.new_folder(self.folder, prefix)
         rows = rows.observe(written, F.expr("count(*) as row_count"))
         rows.write.partitionBy(*spec.partition_by).parquet(target)
         row_count = written.get["row_count"]
@@ -154,24 +193,49 @@ class Table:
         self.versions.add(base, kept + folders, **notes)
         return row_count
 
+    def append(self, rows: DataFrame, **notes: Any) -> int:
+        return self.replace(rows, only=[], **notes)
+
+    def patch(self, changes: DataFrame, **notes: Any) -> None:
+        """Publish changes with unique keys; see :meth:`write_patch`."""
+        base = self.versions.latest()
+        self.versions.add(base, [*base.folders, *self.write_patch(changes, base)[0]], **notes)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The current folders of the partitions into which ``rows`` fall."""
         partitions = rows.select(*self.spec.partition_by).distinct().collect()
         wanted = {"/".join(f"{k}={v}" for k, v in row.asDict().items()) for row in partitions}
         return [f for f in self.versions.latest().folders if f.partition("/")[2] in wanted]
 
+    def recent_writes(self) -> list[str]:
+        """The folders written since the last compaction."""
+        base = self.versions.latest()
+        recent = base.folders_not_in(self.versions.at(base.notes.get("compacted", 0)))
+        return [folder for folder in recent if folder.startswith(_WRITE_PREFIX)]
+
     def compact(self) -> int:
         """Rewrite the small writes since the last compaction as one, and return their row count.
 
+        Patches are folded in, which rewrites the whole table.
         A table with a time key is laid out in time order, so that merges can skip most files.
         """
         base, time_key = self.versions.latest(), self.spec.time_key
-        recent = base.folders_not_in(self.versions.at(base.notes.get("compacted", 0)))
-        recent = [folder for folder in recent if folder.startswith(_WRITE_PREFIX)]
+        recent = base.folders if any(map(_is_patch, base.folders)) else self.recent_writes()
         rows = self.read(recent)
         rows = rows.repartitionByRange(time_key) if time_key else rows.hint("rebalance")
         return self.replace(rows, only=recent, compacted=base.number + 1)
 
+    def compact_if_due(self) -> None:
+        """For the tables of recurring jobs, which would otherwise gain a folder with every run."""
+        if len(self.recent_writes()) >= WRITES_PER_COMPACTION:
+            self.compact()
+
+    def discard_superseded(self) -> list[str]:
+        """Remove the unused folders that this very run has written, and return the other ones."""
+        for path in _unused_folders(self._files, self.folder):
+            self._files.discard(path)
+        return _unused_folders(self._files, self.folder)
+
     def clear(self) -> None:
         """Empty the table, and remove those of its files that this very run has written."""
         base = self.versions.latest()
@@ -211,9 +275,5 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and failed writes, for a retention job to expire between runs."""
-        unused = []
-        for versions in self._files.matching(f"{self.folder}/*/*/_versions"):
-            used = {f.split("/")[0] for f in VersionLog(self._files, versions).latest().folders}
-            written = self._files.matching(f"{versions.rsplit('/', 1)[0]}/{_WRITE_PREFIX}*")
-            unused += [path for path in written if path.rsplit("/", 1)[1] not in used]
-        return unused
+        logs = self._files.matching(f"{self.folder}/*/*/_versions")
+        return [path for log in logs for path in _unused_folders(self._files, log.rsplit("/", 1)[0])]

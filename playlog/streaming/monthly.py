@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playlog.analytics.credits import lead_credits, monthly_totals
-from playlog.functions.times import utc_now
-from playlog.plans.monthly import ARTIST_MONTHLY, add_to_monthly
-from playlog.schemas import TRACK, TRACK_ARTIST
-from playlog.scratch import Scratch
+from playlog.analytics.credits import MONTHLY_KEY, lead_credits, monthly_totals
+from playlog.plans.monthly import ARTIST_MONTHLY
+from playlog.schemas import TRACK, TRACK_ARTIST, TableSpec
 from playlog.sources.store import Store
-from playlog.streaming.runner import has_batch, start_job
+from playlog.streaming.runner import follow_plays, has_batch, start_job
 
 # A table of its own, since the batch job's table may already count the plays that arrive here.
-LIVE_MONTHLY = replace(ARTIST_MONTHLY, name="live_artist_monthly")
+LIVE_MONTHLY = TableSpec(
+    "live_monthly_sums",
+    {name: ARTIST_MONTHLY.columns[name] for name in (*MONTHLY_KEY, "plays", "ms_listened")},
+    key=MONTHLY_KEY,
+    summed=True,
+    area="stats",
+)
 
 
 def add_plays(store: Store, played: DataFrame, batch_no: int) -> None:
-    """Add one batch to the months that it touches, unless it has been added before."""
+    """Append one batch's own totals, unless it has been added before."""
     table = store.table(LIVE_MONTHLY)
-    if has_batch(table, batch_no):
-        return
-    credits = lead_credits(store.read(TRACK), store.read(TRACK_ARTIST))
-    with Scratch(store.spark) as scratch:
-        delta = scratch.keep(monthly_totals(played, credits))
-        add_to_monthly(table, delta, utc_now(), batch_no=batch_no)
+    if not has_batch(table, batch_no):
+        credits = lead_credits(store.read(TRACK), store.read(TRACK_ARTIST))
+        table.append(monthly_totals(played, credits), batch_no=batch_no)
+        table.compact_if_due()
 
 
 def start(played: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     return start_job(played, store, "monthly", partial(add_plays, store), interval)
+
+
+def follow(store: Store, interval: str | None = None) -> StreamingQuery:
+    """Follow the store's own plays. Each is credited as its track stands when it is counted."""
+    return follow_plays(store, "monthly", LIVE_MONTHLY, add_plays, interval)
+
+
+def live_totals(store: Store) -> DataFrame:
+    """The plays and seconds of all batches so far. Milliseconds are cut once, after summing."""
+    totals = store.read(LIVE_MONTHLY)
+    return totals.selectExpr(*MONTHLY_KEY, "plays", "ms_listened div 1000 as sec_listened")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.files import Files
-from playlog.schemas import TableSpec
+from playlog.plans.load import load_state
+from playlog.schemas import PLAYED, TableSpec
 from playlog.scratch import Scratch
 from playlog.sources.inputs import input_path, open_input, read_input
 from playlog.sources.store import Store, Table
@@ -46,6 +47,39 @@ def has_batch(table: Table, batch_no: int) -> bool:
     return table.versions.latest().notes.get("batch_no", -1) >= batch_no
 
 
+def follow_plays(
+    store: Store,
+    job: str,
+    target: TableSpec,
+    add_plays: Callable[[Store, DataFrame, int], None],
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start or resume a job on the plays that loads publish in the store.
+
+    The stream is the load journal, and the play table's version numbers serve as batch numbers, so
+    neither unpublished nor compacted files are counted. A load that is being merged is waited for,
+    since its links follow its plays. If plays were removed, ``target`` is built anew.
+    """
+    played, table, journal = store.table(PLAYED), store.table(target), store.load_journal
+
+    def catch_up(_entries: DataFrame, _batch_no: int) -> None:
+        now, own = played.versions.latest(), table.versions.latest()
+        if load_state(store) == "staged":
+            return
+        seen = own.notes["batch_no"] if own.notes.get("follows_store") else 0
+        added = played.read_appended(seen, now.number) if seen else None
+        if added is None:
+            table.versions.add(own, batch_no=0, follows_store=True)
+            added = played.read(now.folders)
+        add_plays(store, added, now.number)
+
+    played.create()
+    if not journal.latest().number:
+        journal.add(journal.latest())
+    entries = store.spark.readStream.text(f"{journal.folder}/*.json")
+    return start_job(entries, store, f"{job}-from-store", catch_up, interval)
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,

@@ -8,60 +8,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlog.functions.times import year_and_month
+from playlog.operators.joins import union_all
 from playlog.operators.sessions import SESSION_PAUSE_MS, join_spans, slot_spans
 from playlog.schemas import TableSpec
 from playlog.scratch import Scratch
 from playlog.sources.store import Store
-from playlog.streaming.runner import has_batch, start_job
+from playlog.streaming.runner import follow_plays, has_batch, start_job
 
-# Partitioned by the UTC month in which a session starts.
 LIVE_SESSIONS = TableSpec(
-    "live_sessions",
-    {
-        "listener_id": "bigint",
-        "start_ms": "bigint",
-        "end_ms": "bigint",
-        "plays": "bigint",
-        "year": "int",
-        "month": "int",
-    },
+    "live_session_spans",
+    {"listener_id": "bigint", "start_ms": "bigint", "end_ms": "bigint", "plays": "bigint"},
     key=("listener_id", "start_ms"),
-    partition_by=("year", "month"),
+    time_key="start_ms",
     area="stats",
 )
 
 
-def _with_month(spans: DataFrame) -> DataFrame:
-    return spans.select("*", *year_and_month(F.timestamp_millis("start_ms")))
-
-
 def _within_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
-    """The sessions between a pause before and a pause after their listener's new spans."""
-    reach = spans.groupBy("listener_id").agg(
+    """The sessions between a pause before and a pause after their listener's new spans.
+
+    The files are in time order, so those outside the time of the whole batch are skipped.
+    """
+    bounds = [
         F.expr(f"min(start_ms) - {SESSION_PAUSE_MS} as from_ms"),
         F.expr(f"max(end_ms) + {SESSION_PAUSE_MS} as to_ms"),
+    ]
+    earliest, latest = spans.agg(*bounds).first()
+    return (
+        sessions.where((F.col("end_ms") >= earliest) & (F.col("start_ms") <= latest))
+        .join(spans.groupBy("listener_id").agg(*bounds), "listener_id")
+        .where("end_ms >= from_ms and start_ms <= to_ms")
+        .select(*sessions.columns)
     )
-    recent = sessions.where(F.col("end_ms") >= reach.select(F.min("from_ms")).scalar())
-    nearby = recent.join(reach, "listener_id").where("end_ms >= from_ms and start_ms <= to_ms")
-    return nearby.select(*sessions.columns)
 
 
 def add_plays(store: Store, played: DataFrame, batch_no: int) -> None:
-    """Fuse one batch with the sessions around it, unless it has been added before."""
+    """Fuse one batch with the sessions around it, and write only these, unless done before."""
     table = store.table(LIVE_SESSIONS)
     if has_batch(table, batch_no):
         return
     with Scratch(store.spark) as scratch:
-        spans = scratch.keep(_with_month(slot_spans(played).drop("slot")))
+        spans = scratch.keep(slot_spans(played).drop("slot"))
         superseded = scratch.keep(_within_reach(table.read(), spans))
-        parts = spans.unionByName(superseded)
-        # A fused session starts where one of its parts does, so no other month can change.
-        months = table.partitions_of(parts)
-        untouched = table.read(months).join(superseded, list(LIVE_SESSIONS.key), "left_anti")
-        fused = _with_month(join_spans(parts))
-        table.replace(untouched.unionByName(fused), only=months, batch_no=batch_no)
+        fused = join_spans(spans.unionByName(superseded)).withColumn("action", F.lit("updated"))
+        absorbed = superseded.join(fused, list(LIVE_SESSIONS.key), "left_anti")
+        changes = union_all([fused, absorbed.withColumn("action", F.lit("deleted"))])
+        table.patch(changes, batch_no=batch_no)
+    table.compact_if_due()
 
 
 def start(played: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     return start_job(played, store, "sessions", partial(add_plays, store), interval)
+
+
+def follow(store: Store, interval: str | None = None) -> StreamingQuery:
+    """Follow the store's own plays."""
+    return follow_plays(store, "sessions", LIVE_SESSIONS, add_plays, interval)

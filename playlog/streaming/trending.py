@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlog.functions.times import utc_now, year_and_month
+from playlog.functions.times import utc_now
 from playlog.operators.ranking import top_per
 from playlog.plans.merging import prepare_merge
 from playlog.schemas import TableSpec
 from playlog.scratch import Scratch
 from playlog.sources.pages import flatten_plays
-from playlog.sources.store import Store, Table
+from playlog.sources.store import Store
 from playlog.streaming.runner import has_batch, start_job
 
 WINDOW_LENGTH = "24 hours"
@@ -30,33 +30,18 @@ COUNTED_PLAYS = TableSpec(
 )
 
 WINDOW_COUNTS = TableSpec(
-    "track_window_counts",
-    {
-        "window_start": "timestamp",
-        "track_id": "string",
-        "plays": "bigint",
-        "year": "int",
-        "month": "int",
-    },
+    "track_window_sums",
+    {"window_start": "timestamp", "track_id": "string", "plays": "bigint"},
     key=("window_start", "track_id"),
-    partition_by=("year", "month"),
+    summed=True,
     area="stats",
 )
 
 
-def _add_to_counts(table: Table, plays: DataFrame, batch_no: int, scratch: Scratch) -> None:
+def _window_counts(plays: DataFrame) -> DataFrame:
     window = F.window(F.timestamp_millis("unix_timestamp"), WINDOW_LENGTH, WINDOW_SLIDE)
     counted = plays.groupBy(window, "track_id").count()
-    added = counted.selectExpr("window.start as window_start", "track_id", "count as plays")
-    added = scratch.keep(added.select("*", *year_and_month("window_start")))
-    months = table.partitions_of(added)
-    counts = (
-        table.read(months)
-        .unionByName(added)
-        .groupBy("window_start", "track_id", "year", "month")
-        .agg(F.expr("sum(plays) as plays"))
-    )
-    table.replace(counts, only=months, batch_no=batch_no)
+    return counted.selectExpr("window.start as window_start", "track_id", "count as plays")
 
 
 def count_pages(store: Store, play_pages: DataFrame, batch_no: int) -> None:
@@ -70,8 +55,10 @@ def count_pages(store: Store, play_pages: DataFrame, batch_no: int) -> None:
     with Scratch(store.spark) as scratch:
         fresh = prepare_merge(store.table(COUNTED_PLAYS), scratch.keep(plays.distinct()), utc_now())
         if fresh.inserted and not has_batch(counts, batch_no):
-            _add_to_counts(counts, fresh.changed_rows(), batch_no, scratch)
+            counts.append(_window_counts(fresh.changed_rows()), batch_no=batch_no)
     fresh.publish()
+    for table in (counts, fresh.table):
+        table.compact_if_due()
 
 
 def start(play_pages: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

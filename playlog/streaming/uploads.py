@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from playlog.plans.merging import prepare_merge
 from playlog.plans.quarantine import REJECTED_FILES, quarantine
 from playlog.plans.run import Run
 from playlog.schemas import TableSpec
-from playlog.sources.history import ExportFormat, history_entries, history_plays
+from playlog.sources.history import DEFAULT_FORMATS, ExportFormat, history_entries, history_plays
 from playlog.sources.store import Store
 from playlog.streaming.runner import start_job
 
@@ -30,12 +31,15 @@ UPLOADED_PLAYS = TableSpec(
 
 
 def import_files(
-    store: Store, files: DataFrame, run_time: datetime, export: ExportFormat = ExportFormat()
+    store: Store,
+    files: DataFrame,
+    run_time: datetime,
+    formats: Sequence[ExportFormat] = DEFAULT_FORMATS,
 ) -> None:
     """Append the plays of some files that the table lacks, and quarantine unreadable files."""
     unreadable = "status = 'unreadable'"
     with Run(store.spark, "import history files") as run:
-        entries = run.keep(history_entries(files, export), unreadable_files=unreadable)
+        entries = run.keep(history_entries(files, formats), unreadable_files=unreadable)
         if run.counts["unreadable_files"]:
             faulty = entries.where(unreadable)
             run.start(quarantine, store, REJECTED_FILES, faulty, run_time, "unreadable")
@@ -43,15 +47,16 @@ def import_files(
         dated = plays.selectExpr("*", "timestamp_millis(unix_timestamp) as played_at")
         merge = prepare_merge(store.table(UPLOADED_PLAYS), dated, run_time).publish()
         run.counts["inserted"] = merge.inserted
+    merge.table.compact_if_due()
 
 
 def start(
     files: DataFrame,
     store: Store,
     interval: str | None = None,
-    export: ExportFormat = ExportFormat(),
+    formats: Sequence[ExportFormat] = DEFAULT_FORMATS,
 ) -> StreamingQuery:
     def handle(batch: DataFrame, _batch_no: int) -> None:
-        import_files(store, batch, utc_now(), export)
+        import_files(store, batch, utc_now(), formats)
 
     return start_job(files, store, "uploads", handle, interval)

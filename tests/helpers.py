@@ -6,6 +6,7 @@ import json
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -61,6 +62,14 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
+def land(folder: Path, spec: TableSpec, rows) -> Path:
+    """Add one more file of a table to a landing folder."""
+    file = folder / f"{spec.name}.parquet" / f"{uuid4().hex}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(spec, rows), file)
+    return file
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for spec in INPUT_TABLES:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import json
+import os
+from pathlib import Path
 
 import pytest
 
@@ -12,8 +14,10 @@ from playlog.plans.ingest import ingest, ingest_and_rebuild, load_handoff, recei
 from playlog.plans.load import MERGE_ORDER
 from playlog.plans.monthly import ARTIST_MONTHLY
 from playlog.plans.poll import poll
+from playlog.queries.loads import SCHEDULED_LOAD_SQL, ingest_new_pages
 from playlog.schemas import (
     ARTIST,
+    ARTIST_PAGES,
     AUDIO_FEATURES,
     NEW_PLAYS,
     PLAY_PAGES,
@@ -24,9 +28,11 @@ from playlog.schemas import (
     TRACK_ARTIST,
 )
 from playlog.sources.inputs import adopt, read_input
+from playlog.sources.landing import CONSUMED_PAGES
 from playlog.sources.lookups import RecordedLookup
 from playlog.sources.store import Store
 from tests.helpers import (
+    EPOCH,
     MONDAY,
     TUESDAY,
     artist_json,
@@ -34,9 +40,11 @@ from tests.helpers import (
     fill,
     frame,
     history_body,
+    land,
     lookup_page,
     play_page,
     raw_play,
+    run_sql,
     stored_artist,
     stored_play,
     stored_track,
@@ -147,6 +155,63 @@ def test_without_new_plays_the_store_stays_as_it_is(spark, store, tmp_path):
     assert values(store.read(quarantine.REJECTED_ITEMS), "rejected_at") == [MONDAY]
 
 
+def spoil(file: Path) -> None:
+    """Deliberately corrupt a file for the test, keeping its size and time: any read now fails."""
+    before = file.stat()
+    file.write_bytes(b"x" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_each_page_is_read_once_however_late_or_often_it_lands(spark, store, tmp_path):
+    def run():
+        return tuples(ingest(spark, str(tmp_path), store.folder, MONDAY).changes())
+
+    with_replay = play_page(1, 1, [(110_000, "t1"), (100_000, "t1")])
+    answers = lookup_page(1, "artists", [artist_json("a1"), artist_json("a2")], TUESDAY)
+    files = [land(tmp_path, PLAY_PAGES, [with_replay]), land(tmp_path, ARTIST_PAGES, [answers])]
+    assert ("played", "1:100000", "inserted", "t1") in run()
+    before = versions(store)
+    for file in files:
+        spoil(file)
+    assert run() == [] and versions(store) == before
+
+    late = play_page(0, 2, [(5, track_json("t1", ["a1", "a2"]))], fetched_at=EPOCH)
+    newer = lookup_page(2, "artists", [artist_json("a1", followers={"total": 7})], TUESDAY)
+    older = lookup_page(3, "artists", [artist_json("a2", followers={"total": 8})], MONDAY)
+    land(tmp_path, PLAY_PAGES, [with_replay, late])
+    land(tmp_path, ARTIST_PAGES, [newer, older])
+    assert run() == [
+        ("artist", "a1", "updated", "7"),
+        ("artist", "a2", "inserted", "1000"),
+        ("played", "2:5", "inserted", "t1"),
+        ("track_artist", "t1:a2", "inserted", "1"),
+    ]
+    assert values(store.read(CONSUMED_PAGES), "page_id") == [0, 1]
+
+
+def test_runs_on_a_growing_folder_equal_single_loads_of_their_own_pages(spark, sample_dir):
+    reported = ingest_new_pages(spark, sample_dir).toArrow()
+    day = "(fetched_at AT TIME ZONE 'UTC')::DATE"
+    on_time = f"({day} < DATE '2025-01-01' AND {day} <> DATE '2024-12-30')"
+
+    def run_on(pages: str, result: str) -> str:
+        landed = f"play_pages AS (FROM main.play_pages WHERE {pages})"
+        return f"WITH {landed}, {SCHEDULED_LOAD_SQL} {result}"
+
+    report = """FROM final_rows WHERE action <> 'unchanged'
+                UNION SELECT 'play_pages', page_id::TEXT, 'consumed', NULL FROM play_pages"""
+    merged = ", ".join(
+        f"{spec.name} AS (SELECT {', '.join(spec.columns)} FROM final_{spec.name})"
+        for spec in MERGE_ORDER
+    )
+    second = f"FROM (WITH {merged} FROM ({run_on(f'NOT {on_time}', report)}))"
+    assert tuples(reported) == [
+        (run_no, *row)
+        for run_no, result in enumerate([report, second], start=1)
+        for row in tuples(run_sql(sample_dir, run_on(on_time, result)))
+    ]
+
+
 @pytest.mark.parametrize("last_merged", [TRACK, PLAYED, TRACK_ARTIST], ids=lambda spec: spec.name)
 def test_a_stopped_load_is_finished_from_staging(spark, landing, unbroken, tmp_path, last_merged):
     def crash(merge):
@@ -156,17 +221,18 @@ def test_a_stopped_load_is_finished_from_staging(spark, landing, unbroken, tmp_p
     store = seeded_store(spark, landing, tmp_path)
     with pytest.raises(ConnectionError):
         ingest(spark, landing, store.folder, MONDAY, on_merged=crash)
-    assert not store.table(NEW_PLAYS).is_empty()
+    assert not store.table(NEW_PLAYS).is_empty() and store.table(CONSUMED_PAGES).is_empty()
     assert store.read(ARTIST).count() == (2 if last_merged is TRACK_ARTIST else 1)
 
     assert ingest(spark, str(tmp_path / "no pages"), store.folder, TUESDAY).resumed
     assert store.table(NEW_PLAYS).is_empty()
+    assert values(store.read(CONSUMED_PAGES), "page_id") == [1, 2]
     for spec in MERGE_ORDER:
         assert_same_rows(store.read(spec), unbroken.store.read(spec))
 
 
 class UnreachableLookup:
-    def answer(self, calls, subject):
+    def answer(self, calls, subject, keep):
         raise ConnectionError
 
 
@@ -206,6 +272,7 @@ def test_a_backfill_loads_old_plays_once_and_quarantines_the_rest(spark, landing
         (2, "unknown_track"),
         (3, "bad_uri"),
     ]
+    assert tuples(store.read(quarantine.REJECTED_TRACKS), "id", "reason") == [("gone", "missing")]
 
 
 def test_tracks_without_audio_features_are_reported(spark, store, tmp_path):

@@ -47,6 +47,20 @@ def test_an_upsert_touches_only_rows_that_differ(spark, store):
     assert (result.inserted, result.updated) == (1, 4)
 
 
+def test_one_changed_track_rewrites_no_other_until_the_table_is_compacted(spark, store):
+    table = store.table(TRACK)
+    fill(store, TRACK, [stored_track(f"t{n}") for n in range(9)])
+    first = table.versions.latest()
+    for popularity in (60, 70):
+        merge(store, TRACK, [stored_track("t0", popularity=popularity), stored_track("t1")])
+    latest = table.versions.latest()
+    assert not first.folders_not_in(latest)
+    assert spark.read.parquet(*table.paths(latest.folders_not_in(first))).count() == 2
+    assert values(table.read(), "popularity") == [50] * 8 + [70]
+    assert table.compact() == 9 and len(table.paths()) == 1
+    assert values(table.read(), "popularity") == [50] * 8 + [70]
+
+
 def test_merging_the_same_rows_again_writes_no_new_version(store):
     merge(store, TRACK, [stored_track("t1")])
     version = store.table(TRACK).versions.latest()

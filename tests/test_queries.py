@@ -15,6 +15,7 @@ from playlog.queries import (
     preparation,
     quality,
     reports,
+    retention,
     streams,
 )
 from playlog.queries.registry import QUERIES
@@ -78,6 +79,7 @@ SQL_OF = {
     reports.artist_discovery: reports.DISCOVERIES_SQL,
     reports.monthly_audio_profile: reports.MONTHLY_SOUND_SQL,
     reports.track_transitions: reports.NEXT_TRACKS_SQL,
+    retention.purge_inactive_listeners: retention.PURGED_ROWS_SQL,
     streams.stream_upsert_artists: streams.CURRENT_ARTISTS_SQL,
     streams.stream_history_uploads: streams.UPLOADED_PLAYS_SQL,
     streams.stream_artist_monthly: streams.LIVE_MONTHLY_SQL,

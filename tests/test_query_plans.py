@@ -6,16 +6,18 @@ import re
 
 import pytest
 
-from playlog.analytics.credits import lead_credits, monthly_totals
+from playlog.analytics.credits import dated_plays_with, lead_credits, monthly_totals
+from playlog.functions.times import HOUR_MS
 from playlog.operators.cleaning import newest_tracks
-from playlog.operators.joins import salted_join, skew_join
+from playlog.operators.joins import hot_keys, salted_join, skew_join
 from playlog.operators.merge import new_rows
 from playlog.queries import extraction
+from playlog.queries.estimates import approx_heavy_tracks
 from playlog.queries.monthly import top_artist_of_month
 from playlog.schemas import PLAYED, PLAYED_RAW, TRACK, TRACK_ARTIST
 from playlog.sources.history import history_entries, history_plays, read_history_files
 from playlog.sources.inputs import read_input, read_inputs
-from tests.helpers import fill, settings, stored_play, tuples, values
+from tests.helpers import fill, play_page, settings, stored_play, tuples, values, write_tables
 
 
 def executed_plan(rows) -> str:
@@ -24,13 +26,13 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
-def rows_scanned(rows) -> list[int]:
-    """How many rows each Parquet scan has produced while computing the rows."""
+def metrics(rows, node_kind: str, metric: str, output: str = "") -> list[int]:
+    """After computing the rows, a metric of each plan node of a kind that has such an output."""
 
     def scans(node):
         kind = node.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
-            yield node.metrics().apply("numOutputRows").value()
+        if kind == node_kind and output in node.output().toString():
+            yield node.metrics().apply(metric).value()
         elif kind == "AdaptiveSparkPlanExec":
             yield from scans(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
@@ -43,6 +45,10 @@ def rows_scanned(rows) -> list[int]:
     return list(scans(rows._jdf.queryExecution().executedPlan()))
 
 
+def rows_scanned(rows) -> list[int]:
+    return metrics(rows, "FileSourceScanExec", "numOutputRows")
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
     facts = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 5000) k", "hash(id) v")
     details = spark.range(10_000).selectExpr("id % 5000 as k").groupBy("k").count()
@@ -71,6 +77,37 @@ def test_salting_spreads_a_hot_key_by_itself_and_changes_no_row(spark, how):
         assert tuples(joined) == tuples(plays.join(details, "k", how))
 
 
+@pytest.mark.parametrize("kinds", [("int", "bigint"), ("bigint", "int"), ("int", "double")])
+def test_keys_of_different_types_match_as_in_a_plain_join(spark, kinds):
+    facts, details = (spark.range(100).selectExpr(f"cast(id as {kind}) as k") for kind in kinds)
+    assert skew_join(facts, details, "k").count() == 100
+
+
+@pytest.mark.parametrize("partitions, salts", [(8, {0: 32}), (1000, {0: 4096, 1: 64})])
+def test_salts_follow_a_keys_share_and_the_number_of_partitions(spark, partitions, salts):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, if(id % 100 = 1, 1, id)) as k")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        assert hot_keys(rows, "k") == salts
+
+
+def test_monthly_totals_shuffle_the_plays_twice_and_spread_the_hit_track(spark):
+    played = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id as listener_id", "timestamp_seconds(id) as played_at", "if(id % 3 = 0, 0, id) track_id"
+    )
+    credits = spark.range(60_000).selectExpr("id track_id", "id artist_id", "1 weight", "9 duration_ms")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        # One for the credits, one for the plays on their way to the join, and one for the sums.
+        assert executed_plan(monthly_totals(played, credits)).count("Exchange") == 3
+        tasks = dated_plays_with(played, credits).selectExpr("spark_partition_id() as task")
+        assert max(values(tasks.groupBy("task").count(), "count")) < 60_000 / 4
+
+
+def test_heavy_tracks_scan_the_plays_once_and_stay_in_the_jvm(spark, sample_dir):
+    plan = executed_plan(approx_heavy_tracks(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and "Arrow" not in plan
+
+
 def test_the_plays_of_a_hit_track_are_cut_down_before_the_shuffle(spark, sample_dir):
     plan = executed_plan(newest_tracks(read_input(spark, sample_dir, PLAYED_RAW)))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)
@@ -84,7 +121,16 @@ def lazy_history_plays(spark, data_dir):
     "flatten", [extraction.extract_recent_plays, extraction.extract_artists, lazy_history_plays]
 )
 def test_the_optimizer_does_not_multiply_the_parsing_of_a_body(spark, sample_dir, flatten):
-    assert executed_plan(flatten(spark, sample_dir)).count("from_json(StructField(value") == 1
+    plan = executed_plan(flatten(spark, sample_dir))
+    # Single and repeated pages take one side of a union each.
+    assert plan.count("from_json(StructField(value") == 1 + plan.count("Union")
+
+
+def test_only_the_bodies_of_repeated_pages_are_shuffled(spark, tmp_path):
+    landed = [play_page(page_id, 1, [(page_id, "t")]) for page_id in [*range(100), 7]]
+    plays = extraction.extract_recent_plays(spark, write_tables(tmp_path, play_pages=landed))
+    assert plays.count() == 100
+    assert metrics(plays, "ShuffleExchangeExec", "shuffleRecordsWritten", "first#") == [1]
 
 
 def test_monthly_totals_read_only_the_columns_and_links_they_need(spark, sample_dir):
@@ -108,3 +154,14 @@ def test_merging_recent_plays_skips_the_files_of_older_ones(spark, store):
     fill(store, PLAYED.staging, [stored_play(1, 99_999, "t"), stored_play(1, 100_000, "t")])
     added = new_rows(store.read(PLAYED), store.read(PLAYED.staging), PLAYED)
     assert 0 < max(rows_scanned(added)) <= 10_000
+
+
+def test_one_old_play_does_not_make_a_merge_read_all_later_ones(spark, store):
+    history = spark.range(0, 100_000 * HOUR_MS, HOUR_MS, 10).selectExpr(
+        "1 as listener_id", "id as unix_timestamp", "null as played_at", "'t' as track_id"
+    )
+    store.table(PLAYED).replace(history)
+    staged = [stored_play(1, millis, "t") for millis in (0, 1, 99_999 * HOUR_MS)]
+    fill(store, PLAYED.staging, staged)
+    added = new_rows(store.read(PLAYED), store.read(PLAYED.staging), PLAYED)
+    assert max(rows_scanned(added)) <= 20_000 and tuples(added) == [staged[1]]

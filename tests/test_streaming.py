@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 from shutil import copyfile
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playlog.plans import merging
+from playlog.plans.ingest import ingest
 from playlog.plans.load import MERGE_ORDER
+from playlog.plans.monthly import rebuild_monthly
 from playlog.plans.quarantine import REJECTED_ARTIST_ENTRIES, REJECTED_FILES
 from playlog.queries.streams import STREAMED_PLAY_CANDIDATES_SQL, stream_ingest_plays
 from playlog.schemas import ARTIST_PAGES, HISTORY_FILES, PLAY_PAGES, PLAYED, TRACK, TRACK_ARTIST
@@ -17,9 +20,11 @@ from tests.helpers import (
     MONDAY,
     TUESDAY,
     artist_json,
+    assert_same_rows,
     fill,
     frame,
     history_body,
+    land,
     lookup_page,
     play_page,
     run_sql,
@@ -45,7 +50,9 @@ def test_a_repeated_batch_of_pages_changes_nothing_and_late_plays_load(spark, st
     lookup = RecordedLookup(write_tables(tmp_path / "landing", artist_pages=answers))
     fill(store, PLAYED, [stored_play(1, 900, "t0")])
     batch = frame(spark, PLAY_PAGES, [play_page(1, 1, [(5, "t1")]), play_page(2, 1, [(6, "t1")])])
-    plays.load_pages(store, batch, lookup, MONDAY)
+    with patch("playlog.scratch.shared_folder", return_value=str(tmp_path / "shared")):
+        plays.load_pages(store, batch, lookup, MONDAY)
+    assert not list((tmp_path / "shared").iterdir())
     assert [store.read(spec).count() for spec in MERGE_ORDER] == [1, 3, 1, 1]
     assert plays.load_pages(store, batch, lookup, TUESDAY).changes().isEmpty()
 
@@ -67,9 +74,9 @@ def test_a_crash_after_a_batch_was_written_counts_no_play_twice(spark, store, tm
 
     with pytest.raises(StreamingQueryException):
         start_job(stream, store, "monthly", add_and_crash).awaitTermination()
-    assert tuples(store.read(monthly.LIVE_MONTHLY), "plays", "sec_listened") == [(2, 3)]
+    assert tuples(monthly.live_totals(store), "plays", "sec_listened") == [(2, 3)]
     monthly.start(stream, store).awaitTermination()
-    assert tuples(store.read(monthly.LIVE_MONTHLY), "plays", "sec_listened") == [(3, 5)]
+    assert tuples(monthly.live_totals(store), "plays", "sec_listened") == [(3, 5)]
 
 
 def test_a_late_play_joins_two_sessions_across_the_end_of_a_month(spark, store):
@@ -84,6 +91,40 @@ def test_a_late_play_joins_two_sessions_across_the_end_of_a_month(spark, store):
     assert add(2, -19, 45) == [(-20 * MINUTE, 50 * MINUTE, 6)]
 
 
+def test_streams_that_follow_the_store_equal_a_rebuild_after_each_load(spark, store, tmp_path):
+    def load(page):
+        land(tmp_path, PLAY_PAGES, [page])
+        ingest(spark, str(tmp_path), store.folder, MONDAY)
+        for job in (monthly, sessions):
+            job.follow(store).awaitTermination()
+        live = monthly.live_totals(store)
+        assert_same_rows(live, rebuild_monthly(spark, store.folder, MONDAY).select(live.columns))
+        return tuples(store.read(sessions.LIVE_SESSIONS))
+
+    land(tmp_path, ARTIST_PAGES, [lookup_page(1, "artists", [artist_json("a1")])])
+    assert load(play_page(1, 1, [(0, "t1"), (MINUTE, "t2")])) == [(1, 0, MINUTE, 2)]
+    store.table(PLAYED).compact()
+    assert load(play_page(2, 1, [(2 * MINUTE, "t1")])) == [(1, 0, 2 * MINUTE, 3)]
+    assert len(store.table(monthly.LIVE_MONTHLY).paths()) == 2
+    fill(store, PLAYED, [])
+    assert load(play_page(3, 2, [(5, "t1")])) == [(2, 5, 5, 1)]
+
+
+@pytest.mark.parametrize(
+    "job, spec", [(monthly, monthly.LIVE_MONTHLY), (sessions, sessions.LIVE_SESSIONS)]
+)
+def test_a_batch_of_one_play_writes_one_row_until_compaction(spark, store, monkeypatch, job, spec):
+    monkeypatch.setattr("playlog.sources.store.WRITES_PER_COMPACTION", 3)
+    fill(store, TRACK, [stored_track("t1")])
+    fill(store, TRACK_ARTIST, [("t1", "a1", 0)])
+    table = store.table(spec)
+    job.add_plays(store, frame(spark, PLAYED, [stored_play(n, 0, "t1") for n in range(9)]), 0)
+    job.add_plays(store, frame(spark, PLAYED, [stored_play(1, 5, "t1")]), 1)
+    assert [spark.read.parquet(path).count() for path in table.paths()] == [9, 1]
+    job.add_plays(store, frame(spark, PLAYED, [stored_play(1, 6, "t1")]), 2)
+    assert len(table.paths()) == 1 and values(table.read(), "plays") == [1] * 8 + [3]
+
+
 def test_an_older_or_incomplete_answer_never_replaces_a_newer_one(spark, store):
     arrivals = [
         lookup_page(1, "artists", [artist_json("a1", name="newest", genres=None)], TUESDAY),
