@@ -3,7 +3,7 @@
 Parser events cut a page into lines, one per block of text, and count the tags spent on each. The
 ratios of text to tags are smoothed with a Gaussian and clustered in two; the upper cluster is
 content (Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios", 2010). The content region
-is the innermost element around the bulk of those lines, which brings along an article's headings
+is the element that holds most of these lines side by side, which brings along an article's headings
 and short paragraphs. Text that the markup itself declares to be page furniture counts for nothing.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -59,12 +60,15 @@ _FURNITURE_NAMES = frozenset(
     related replies reply respond share sharing side sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Far beyond Unicode, and too long for Python to read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,}")
 
-# The content region holds at least this share of the text in content lines.
-_REGION_SHARE = 0.8
-# A block with more than this share of its text inside links is a menu entry, unless it is prose.
+# Content beside the page's title counts so many times when the region is chosen.
+_TITLE_WEIGHT = 3
+# A block with more than this share of its text inside links is part of a menu.
 _MENU_LINK_SHARE = 0.7
 _PROSE = _HEADINGS | {"blockquote", "p", "pre"}
 
@@ -77,6 +81,7 @@ class _Element:
     parent: _Element | None
     first: int
     end: int = 0
+    style_class: str | None = None
     furniture: bool = False
     unseen: bool = False
     in_article: bool = False
@@ -86,18 +91,23 @@ class _Element:
 class _Line:
     text: str
     tags: int
-    link_share: float
+    links: int
+    linked_chars: int
     block: _Element
 
+    def is_menu(self) -> bool:
+        """Whether it is mostly links. A heading or paragraph may well be one single link."""
+        is_prose = self.block.tag in _PROSE and self.links < 2
+        return self.linked_chars > _MENU_LINK_SHARE * len(self.text) and not is_prose
+
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _furniture_names(attributes: dict[str, str | None]) -> set[str]:
+def _names(attributes: dict[str, str | None]) -> set[str]:
     words = _NAME_WORDS.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-    roles = _FURNITURE_ROLES.intersection([attributes.get("role")])
-    return {word.lower() for word in words} & _FURNITURE_NAMES | roles
+    return {word.lower() for word in words}
 
 
 class _LineReader(HTMLParser):
@@ -109,33 +119,26 @@ class _LineReader(HTMLParser):
         self.elements = [_Element("body", None, 0)]
         self._open, self._open_tags = self.elements[:], Counter()
         self._pieces: list[str] = []
-        self._tags = self._linked = 0
+        self._tags = self._links = self._linked = 0
         self._in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = dict(attrs)
-        unseen = tag in _UNSEEN or bool(attrs) and _is_hidden(attributes)
-        names = _furniture_names(attributes) if attrs else set()
         if tag in _INLINE or tag in _UNSEEN:
-            self._in_link |= tag == "a" and "href" in attributes
-            # Inline elements matter only if they hide text, or nest within one of their kind.
-            if tag not in _VOID and (unseen or names or self._open_tags[tag]):
-                self._push(tag).unseen = True
+            self._open_inline(tag, dict(attrs))
         elif tag not in ("html", "head", "body"):
             self._end_line()
             if tag not in _VOID:
-                self._open_block(tag, names, unseen)
+                self._open_block(tag, dict(attrs))
         self._tags += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
         self._in_link &= tag != "a"
-        if tag not in _INLINE and tag not in _UNSEEN:
-            self._end_line()
-            self._in_link = False
         if self._open_tags[tag]:
             while self._pop().tag != tag:
                 pass
+        elif tag in ("p", "br"):
+            self._end_line()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
@@ -148,23 +151,32 @@ class _LineReader(HTMLParser):
 
     def close(self) -> None:
         super().close()
-        self._end_line()
         while self._open:
             self._pop()
 
-    def _open_block(self, tag: str, names: set[str], unseen: bool) -> None:
+    def _open_inline(self, tag: str, attributes: dict[str, str | None]) -> None:
+        """Inline elements are followed only if they hide text, or nest within one that does."""
+        if tag == "a" and "href" in attributes:
+            self._in_link, self._links = True, self._links + 1
+        is_furniture = self._open[-1].tag not in _PROSE and _names(attributes) & _FURNITURE_NAMES
+        hides = tag in _UNSEEN or is_furniture or _is_hidden(attributes) or self._open_tags[tag]
+        if hides and tag not in _VOID:
+            self._push(tag).unseen = True
+
+    def _open_block(self, tag: str, attributes: dict[str, str | None]) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
             self._pop()
-        element = self._push(tag)
-        element.unseen |= unseen
-        if tag in _FURNITURE:
-            names.add(tag)
+        element, names = self._push(tag), _names(attributes)
+        element.style_class = attributes.get("class")
+        element.unseen |= _is_hidden(attributes)
+        element.in_article |= tag in _ARTICLES or bool(names & _ARTICLE_NAMES)
+        signs = names & _FURNITURE_NAMES | {tag} & _FURNITURE
         if element.in_article:
-            names.discard("header")
-        # The outermost article is often classed by its topics or by what lies beside it.
-        element.furniture = bool(names) and (element.in_article or tag not in _ARTICLES)
-        element.furniture |= "comment" in names
-        element.in_article |= tag == "article"
+            signs.discard("header")
+        if tag in _ARTICLES and self._open_tags[tag] == 1:
+            # An outermost article is often classed by its topics or by what lies beside it.
+            signs &= {"comment", "reply", "sponsored"}
+        element.furniture = bool(signs) or attributes.get("role") in _FURNITURE_ROLES
 
     def _push(self, tag: str) -> _Element:
         parent = self._open[-1]
@@ -176,36 +188,48 @@ class _LineReader(HTMLParser):
         return element
 
     def _pop(self) -> _Element:
+        self._end_line()
         element = self._open.pop()
         element.end = len(self.lines)
         self._open_tags[element.tag] -= 1
+        self._in_link &= element.unseen
         return element
 
     def _end_line(self) -> None:
-        if self._pieces:
+        block = self._open[-1]
+        if self._pieces and not block.unseen:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(_Line(text, self._tags, self._linked / len(text), self._open[-1]))
-                self._tags = 0
+                self.lines.append(_Line(text, self._tags, self._links, self._linked, block))
+                self._tags = self._links = 0
             self._pieces, self._linked = [], 0
 
 
-def _text_sizes(lines: list[_Line], elements: list[_Element]) -> np.ndarray:
-    """The characters of each line, or 0 if it is furniture or a menu entry."""
+def _totals(values: np.ndarray) -> Callable[[_Element], int]:
+    """For one value per line, a function that sums those of an element."""
+    before = offsets_of(values).tolist()
+    return lambda element: before[element.end] - before[element.first]
+
+
+def _outwards(element: _Element | None) -> Iterator[_Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _text_sizes(lines: list[_Line], elements: list[_Element], is_title: np.ndarray) -> np.ndarray:
+    """The characters of each line, or 0 if the markup rules it out."""
     sizes = np.array([len(line.text) for line in lines])
-    text_before = offsets_of(sizes)
-    titles_before = offsets_of(np.array([line.block.tag == "h1" for line in lines]))
+    text_in, titles_in = _totals(sizes), _totals(is_title)
     for element in elements[1:]:
-        if element.furniture and element.tag != "header":
-            # What holds the title and most of the text is a wrapper, or was left unclosed.
-            has_title = titles_before[element.end] > titles_before[element.first]
-            text = text_before[element.end] - text_before[element.first]
-            element.furniture = not (has_title and 2 * text > text_before[-1])
+        # What holds the title and most of the text is a wrapper, or was left unclosed.
+        wraps = titles_in(element) and 2 * text_in(element) > text_in(elements[0])
+        element.furniture &= element.tag == "header" or not wraps
         element.furniture |= element.parent.furniture
-    return sizes * [
-        not line.block.furniture
-        and (line.link_share <= _MENU_LINK_SHARE or line.block.tag in _PROSE)
-        for line in lines
-    ]
+    sizes *= [not (line.block.furniture or line.is_menu()) for line in lines]
+    declared = [one for one in elements if one.tag in _ARTICLES and titles_in(one)]
+    if declared := [one for one in declared if not one.furniture]:
+        sizes[: declared[0].first] = sizes[max(one.end for one in declared) :] = 0
+    return sizes
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -226,50 +250,61 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return values > ordered[between.argmax()]
 
 
-def _content_region(elements: list[_Element], content: np.ndarray, titles: np.ndarray) -> _Element:
-    """The innermost container of most content, widened to its article or else to its title."""
-    content_before, titles_before = offsets_of(content), offsets_of(titles)
-    needed = _REGION_SHARE * content_before[-1]
-    outwards = [
-        element
-        for element in reversed(elements)
-        if element.tag in _CONTAINERS
-        and content_before[element.end] - content_before[element.first] >= needed
-    ]
-    articles = [element for element in outwards if element.tag in _ARTICLES]
-    titled = [one for one in outwards[:-1] if titles_before[one.end] > titles_before[one.first]]
-    return [*articles, *titled, outwards[0]][0]
+def _content_region(
+    lines: list[_Line], elements: list[_Element], content: np.ndarray, is_title: np.ndarray
+) -> _Element:
+    """The container with the most content of its own, widened to its article or to its title.
+
+    An article's paragraphs lie side by side, while comments and teasers each have their own box.
+    """
+    holders, votes, titles_in = {}, Counter(), _totals(is_title)
+    for one in elements:
+        holds = one.tag in _CONTAINERS and one.end - one.first > 1 or one.tag in _ARTICLES
+        holders[one] = one if holds or not one.parent else holders[one.parent]
+    for line, size in zip(lines, content.tolist()):
+        votes[holders[line.block]] += size
+    for holder in {holders[lines[index].block] for index in np.flatnonzero(is_title)}:
+        votes[holder] *= _TITLE_WEIGHT
+    best = max(votes, key=votes.get)
+
+    def is_sequel(other: _Element) -> bool:
+        alike = (other.tag, other.style_class) == (best.tag, best.style_class)
+        return alike and other.parent is best.parent and other is not best
+
+    if (best.style_class or best.tag == "section") and any(map(is_sequel, votes)):
+        best = best.parent
+    around = list(_outwards(best))[:-1]
+    articles = [one for one in around if one.tag == "article"]
+    return [*articles, *(one for one in around if titles_in(one) or one.tag == "main"), best][0]
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The blocks of one page's article, joined by line breaks."""
     reader = _LineReader()
-    reader.feed(html or "")
+    reader.feed(_ENDLESS_REFERENCE.sub("&#0", html or ""))
     reader.close()
     lines, elements = reader.lines, reader.elements
-    if not lines or not (sizes := _text_sizes(lines, elements)).any():
+    is_title = np.array([line.block.tag == "h1" for line in lines], bool)
+    if not lines or not (sizes := _text_sizes(lines, elements, is_title)).any():
         return ""
     # Lengths of paragraphs span orders of magnitude, so ratios are compared on a log scale.
     ratios = np.log1p(sizes / np.maximum([line.tags for line in lines], 1))
     content = sizes * upper_cluster(smooth(ratios, sigma))
     content = content if content.any() else sizes
-    headings = np.array([line.block.tag in _HEADINGS for line in lines]) & (sizes > 0)
-    titles = headings & [line.block.tag == "h1" for line in lines]
-    region = _content_region(elements, content, titles)
-    chosen = np.zeros(len(lines), bool)
-    if region.parent is None:
+    region = _content_region(lines, elements, content, is_title & (sizes > 0))
+    chosen = range(region.first, region.end)
+    if not region.parent:
         # No element sets the article apart, so it consists of content lines and plain prose.
-        chosen = (content > 0) | [line.block.tag in _PROSE for line in lines]
-    chosen[region.first : region.end] |= region.parent is not None
-    return "\n".join(lines[index].text for index in np.flatnonzero(chosen & (sizes > 0)))
+        chosen = [index for index in chosen if content[index] or lines[index].block.tag in _PROSE]
+    return "\n".join(lines[index].text for index in chosen if sizes[index])
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """For each row of ``page_id, url, html``: the ids, the article's ``text`` and its ``n_chars``.
 
-    Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
-    left out. Character references are decoded, white space within a block becomes one blank, and
-    blocks are joined by one line break. ``sigma`` is the width of the smoothing, in lines.
+    Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments
+    are left out. Character references are decoded, white space within a block becomes one blank,
+    and blocks are joined by one line break. ``sigma`` is the width of the smoothing, in lines.
 
     A null or empty page, or one of furniture alone, gives the empty text. Pages of any length are
     read whole, broken markup included. If all lines tie, all are content. Null ids are passed on,

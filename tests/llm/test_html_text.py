@@ -22,8 +22,14 @@ MENU = "".join(f'<li><a href="/{n}">Link {n}</a></li>' for n in range(8))
 CHATTER = "".join(f"<div><b>reader</b><p>{prose(n, 120)}</p></div>" for n in range(5, 9))
 
 LAYOUTS = {
-    "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>
-        <aside>{prose(3, 200)}</aside></main><form><p>Sign up<input></form><footer>Legal</footer>""",
+    "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav>
+        <main><article>{ARTICLE}</article><aside>{prose(3, 200)}</aside></main>
+        <form><p>Sign up<input></form><footer>Legal</footer>""",
+    "nameless comments": f"<div><div>{ARTICLE}</div><div><h3>Your views</h3>{CHATTER}</div></div>",
+    "long notice": f"<div>{prose(3, 900)}</div><article>{ARTICLE}</article><p>{prose(4, 900)}",
+    "links inside": f"<div>{ARTICLE}<p><a href=1>Previous</a> | <a href=2>Following</a></div>",
+    "sections": """<div><div class="post-header"><h1>{}</h1></div><section><p>{}<p>{}</section>
+        <section><h2>{}</h2><div>{}</div><div>{}<br>{}</div></section>{}</div>""".format(*BLOCKS),
     "named": f"""<div class="page has-sidebar"><div id="cookieNotice">{prose(3, 50)}</div>
         <div class="story">{ARTICLE}<div class="ad-slot">{prose(4, 30)}</div></div>
         <div id="comments">{CHATTER}</div></div>""",
@@ -51,6 +57,8 @@ def test_the_article_is_found_in_common_layouts(layout):
         ("<p>seen<span hidden><span>a</span>b</span> too<svg><text>c</text></svg>", "seen too"),
         ("<article><header><h1>Title</h1></header><p>Body<footer>By me</footer>", "Title\nBody"),
         ("<div>same</div><div>same</div><div>same</div>", "same\nsame\nsame"),
+        ("<p>one <svg><path/></svg> <span class=comment>line</span>", "one line"),
+        (f"<p>&#{'9' * 5000};", "\ufffd"),
         ("<nav>only a menu</nav>", ""),
         ("no markup", "no markup"),
     ],
