@@ -4,10 +4,14 @@ A service that logs each request stores a conversation again and again, a little
 Every turn therefore gets a rolling hash of the conversation up to it. A conversation whose last
 hash is an inner hash of another one is such a snapshot, and an anti-join removes it. Only hashes
 are shuffled until then; the texts are shuffled once, to be rendered.
+
+A conversation with very many turns is cut into *parts* by turn number, which are hashed and
+rendered by different tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,82 +31,123 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-_UNKNOWN_ROLE = "unknown"
-_PREFIX = ["position", "low", "high"]
-
+TURNS_PER_PART = 10_000
 
-def _ordered_turns(turns: DataFrame) -> DataFrame:
-    """Turns with their conversation as a null-safe ``chat``, and their ``place`` within it."""
+_UNKNOWN_ROLE = "unknown"
+_HALVES = ("low", "high")
+_PREFIX = ["position", *_HALVES]
+_PART = ["chat", "part"]
+
+
+def _placed_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Turns with their conversation as ``chat``, and their ``part`` and ``place`` within it."""
+    last_part = f"(count(*) - 1) div {int(turns_per_part)}"
+    grids = (
+        turns.dropna(subset="conv_id")
+        .groupBy("conv_id")
+        .agg(
+            F.expr("min(turn) as origin"),
+            F.expr(f"(double(max(turn)) - min(turn) + 1) / ({last_part} + 1) as width"),
+            F.expr(f"{last_part} as last_part"),
+        )
+    )
+    # Written first, so that Spark sees how few they are and need not shuffle the texts for them.
+    gridded = turns.select("conv_id", "turn", "role", "text").join(
+        materialize(grids.where("last_part > 0")), "conv_id", "left"
+    )
     role, text = F.coalesce("role", F.lit(_UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
     digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
     place = F.struct(F.isnull("turn").alias("unnumbered"), "turn", digest.alias("digest"))
-    return turns.select(
-        F.struct("conv_id").alias("chat"),
+    return gridded.select(
+        F.struct(F.when(F.isnull("conv_id"), place).alias("stray"), "conv_id").alias("chat"),
+        F.expr("coalesce(least(floor((double(turn) - origin) / width), last_part), 0) as part"),
         place.alias("place"),
         role.alias("role"),
         text.alias("text"),
     )
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, its position and 128 bits that stand for the conversation up to it."""
-    in_order = Window.partitionBy("chat").orderBy("place")
+def _with_earlier_parts(
+    rows: DataFrame, aggregate: Callable[[str], Column], *columns: str
+) -> DataFrame:
+    """Add ``<column>_before``: its aggregate over all earlier parts of the conversation, or 0."""
+    earlier = Window.partitionBy("chat").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*_PART).agg(*(aggregate(name).alias(name) for name in columns))
+    carried = {f"{name}_before": aggregate(name).over(earlier) for name in columns}
+    return rows.join(parts.withColumns(carried).drop(*columns).fillna(0), _PART)
 
-    def rolled(half: str) -> Column:
-        return F.bit_xor(F.xxhash64(F.lit(half), "position", "place.digest")).over(in_order)
 
+def _turn_hashes(placed: DataFrame) -> DataFrame:
+    """Each turn's ``position`` from 1, and 128 bits that stand for that turn at that position."""
+    distinct = placed.select(*_PART, "place").distinct()
+    position = F.row_number().over(Window.partitionBy(*_PART).orderBy("place"))
     return (
-        turns.select("chat", "place")
-        .distinct()
-        .withColumn("position", F.row_number().over(in_order))
-        .withColumns({"low": rolled("low"), "high": rolled("high")})
-        .select("chat", *_PREFIX, F.lead("position").over(in_order).isNull().alias("is_last"))
+        _with_earlier_parts(distinct.withColumn("turns", F.lit(1)), F.sum, "turns")
+        .withColumn("position", F.col("turns_before") + position)
+        .withColumns({one: F.xxhash64(F.lit(one), "position", "place.digest") for one in _HALVES})
+        .select(*_PART, *_PREFIX)
     )
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The ``conv_id`` of each conversation that no other continues, and its number of ``copies``."""
-    with workspace(turns.sparkSession) as scratch:
-        prefixes = scratch.keep(_prefix_hashes(_ordered_turns(turns)))
-        continued = prefixes.where("not is_last").select(*_PREFIX).distinct()
-        whole = (
-            prefixes.where("is_last")
-            .groupBy(*_PREFIX)
-            .agg(F.min("chat.conv_id").alias("conv_id"), F.count("*").alias("copies"))
-        )
-        return materialize(whole.join(continued, _PREFIX, "left_anti").drop(*_PREFIX))
+def _maximal_chats(hashes: DataFrame) -> DataFrame:
+    """Each ``chat`` that no other one continues, and the number of its ``copies``."""
+    so_far = Window.partitionBy(*_PART).orderBy("position")
+    # Taking a turn's own hash out again leaves that of the conversation which it continues.
+    continued = _with_earlier_parts(hashes, F.bit_xor, *_HALVES).select(
+        F.expr("position - 1 as position"),
+        *(
+            F.bit_xor(half).over(so_far).bitwiseXOR(F.expr(f"{half} ^ {half}_before")).alias(half)
+            for half in _HALVES
+        ),
+    )
+    return (
+        hashes.groupBy("chat")
+        .agg(F.count("*").alias("position"), *(F.bit_xor(half).alias(half) for half in _HALVES))
+        .groupBy(*_PREFIX)
+        .agg(F.min("chat").alias("chat"), F.count("*").alias("copies"))
+        .join(continued.distinct(), _PREFIX, "left_anti")
+        .drop(*_PREFIX)
+    )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Render each conversation of ``conv_id, turn, role, text`` that is no snapshot of another.
 
-    Each gives ``conv_id``, ``n_turns``, ``copies``, ``text`` and ``loss_spans``: the code points of
-    the trained role's texts and their end markers (from 0, the end excluded). Conversations are
-    compared by their roles and texts in order; of equal ones, the smallest id stays.
+    Each gives ``conv_id``, ``part``, ``n_turns``, ``copies``, ``text`` and ``loss_spans``: the code
+    points of the trained role's texts and their end markers (from 0, the end excluded). The part is
+    0, but a conversation of more than ``turns_per_part`` rows goes on in further rows.
+    Conversations are compared whole, by roles and texts; of equal ones, the smallest id stays.
 
     A null text is empty and a null role is ``unknown``. Repeated rows count once. Turns without a
-    number come last, different turns with one number follow their MD5 digests, and all turns without
-    ``conv_id`` form one conversation. Texts of any length are rendered unchanged, markers included,
-    so a conversation must fit into one row. Other columns are ignored, and an empty table gives an
-    empty result.
+    number come last, different turns with one number follow their MD5 digests, and a turn without
+    ``conv_id`` is a conversation of its own. Texts of any length are rendered unchanged, markers
+    included. Other columns are ignored, and an empty table gives an empty result.
     """
-    kept = maximal_conversations(turns).select(F.struct("conv_id").alias("chat"), "copies")
-    in_order = Window.partitionBy("chat").orderBy("place")
+    if turns_per_part < 1:
+        raise ValueError("A part needs at least one turn.")
+    with workspace(turns.sparkSession) as scratch:
+        placed = _placed_turns(turns, turns_per_part)
+        hashes = scratch.keep(_turn_hashes(placed))
+        kept = materialize(_maximal_chats(hashes).join(hashes.select(*_PART).distinct(), "chat"))
+
+    in_order = Window.partitionBy(*_PART).orderBy("place")
     body = F.concat("text", F.lit(template.after_text))
     piece = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role), body)
     span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
     trained_span = F.when(F.col("role") == template.trained_role, span)
     rendered = F.struct("end", piece.alias("piece"), trained_span.alias("span"))
     return (
-        _ordered_turns(turns)
-        .join(kept, "chat")
+        placed.join(kept, _PART)
         .withColumn("is_repeat", F.col("place").eqNullSafe(F.lag("place").over(in_order)))
         .where("not is_repeat")
         .withColumn("end", F.sum(F.length(piece)).over(in_order))
-        .groupBy("chat", "copies")
+        .groupBy(*_PART, "copies")
         .agg(F.sort_array(F.collect_list(rendered)).alias("turns"))
         .select(
             "chat.conv_id",
+            "part",
             F.size("turns").cast("long").alias("n_turns"),
             "copies",
             F.array_join("turns.piece", "").alias("text"),

@@ -48,6 +48,7 @@ def test_odd_turns(spark):
         (None, 1, "user", "who"),
         (3, 0, "us", "erx"),
         (4, 0, "user", "x"),
+        (None, None, "user", "x"),
         (5, 0, "user", "tie one"),
         (5, 0, "user", "tie two"),
         (6, 9, "user", "tie two"),
@@ -57,14 +58,26 @@ def test_odd_turns(spark):
     assert bag(found.where("conv_id is distinct from 5"), *COLUMNS) == Counter(
         [
             (2, 3, 1, f"[user];[assistant]{long};[unknown]last;"),
-            (None, 2, 1, "[user]who;[user]who;"),
+            (None, 1, 2, "[user]who;"),
             (3, 1, 1, "[us]erx;"),
-            (4, 1, 1, "[user]x;"),
+            (4, 1, 2, "[user]x;"),
         ]
     )
     assert bag(found.where("conv_id = 5"), "n_turns", "copies") == Counter([(2, 2)])
 
 
+def test_long_conversations_are_compared_whole_and_rendered_in_parts(spark):
+    texts = [f"t{n}" for n in range(100)]
+    chats = {1: texts[:73], 2: texts, 3: texts[:5], 4: [*texts[:40], "differs", *texts[41:60]]}
+    rows = [(one, 3 * n, "user", text) for one in chats for n, text in enumerate(chats[one])]
+    parts = sorted(format_conversations(documents(spark, rows, TURNS), PLAIN, 8).collect())
+    assert max(part.n_turns for part in parts) == 8
+    rendered = defaultdict(str)
+    for part in parts:
+        rendered[part.conv_id] += part.text
+    assert rendered == {one: "".join(f"[user]{text};" for text in chats[one]) for one in (2, 4)}
+
+
 def test_loss_spans_cover_the_answers_and_their_end_markers(spark):
     turns = [("user", "é😀?"), ("assistant", "oui"), ("user", "[assistant]no;"), ("assistant", "")]
     rows = [(1, number, *turn) for number, turn in enumerate(turns)]
