@@ -107,7 +107,8 @@ class _Seeder:
 def _bit_table(seeds: DataFrame) -> np.ndarray:
     """A Bloom filter in which a seed sets two bits of one cell."""
     bits = "shiftleft(1L, int(seed >> 32 & 63)) | shiftleft(1L, int(seed >> 38 & 63))"
-    filled = seeds.groupBy(F.shiftrightunsigned("seed", 64 - _TABLE_BITS)).agg(F.bit_or(F.expr(bits)))
+    cell = F.shiftrightunsigned("seed", 64 - _TABLE_BITS)
+    filled = seeds.groupBy(cell).agg(F.bit_or(F.expr(bits)))
     cells, values = (column.to_numpy() for column in filled.toArrow().columns)
     table = np.zeros(2**_TABLE_BITS, np.int64)
     table[cells] = values
@@ -146,7 +147,8 @@ def _tile_pairs(pairs: DataFrame, min_match: int) -> DataFrame:
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
             items, texts = (Tokens.of(fold(piece[name])) for name in ("item_text", "text"))
-            tiles = [greedy_tiles(*pair, min_match) for pair in zip(items.by_text(), texts.by_text())]
+            sides = zip(items.by_text(), texts.by_text())
+            tiles = [greedy_tiles(item, text, min_match) for item, text in sides]
             yield pa.record_batch(
                 {
                     "key": piece["key"],
@@ -176,7 +178,7 @@ def find_contamination(
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A tile needs a word, and the coverage must be above 0 and at most 1.")
     spark = documents.sparkSession
-    item = F.struct(F.col("item_id").cast("long").alias("item_id"), F.xxhash64("text").alias("hash"))
+    item = F.expr("struct(bigint(item_id) as item_id, xxhash64(text) as hash)")
     with workspace(spark) as scratch:
         items = benchmark.select(item.alias("item"), valid_text()).distinct()
         item_seeds = scratch.keep(_telling_seeds(items, min_match, min_coverage))
@@ -195,11 +197,14 @@ def find_contamination(
             .agg(F.expr("size(array_distinct(flatten(collect_set(words)))) as seeded"))
             .where("seeded + granted >= needed")
         )
-        texts = scratch.keep(candidates.select("key", "item")).join(suspects.drop("seeds"), "key")
-        pairs = skew_join(texts, items.withColumnRenamed("text", "item_text"), "item")
-        tiled = _tile_pairs(pairs.select("key", "item.item_id", "item_text", "text"), min_match)
+        pairs = scratch.keep(candidates.select("key", "item.hash", "item"))
+        item_texts = items.selectExpr("item.hash", "item", "text as item_text")
+        pairs = salted_join(pairs, item_texts, ["hash", "item"], spread_by="key")
+        texts = pairs.join(suspects, "key").select("key", "item.item_id", "item_text", "text")
+        tiled = _tile_pairs(texts, min_match)
         return materialize(
-            tiled.selectExpr("key.doc_id", "key", "item_id", "covered / item_words coverage", "tiles")
+            tiled.withColumn("coverage", F.expr("covered / item_words"))
+            .select("key.doc_id", "key", "item_id", "coverage", "tiles")
             .where(F.col("coverage") >= min_coverage)
             .distinct()
         )

@@ -28,7 +28,7 @@ from playlog.llm.frames import SLICE_BYTES, keyed, row_key, workspace
 from playlog.llm.window_counts import Block, CountedCorpus, Tally, Totals
 from playlog.llm.words import Windows, as_lists, offsets_of, run_offsets
 from playlog.operators.graphs import connected_components
-from playlog.operators.joins import skew_join
+from playlog.operators.joins import salted_join, skew_join
 from playlog.scratch import Scratch, materialize
 
 # The holders of a prefix shingle meet in tiles of about this many shingles a side.
@@ -125,8 +125,8 @@ class _Member(NamedTuple):
 def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[_Member]:
     for batch in batches:
         names = ("tile", "node", "size", "matches", "prefix")
-        numbers = zip(*(batch[name].to_numpy().tolist() for name in names))
-        for (*facts, prefix), listed, partners in zip(numbers, batch["shingles"], batch["partners"]):
+        numbers = [batch[name].to_numpy().tolist() for name in names]
+        for *facts, prefix, listed, partners in zip(*numbers, batch["shingles"], batch["partners"]):
             shingles = listed.values.to_numpy()
             lower = partners.values.to_numpy().tolist()
             yield _Member(*facts, np.sort(shingles[:prefix]), np.sort(shingles), lower)
@@ -170,7 +170,7 @@ class _Search:
     scratch: Scratch
 
     def _postings(self, sets: DataFrame) -> DataFrame:
-        """An ``entry`` for each ``shingle`` that can be the first one a set shares with a partner."""
+        """An ``entry`` for each ``shingle`` that can be the first to be shared with a partner."""
         shortest = F.slice("shingles", 1, F.expr("int(prefix - matches + 1)"))
         listed = sets.select("*", F.posexplode(shortest).alias("index", "shingle"))
         return listed.selectExpr("*", "struct(node, size, unshared + index as position) as entry")
@@ -204,8 +204,8 @@ class _Search:
                 yield pa.record_batch(list(zip(*chunk)), names=["node", "root"])
 
         tiled = skew_join(needed, self.sets, "node").repartition("tile")
-        links = tiled.sortWithinPartitions("tile", "node").mapInArrow(verify, "node long, root long")
-        return self.scratch.keep(links)
+        in_order = tiled.sortWithinPartitions("tile", "node")
+        return self.scratch.keep(in_order.mapInArrow(verify, "node long, root long"))
 
     def links_to_leaders(self) -> DataFrame:
         """Compare each set with the holder of each prefix shingle that has the least of its own."""
@@ -215,8 +215,9 @@ class _Search:
             self._parts("sum(size)").alias("parts"),
             F.count("*").alias("holders"),
         )
+        entries = postings.select("shingle", "entry")
         return self._verified(
-            skew_join(postings.select("shingle", "entry"), leaders.where("holders > 1"), "shingle")
+            salted_join(entries, leaders.where("holders > 1"), "shingle", spread_by="entry.node")
             .where(F.expr("entry.node != other.node") & self._may_link())
             .groupBy(*_pair())
             .agg(F.expr("min(xxhash64(other.node, parts, pmod(hash(entry.node), parts))) as tile"))
@@ -242,7 +243,9 @@ class _Search:
             )
             .where("outer_parts > 0")
         )
-        holders = self.scratch.keep(skew_join(postings, contested, "shingle"))
+        holders = self.scratch.keep(
+            salted_join(postings, contested, "shingle", spread_by="entry.node")
+        )
         outsiders = holders.where("root != largest").selectExpr(
             "shingle",
             "entry",
@@ -304,10 +307,10 @@ def near_duplicate_groups(
     Words lie between ASCII white space, with A-Z in lower case, and shingles are compared by 64-bit
     hashes. A text shorter than a shingle is one shingle. The two sizes only tune the work.
 
-    A null or empty text has no shingles and links with nothing. Texts of any length are taken whole,
-    and a pair exactly on the threshold links. Repeated rows link like any copies. A null id names a
-    component only if it has no other. Other columns are ignored, and an empty table gives an empty
-    result.
+    A null or empty text has no shingles and links with nothing. Texts of any length are taken
+    whole, and a pair exactly on the threshold links. Repeated rows link like any copies. A null id
+    names a component only if it has no other. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     parts, whole = similarity.ratio
     with workspace(documents.sparkSession) as scratch:
@@ -324,12 +327,14 @@ def near_duplicate_groups(
         roots = classes.join(components, "node", "left").selectExpr(
             "fingerprint", "coalesce(root, node) as root"
         )
-        placed = skew_join(rows.drop("shingles"), roots, "fingerprint", "left").selectExpr(
-            "(doc_id, text_hash) as key", "size", "coalesce(root, node) as root"
+        placed = scratch.keep(
+            salted_join(rows, roots, "fingerprint", "left", spread_by="node").selectExpr(
+                "(doc_id, text_hash) as key", "size", "coalesce(root, node) as root"
+            )
         )
         firsts = placed.groupBy("root").agg(F.expr("min((isnull(key.doc_id), key)).key as first"))
         return materialize(
-            skew_join(placed, firsts, "root").selectExpr(
+            salted_join(placed, firsts, "root", spread_by="key").selectExpr(
                 "key.doc_id",
                 "key",
                 "size as n_shingles",
