@@ -20,8 +20,11 @@ _BLAME_STEPS = 60
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Words are hashed to ``hash_bits``. Only buckets that occur in ``min_texts`` training texts get
-    an embedding, so the model's size is bounded by the training sample. All others embed as zero."""
+    """The shape of the network, and how it is trained.
+
+    Words are hashed to ``hash_bits``. Only buckets that occur in ``min_texts`` training texts get
+    an embedding, so the model's size is bounded by the training sample. All others embed as zero.
+    """
 
     hash_bits: int = 32
     min_texts: int = 2
@@ -56,7 +59,7 @@ class ConvolutionalClassifier:
     output_bias: np.ndarray
 
     def windows(self, tokens: Tokens) -> list[np.ndarray]:
-        """For each text, the embedding rows of every window that touches it, and of an empty one."""
+        """Per text, the embedding rows of every window that touches it, and of an empty one."""
         width = self.filters.shape[1] // self.embeddings.shape[1]
         hashed = tokens.vocabulary >> 64 - self.hash_bits
         rows = np.where(np.isin(hashed, self.buckets), np.searchsorted(self.buckets, hashed) + 1, 0)
@@ -112,9 +115,10 @@ class ConvolutionalClassifier:
 def _evidence(texts: np.ndarray, rows: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
     """Two measures of how strongly each word points to label 1, to start the embeddings off.
 
-    From a purely random start, max pooling settles on whichever words happen to stand out, and a few
-    hundred labels are then learned by heart. The first measure is the chance that the word alone
-    makes a text positive, under a noisy-or model. The second is its excess share of positive texts.
+    From a purely random start, max pooling settles on whichever words happen to stand out, and a
+    few hundred labels are then learned by heart. The first measure is the chance that the word
+    alone makes a text positive, under a noisy-or model. The second is its excess share of positive
+    texts.
     """
     holders = np.bincount(rows, minlength=size)
     positive = labels[texts] == 1

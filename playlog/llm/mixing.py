@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,15 +34,15 @@ def running_total(
     The rows are range-partitioned and written, which pins the ranges. Each range sums its own rows
     and adds the sums of the ranges before it, of which there is one per partition.
     """
-    ranged = scratch.keep(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    ranged = scratch.keep(in_ranges)
     sums = ranged.groupBy("part").agg(*(F.sum(of).alias(name) for name, of in totals.items()))
-    offsets, before = [], [0] * len(totals)
-    for part, *own in sorted(sums.collect()):
-        offsets.append((part, *(type(value)(total) for value, total in zip(own, before))))
-        before = [total + value for total, value in zip(before, own)]
+    sums = sums.toArrow().sort_by("part")
+    before = {name: np.append(0, sums[name].to_numpy().cumsum())[:-1] for name in totals}
+    offsets = rows.sparkSession.createDataFrame(pa.table({"part": sums["part"], **before}))
     so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(F.broadcast(rows.sparkSession.createDataFrame(offsets, sums.schema)), "part")
+        ranged.join(F.broadcast(offsets), "part")
         .withColumns({name: F.col(name) + F.sum(of).over(so_far) for name, of in totals.items()})
         .drop("part")
     )
@@ -102,9 +104,10 @@ def _source_targets(
 class Mix:
     """A planned mix.
 
-    ``sources`` has each ``source`` with its ``source_size``, ``weight`` and ``target``. ``schedule``
-    has a row per ``entry`` and ``epoch`` taken, with its ``finish`` time and the ``mixed`` words up
-    to it. ``entries`` has each entry's ``size`` and the number of equal ``rows`` that it stands for.
+    ``sources`` has each ``source`` with its ``source_size``, ``weight`` and ``target``.
+    ``schedule`` has a row per ``entry`` and ``epoch`` taken, with its ``finish`` time and the
+    ``mixed`` words up to it. ``entries`` has each entry's ``size`` and the number of equal ``rows``
+    that it stands for.
     """
 
     entries: DataFrame
@@ -115,10 +118,11 @@ class Mix:
         return self.schedule.groupBy("entry").agg(F.count("*").alias("times"))
 
     def report(self) -> DataFrame:
-        """Per input row: ``doc_id, size, source_size, target``, the words ``taken`` and ``times``."""
-        counted = _with_sources(self.entries, self.sources).join(self._times_taken(), "entry", "left")
+        """Per input row: ``doc_id, size, source_size, target``, words ``taken`` and ``times``."""
         return (
-            counted.withColumn("times", F.coalesce("times", F.lit(0)))
+            _with_sources(self.entries, self.sources)
+            .join(self._times_taken(), "entry", "left")
+            .withColumn("times", F.coalesce("times", F.lit(0)))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
             .selectExpr(
                 "entry.doc_id", "size", "source_size", "target", "size * times as taken", "times"
@@ -141,10 +145,11 @@ def plan_mix(
     the others by weight. A source falls short of its target by less than its longest document, and
     the whole mix never exceeds the budget. Words lie between ASCII white space.
 
-    A null or empty text has size 0, and long texts are taken whole or not at all. The null source is
-    a source like any other. One without words or without a positive weight gives nothing; repeated
-    weights add up. Rows equal in id, source and text are taken together, null ids included. Ties in
-    finish time go by epoch and id. Other columns are ignored, and an empty table gives an empty mix.
+    A null or empty text has size 0, and long texts are taken whole or not at all. The null source
+    is a source like any other. One without words or without a positive weight gives nothing;
+    repeated weights add up. Rows equal in id, source and text are taken together, null ids
+    included. Ties in finish time go by epoch and id. Other columns are ignored, and an empty table
+    gives an empty mix.
     """
     if share < 0 or epochs < 1:
         raise ValueError("The share must not be negative, and there must be at least one epoch.")
@@ -161,7 +166,7 @@ def plan_mix(
         shuffled = entries.select(
             "entry", "words", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch")
         ).withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "entry"))
-        # All queues are laid end to end, so that one running sum serves hot and small sources alike.
+        # All queues are laid end to end, so one running sum serves hot and small sources alike.
         order = ["entry.source", "epoch", "draw", "entry"]
         lined_up = scratch.keep(running_total(shuffled, order, {"end": "words"}, scratch))
         timed = _with_sources(lined_up, sources.where("target > 0")).selectExpr(

@@ -58,8 +58,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds at least half of a benchmark item, with that item and its tiles."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark).drop("key")
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark")).drop("key")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

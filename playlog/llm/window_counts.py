@@ -89,7 +89,8 @@ class Block:
 
 def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of the values between each two offsets, without a copy."""
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    byte_offsets = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
@@ -127,9 +128,9 @@ def _combined(
 class Tally:
     """What to total.
 
-    ``windows`` gives a block's windows of one of the ``widths``, and a value for each. ``combine`` is
-    ``np.add`` or ``np.minimum``. Each width's buckets are counted in so many ``sweeps``, of which
-    only one is on the shuffle disks at a time.
+    ``windows`` gives a block's windows of one of the ``widths``, and a value for each. ``combine``
+    is ``np.add`` or ``np.minimum``. Each width's buckets are counted in so many ``sweeps``, of
+    which only one is on the shuffle disks at a time.
     """
 
     widths: Sequence[int]

@@ -24,7 +24,7 @@ def plain_tiles(item, text, min_match):
         return [*(a is not None and a == b for a, b in pairs), False].index(False)
 
     while True:
-        places = ((a, b) for a, word in enumerate(item) for b, same in enumerate(text) if word == same)
+        places = ((a, b) for a, x in enumerate(item) for b, y in enumerate(text) if x == y)
         one, other = max(places, key=lambda place: length_at(*place), default=(0, 0))
         if (length := length_at(one, other)) < min_match:
             return tiles
@@ -64,7 +64,8 @@ def test_reordered_and_restyled_passages_are_caught_and_clean_texts_stay(spark):
         (2, f"{first} {prose(9, 20)} {first}"),
         (3, " ".join(reversed(f"{first} {second} {third}".split()))),
     ]
-    table, items = documents(spark, rows), documents(spark, [(9, f"{first}. {second} {third}")], ITEMS)
+    table = documents(spark, rows)
+    items = documents(spark, [(9, f"{first}. {second} {third}")], ITEMS)
     (leak,) = find_contamination(table, items).collect()
     assert (leak.doc_id, leak.item_id, leak.coverage) == (1, 9, 1)
     assert [tuple(tile) for tile in leak.tiles] == [(0, 63, 8), (8, 971, 8), (16, 50, 8)]

@@ -16,13 +16,15 @@ def water_filled(sizes, weights, share, epochs):
     targets, budget = {}, share * sum(sizes.values())
     while rest := [source for source in sizes if source not in targets]:
         level = (budget - sum(targets.values())) / sum(weights[source] for source in rest)
-        dry = {one: epochs * sizes[one] for one in rest if level * weights[one] > epochs * sizes[one]}
+        supplies = {source: epochs * sizes[source] for source in rest}
+        dry = {one: supply for one, supply in supplies.items() if level * weights[one] > supply}
         targets |= dry or {source: level * weights[source] for source in rest}
     return targets
 
 
 def test_the_schedule_equals_a_fair_queue_run_row_by_row(spark):
-    rows = [(n, prose(n, 1 + n % 17), ["hot", "hot", "hot", "mid", None][n % 5]) for n in range(300)]
+    sources = ["hot", "hot", "hot", "mid", None]
+    rows = [(n, prose(n, 1 + n % 17), sources[n % 5]) for n in range(300)]
     shares = {"hot": 1.0, "mid": 1.5, None: 5.0}
     weights = spark.createDataFrame(list(shares.items()), "source string, weight double")
     mix = plan_mix(documents(spark, rows, SOURCED), weights, share=0.9, epochs=2, seed=4)

@@ -9,9 +9,13 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 
 def write_tables(spark, folder, rows, labels, items):
-    documents(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    documents(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    documents(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": (rows, DOCUMENTS),
+        "labels": (labels, "doc_id long, toxic int"),
+        "benchmark": (items, "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        documents(spark, *table).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

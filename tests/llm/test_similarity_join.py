@@ -77,7 +77,7 @@ def test_prefixes_grow_only_while_the_added_shingles_are_cheap():
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text = prose(1, 100)
-    rows = documents(spark, [(3, text), (2, f"{text} more"), (2, f"{text} more"), (5, None), (6, "")])
+    rows = documents(spark, [(3, text), *[(2, f"{text} more")] * 2, (5, None), (6, "")])
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert bag(kept, "doc_id") == Counter([(2,), (5,), (6,)])

@@ -14,7 +14,7 @@ def brute_force(rows, window):
     def windows(words):
         return enumerate(zip(*(words[shift:] for shift in range(window))))
 
-    ranked = [(2**63 if doc_id is None else doc_id, doc_id, words_of(text)) for doc_id, text in rows]
+    ranked = [(2**63 if one is None else one, one, words_of(text)) for one, text in rows]
     first = {}
     for rank, _, words in ranked:
         for _, sequence in windows(words):

@@ -88,7 +88,8 @@ def test_the_training_sample_stays_within_its_bound(spark, monkeypatch):
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     levels = {"loud": (0.62, 0.9), "quiet": (0.01, 0.12), None: (0.1, 0.9)}
     rows = [(lang, pair[toxic], toxic) for lang, pair in levels.items() for toxic in (0, 1)] * 20
-    scored = spark.createDataFrame([*rows, ("rare", 0.9, 1)], "lang string, score double, toxic int")
+    rows.append(("rare", 0.9, 1))
+    scored = spark.createDataFrame(rows, "lang string, score double, toxic int")
     assert dict(calibrate_thresholds(scored).collect()) == {"loud": 0.65, "quiet": 0.1, None: 0.3}
 
 
