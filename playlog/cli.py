@@ -252,7 +252,8 @@ def run_stream(
         _FOLLOWERS[job](target, interval).awaitTermination()
         return
     start, followed = _STREAMS[job]
-    own = {"plays": {"artist_lookup": IndexedLookup(landing, target)}, "uploads": {"formats": formats}}
+    lookup = IndexedLookup(landing, target)
+    own = {"plays": {"artist_lookup": lookup}, "uploads": {"formats": formats}}
     stream = read_landing(spark, landing, followed, files_per_batch)
     start(stream, target, interval=interval, **own.get(job, {})).awaitTermination()
 

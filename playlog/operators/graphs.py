@@ -96,7 +96,8 @@ def propagate_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     A node wants the label with the most weight among its neighbours, and its own on a tie. If all
     moved at once, neighbours could swap labels for ever, so each round lets only a half of them
-    move, chosen by hash. It ends when no node wants to move; ``max_rounds`` before that is an error.
+    move, chosen by hash. It ends when no node wants to move; ``max_rounds`` before that is an
+    error.
     """
     ends = "inline(array((source as node, target as voter), (target as node, source as voter)))"
     # Decimal sums do not depend on the order of addition, so equal votes stay equal.

@@ -85,7 +85,8 @@ def _count_triples(group: pa.Table, min_baskets: int) -> Iterator[pa.RecordBatch
         for second, positions in zip(names, np.split(np.argsort(codes), counts.cumsum())):
             together = np.bincount(codes[_before(positions, starts)])
             thirds = np.flatnonzero(together >= anchor.needed)
-            found.append(np.broadcast_arrays(anchor.number, second, names[thirds], together[thirds]))
+            columns = anchor.number, second, names[thirds], together[thirds]
+            found.append(np.broadcast_arrays(*columns))
         if found:
             yield pa.record_batch(list(np.hstack(found)), names=["a", "b", "c", "baskets"])
 
@@ -110,10 +111,11 @@ def _grouped_baskets(
         .agg(F.expr(f"sort_array(collect_list(struct(a, support, {group}))) as entries"))
     )
     last_anchor = "int(size(entries) + 1 - array_position(reverse(entries.g), g))"
+    supports = "transform(part, entry -> if(entry.g = g, entry.support, 0)) as supports"
     sent = (
         baskets.selectExpr("entries", "explode(array_distinct(entries.g)) as g")
         .selectExpr("g", f"slice(entries, 1, {last_anchor}) as part")
-        .selectExpr("g", "part.a as items", "transform(part, e -> if(e.g = g, e.support, 0)) supports")
+        .selectExpr("g", "part.a as items", supports)
     )
     shards = anchors.selectExpr("a", "explode(sequence(0, shards - 1)) as shard")
     return sent, shards.selectExpr("a", group)

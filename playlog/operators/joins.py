@@ -14,6 +14,8 @@ from playlog.session import shuffle_partitions
 
 # A hot key is cut into parts of which so many would fill an average shuffle partition.
 _PARTS_PER_PARTITION = 8
+# Fewer rows than this say nothing about a key's share.
+_MIN_HOT_ROWS = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,7 +36,8 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     # A hash depends on the type, so both sides are hashed in the type that they are compared in.
     compared = facts.selectExpr(*keys).union(details.selectExpr(*keys)).dtypes
-    key_hash = f"xxhash64({', '.join(f'cast({key} as {kind})' for key, kind in compared)}) _key_hash"
+    typed = ", ".join(f"cast({key} as {kind})" for key, kind in compared)
+    key_hash = f"xxhash64({typed}) as _key_hash"
     hashed_facts, hashed_details = (side.selectExpr("*", key_hash) for side in (facts, details))
     return hashed_facts.join(hashed_details, ["_key_hash", *keys], how).drop("_key_hash")
 
@@ -42,11 +45,12 @@ def skew_join(
 def hot_keys(rows: DataFrame, column: str) -> dict[Any, int]:
     """The values that would fill much of a shuffle partition, each with the salts that it needs.
 
-    Salts follow a value's share of the rows and the number of partitions. So there are at most eight
-    hot values and sixteen salts per partition, however many rows there are.
+    Salts follow a value's share of the rows and the number of partitions. So there are at most
+    eight hot values and sixteen salts per partition, however many rows there are.
     """
     parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counted = rows.rollup(column).agg(F.count("*").alias("_rows"))
+    counted = counted.where(F.col("_rows") >= _MIN_HOT_ROWS)
     # The largest count of a rollup is that of all rows.
     largest = counted.orderBy(F.desc("_rows")).take(parts + 1)
     needed = {key: -(-count * parts // largest[0][1]) for key, count in largest if key is not None}

@@ -161,8 +161,8 @@ def _best(pairs: DataFrame, places: int) -> DataFrame:
 def _with_common_overlap(counted: DataFrame, members: DataFrame, places: int) -> DataFrame:
     """Add the common ``members`` to the overlap of all pairs that they could lift into the places.
 
-    The weakest of a set's best ``counted`` partners sets a ``floor``, which serves as that set's own
-    threshold in a prefix search over the common members.
+    The weakest of a set's best ``counted`` partners sets a ``floor``, which serves as that set's
+    own threshold in a prefix search over the common members.
     """
     floors = _best(counted, places).groupBy("set_id")
     floors = materialize(floors.agg(F.expr(f"if(count(*) = {places}, min(similarity), 0) floor")))
@@ -184,8 +184,9 @@ def _with_common_overlap(counted: DataFrame, members: DataFrame, places: int) ->
 
     both = within_reach.select(*_PAIR, "shared").union(met.selectExpr(*_PAIR, "0"))
     candidates = materialize(both.groupBy(*_PAIR).agg(F.expr("max(shared) as shared")))
-    listed = skew_join(sets.members.toDF("smaller", "member", "tier"), _sided(candidates), "smaller")
+    own = sets.members.selectExpr("set_id as smaller", "member")
     held = sets.members.selectExpr("set_id as larger", "member")
+    listed = skew_join(own, _sided(candidates), "smaller")
     added = skew_join(listed, held, ["larger", "member"], "left_semi").selectExpr(*_PAIR, "1")
     return candidates.union(added).groupBy(*_PAIR).agg(F.expr("sum(shared) as shared"))
 
@@ -193,8 +194,9 @@ def _with_common_overlap(counted: DataFrame, members: DataFrame, places: int) ->
 def most_similar(memberships: DataFrame, places: int, ordinary: int = ORDINARY_SETS) -> DataFrame:
     """For each set, the overlapping sets with the highest Jaccard similarity; ties by lowest id.
 
-    Pairs are counted directly over the members of at most ``ordinary`` sets, which is a bounded cost
-    per row. All other members are common, and are pruned. The result is exact for any such bound.
+    Pairs are counted directly over the members of at most ``ordinary`` sets, which is a bounded
+    cost per row. All other members are common, and are pruned. The result is exact for any such
+    bound.
     """
     with Scratch(memberships.sparkSession) as scratch:
         memberships = scratch.keep(memberships)

@@ -20,15 +20,16 @@ log = logging.getLogger(__name__)
 def _picked(spec: TableSpec, header: list[str]) -> TableSpec:
     """A table's staging table, with the header's columns in the header's order."""
     if len(set(header)) < len(header) or not set(header) <= set(spec.columns):
-        raise ValueError(f"The header {header} repeats a column, or names one that {spec.name} lacks.")
-    return replace(spec.staging, columns={name: spec.columns[name] for name in header}, time_key=None)
+        raise ValueError(f"The header {header} repeats a column, or has one not in {spec.name}.")
+    columns = {name: spec.columns[name] for name in header}
+    return replace(spec.staging, columns=columns, time_key=None)
 
 
 def _stage(load: Load, spec: TableSpec, path: str) -> int:
-    faulty = f"faulty_{spec.name}"
-    records = load.keep(read_records(load.store.spark, spec, path), **{faulty: "reason is not null"})
-    if load.counts[faulty]:
-        rejects = records.where("reason is not null").selectExpr("*", f"'{spec.name}' as table_name")
+    faults, is_faulty = f"faulty_{spec.name}", "reason is not null"
+    records = load.keep(read_records(load.store.spark, spec, path), **{faults: is_faulty})
+    if load.counts[faults]:
+        rejects = records.where(is_faulty).selectExpr("*", f"'{spec.name}' as table_name")
         load.set_aside(REJECTED_CSV_RECORDS, rejects)
     return load.store.table(spec).replace(records.where("reason is null"))
 
@@ -39,8 +40,9 @@ def stage_csv(
     """Replace the staging tables from ``track.csv`` and so on, and return them by table name.
 
     Each input is a file, or a folder of files with one header. A wrong header is refused before
-    anything is replaced, and a table without input keeps what it has staged. Records that do not fit
-    the stored types go to quarantine. Repeated keys stay until the tables are checked for a merge.
+    anything is replaced, and a table without input keeps what it has staged. Records that do not
+    fit the stored types go to quarantine. Repeated keys stay until the tables are checked for a
+    merge.
     """
     inputs = {}
     for spec in MERGE_ORDER:

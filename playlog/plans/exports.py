@@ -39,7 +39,7 @@ def import_exports(store: Store, files: DataFrame, formats: Sequence[ExportForma
         plays = (
             history_plays(entries, "format")
             .groupBy(*EXPORTED_PLAYS.key)
-            .agg(F.expr("count(*) as entries"), F.expr("sort_array(collect_set(format)) as formats"))
+            .agg(F.expr("count(*) entries"), F.expr("sort_array(collect_set(format)) formats"))
         )
         run.counts["plays"] = store.table(EXPORTED_PLAYS).replace(plays)
     return store.read(EXPORTED_PLAYS)

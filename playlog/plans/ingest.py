@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def hand_off_new_plays(load: Load, landing: str, since: datetime | None = None) -> int:
-    """Write the new pages' plays above their cursors as the load's hand-off; return their number."""
+    """Write the new pages' plays above their cursors as the hand-off; return their number."""
     pages, handoff = new_pages(load.store, landing, since), load.store.table(NEW_PLAYS)
     if not pages.receipt:
         return 0

@@ -103,10 +103,13 @@ class Load(Run):
             self.set_aside(REJECTED_ITEMS, rejected_items(items))
         return readable_plays(items, "fetched_at")
 
-    def begin_staging(self, handoff: TableSpec | None = None, receipt: Receipt | None = None) -> None:
+    def begin_staging(
+        self, handoff: TableSpec | None = None, receipt: Receipt | None = None
+    ) -> None:
         """Mark the staging tables as being replaced.
 
-        After the merge, the ``receipt`` of the load's input is confirmed and ``handoff`` is cleared.
+        After the merge, the ``receipt`` of the load's input is confirmed and ``handoff`` is
+        cleared.
         """
         name = handoff.name if handoff else None
         self._record("staging", run_time=self.run_time.isoformat(), handoff=name, receipt=receipt)

@@ -70,12 +70,12 @@ def _credits(store: Store, sources: Sources) -> DataFrame:
 
 def _check(store: Store, monthly: DataFrame) -> int:
     """In one read, require a sound key and report the unknown artists; return their number."""
-    incomplete = " or ".join(f"{name} is null" for name in MONTHLY_KEY)
+    faulty = " or ".join(["count > 1", *(f"{name} is null" for name in MONTHLY_KEY)])
     artists = (
         monthly.groupBy(*MONTHLY_KEY)
         .count()
         .groupBy(F.col("artist_id").alias("missing_id"))
-        .agg(F.expr("sum(count) as row_count"), F.expr(f"bool_or(count > 1 or {incomplete}) faulty"))
+        .agg(F.expr("sum(count) as row_count"), F.expr(f"bool_or({faulty}) as faulty"))
     )
     stored = store.read(ARTIST).selectExpr("id as missing_id", "true as stored")
     suspects = artists.join(stored, "missing_id", "left").where("faulty or stored is null")

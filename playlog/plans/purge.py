@@ -81,7 +81,8 @@ def purge_inactive(store: Store, pending_folder: str, cutoff: datetime) -> list[
     pending = union_all(rows.select("listener_id") for rows in waiting)
     tables = [table for table in map(store.table, PERSONAL_TABLES) if table.exists()]
     with Run(store.spark, "purge inactive listeners") as run:
-        inactive = run.keep(inactive_listeners(store.read(PLAYED), pending, cutoff), listeners="true")
+        inactive = inactive_listeners(store.read(PLAYED), pending, cutoff)
+        inactive = run.keep(inactive, listeners="true")
         for table in tables:
             run.counts[f"{table.spec.area}/{table.spec.name}"] = _erase(table, inactive)
     left = [folder for table in tables for folder in table.discard_superseded()]

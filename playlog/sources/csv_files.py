@@ -90,7 +90,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     """The cells of the first record of a CSV file or folder; none if it is missing or empty."""
     if not Files(spark, path).exists(path):
         return []
-    return next(csv.reader(line.value.lstrip("\ufeff") for line in spark.read.text(path).take(1)), [])
+    return next(csv.reader(line.value for line in spark.read.text(path).take(1)), [])
 
 
 def read_records(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:

@@ -34,12 +34,11 @@ class ExportFormat:
     file_pattern: str = r"\AStreaming_History_Audio_[^/]*\.json\z"
 
     def track_of(self, entry: Column) -> Column:
-        """The entry's ``uri``, its track's ``id`` and this ``format``; null unless the entry fits."""
-        uri, start = entry[self.uri_field], len(self.uri_prefix) + 1
-        found = F.struct(
-            uri.alias("uri"), F.substr(uri, F.lit(start)).alias("id"), F.lit(self.name).alias("format")
-        )
-        return F.when(uri.startswith(self.uri_prefix) & (F.length(uri) >= start), found)
+        """The entry's ``uri``, its track's ``id`` and this ``format``; null unless it fits."""
+        uri = entry[self.uri_field]
+        track_id = F.substr(uri, F.lit(len(self.uri_prefix) + 1))
+        found = F.struct(uri.alias("uri"), track_id.alias("id"), F.lit(self.name).alias("format"))
+        return F.when(uri.startswith(self.uri_prefix) & (track_id != ""), found)
 
 
 DEFAULT_FORMATS = (ExportFormat(),)

@@ -32,7 +32,7 @@ Receipt = dict[str, list[str]]
 
 @dataclass(frozen=True)
 class Delivery:
-    """New ``rows``. Without any, the ``receipt`` is empty too, unless old ones came in a new file."""
+    """New ``rows``, and their ``receipt``, which is empty if no file has landed."""
 
     rows: DataFrame
     receipt: Receipt
@@ -57,7 +57,8 @@ def new_files(store: Store, landing: str, spec: TableSpec) -> Delivery:
 def new_pages(store: Store, landing: str, since: datetime | None = None) -> Delivery:
     """The play pages that no earlier load has consumed, however late or often they have landed.
 
-    Those fetched before ``since`` are left for a later run, and so are the files that may hold them.
+    Those fetched before ``since`` are left for a later run, and so are the files that may hold
+    them.
     """
     landed = new_files(store, landing, PLAY_PAGES)
     pages, receipt, consumed = landed.rows, landed.receipt, store.table(CONSUMED_PAGES)

@@ -124,8 +124,8 @@ def page_sizes(play_pages: DataFrame) -> DataFrame:
 def play_items(play_pages: DataFrame) -> DataFrame:
     """Every non-null item as a wide play row, and a row at index -1 for each unreadable page.
 
-    Faulty rows carry a ``reason``, and the first of each page its ``body``, so that one parse serves
-    both :func:`readable_plays` and :func:`rejected_items`.
+    Faulty rows carry a ``reason``, and the first of each page its ``body``, so that one parse
+    serves both :func:`readable_plays` and :func:`rejected_items`.
     """
     complete = all_filled_sql(f"entry.track.{_TRACK_PATHS[name]}" for name in TRACK.required)
     # array_contains is null, not false, for a list that holds a null.
@@ -137,11 +137,12 @@ def play_items(play_pages: DataFrame) -> DataFrame:
              when array_size(entry.track.artists) = 0
                or array_contains(entry.track.artists.id, '') is not false then 'bad_artists'
         end"""
+    first_fault = "array_position(transform(reasons, one -> one is not null), true) - 1"
     checked = (
         _parsed(play_pages, "items", _PLAY_JSON)
         .withColumn("times", F.transform("entries", lambda entry: epoch_ms(entry["played_at"])))
         .selectExpr("*", f"zip_with(entries, times, (entry, millis) -> {reason}) as reasons")
-        .selectExpr("*", "array_position(transform(reasons, r -> isnull(r)), false) - 1 first_fault")
+        .selectExpr("*", f"{first_fault} as first_fault")
     )
     items = _exploded(checked).where("entry is not null or not readable")
     return items.selectExpr(

@@ -129,7 +129,8 @@ class Table:
             reader = self.spark.read.schema(f"{self.spec.ddl}, action string, patch_no int")
             changes = reader.parquet(*patches)
             newest = first_per(changes, key, "patch_no desc").where("action != 'deleted'")
-            return self.spec.conform(rows.join(changes, key, "left_anti")).union(self.spec.conform(newest))
+            unchanged = rows.join(changes, key, "left_anti")
+            return self.spec.conform(unchanged).union(self.spec.conform(newest))
         return rows
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -161,7 +162,7 @@ class Table:
         return self._write(rows, _WRITE_PREFIX, extra)
 
     def write_patch(self, changes: DataFrame, base: Version) -> tuple[list[str], int]:
-        """Like :meth:`write`, for rows with an ``action``: ``deleted``, or any other to set them."""
+        """Like :meth:`write`, for rows with an ``action``: ``deleted``, or another to set them."""
         numbered = changes.withColumn("patch_no", F.lit(len(base.folders)))
         return self._write(numbered, _PATCH_PREFIX, ["action", "patch_no"])
 
@@ -216,8 +217,8 @@ class Table:
     def compact(self) -> int:
         """Rewrite the small writes since the last compaction as one, and return their row count.
 
-        Patches are folded in, which rewrites the whole table.
-        A table with a time key is laid out in time order, so that merges can skip most files.
+        Patches are folded in, which rewrites the whole table. A table with a time key is laid out
+        in time order, so that merges can skip most files.
         """
         base, time_key = self.versions.latest(), self.spec.time_key
         recent = base.folders if any(map(_is_patch, base.folders)) else self.recent_writes()
@@ -276,4 +277,5 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of superseded and failed writes, for a retention job to expire between runs."""
         logs = self._files.matching(f"{self.folder}/*/*/_versions")
-        return [path for log in logs for path in _unused_folders(self._files, log.rsplit("/", 1)[0])]
+        tables = [log.rsplit("/", 1)[0] for log in logs]
+        return [path for table in tables for path in _unused_folders(self._files, table)]

@@ -35,12 +35,11 @@ def pending(store, tmp_path) -> str:
     fill(store, HISTORY_FILES, [(1, 1, "a", None), (2, 5, "b", "[]")])
     fill(store, TRACK, [stored_track("t1")])
     fill(store, TRACK_ARTIST, [("t1", "a1", 0)])
-    return write_tables(
-        tmp_path / "pending", play_pages=[(1, 3, MONDAY, None)], played_raw=[raw_play(1, 4, 0, None)]
-    )
+    pages, handoff = [(1, 3, MONDAY, None)], [raw_play(1, 4, 0, None)]
+    return write_tables(tmp_path / "pending", play_pages=pages, played_raw=handoff)
 
 
-def test_a_stopped_purge_is_finished_and_leaves_no_file_with_the_listener(store, pending, monkeypatch):
+def test_a_stopped_purge_is_finished_and_leaves_no_copy(store, pending, monkeypatch):
     def erase_until_plays(table, listeners, erase=purge._erase):
         if table.spec is PLAYED:
             raise ConnectionError
@@ -61,7 +60,7 @@ def test_a_stopped_purge_is_finished_and_leaves_no_file_with_the_listener(store,
     assert values(store.read(PLAYED), "listener_id") == [2, 2, 3, 4]
 
 
-def test_copies_from_earlier_runs_are_listed_and_a_second_purge_changes_nothing(spark, store, pending):
+def test_older_copies_are_listed_and_a_second_purge_changes_nothing(spark, store, pending):
     earlier = [*store.table(HISTORY_FILES).paths(), *store.table(PLAYED).paths()]
     assert purge_inactive(Store(spark, store.folder), pending, CUTOFF) == earlier
     version = store.table(PLAYED).versions.latest()

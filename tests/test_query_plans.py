@@ -94,7 +94,9 @@ def test_monthly_totals_shuffle_the_plays_twice_and_spread_the_hit_track(spark):
     played = spark.range(0, 60_000, 1, 8).selectExpr(
         "id as listener_id", "timestamp_seconds(id) as played_at", "if(id % 3 = 0, 0, id) track_id"
     )
-    credits = spark.range(60_000).selectExpr("id track_id", "id artist_id", "1 weight", "9 duration_ms")
+    credits = spark.range(60_000).selectExpr(
+        "id as track_id", "id as artist_id", "1 as weight", "9 as duration_ms"
+    )
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, unaided):
         # One for the credits, one for the plays on their way to the join, and one for the sums.

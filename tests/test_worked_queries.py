@@ -73,7 +73,8 @@ def test_artist_role_time(spark, tmp_path):
 def test_artist_discovery(spark, tmp_path):
     plays = [*in_a_row(1, JANUARY - 1, "aaab"), *in_a_row(1, MARCH, "ac"), undated(1, "c")]
     links = [("a", "A", 0), ("a", "guest", 1), ("b", "B", 0), ("c", "C", 0)]
-    data_dir = write_tables(tmp_path, played=[*plays, stored_play(2, MARCH, "a")], track_artist=links)
+    plays.append(stored_play(2, MARCH, "a"))
+    data_dir = write_tables(tmp_path, played=plays, track_artist=links)
     assert tuples(reports.artist_discovery(spark, data_dir)) == [
         (1, 2023, 12, 1, 1, 0, 0),
         (1, 2024, 1, 2, 1, 1, 0),
@@ -98,7 +99,7 @@ def test_monthly_audio_profile(spark, tmp_path):
 
 def test_track_transitions(spark, tmp_path):
     steps = [row for n, to in enumerate("gfedcbg") for row in in_a_row(n, JANUARY, f"aa{to}")]
-    on_the_edge = [stored_play(8, 0, "a"), (8, 1_800_000, None, "g"), stored_play(8, 3_600_001, "a")]
+    on_the_edge = [(8, 0, None, "a"), (8, 1_800_000, None, "g"), (8, 3_600_001, None, "a")]
     found = reports.track_transitions(spark, write_tables(tmp_path, played=steps + on_the_edge))
     assert tuples(found) == [
         ("a", 1, "g", 3, 0.375),
@@ -112,8 +113,8 @@ def test_track_transitions(spark, tmp_path):
 def test_credited_vs_heard_time(spark, tmp_path):
     heard = [(1, "a", 100), (1, "a", 3750), (2, "a", 0), (3, "a", -1), (4, "a", None), (5, "z", 9)]
     entries = [
-        {"ts": instant(1000 * second).isoformat(), "track_uri": f"music:track:{track}", "ms_played": ms}
-        for second, track, ms in heard
+        {"ts": f"2024-01-01T00:00:0{at}Z", "track_uri": f"music:track:{track}", "ms_played": ms}
+        for at, track, ms in heard
     ]
     data_dir = write_tables(
         tmp_path,
