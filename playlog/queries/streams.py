@@ -20,7 +20,7 @@ from playlog.schemas import (
     TRACK,
     TRACK_ARTIST,
 )
-from playlog.sources.lookups import RecordedLookup
+from playlog.sources.lookups import IndexedLookup
 from playlog.streaming import artists, monthly, plays, sessions, trending, uploads
 from playlog.streaming.runner import replay
 
@@ -30,7 +30,7 @@ def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir, *MERGE_ORDER)
     played = store.table(PLAYED)
     before = played.versions.latest().number
-    lookup = RecordedLookup(data_dir)
+    lookup = IndexedLookup(data_dir, store)
     replay(spark, data_dir, PLAY_PAGES, partial(plays.start, store=store, artist_lookup=lookup))
     return played.read_appended(before, played.versions.latest().number)
 

@@ -164,7 +164,8 @@ class Table:
     def write_patch(self, changes: DataFrame, base: Version) -> tuple[list[str], int]:
         """Like :meth:`write`, for rows with an ``action``: ``deleted``, or another to set them."""
         numbered = changes.withColumn("patch_no", F.lit(len(base.folders)))
-        return self._write(numbered, _PATCH_PREFIX, ["action", "patch_no"])
+        prefix = _PATCH_PREFIX if base.folders else _WRITE_PREFIX
+        return self._write(numbered, prefix, ["action", "patch_no"])
 
     def _write(self, rows: DataFrame, prefix: str, extra: Sequence[str]) -> tuple[list[str], int]:
         spec = self.spec
