@@ -7,7 +7,9 @@ Classification", 2014). A maximum does not fade with length, so one insult in a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -22,11 +24,10 @@ _BLAME_STEPS = 60
 class NetworkSettings:
     """The shape of the network, and how it is trained.
 
-    Words are hashed to ``hash_bits``. Only buckets that occur in ``min_texts`` training texts get
+    Words are hashed to 2**32 buckets. Only those that occur in ``min_texts`` training texts get
     an embedding, so the model's size is bounded by the training sample. All others embed as zero.
     """
 
-    hash_bits: int = 32
     min_texts: int = 2
     dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
@@ -39,6 +40,16 @@ class NetworkSettings:
     seed: int = 0
 
 
+def _buckets(tokens: Tokens) -> np.ndarray:
+    return (tokens.vocabulary >> 32).astype(np.uint32)
+
+
+def _rows_of(buckets: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each bucket's place among the sorted known ones, from 1, or 0 if it is unknown."""
+    rows = known.searchsorted(buckets, "right")
+    return rows * (rows > known.searchsorted(buckets))
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits.astype(np.float64)))
 
@@ -50,7 +61,6 @@ class ConvolutionalClassifier:
     Each row of ``filters`` spans the greatest width, with zeros beyond the filter's own.
     """
 
-    hash_bits: int
     buckets: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
@@ -61,12 +71,11 @@ class ConvolutionalClassifier:
     def windows(self, tokens: Tokens) -> list[np.ndarray]:
         """Per text, the embedding rows of every window that touches it, and of an empty one."""
         width = self.filters.shape[1] // self.embeddings.shape[1]
-        hashed = tokens.vocabulary >> 64 - self.hash_bits
-        rows = np.where(np.isin(hashed, self.buckets), np.searchsorted(self.buckets, hashed) + 1, 0)
+        rows = _rows_of(_buckets(tokens), self.buckets)
         padded = tokens.padded(width, width - 1)
         if not len(padded.codes):
             return []
-        sliding = sliding_window_view(np.append(rows, 0)[padded.codes], width)
+        sliding = sliding_window_view(np.append(rows, 0).astype(np.int32)[padded.codes], width)
         offsets = offsets_of(padded.lengths)
         return [sliding[start : end - width + 1] for start, end in zip(offsets, offsets[1:])]
 
@@ -112,41 +121,46 @@ class ConvolutionalClassifier:
         return [self.filters, self.filter_biases, self.output, self.output_bias]
 
 
-def _evidence(texts: np.ndarray, rows: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+def _evidence(positives: list[np.ndarray], holders: np.ndarray, base_rate: float) -> np.ndarray:
     """Two measures of how strongly each word points to label 1, to start the embeddings off.
 
-    From a purely random start, max pooling settles on whichever words happen to stand out, and a
-    few hundred labels are then learned by heart. The first measure is the chance that the word
-    alone makes a text positive, under a noisy-or model. The second is its excess share of positive
-    texts.
+    ``positives`` has the distinct words of each such text. From a purely random start, max pooling
+    settles on whichever words happen to stand out, and a few hundred labels are then learned by
+    heart. The first measure is the chance that the word alone makes a text positive, under a
+    noisy-or model. The second is its excess share of positive texts.
     """
-    holders = np.bincount(rows, minlength=size)
-    positive = labels[texts] == 1
-    texts, rows = texts[positive], rows[positive]
+    rows, size = np.concatenate([np.empty(0, int), *positives]), len(holders)
+    texts = np.repeat(np.arange(len(positives)), list(map(len, positives)))
     blame = np.full(size, 1e-3)
     for _ in range(_BLAME_STEPS):
-        spared = np.bincount(texts, np.log1p(-blame[rows]), len(labels))
+        spared = np.bincount(texts, np.log1p(-blame[rows]))
         explained = 1 - 0.99 * np.exp(spared)
         credit = np.bincount(rows, blame[rows] / explained[texts], size)
         blame = credit / (holders + 1)
     # A text or two are no evidence: any of their rare words could have taken the blame.
     share = (np.bincount(rows, minlength=size) - 1) / (holders + 2)
-    excess = np.maximum(share - labels.sum() / max(len(labels), 1), 0)
+    excess = np.maximum(share - base_rate, 0)
     return np.column_stack([np.maximum(credit - 2, 0) / holders, 2 * excess**2])
 
 
 def _untrained(
-    tokens: Tokens, labels: np.ndarray, settings: NetworkSettings, random: np.random.Generator
+    pieces: Sequence[Tokens],
+    labels: np.ndarray,
+    settings: NetworkSettings,
+    random: np.random.Generator,
 ) -> ConvolutionalClassifier:
-    buckets, of_word = np.unique(tokens.vocabulary >> 64 - settings.hash_bits, return_inverse=True)
-    owners = np.repeat(np.arange(len(labels)), tokens.lengths)
-    pairs, _ = np.unique(owners << 32 | of_word[tokens.codes], return_counts=True)
-    texts, held = pairs >> 32, pairs & 0xFFFFFFFF
-    common = np.bincount(held, minlength=len(buckets)) >= settings.min_texts
-    rows = (common.cumsum() - 1)[held[common[held]]]
-
-    embeddings = random.normal(0, 0.01, (common.sum() + 1, settings.dimensions))
-    embeddings[1:, :2] = _evidence(texts[common[held]], rows, labels, common.sum())
+    held = [
+        np.unique_counts(words).values
+        for piece in pieces
+        for words in np.split(_buckets(piece)[piece.codes], piece.lengths.cumsum())[:-1]
+    ]
+    buckets, holders = np.unique_counts(np.concatenate([np.empty(0, np.uint32), *held]))
+    buckets, holders = (part[holders >= settings.min_texts] for part in (buckets, holders))
+    rows = (_rows_of(words, buckets) for words in compress(held, labels))
+    positives = [own[own > 0] - 1 for own in rows]
+
+    embeddings = random.standard_normal((len(buckets) + 1, settings.dimensions), np.float32) / 100
+    embeddings[1:, :2] = _evidence(positives, holders, len(positives) / max(len(labels), 1))
     embeddings[0] = 0
     widths = np.repeat(settings.widths, settings.filters_per_width)
     filters = random.normal(0, 0.1, (len(widths), widths.max(), settings.dimensions))
@@ -161,25 +175,24 @@ def _untrained(
         random.normal(10 / len(widths), 0.2, len(widths)),
         np.log([odds]),
     ]
-    return ConvolutionalClassifier(
-        settings.hash_bits, buckets[common], *(part.astype(np.float32) for part in weights)
-    )
+    return ConvolutionalClassifier(buckets, *(part.astype(np.float32) for part in weights))
 
 
 def train(
-    tokens: Tokens, labels: np.ndarray, settings: NetworkSettings = NetworkSettings()
+    pieces: Sequence[Tokens], labels: np.ndarray, settings: NetworkSettings = NetworkSettings()
 ) -> ConvolutionalClassifier:
     """Fit all weights by back-propagation: Adam for the filters, plain descent for the embeddings.
 
-    Plain descent moves a word in proportion to its evidence, where Adam would favour rare ones.
-    Without examples of both labels, every text gets the smoothed share of label 1.
+    The texts come in ``pieces``, which keeps the working memory small. Plain descent moves a word
+    in proportion to its evidence, where Adam would favour rare ones. Without examples of both
+    labels, every text gets the smoothed share of label 1.
     """
     random = np.random.default_rng(settings.seed)
-    model = _untrained(tokens, labels, settings, random)
+    model = _untrained(pieces, labels, settings, random)
     if len(np.unique(labels)) < 2:
         model.output[:] = 0
         return model
-    texts, in_use = model.windows(tokens), model.filters != 0
+    texts, in_use = [one for piece in pieces for one in model.windows(piece)], model.filters != 0
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in model.dense_weights()]
     for step in range(1, settings.steps + 1):
         batch = random.integers(len(texts), size=settings.batch_size)

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from playlog.scratch import Scratch
 
-# A Python worker handles about this much text at a time, or one longer text.
-SLICE_BYTES = 4 << 20
+# Python handles about this much text at a time, or one longer text.
+SLICE_BYTES = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

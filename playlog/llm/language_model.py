@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.frames import SLICE_BYTES, workspace
-from playlog.llm.window_counts import Block, CountedCorpus, Tally, Totals
+from playlog.llm.frames import workspace
+from playlog.llm.window_counts import BLOCK_BYTES, Block, CountedCorpus, Tally, Totals
 from playlog.llm.words import Windows, offsets_of, run_offsets
 from playlog.scratch import materialize
 
@@ -152,7 +152,7 @@ def _scores(
 
 
 def score_texts(
-    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = SLICE_BYTES
+    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Learn a model from the rows where ``training`` is true, and score all rows with it.
 

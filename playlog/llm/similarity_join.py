@@ -24,8 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.llm.frames import SLICE_BYTES, keyed, row_key, workspace
-from playlog.llm.window_counts import Block, CountedCorpus, Tally, Totals
+from playlog.llm.frames import keyed, row_key, workspace
+from playlog.llm.window_counts import BLOCK_BYTES, Block, CountedCorpus, Tally, Totals
 from playlog.llm.words import Windows, as_lists, offsets_of, run_offsets
 from playlog.operators.graphs import connected_components
 from playlog.operators.joins import salted_join, skew_join
@@ -298,7 +298,7 @@ def _shingle_sets(
 def near_duplicate_groups(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
-    block_bytes: int = SLICE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``key``, ``n_shingles`` and ``component_id``: the smallest id that it

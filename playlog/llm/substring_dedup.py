@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.frames import SLICE_BYTES, row_key, text_slices, workspace
-from playlog.llm.window_counts import Block, CountedCorpus, Tally, Totals
+from playlog.llm.frames import row_key, text_slices, workspace
+from playlog.llm.window_counts import BLOCK_BYTES, Block, CountedCorpus, Tally, Totals
 from playlog.llm.words import Windows, as_lists, offsets_of, split_words
 from playlog.scratch import materialize
 
@@ -49,7 +49,7 @@ def _merged_spans(block: Block, totals: Iterator[Totals]) -> pa.Table:
     return pa.Table.from_struct_array(block.rows).append_column("spans", spans)
 
 
-def repeated_spans(documents: DataFrame, window: int, block_bytes: int = SLICE_BYTES) -> DataFrame:
+def repeated_spans(documents: DataFrame, window: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The ``key`` and the word ``spans`` of each document that repeats an earlier one's windows."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -85,7 +85,7 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = 50, block_bytes: int = SLICE_BYTES
+    documents: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Drop every word within ``window`` consecutive words that a smaller ``doc_id`` also holds.
 

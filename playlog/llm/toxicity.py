@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.convolution import ConvolutionalClassifier, NetworkSettings, train
-from playlog.llm.frames import map_texts, never_null, row_key, valid_text, without, workspace
+from playlog.llm.frames import (
+    map_texts,
+    never_null,
+    row_key,
+    text_slices,
+    valid_text,
+    without,
+    workspace,
+)
 from playlog.llm.words import Tokens, fold
 from playlog.operators.joins import salted_join
 from playlog.operators.ranking import first_per
@@ -49,6 +57,14 @@ def _draw(labelled: DataFrame, bound: SampleBound) -> list[tuple]:
     return drawn
 
 
+def _tokenised(sample: DataFrame) -> tuple[list[Tokens], np.ndarray]:
+    """The sample's tokens and labels, in the order of their keys."""
+    rows = sample.select("key.*", "text", "toxic").toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    pieces = [Tokens.of(fold(piece["text"])) for piece in text_slices(rows.to_batches())]
+    return pieces, rows["toxic"].to_numpy()
+
+
 def fit_classifier(
     documents: DataFrame,
     labels: DataFrame,
@@ -65,10 +81,7 @@ def fit_classifier(
         clean, toxic = (_draw(labelled.where(F.col("toxic") == label), bound) for label in (0, 1))
     drawn = spark.createDataFrame(clean + toxic, labelled.select("key", "toxic").schema)
     texts = documents.select(row_key(), valid_text()).join(F.broadcast(drawn), "key").distinct()
-    sample = texts.select("key.*", "text", "toxic").toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-    tokens = Tokens.of(fold(sample["text"].combine_chunks()))
-    model = train(tokens, sample["toxic"].to_numpy(), settings)
+    model = train(*_tokenised(texts), settings)
     if clean and toxic:
         model.output_bias += np.log(totals[1] / len(toxic) * len(clean) / totals[0])
     return model

@@ -41,6 +41,7 @@ from playlog.operators.joins import union_all
 from playlog.scratch import Scratch
 from playlog.session import shuffle_partitions
 
+BLOCK_BYTES = 4 << 20
 WINDOWS_PER_BUCKET = 1_000_000
 
 # Nearly all counts fit into a byte. This byte stands for the next of those that do not.

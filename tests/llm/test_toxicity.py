@@ -31,8 +31,8 @@ def tokens(texts):
 
 def test_gradients_equal_finite_differences():
     sample, labels = tokens(["a b c a", "c b", "b a a c", ""]), np.array([1, 0, 1, 0])
-    weights = vars(train(sample, labels, NetworkSettings(steps=3)))
-    precise = {name: part.astype(float) for name, part in list(weights.items())[2:]}
+    weights = vars(train([sample], labels, NetworkSettings(steps=3)))
+    precise = {name: part.astype(float) for name, part in list(weights.items())[1:]}
     model = ConvolutionalClassifier(**weights | precise)
     dense, rows, by_row = model.gradients(model.windows(sample), labels)
     embedded = np.zeros_like(model.embeddings)
@@ -52,7 +52,7 @@ def test_gradients_equal_finite_differences():
 def test_wide_filters_learn_word_order():
     phrases = ["fizz buzz", "buzz fizz"]
     texts = [f"{prose(n, 6, 30)} {phrases[n % 2]} {prose(n + 0.5, 6, 30)}" for n in range(600)]
-    model = train(tokens(texts[:400]), np.arange(400) % 2)
+    model = train([tokens(texts[:400])], np.arange(400) % 2)
     assert np.mean((model.scores(tokens(texts[400:])) > 0.5) == np.arange(200) % 2) > 0.95
 
 
