@@ -12,6 +12,9 @@ the text. So windows travel in arrays:
 
 One 64-bit hash picks the bucket, and an independent one tells windows apart within it. Buckets keep
 their size as the corpus grows, so a window is mistaken for another about once in 10**13 times.
+
+More buckets make the arrays shorter, down to one window a row at a few terabytes. Their length goes
+with the square of ``block_bytes``, so for such a corpus choose blocks as large as memory allows.
 """
 
 from __future__ import annotations
@@ -41,8 +44,9 @@ from playlog.operators.joins import union_all
 from playlog.scratch import Scratch
 from playlog.session import shuffle_partitions
 
+# A task needs about sixty times this much memory. Buckets are sized to need no more.
 BLOCK_BYTES = 4 << 20
-WINDOWS_PER_BUCKET = 1_000_000
+_BLOCK_BYTES_PER_WINDOW = 4
 
 # Nearly all counts fit into a byte. This byte stands for the next of those that do not.
 _ESCAPE = 255
@@ -228,7 +232,7 @@ class CountedCorpus:
         self._blocks = scratch.keep(_token_blocks(texts, block_bytes, lower))
         words = self._blocks.agg(F.sum("words")).first()[0] or 0
         tasks = tally.sweeps * shuffle_partitions(texts.sparkSession)
-        buckets = max(words // WINDOWS_PER_BUCKET, tasks)
+        buckets = max(words * _BLOCK_BYTES_PER_WINDOW // block_bytes, tasks)
         self._answers = union_all(
             scratch.keep(_sweep(self._blocks, tally, width, buckets, sweep))
             for width in tally.widths
