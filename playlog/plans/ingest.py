@@ -17,7 +17,7 @@ from playlog.plans.load import Load, LoadResult, OnMerged, load_state, make_read
 from playlog.plans.monthly import rebuild_monthly
 from playlog.schemas import NEW_PLAYS, PLAYED_RAW, TableSpec
 from playlog.sources.landing import confirm, new_pages
-from playlog.sources.lookups import IndexedLookup
+from playlog.sources.lookups import ARTISTS, IndexedLookup
 from playlog.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -69,9 +69,12 @@ def ingest(
         return finished
     resumed = not store.table(NEW_PLAYS).is_empty()
     with Load(store, "ingest", run_time) as load:
-        if not resumed and not hand_off_new_plays(load, landing, since):
-            return LoadResult(store, counts=load.counts)
         lookup = artist_lookup or IndexedLookup(landing, store)
+        if not resumed:
+            if artist_lookup is None:
+                load.start(lookup.refresh, ARTISTS, load.keep)
+            if not hand_off_new_plays(load, landing, since):
+                return LoadResult(store, counts=load.counts)
         _stage_handoff(load, NEW_PLAYS, lookup)
         return replace(load.merge(on_merged), resumed=resumed)
 

@@ -61,6 +61,10 @@ class IndexedLookup:
     store: Store
 
     def answer(self, calls: DataFrame, subject: Subject, keep: Keep) -> DataFrame:
+        return _newest_answers(calls, self.refresh(subject, keep), subject)
+
+    def refresh(self, subject: Subject, keep: Keep) -> DataFrame:
+        """Take in the files that have landed since the last call, and return all newest entries."""
         landed, key = new_files(self.store, self.folder, subject.pages), subject.id_column
         entries = subject.flatten(landed.rows)
         name = f"newest_{subject.table.name}_answers"
@@ -75,7 +79,7 @@ class IndexedLookup:
                 index.patch(newest.selectExpr("*", "'updated' as action"))
                 index.compact_if_due()
             confirm(self.store, landed.receipt)
-        return _newest_answers(calls, index.read(), subject)
+        return index.read()
 
 
 @dataclass(frozen=True)
