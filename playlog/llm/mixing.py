@@ -142,8 +142,9 @@ def plan_mix(
     """Plan a mix of ``share`` times all words of ``doc_id, source, text``, by ``source, weight``.
 
     No document is taken more than ``epochs`` times. What a source cannot supply is shared out among
-    the others by weight. A source falls short of its target by less than its longest document, and
-    the whole mix never exceeds the budget. Words lie between ASCII white space.
+    the others by weight. A source stops once it is past its target, so it misses that by at most
+    its longest document, and the whole mix never exceeds the budget. Words lie between ASCII white
+    space.
 
     A null or empty text has size 0, and long texts are taken whole or not at all. The null source
     is a source like any other. One without words or without a positive weight gives nothing;
@@ -169,8 +170,11 @@ def plan_mix(
         # All queues are laid end to end, so one running sum serves hot and small sources alike.
         order = ["entry.source", "epoch", "draw", "entry"]
         lined_up = scratch.keep(running_total(shuffled, order, {"end": "words"}, scratch))
-        timed = _with_sources(lined_up, sources.where("target > 0")).selectExpr(
-            "entry", "epoch", "words", "(end - queue_end + supply) / target as finish"
+        timed = (
+            _with_sources(lined_up, sources.where("target > 0"))
+            .withColumn("sent", F.expr("end - queue_end + supply"))
+            .where("sent - words <= target")
+            .selectExpr("entry", "epoch", "words", "sent / target as finish")
         )
         merged = running_total(timed, ["finish", "epoch", "entry"], {"mixed": "words"}, scratch)
         return Mix(entries, sources, materialize(merged.where(F.col("mixed") <= budget)))

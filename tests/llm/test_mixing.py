@@ -33,8 +33,9 @@ def test_the_schedule_equals_a_fair_queue_run_row_by_row(spark):
     targets, sent, timed = water_filled(sizes, shares, 0.9, 2), Counter(), []
     for epoch in (1, 2):
         for row in mix.entries.orderBy(F.xxhash64(F.lit(4), F.lit(epoch), "entry")).collect():
-            sent[source := row.entry.source] += row.words
-            timed.append((sent[source] / targets[source], epoch, row.entry.doc_id, row.words))
+            if sent[source := row.entry.source] <= targets[source]:
+                sent[source] += row.words
+                timed.append((sent[source] / targets[source], epoch, row.entry.doc_id, row.words))
     totals = accumulate(words for *_, words in sorted(timed))
     expected = [(*one[1:3], total) for one, total in zip(sorted(timed), totals)]
     found = bag(mix.schedule, "epoch", "entry.doc_id", "mixed")
