@@ -38,6 +38,7 @@ _MAX_MATCHES = 8
 
 _SETS = """doc_id long, text_hash long, node long, size long, fingerprint binary, matches long,
            unshared long, shingles array<long>"""
+_LINKS = "high long, low long, similarity double"
 
 
 @dataclass(frozen=True)
@@ -136,8 +137,19 @@ def _common(one: np.ndarray, other: np.ndarray) -> int:
     return np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
 
 
-def _tile_links(members: Iterable[_Member], parts: int, whole: int) -> list[tuple[int, int]]:
-    """Each node with the lowest one that it reaches in the tile. Connected pairs are skipped."""
+def _link_similarity(one: _Member, other: _Member, ratio: tuple[int, int]) -> float:
+    """The Jaccard similarity of two sets if they link, and otherwise 0."""
+    if _common(one.prefix, other.prefix) < min(one.matches, other.matches):
+        return 0
+    shared = _common(one.shingles, other.shingles)
+    union = one.size + other.size - shared
+    return shared / union if ratio[1] * shared >= ratio[0] * union else 0
+
+
+def _tile_links(
+    members: Iterable[_Member], ratio: tuple[int, int], spanning: bool
+) -> Iterator[tuple[int, int, float]]:
+    """A tile's links with their similarity. With ``spanning``, connected pairs are skipped."""
     seen, parents = {}, {}
 
     def root(node: int) -> int:
@@ -145,29 +157,28 @@ def _tile_links(members: Iterable[_Member], parts: int, whole: int) -> list[tupl
             parents[node] = node = parents[parents[node]]
         return node
 
-    def is_link(one: _Member, other: _Member) -> bool:
-        if _common(one.prefix, other.prefix) < min(one.matches, other.matches):
-            return False
-        shared = _common(one.shingles, other.shingles)
-        return whole * shared >= parts * (one.size + other.size - shared)
-
     for member in members:
         seen[member.node], parents[member.node] = member._replace(partners=[]), member.node
         for partner in member.partners:
-            low, high = sorted((root(partner), root(member.node)))
-            if low != high and is_link(member, seen[partner]):
-                parents[high] = low
-    return [(node, root(node)) for node in seen if root(node) != node]
+            if spanning and root(partner) == root(member.node):
+                continue
+            if similarity := _link_similarity(member, seen[partner], ratio):
+                parents[root(member.node)] = root(partner)
+                yield member.node, partner, similarity
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The prefix join over distinct ``sets``, which are called nodes here."""
+    """The prefix join over distinct ``sets``, which are called nodes here.
+
+    A ``spanning`` search may leave out a link whose ends it has connected in another way.
+    """
 
     sets: DataFrame
     similarity: Similarity
     tile_shingles: int
     scratch: Scratch
+    spanning: bool
 
     def _postings(self, sets: DataFrame) -> DataFrame:
         """An ``entry`` for each ``shingle`` that can be the first to be shared with a partner."""
@@ -185,7 +196,7 @@ class _Search:
         return F.ceil(F.expr(shingles) / self.tile_shingles)
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """Links that connect whatever the candidates ``high, low, tile`` truly connect.
+        """The links ``high, low, similarity`` among the candidates ``high, low, tile``.
 
         A set travels once to each tile that needs it, not once per candidate.
         """
@@ -195,17 +206,17 @@ class _Search:
             .groupBy("tile", "node")
             .agg(F.collect_list("partner").alias("partners"))
         )
-        ratio = self.similarity.ratio
+        ratio, spanning = self.similarity.ratio, self.spanning
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tiles = groupby(_members(batches), lambda member: member.tile)
-            links = (link for _, members in tiles for link in _tile_links(members, *ratio))
+            links = (link for _, members in tiles for link in _tile_links(members, ratio, spanning))
             for chunk in batched(links, 10_000):
-                yield pa.record_batch(list(zip(*chunk)), names=["node", "root"])
+                yield pa.record_batch(list(zip(*chunk)), names=["high", "low", "similarity"])
 
         tiled = skew_join(needed, self.sets, "node").repartition("tile")
         in_order = tiled.sortWithinPartitions("tile", "node")
-        return self.scratch.keep(in_order.mapInArrow(verify, "node long, root long"))
+        return self.scratch.keep(in_order.mapInArrow(verify, _LINKS))
 
     def links_to_leaders(self) -> DataFrame:
         """Compare each set with the holder of each prefix shingle that has the least of its own."""
@@ -269,8 +280,8 @@ class _Search:
 
     def components(self) -> DataFrame:
         """Each linked ``node`` with the lowest node of its component, its ``root``."""
-        first = connected_components(self.links_to_leaders())
-        more = self.links_across(first)
+        first = connected_components(self.links_to_leaders().drop("similarity"))
+        more = self.links_across(first).drop("similarity")
         return first if more.isEmpty() else connected_components(first.union(more))
 
 
@@ -295,6 +306,47 @@ def _shingle_sets(
         return scratch.keep(corpus.map_blocks(lambda *one: _ordered_sets(*one, similarity), _SETS))
 
 
+def _distinct_sets(
+    rows: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The classes of equal sets that can have a partner, and the one set that stands for each."""
+    parts, whole = similarity.ratio
+    searched = rows.where("matches > 0")
+    firsts = F.min("node").alias("node"), F.min("doc_id").alias("class_id")
+    classes = scratch.keep(searched.groupBy("fingerprint").agg(*firsts))
+    prefix = f"int(size * {whole - parts} div {whole} + matches - unshared) as prefix"
+    sets = searched.join(classes, "node", "left_semi").selectExpr(
+        "node", "size", "matches", "unshared", prefix, "shingles"
+    )
+    return classes, scratch.keep(sets)
+
+
+def near_duplicate_pairs(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_bytes: int = BLOCK_BYTES,
+    tile_shingles: int = TILE_SHINGLES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link as ``class_id, other_class_id, similarity``, and each ``doc_id, class_id``.
+
+    Documents with one and the same set, unless it is empty, form a class named by their smallest
+    id. All else is as in :func:`near_duplicate_groups`, which is far cheaper for large groups.
+    """
+    with workspace(documents.sparkSession) as scratch:
+        rows = _shingle_sets(documents, similarity, scratch, block_bytes)
+        classes, sets = _distinct_sets(rows, similarity, scratch)
+        search = _Search(sets, similarity, tile_shingles, scratch, spanning=False)
+        links = search.links_across(sets.selectExpr("node", "node as root"))
+        for end in ("high", "low"):
+            links = skew_join(links, classes.selectExpr(f"node {end}", f"class_id {end}_id"), end)
+        pairs = links.selectExpr("array_sort(array(high_id, low_id)) as ids", "similarity")
+        members = salted_join(rows, classes.drop("node"), "fingerprint", "left", spread_by="node")
+        return (
+            materialize(pairs.selectExpr("ids[0] class_id", "ids[1] other_class_id", "similarity")),
+            materialize(members.selectExpr("doc_id", "coalesce(class_id, doc_id) as class_id")),
+        )
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
@@ -312,18 +364,10 @@ def near_duplicate_groups(
     names a component only if it has no other. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    parts, whole = similarity.ratio
     with workspace(documents.sparkSession) as scratch:
         rows = _shingle_sets(documents, similarity, scratch, block_bytes)
-        searched = rows.where("matches > 0")
-        classes = scratch.keep(searched.groupBy("fingerprint").agg(F.min("node").alias("node")))
-        prefix = f"int(size * {whole - parts} div {whole} + matches - unshared) as prefix"
-        sets = scratch.keep(
-            searched.join(classes, "node", "left_semi").selectExpr(
-                "node", "size", "matches", "unshared", prefix, "shingles"
-            )
-        )
-        components = _Search(sets, similarity, tile_shingles, scratch).components()
+        classes, sets = _distinct_sets(rows, similarity, scratch)
+        components = _Search(sets, similarity, tile_shingles, scratch, spanning=True).components()
         roots = classes.join(components, "node", "left").selectExpr(
             "fingerprint", "coalesce(root, node) as root"
         )

@@ -12,17 +12,20 @@ from playlog.llm.similarity_join import (
     cheapest_matches,
     drop_near_duplicates,
     near_duplicate_groups,
+    near_duplicate_pairs,
 )
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, lower_words, prose, sample_rows
 
 COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
-def brute_force(rows, width, threshold):
-    def shingles(words):
-        return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
+def shingles(text, width):
+    words = lower_words(text)
+    return frozenset(zip(*(words[shift:] for shift in range(min(width, len(words))))))
+
 
-    sets, least = [shingles(lower_words(text)) for _, text in rows], Fraction(str(threshold))
+def brute_force(rows, width, threshold):
+    sets, least = [shingles(text, width) for _, text in rows], Fraction(str(threshold))
     groups = [{index} for index in range(len(rows))]
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         if not first.isdisjoint(second) and len(first & second) >= least * len(first | second):
@@ -55,6 +58,27 @@ def test_drifting_copies_in_small_blocks_and_tiles_equal_brute_force(spark, widt
     assert bag(groups, *COLUMNS) == brute_force(rows, width, threshold)
 
 
+def test_pairs_are_all_links_between_different_sets(spark):
+    rows, first = sorted(drifting_copies(7, 300)), {}
+    classes = [(doc_id, first.setdefault(shingles(text, 3), doc_id)) for doc_id, text in rows]
+    expected = Counter(
+        (first[one], first[other], len(one & other) / len(one | other))
+        for one, other in combinations(first, 2)
+        if 4 * len(one & other) >= 3 * len(one | other)
+    )
+    table = documents(spark, [*rows, (-1, None), (-2, "")])
+    pairs, members = near_duplicate_pairs(table, Similarity(3, 0.75), tile_shingles=300)
+    assert bag(pairs, "*") == expected
+    assert bag(members, "*") == Counter([*classes, (-1, -1), (-2, -2)])
+
+
+def test_a_third_of_all_rows_may_be_near_copies_of_one_text(spark):
+    """Pairing up these 20,000 would take 200 million comparisons."""
+    text = f"concat(if(id % 3 = 0, '{prose(1, 30)} ', ''), id) as text"
+    groups = near_duplicate_groups(spark.range(60_000).selectExpr("id as doc_id", text))
+    assert groups.where("component_id = if(doc_id % 3 = 0, 0, doc_id)").count() == 60_000
+
+
 def test_odd_rows_equal_brute_force(spark):
     groups = near_duplicate_groups(documents(spark, ODD_DOCUMENTS))
     assert bag(groups, *COLUMNS) == brute_force(ODD_DOCUMENTS, 5, 0.8)
