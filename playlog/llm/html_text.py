@@ -278,6 +278,18 @@ def _content_region(
     return [*articles, *(one for one in around if titles_in(one) or one.tag == "main"), best][0]
 
 
+def _unboxed(lines: list[_Line], content: np.ndarray, body: _Element) -> range:
+    """Where no element sets the article apart: the span of content and prose right in the body."""
+    loose = [
+        index
+        for index, line in enumerate(lines)
+        if line.block is body
+        or line.block.parent is body and (content[index] or line.block.tag in _PROSE)
+    ]
+    ends = loose if content[loose].any() else [*loose, *np.flatnonzero(content)]
+    return range(min(ends), max(ends) + 1)
+
+
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The blocks of one page's article, joined by line breaks."""
     reader = _LineReader()
@@ -292,10 +304,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     content = sizes * upper_cluster(smooth(ratios, sigma))
     content = content if content.any() else sizes
     region = _content_region(lines, elements, content, is_title & (sizes > 0))
-    chosen = range(region.first, region.end)
-    if not region.parent:
-        # No element sets the article apart, so it consists of content lines and plain prose.
-        chosen = [index for index in chosen if content[index] or lines[index].block.tag in _PROSE]
+    chosen = range(region.first, region.end) if region.parent else _unboxed(lines, content, region)
     return "\n".join(lines[index].text for index in chosen if sizes[index])
 
 

@@ -26,6 +26,7 @@ LAYOUTS = {
         <main><article>{ARTICLE}</article><aside>{prose(3, 200)}</aside></main>
         <form><p>Sign up<input></form><footer>Legal</footer>""",
     "nameless comments": f"<div><div>{ARTICLE}</div><div><h3>Your views</h3>{CHATTER}</div></div>",
+    "right in the body": f"<div><p>{prose(3, 40)}</div><ul>{MENU}</ul>{ARTICLE}{CHATTER}",
     "long notice": f"<div>{prose(3, 900)}</div><article>{ARTICLE}</article><p>{prose(4, 900)}",
     "links inside": f"<div>{ARTICLE}<p><a href=1>Previous</a> | <a href=2>Following</a></div>",
     "sections": """<div><div class="post-header"><h1>{}</h1></div><section><p>{}<p>{}</section>
