@@ -301,8 +301,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
         return ""
     # Lengths of paragraphs span orders of magnitude, so ratios are compared on a log scale.
     ratios = np.log1p(sizes / np.maximum([line.tags for line in lines], 1))
-    content = sizes * upper_cluster(smooth(ratios, sigma))
-    content = content if content.any() else sizes
+    # Smoothing lifts a short line between long ones, but must not sink a long one.
+    content = sizes * upper_cluster(np.maximum(smooth(ratios, sigma), ratios))
     region = _content_region(lines, elements, content, is_title & (sizes > 0))
     chosen = range(region.first, region.end) if region.parent else _unboxed(lines, content, region)
     return "\n".join(lines[index].text for index in chosen if sizes[index])
