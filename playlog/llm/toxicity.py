@@ -1,11 +1,13 @@
 """Finding toxic documents with a convolutional classifier and a threshold for each language.
 
-The network is fitted on a bounded sample of the labelled documents. Scoring covers every word of
-every document, and the thresholds are calibrated on all labelled ones.
+One task fits the network on a bounded sample of the labelled documents. Scoring covers every word
+of every document, and the thresholds are calibrated on all labelled ones.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,21 +59,10 @@ def _draw(labelled: DataFrame, bound: SampleBound) -> list[tuple]:
     return drawn
 
 
-def _tokenised(sample: DataFrame) -> tuple[list[Tokens], np.ndarray]:
-    """The sample's tokens and labels, in the order of their keys."""
-    rows = sample.select("key.*", "text", "toxic").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-    pieces = [Tokens.of(fold(piece["text"])) for piece in text_slices(rows.to_batches())]
-    return pieces, rows["toxic"].to_numpy()
-
-
-def fit_classifier(
-    documents: DataFrame,
-    labels: DataFrame,
-    bound: SampleBound = SampleBound(),
-    settings: NetworkSettings = NetworkSettings(),
-) -> ConvolutionalClassifier:
-    """Train on a sample of each label, and shift the odds back to those of all labelled rows."""
+def draw_sample(
+    documents: DataFrame, labels: DataFrame, bound: SampleBound
+) -> tuple[DataFrame, float]:
+    """A sample of ``key, text, toxic``, and by how much it understates the log odds of toxicity."""
     spark = documents.sparkSession
     sizes = documents.select(row_key(), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
     with workspace(spark) as scratch:
@@ -81,9 +72,31 @@ def fit_classifier(
         clean, toxic = (_draw(labelled.where(F.col("toxic") == label), bound) for label in (0, 1))
     drawn = spark.createDataFrame(clean + toxic, labelled.select("key", "toxic").schema)
     texts = documents.select(row_key(), valid_text()).join(F.broadcast(drawn), "key").distinct()
-    model = train(*_tokenised(texts), settings)
-    if clean and toxic:
-        model.output_bias += np.log(totals[1] / len(toxic) * len(clean) / totals[0])
+    return texts, np.log(totals[1] / len(toxic) * len(clean) / totals[0]) if clean and toxic else 0
+
+
+def fit_classifier(
+    documents: DataFrame,
+    labels: DataFrame,
+    bound: SampleBound = SampleBound(),
+    settings: NetworkSettings = NetworkSettings(),
+) -> ConvolutionalClassifier:
+    """Train on a sample of each label, and shift the odds back to those of all labelled rows."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, marks = [], []
+        for piece in text_slices(batches):
+            pieces.append(Tokens.of(fold(piece["text"])))
+            marks += piece["toxic"].to_pylist()
+        weights = vars(train(pieces, np.array(marks, int), settings))
+        yield pa.record_batch({"weights": [pickle.dumps(weights)]})
+
+    sample, understated = draw_sample(documents, labels, bound)
+    fitted = sample.repartition(1).sortWithinPartitions("key").mapInArrow(fit, "weights binary")
+    if not (rows := fitted.collect()):
+        return train([], np.empty(0, int), settings)
+    model = ConvolutionalClassifier(**pickle.loads(rows[0].weights))
+    model.output_bias += understated
     return model
 
 

@@ -7,10 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlog.llm import toxicity
 from playlog.llm.convolution import ConvolutionalClassifier, NetworkSettings, train
 from playlog.llm.queries import toxicity_scores
-from playlog.llm.toxicity import SampleBound, calibrate_thresholds, classify_toxicity, drop_toxic
+from playlog.llm.toxicity import (
+    SampleBound,
+    calibrate_thresholds,
+    classify_toxicity,
+    draw_sample,
+    drop_toxic,
+)
 from playlog.llm.words import Tokens
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, sample_rows
 
@@ -71,18 +76,12 @@ def test_odd_rows_are_scored_and_an_insult_at_the_end_of_a_long_text_is_found(sp
     assert bag(kept, "doc_id", "text", "lang") == Counter(clean + odd)
 
 
-def test_the_training_sample_stays_within_its_bound(spark, monkeypatch):
-    samples = []
-
-    def recording(sample, labels, settings):
-        samples.append(Counter(labels.tolist()))
-        return train(sample, labels, NetworkSettings(steps=1))
-
-    monkeypatch.setattr(toxicity, "train", recording)
-    tables = documents(spark, EXAMPLES, SPOKEN), documents(spark, MARKS, LABELS)
-    toxicity.fit_classifier(*tables, SampleBound(documents=30))
-    toxicity.fit_classifier(*tables, SampleBound(text_bytes=200))
-    assert samples == [{0: 30, 1: 30}, {0: 1, 1: 1}]
+@pytest.mark.parametrize(("bound", "size"), [({"documents": 30}, 30), ({"text_bytes": 200}, 1)])
+def test_the_training_sample_stays_within_its_bound(spark, bound, size):
+    tables = documents(spark, EXAMPLES * 2, SPOKEN), documents(spark, MARKS, LABELS)
+    sample, understated = draw_sample(*tables, SampleBound(**bound))
+    assert bag(sample, "toxic") == {(0,): size, (1,): size}
+    assert understated == pytest.approx(np.log(1 / 3))
 
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
