@@ -5,8 +5,8 @@ A token's probability mixes a uniform estimate with the maximum-likelihood estim
 The weights depend on a bucket: the longest context seen in training, and the octave of its count.
 
 To learn them, each training document in turn is deleted from the counts and predicted from the
-rest. Spark counts these held-out tokens by bucket and by their estimates, rounded to half an
-octave, and expectation-maximisation runs on that table. Its size depends on the grid, not on the
+rest. Spark counts these held-out tokens by bucket and by their estimates, rounded to a power
+of two, and expectation-maximisation runs on that table. Its size depends on the grid, not on the
 corpus. The n-gram counts themselves are never pruned, collected or broadcast.
 """
 
@@ -27,9 +27,8 @@ from playlog.scratch import materialize
 
 MAX_ORDER = 4
 
+# Counts and estimates span so many octaves. For an estimate, the last one stands for zero.
 _OCTAVES = 64
-# An estimate is rounded to one of so many half octaves below 1. The last stands for zero.
-_GRID = 128
 _SETTLED_NATS_PER_TOKEN = 1e-7
 
 _SCORES = """doc_id long, training boolean, n_tokens long, n_known long,
@@ -90,8 +89,8 @@ def _held_out_cells(block: Block, totals: Iterator[Totals], size: TrainingSize)
     remaining = size.tokens - np.repeat(lengths, lengths)
     cells, estimates = _estimates(counts, lengths, size.documents - 1, remaining)
     for estimate in estimates:
-        steps = -2 * np.log2(np.maximum(estimate, 2 ** ((1 - _GRID) / 2)))
-        cells = cells * _GRID + np.rint(steps).astype(np.int64)
+        steps = -np.log2(np.maximum(estimate, 2.0 ** (1 - _OCTAVES)))
+        cells = cells * _OCTAVES + np.rint(steps).astype(np.int64)
     cells, tokens = np.unique(cells, return_counts=True)
     return pa.table({"cell": cells, "tokens": tokens})
 
@@ -125,8 +124,8 @@ def _learn_weights(corpus: CountedCorpus, size: TrainingSize, order: int) -> np.
     cells, tokens = (column.to_numpy() for column in counted.toArrow().sort_by("cell").columns)
     estimates = np.full((order + 1, len(cells)), size.uniform)
     for component in range(order, 0, -1):
-        cells, steps = np.divmod(cells, _GRID)
-        estimates[component] = np.where(steps == _GRID - 1, 0, 2 ** (-steps / 2))
+        cells, steps = np.divmod(cells, _OCTAVES)
+        estimates[component] = np.where(steps == _OCTAVES - 1, 0, 2.0**-steps)
     return fit_weights(cells, estimates, tokens)
 
 
