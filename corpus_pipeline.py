@@ -18,7 +18,7 @@ from playlog.llm.queries import SHARDS, read_table, training_mix
 from playlog.llm.sharding import assign_shards, write_shards
 from playlog.llm.similarity_join import drop_near_duplicates
 from playlog.llm.toxicity import drop_toxic
-from playlog.scratch import materialize
+from playlog.scratch import Keep, materialize
 from playlog.session import build_session
 
 
@@ -56,13 +56,18 @@ STAGES = [
 ]
 
 
+def _apply(spark: SparkSession, sf_dir: str, stages: list, keep: Keep) -> DataFrame:
+    """The written result of some first stages. A stage's input is released once it has run."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    with workspace(spark) as scratch:
+        return keep(stage(spark, _apply(spark, sf_dir, earlier, scratch.keep), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    with workspace(spark) as scratch:
-        for _, stage in STAGES[:-1]:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(STAGES[-1][1](spark, docs, sf_dir))
+    return _apply(spark, sf_dir, STAGES, materialize)
 
 
 def main() -> None:
