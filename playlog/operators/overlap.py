@@ -9,6 +9,9 @@ their whole overlap, and only the few pairs whose bound is high enough are count
 This is prefix and positional filtering, after Xiao, Wang, Lin and Yu, "Efficient Similarity Joins
 for Near Duplicate Detection", 2008. Members are ordered only by tiers of similar frequency, so
 that no set, however large, has to be sorted or collected in one place.
+
+A search for the best partners has only low thresholds to prune by. It therefore counts the pairs of
+ordinary members outright, and prunes only the common ones.
 """
 
 from __future__ import annotations

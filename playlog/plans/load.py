@@ -168,8 +168,6 @@ class Load(Run):
         if notes["handoff"]:
             store.table(HANDOFFS[notes["handoff"]]).clear()
         self._record("merged", handoff=None, receipt=None)
-        for merge in merges:
-            merge.table.compact_if_due()
         return LoadResult(store, merges, self.counts)
 
     def _look_up_and_stage(self, tracks: DataFrame, lookup: Lookup, per: Sequence[str]) -> None:

@@ -75,6 +75,7 @@ class Merge:
     def publish(self) -> Merge:
         if self.changed_folders or self.base.number == 0:
             self.table.versions.add(self.base, [*self.base.folders, *self.changed_folders])
+            self.table.compact_if_due()
         return self
 
     def rows_before(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from playlog.plans.publish import PLAY_FACTS, TOP_ARTISTS
 from playlog.plans.quarantine import REJECTED_ENTRIES, REJECTED_FILES, REJECTED_ITEMS
 from playlog.plans.run import Run
 from playlog.schemas import HISTORY_FILES, NEW_PLAYS, PLAY_PAGES, PLAYED, PLAYED_RAW
-from playlog.sources.inputs import read_inputs
+from playlog.sources.inputs import read_input
 from playlog.sources.store import Store, Table
 from playlog.streaming.monthly import LIVE_MONTHLY
 from playlog.streaming.sessions import LIVE_SESSIONS
@@ -71,12 +72,14 @@ def _erase(table: Table, listeners: DataFrame) -> int:
 def purge_inactive(store: Store, pending_folder: str, cutoff: datetime) -> list[str]:
     """Remove the inactive listeners' rows from every table that has them by ``listener_id``.
 
-    ``pending_folder`` holds the play pages and the hand-off that still wait for their load. Earlier
+    ``pending_folder`` holds the play pages and any hand-off that still wait for their load. Earlier
     copies of the rows are deleted if this run wrote them. The folders of other runs are returned,
     and the erasure is complete only once they have been deleted too. Adopted files are not touched.
     """
     make_ready(store)
-    waiting = read_inputs(store.spark, pending_folder, PLAY_PAGES, PLAYED_RAW)
+    waiting = [read_input(store.spark, pending_folder, PLAY_PAGES)]
+    with suppress(FileNotFoundError):
+        waiting.append(read_input(store.spark, pending_folder, PLAYED_RAW))
     waiting += map(store.read, (NEW_PLAYS, PLAYED_RAW))
     pending = union_all(rows.select("listener_id") for rows in waiting)
     tables = [table for table in map(store.table, PERSONAL_TABLES) if table.exists()]

@@ -57,8 +57,7 @@ def count_pages(store: Store, play_pages: DataFrame, batch_no: int) -> None:
         if fresh.inserted and not has_batch(counts, batch_no):
             counts.append(_window_counts(fresh.changed_rows()), batch_no=batch_no)
     fresh.publish()
-    for table in (counts, fresh.table):
-        table.compact_if_due()
+    counts.compact_if_due()
 
 
 def start(play_pages: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

@@ -47,7 +47,6 @@ def import_files(
         dated = plays.selectExpr("*", "timestamp_millis(unix_timestamp) as played_at")
         merge = prepare_merge(store.table(UPLOADED_PLAYS), dated, run_time).publish()
         run.counts["inserted"] = merge.inserted
-    merge.table.compact_if_due()
 
 
 def start(

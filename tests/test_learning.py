@@ -9,9 +9,16 @@ from math import log
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 
 from playlog.learning.embeddings import learn_embeddings
-from playlog.learning.genres import GENRE_WEIGHTS, artist_sounds, learn_genres, predict_genres
+from playlog.learning.genres import (
+    GENRE_WEIGHTS,
+    artist_sounds,
+    fit_genres,
+    learn_genres,
+    predict_genres,
+)
 from playlog.learning.recommend import ARTIST_NEIGHBOURS, recommend
 from playlog.learning.scores import latest_scores
 from playlog.learning.skips import SKIP_EFFECTS, learn_skips
@@ -134,6 +141,21 @@ def test_a_held_out_genre_is_never_predicted(store):
     assert tuples(learn_genres(store)) == [("held out", "secret", "pop"), ("untagged", None, "pop")]
 
 
+def test_a_genre_fit_that_reaches_its_limit_says_so(spark, caplog):
+    measures = [f"double(id) as {name}" for name in SOUND_MEASURES]
+    training = spark.range(30).selectExpr("string(id div 10) as known_genre", *measures)
+    fit_genres(training, max_iterations=1)
+    assert "has not converged" in caplog.text
+
+
+def test_clusters_that_stay_empty_are_an_error(store, monkeypatch):
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [3, 0])
+    tracks = [{"track_id": str(n), **dict.fromkeys(SOUND_MEASURES, n / 3)} for n in range(3)]
+    fill(store, AUDIO_FEATURES, tracks)
+    with pytest.raises(RuntimeError, match="clusters empty"):
+        learn_clusters(store, clusters=2)
+
+
 def test_sound_clusters_are_tight_and_can_take_new_tracks(store, large_dir):
     _, clusters, distances = map(np.array, zip(*tuples(learn_clusters(store))))
     measured = tuples(run_sql(large_dir, "FROM audio_features"), "track_id", *SOUND_MEASURES)
