@@ -37,7 +37,7 @@ TILE_SHINGLES = 200_000
 _MAX_MATCHES = 8
 
 _SETS = """doc_id long, text_hash long, node long, size long, fingerprint binary, matches long,
-           unshared long, shingles array<long>"""
+           unshared long, rarity double, shingles array<long>"""
 _LINKS = "high long, low long, similarity double"
 
 
@@ -75,6 +75,7 @@ def _ordered_sets(block: Block, totals: Iterator[Totals], similarity: Similarity
     """Each text's set. Its shingles are listed, rarest first, only if it can have a partner.
 
     The ``unshared`` ones, which no other text holds, come before all others and are only counted.
+    Among near copies, the least edited one has the lowest ``rarity``.
     """
     (counts,) = totals
     hashes = np.empty(len(counts.by_rank), np.int64)
@@ -104,6 +105,7 @@ def _ordered_sets(block: Block, totals: Iterator[Totals], similarity: Similarity
             "fingerprint": [xxhash.xxh3_128_digest(shingles[span]) for span in spans],
             "matches": matches,
             "unshared": unshared,
+            "rarity": np.bincount(owners, 1 / frequencies, len(sizes)) / np.maximum(sizes, 1),
             "shingles": as_lists(
                 np.concatenate(listed), offsets_of((sizes - unshared) * (matches > 0))
             ),
@@ -219,10 +221,10 @@ class _Search:
         return self.scratch.keep(in_order.mapInArrow(verify, _LINKS))
 
     def links_to_leaders(self) -> DataFrame:
-        """Compare each set with the holder of each prefix shingle that has the least of its own."""
+        """Compare each set with the *leader* of each prefix shingle: its least rare holder."""
         postings = self._postings(self.sets)
         leaders = postings.groupBy("shingle").agg(
-            F.expr("min_by(entry, (unshared / size, node)) as other"),
+            F.expr("min_by(entry, (rarity, node)) as other"),
             self._parts("sum(size)").alias("parts"),
             F.count("*").alias("holders"),
         )
@@ -316,7 +318,7 @@ def _distinct_sets(
     classes = scratch.keep(searched.groupBy("fingerprint").agg(*firsts))
     prefix = f"int(size * {whole - parts} div {whole} + matches - unshared) as prefix"
     sets = searched.join(classes, "node", "left_semi").selectExpr(
-        "node", "size", "matches", "unshared", prefix, "shingles"
+        "node", "size", "matches", "unshared", "rarity", prefix, "shingles"
     )
     return classes, scratch.keep(sets)
 
