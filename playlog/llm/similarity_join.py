@@ -34,6 +34,8 @@ from playlog.scratch import Scratch, materialize
 # The holders of a prefix shingle meet in tiles of about this many shingles a side.
 TILE_SHINGLES = 200_000
 
+# A leader is alone on its side of a tile, so it is cheap to copy for every few followers.
+_FOLLOWERS = 32
 _MAX_MATCHES = 8
 
 _SETS = """doc_id long, text_hash long, node long, size long, fingerprint binary, matches long,
@@ -225,7 +227,7 @@ class _Search:
         postings = self._postings(self.sets)
         leaders = postings.groupBy("shingle").agg(
             F.expr("min_by(entry, (rarity, node)) as other"),
-            self._parts("sum(size)").alias("parts"),
+            F.greatest(self._parts("sum(size)"), F.ceil(F.count("*") / _FOLLOWERS)).alias("parts"),
             F.count("*").alias("holders"),
         )
         entries = postings.select("shingle", "entry")
