@@ -91,6 +91,13 @@ def test_odd_rows_equal_brute_force(spark):
     assert bag(found, *COLUMNS) == brute_force(ODD_DOCUMENTS, items)
 
 
+def test_bytes_that_are_no_utf8_separate_words_like_punctuation(spark):
+    # Deliberately corrupted text, made up for this test.
+    broken = spark.sql("select 1 as doc_id, concat('one two', string(x'ff'), 'three four') as text")
+    items = documents(spark, [(9, "one two three four")], ITEMS)
+    assert bag(find_contamination(broken, items), *COLUMNS) == Counter([(1, 9, 1)])
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1, 10))]
     assert find_contamination(documents(spark, []), documents(spark, some, ITEMS)).count() == 0

@@ -46,3 +46,10 @@ def test_padding_marks_the_edges_of_each_text():
 def test_folding_drops_case_and_punctuation():
     folded = fold(pa.array(["“Ça va?” Oui—TRÈS_bien/42!!", None]))
     assert split_words(folded).to_pylist() == [["ça", "va", "oui", "très", "bien", "42"], []]
+
+
+def test_words_are_told_apart_by_their_bytes_even_if_these_are_no_utf8():
+    # Deliberately corrupted text, made up for this test.
+    broken = pa.array([b"caf\xe9 \xff caf\xe9"]).view(pa.string())
+    first, second, third = Tokens.of(broken).hashes()
+    assert first == third != second
