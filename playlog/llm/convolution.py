@@ -3,6 +3,9 @@
 Hashed words are embedded, filters of several widths slide over them, and each filter's maximum over
 the whole text feeds a logistic unit (Kim, "Convolutional Neural Networks for Sentence
 Classification", 2014). A maximum does not fade with length, so one insult in a book is still seen.
+
+A word's vector joins the embeddings of its *forms*: the word itself and a few stems, which are its
+first letters. An inflection that no training text holds thus resembles those that some do.
 """
 
 from __future__ import annotations
@@ -12,9 +15,11 @@ from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from playlog.llm.words import Tokens, offsets_of
+from playlog.llm.words import Tokens, fold, offsets_of, word_hashes
 
 _WINDOWS_AT_ONCE = 8192
 _BLAME_STEPS = 60
@@ -24,12 +29,13 @@ _BLAME_STEPS = 60
 class NetworkSettings:
     """The shape of the network, and how it is trained.
 
-    Words are hashed to 2**32 buckets. Only those that occur in ``min_texts`` training texts get
+    Forms are hashed to 2**32 buckets. Only those that occur in ``min_texts`` training texts get
     an embedding, so the model's size is bounded by the training sample. All others embed as zero.
     """
 
+    stem_letters: tuple[int, ...] = (5,)
     min_texts: int = 2
-    dimensions: int = 16
+    dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 16
     steps: int = 600
@@ -40,8 +46,26 @@ class NetworkSettings:
     seed: int = 0
 
 
-def _buckets(tokens: Tokens) -> np.ndarray:
-    return (tokens.vocabulary >> 32).astype(np.uint32)
+@dataclass(frozen=True)
+class HashedTexts:
+    """Texts without case and punctuation, and the ``buckets`` of each distinct word's forms."""
+
+    tokens: Tokens
+    buckets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, stem_letters: Sequence[int]) -> HashedTexts:
+        tokens, words = Tokens.spelled(fold(texts))
+        stems = [word_hashes(pc.utf8_slice_codeunits(words, 0, end)) for end in stem_letters]
+        hashes = np.column_stack([tokens.vocabulary, *stems])
+        # The shift keeps a short word apart from the stem that is spelled like it.
+        shifts = np.arange(hashes.shape[1], dtype=np.uint32)
+        return cls(tokens, (hashes >> 32).astype(np.uint32) + shifts)
+
+    def held_buckets(self) -> list[np.ndarray]:
+        """The distinct buckets of each text."""
+        texts = np.split(self.tokens.codes, self.tokens.lengths.cumsum())[:-1]
+        return [np.unique_counts(self.buckets[codes]).values for codes in texts]
 
 
 def _rows_of(buckets: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -61,6 +85,7 @@ class ConvolutionalClassifier:
     Each row of ``filters`` spans the greatest width, with zeros beyond the filter's own.
     """
 
+    stem_letters: tuple[int, ...]
     buckets: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
@@ -68,14 +93,16 @@ class ConvolutionalClassifier:
     output: np.ndarray
     output_bias: np.ndarray
 
-    def windows(self, tokens: Tokens) -> list[np.ndarray]:
+    def windows(self, texts: HashedTexts) -> list[np.ndarray]:
         """Per text, the embedding rows of every window that touches it, and of an empty one."""
-        width = self.filters.shape[1] // self.embeddings.shape[1]
-        rows = _rows_of(_buckets(tokens), self.buckets)
-        padded = tokens.padded(width, width - 1)
+        forms = texts.buckets.shape[1]
+        width = self.filters.shape[1] // self.embeddings.shape[1] // forms
+        rows = np.pad(_rows_of(texts.buckets, self.buckets).astype(np.int32), [(0, 1), (0, 0)])
+        padded = texts.tokens.padded(width, width - 1)
         if not len(padded.codes):
             return []
-        sliding = sliding_window_view(np.append(rows, 0).astype(np.int32)[padded.codes], width)
+        in_order = rows.take(padded.codes, axis=0).ravel()
+        sliding = sliding_window_view(in_order, width * forms)[::forms]
         offsets = offsets_of(padded.lengths)
         return [sliding[start : end - width + 1] for start, end in zip(offsets, offsets[1:])]
 
@@ -97,9 +124,9 @@ class ConvolutionalClassifier:
         scores = _sigmoid((pooled * self.output).sum(axis=1) + self.output_bias)
         return strongest, inputs, pooled, scores
 
-    def scores(self, tokens: Tokens) -> np.ndarray:
+    def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability of label 1."""
-        return self._forward(self.windows(tokens))[-1]
+        return self._forward(self.windows(HashedTexts.of(texts, self.stem_letters)))[-1]
 
     def gradients(
         self, texts: list[np.ndarray], labels: np.ndarray
@@ -144,16 +171,12 @@ def _evidence(positives: list[np.ndarray], holders: np.ndarray, base_rate: float
 
 
 def _untrained(
-    pieces: Sequence[Tokens],
+    pieces: Sequence[HashedTexts],
     labels: np.ndarray,
     settings: NetworkSettings,
     random: np.random.Generator,
 ) -> ConvolutionalClassifier:
-    held = [
-        np.unique_counts(words).values
-        for piece in pieces
-        for words in np.split(_buckets(piece)[piece.codes], piece.lengths.cumsum())[:-1]
-    ]
+    held = [buckets for piece in pieces for buckets in piece.held_buckets()]
     buckets, holders = np.unique_counts(np.concatenate([np.empty(0, np.uint32), *held]))
     buckets, holders = (part[holders >= settings.min_texts] for part in (buckets, holders))
     rows = (_rows_of(words, buckets) for words in compress(held, labels))
@@ -163,9 +186,10 @@ def _untrained(
     embeddings[1:, :2] = _evidence(positives, holders, len(positives) / max(len(labels), 1))
     embeddings[0] = 0
     widths = np.repeat(settings.widths, settings.filters_per_width)
-    filters = random.normal(0, 0.1, (len(widths), widths.max(), settings.dimensions))
-    filters[::2, 0, 0] += 1
-    filters[1::2, 0, 1] += 1
+    forms = 1 + len(settings.stem_letters)
+    filters = random.normal(0, 0.1, (len(widths), widths.max(), forms, settings.dimensions))
+    filters[::2, 0, :, 0] += 1
+    filters[1::2, 0, :, 1] += 1 / forms
     filters[np.arange(widths.max()) >= widths[:, None]] = 0
     odds = (labels.sum() + 0.01) / (len(labels) - labels.sum() + 1)
     weights = [
@@ -175,11 +199,14 @@ def _untrained(
         random.normal(10 / len(widths), 0.2, len(widths)),
         np.log([odds]),
     ]
-    return ConvolutionalClassifier(buckets, *(part.astype(np.float32) for part in weights))
+    weights = [part.astype(np.float32) for part in weights]
+    return ConvolutionalClassifier(settings.stem_letters, buckets, *weights)
 
 
 def train(
-    pieces: Sequence[Tokens], labels: np.ndarray, settings: NetworkSettings = NetworkSettings()
+    pieces: Sequence[HashedTexts],
+    labels: np.ndarray,
+    settings: NetworkSettings = NetworkSettings(),
 ) -> ConvolutionalClassifier:
     """Fit all weights by back-propagation: Adam for the filters, plain descent for the embeddings.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.convolution import ConvolutionalClassifier, NetworkSettings, train
+from playlog.llm.convolution import ConvolutionalClassifier, HashedTexts, NetworkSettings, train
 from playlog.llm.frames import (
     map_texts,
     never_null,
@@ -25,7 +25,6 @@ from playlog.llm.frames import (
     without,
     workspace,
 )
-from playlog.llm.words import Tokens, fold
 from playlog.operators.joins import salted_join
 from playlog.operators.ranking import first_per
 from playlog.scratch import materialize
@@ -86,7 +85,7 @@ def fit_classifier(
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, marks = [], []
         for piece in text_slices(batches):
-            pieces.append(Tokens.of(fold(piece["text"])))
+            pieces.append(HashedTexts.of(piece["text"], settings.stem_letters))
             marks += piece["toxic"].to_pylist()
         weights = vars(train(pieces, np.array(marks, int), settings))
         yield pa.record_batch({"weights": [pickle.dumps(weights)]})
@@ -105,7 +104,7 @@ def score_documents(documents: DataFrame, model: ConvolutionalClassifier) -> Dat
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        return [ConvolutionalClassifier(**shared.value).scores(Tokens.of(fold(texts)))]
+        return [ConvolutionalClassifier(**shared.value).scores(texts)]
 
     return map_texts(documents.select(row_key(), "lang", valid_text()), score, "score double")
 

@@ -55,6 +55,11 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return as_lists(words.filter(filled), offsets_of(filled)[pieces.offsets.to_numpy()])
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+
+
 def rolling_hashes(hashes: np.ndarray, width: int, base: int = FIRST_BASE) -> np.ndarray:
     """The Rabin-Karp hash of every ``width`` consecutive values: their polynomial in ``base``.
 
@@ -80,12 +85,15 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
+        return cls.spelled(texts)[0]
+
+    @classmethod
+    def spelled(cls, texts: pa.Array) -> tuple[Tokens, pa.Array]:
+        """The tokens, and the words of their vocabulary."""
         words = split_words(texts)
         coded = words.flatten().dictionary_encode()
-        spellings = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
-        lengths = np.diff(words.offsets.to_numpy()).astype(np.int64)
-        return cls(vocabulary, coded.indices.to_numpy(), lengths)
+        spellings, lengths = coded.dictionary, np.diff(words.offsets.to_numpy()).astype(np.int64)
+        return cls(word_hashes(spellings), coded.indices.to_numpy(), lengths), spellings
 
     def hashes(self) -> np.ndarray:
         return self.vocabulary[self.codes]

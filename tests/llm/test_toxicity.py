@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlog.llm.convolution import ConvolutionalClassifier, NetworkSettings, train
+from playlog.llm.convolution import ConvolutionalClassifier, HashedTexts, NetworkSettings, train
 from playlog.llm.queries import toxicity_scores
 from playlog.llm.toxicity import (
     SampleBound,
@@ -16,7 +16,6 @@ from playlog.llm.toxicity import (
     draw_sample,
     drop_toxic,
 )
-from playlog.llm.words import Tokens
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, sample_rows
 
 SPOKEN = "doc_id long, text string, lang string"
@@ -30,21 +29,22 @@ EXAMPLES = [
 MARKS = [(1000 + n, int(n % 4 == 0)) for n in range(400)]
 
 
-def tokens(texts):
-    return Tokens.of(pa.array(texts, pa.string()))
+def hashed(texts):
+    return HashedTexts.of(pa.array(texts, pa.string()), NetworkSettings().stem_letters)
 
 
 def test_gradients_equal_finite_differences():
-    sample, labels = tokens(["a b c a", "c b", "b a a c", ""]), np.array([1, 0, 1, 0])
+    texts = ["a b c a", "c b", "b a a c", ""]
+    sample, labels = hashed(texts), np.array([1, 0, 1, 0])
     weights = vars(train([sample], labels, NetworkSettings(steps=3)))
-    precise = {name: part.astype(float) for name, part in list(weights.items())[1:]}
+    precise = {name: part.astype(float) for name, part in list(weights.items())[2:]}
     model = ConvolutionalClassifier(**weights | precise)
     dense, rows, by_row = model.gradients(model.windows(sample), labels)
     embedded = np.zeros_like(model.embeddings)
     np.add.at(embedded, rows, by_row)
 
     def loss():
-        return -np.log(abs(1 - labels - model.scores(sample))).mean()
+        return -np.log(abs(1 - labels - model.scores(pa.array(texts)))).mean()
 
     for part, gradient in zip([*model.dense_weights(), model.embeddings], [*dense, embedded]):
         # Weights that are fixed at zero stay out, since windows tie on them.
@@ -57,8 +57,14 @@ def test_gradients_equal_finite_differences():
 def test_wide_filters_learn_word_order():
     phrases = ["fizz buzz", "buzz fizz"]
     texts = [f"{prose(n, 6, 30)} {phrases[n % 2]} {prose(n + 0.5, 6, 30)}" for n in range(600)]
-    model = train([tokens(texts[:400])], np.arange(400) % 2)
-    assert np.mean((model.scores(tokens(texts[400:])) > 0.5) == np.arange(200) % 2) > 0.95
+    model = train([hashed(texts[:400])], np.arange(400) % 2)
+    assert np.mean((model.scores(pa.array(texts[400:])) > 0.5) == np.arange(200) % 2) > 0.95
+
+
+def test_an_inflection_that_no_training_text_holds_is_known_by_its_stem():
+    texts = [f"{prose(n, 20, 300)} {('pléasant', 'gröbnik')[n % 2]}{n}" for n in range(300)]
+    model = train([hashed(texts[:200])], np.arange(200) % 2)
+    assert ((model.scores(pa.array(texts[200:])) > 0.5) == np.arange(100) % 2).all()
 
 
 def test_odd_rows_are_scored_and_an_insult_at_the_end_of_a_long_text_is_found(spark):
