@@ -4,7 +4,8 @@ Parser events cut a page into lines, one per block of text, and count the tags s
 ratios of text to tags are smoothed with a Gaussian and clustered in two; the upper cluster is
 content (Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios", 2010). The content region
 is the element that holds most of these lines side by side, which brings along an article's headings
-and short paragraphs. Text that the markup itself declares to be page furniture counts for nothing.
+and short paragraphs. Text that the markup itself declares to be page furniture counts for nothing,
+nor do boxes that are shaped like readers' comments or adverts, whose ratios are those of prose.
 """
 
 from __future__ import annotations
@@ -12,8 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,203 +21,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.frames import map_texts, valid_text
+from playlog.llm.html_lines import ARTICLES, HEADINGS, PROSE, Element, Line, Page, read_page
 from playlog.llm.words import offsets_of
 
-# HTML elements by their part in a page.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset(
-    """a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label
-    mark nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var
-    wbr""".split()
-)
-_UNSEEN = frozenset(
-    """audio button canvas datalist iframe noframes noscript object script select style svg template
-    textarea title video""".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_ARTICLES = frozenset(["article", "main"])
-_CONTAINERS = _ARTICLES | {"body", "center", "div", "form", "section", "td"}
-# The open elements that a start tag ends, besides an open paragraph.
-_IMPLIED_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-
-# ARIA roles of page furniture, and the words by which class names and ids announce it.
-_FURNITURE_ROLES = frozenset(
-    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
-    search""".split()
-)
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
-    breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr header
-    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply respond share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
-)
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Far beyond Unicode, and too long for Python to read as a number.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,}")
-
 # Content beside the page's title counts so many times when the region is chosen.
 _TITLE_WEIGHT = 3
-# A block with more than this share of its text inside links is part of a menu.
-_MENU_LINK_SHARE = 0.7
-_PROSE = _HEADINGS | {"blockquote", "p", "pre"}
-
-
-@dataclass(slots=True, eq=False)
-class _Element:
-    """An element and its lines, from ``first`` up to ``end``."""
-
-    tag: str
-    parent: _Element | None
-    first: int
-    end: int = 0
-    style_class: str | None = None
-    furniture: bool = False
-    unseen: bool = False
-    in_article: bool = False
-
-
-@dataclass(slots=True)
-class _Line:
-    text: str
-    tags: int
-    links: int
-    linked_chars: int
-    block: _Element
-
-    def is_menu(self) -> bool:
-        """Whether it is mostly links. A heading or paragraph may well be one single link."""
-        is_prose = self.block.tag in _PROSE and self.links < 2
-        return self.linked_chars > _MENU_LINK_SHARE * len(self.text) and not is_prose
-
-
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-
-
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    words = _NAME_WORDS.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-    return {word.lower() for word in words}
-
-
-class _LineReader(HTMLParser):
-    """Collects lines and the extents of elements from parser events, however broken the nesting."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.lines: list[_Line] = []
-        self.elements = [_Element("body", None, 0)]
-        self._open, self._open_tags = self.elements[:], Counter()
-        self._pieces: list[str] = []
-        self._tags = self._links = self._linked = 0
-        self._in_link = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _INLINE or tag in _UNSEEN:
-            self._open_inline(tag, dict(attrs))
-        elif tag not in ("html", "head", "body"):
-            self._end_line()
-            if tag not in _VOID:
-                self._open_block(tag, dict(attrs))
-        self._tags += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
-        self._in_link &= tag != "a"
-        if self._open_tags[tag]:
-            while self._pop().tag != tag:
-                pass
-        elif tag in ("p", "br"):
-            self._end_line()
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._linked += self._in_link * len(data.strip())
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do. The base class fails on unknown kinds."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        while self._open:
-            self._pop()
-
-    def _open_inline(self, tag: str, attributes: dict[str, str | None]) -> None:
-        """Inline elements are followed only if they hide text, or nest within one that does."""
-        if tag == "a" and "href" in attributes:
-            self._in_link, self._links = True, self._links + 1
-        is_furniture = self._open[-1].tag not in _PROSE and _names(attributes) & _FURNITURE_NAMES
-        hides = tag in _UNSEEN or is_furniture or _is_hidden(attributes) or self._open_tags[tag]
-        if hides and tag not in _VOID:
-            self._push(tag).unseen = True
-
-    def _open_block(self, tag: str, attributes: dict[str, str | None]) -> None:
-        while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
-            self._pop()
-        element, names = self._push(tag), _names(attributes)
-        element.style_class = attributes.get("class")
-        element.unseen |= _is_hidden(attributes)
-        element.in_article |= tag in _ARTICLES or bool(names & _ARTICLE_NAMES)
-        signs = names & _FURNITURE_NAMES | {tag} & _FURNITURE
-        if element.in_article:
-            signs.discard("header")
-        if tag in _ARTICLES and self._open_tags[tag] == 1:
-            # An outermost article is often classed by its topics or by what lies beside it.
-            signs &= {"comment", "reply", "sponsored"}
-        element.furniture = bool(signs) or attributes.get("role") in _FURNITURE_ROLES
-
-    def _push(self, tag: str) -> _Element:
-        parent = self._open[-1]
-        element = _Element(tag, parent, len(self.lines))
-        element.unseen, element.in_article = parent.unseen, parent.in_article
-        self.elements.append(element)
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        return element
-
-    def _pop(self) -> _Element:
-        self._end_line()
-        element = self._open.pop()
-        element.end = len(self.lines)
-        self._open_tags[element.tag] -= 1
-        self._in_link &= element.unseen
-        return element
-
-    def _end_line(self) -> None:
-        block = self._open[-1]
-        if self._pieces and not block.unseen:
-            if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(_Line(text, self._tags, self._links, self._linked, block))
-                self._tags = self._links = 0
-            self._pieces, self._linked = [], 0
-
-
-def _totals(values: np.ndarray) -> Callable[[_Element], int]:
+_NAVIGATION_LINKS = 3
+_SITE_NAME_WORDS = 3
+# A name, date or slogan is no longer than this.
+_LABEL_CHARS = 60
+# Whole lines that announce comments or adverts, in English, German, French and Spanish.
+_ANNOUNCEMENT = re.compile(
+    r"""[\W\d]*(readers?'?\ )?
+        (comments?|responses?|replies|kommentare?|commentaires?|comentarios?
+        |advert|advertisement|sponsored|anzeige|werbung|publicité|publicidad)[\W\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
+
+def _totals(values: np.ndarray) -> Callable[[Element], int]:
     """For one value per line, a function that sums those of an element."""
     before = offsets_of(values).tolist()
     return lambda element: before[element.end] - before[element.first]
 
 
-def _outwards(element: _Element | None) -> Iterator[_Element]:
+def _outwards(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
 
 
-def _text_sizes(lines: list[_Line], elements: list[_Element], is_title: np.ndarray) -> np.ndarray:
+def _navigation(lines: list[Line]) -> np.ndarray:
+    """Which lines belong to an unbroken run of several links."""
+    marks = []
+    for is_menu, group in groupby(lines, Line.is_menu):
+        links = [line.links for line in group]
+        marks += [is_menu and sum(links) >= _NAVIGATION_LINKS] * len(links)
+    return np.array(marks, bool)
+
+
+def _masthead(lines: list[Line], navigation: np.ndarray) -> slice:
+    """The site's name and slogan: a short heading right above the navigation at the top."""
+    end, lengths = int(navigation.argmax()), [len(line.text) for line in lines]
+    if sum(lengths[:end]) > sum(lengths[end:]):
+        return slice(0)
+    for start in reversed(range(max(end - 2, 0), end)):
+        line = lines[start]
+        if line.block.in_article or len(line.text) > _LABEL_CHARS:
+            break
+        if line.block.tag in HEADINGS and line.text.count(" ") < _SITE_NAME_WORDS:
+            return slice(start, end)
+    return slice(0)
+
+
+def _is_title(line: Line, tab_title: str) -> bool:
+    """Whether it is a top heading, or a lower one that makes up most of the tab's title."""
+    echoed = len(tab_title) < 2 * len(line.text) and line.text in tab_title
+    is_headline = line.block.tag in HEADINGS and line.text.count(" ") >= _SITE_NAME_WORDS
+    return line.block.tag == "h1" or is_headline and echoed
+
+
+def _second_titles(lines: list[Line], navigation: np.ndarray) -> np.ndarray:
+    """For a page without a title: the headings of the second rank in boxes without navigation."""
+    links_in = _totals(navigation)
+    return np.array([line.block.tag == "h2" and not links_in(line.block.box) for line in lines])
+
+
+def _text_sizes(page: Page, is_title: np.ndarray) -> np.ndarray:
     """The characters of each line, or 0 if the markup rules it out."""
+    lines, elements = page.lines, page.elements
     sizes = np.array([len(line.text) for line in lines])
     text_in, titles_in = _totals(sizes), _totals(is_title)
     for element in elements[1:]:
@@ -226,7 +98,7 @@ def _text_sizes(lines: list[_Line], elements: list[_Element], is_title: np.ndarr
         element.furniture &= element.tag == "header" or not wraps
         element.furniture |= element.parent.furniture
     sizes *= [not (line.block.furniture or line.is_menu()) for line in lines]
-    declared = [one for one in elements if one.tag in _ARTICLES and titles_in(one)]
+    declared = [one for one in elements if one.tag in ARTICLES and titles_in(one)]
     if declared := [one for one in declared if not one.furniture]:
         sizes[: declared[0].first] = sizes[max(one.end for one in declared) :] = 0
     return sizes
@@ -250,41 +122,82 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return values > ordered[between.argmax()]
 
 
-def _content_region(
-    lines: list[_Line], elements: list[_Element], content: np.ndarray, is_title: np.ndarray
-) -> _Element:
-    """The container with the most content of its own, widened to its article or to its title.
+def _dense_lines(lines: list[Line], sizes: np.ndarray, sigma: float) -> np.ndarray:
+    # Lengths of paragraphs span orders of magnitude, so ratios are compared on a log scale.
+    ratios = np.log1p(sizes / np.maximum([line.tags for line in lines], 1))
+    # Smoothing lifts a short line between long ones, but must not sink a long one.
+    return upper_cluster(np.maximum(smooth(ratios, sigma), ratios))
+
+
+def _is_signature(line: Line) -> bool:
+    """Whether it looks like the name or date on a reader's post, rather than a line of prose."""
+    is_loose = line.block.tag in ("div", "li") and line.block.end - line.block.first > 1
+    names_someone = line.block.tag in ("div", "p") and 0 < line.linked_chars < len(line.text)
+    is_label = line.styled and len(line.text) <= _LABEL_CHARS and line.text[-1] not in ".!?"
+    return is_label and (is_loose and not line.is_menu() or names_someone)
+
+
+def _is_inset(box: Element, lines: list[Line], only_insets: bool) -> bool:
+    """Whether a box is announced as comments or an advert, is signed, or only heads such boxes."""
+    first, before = lines[box.first], lines[box.first - 1]
+    if first.block.box is box and _ANNOUNCEMENT.fullmatch(first.text):
+        # One of an article's own sections may well be called "Responses".
+        return not (first.block.tag in HEADINGS and box.continues(before.block.box))
+    is_headed = first.block.tag in HEADINGS
+    edges = [lines[min(box.first + 1, box.end - 1)]] if is_headed else [first, lines[box.end - 1]]
+    return is_headed and only_insets or any(
+        line.block.box is box and _is_signature(line) and (line.block.tag == "li" or not is_headed)
+        for line in edges
+    )
+
+
+def _insets(page: Page, content: np.ndarray, is_title: np.ndarray) -> np.ndarray:
+    """Which lines lie in boxes of comments or adverts, after the article's first paragraph."""
+    lines, inset = page.lines, np.zeros(len(page.lines), bool)
+    is_prose = (content > _LABEL_CHARS) & [line.block.tag not in HEADINGS for line in lines]
+    is_prose[: is_title.argmax()] = False
+    if not is_title.any() or not is_prose.any():
+        return inset
+    opening, titles_in = int(is_prose.argmax()), _totals(is_title)
+    with_prose, with_insets = {lines[index].block.box for index in np.flatnonzero(is_prose)}, set()
+    # Inner boxes come first, so that each box knows what is left within it.
+    for box in reversed(page.elements):
+        if box.box is not box or not opening < box.first < box.end:
+            continue
+        is_article = titles_in(box) or box.continues(lines[opening].block.box)
+        if not is_article and _is_inset(box, lines, box in with_insets and box not in with_prose):
+            inset[box.first : box.end] = True
+            with_insets.add(box.parent.box)
+        elif box in with_prose:
+            with_prose.add(box.parent.box)
+    return inset
+
+
+def _content_region(lines: list[Line], content: np.ndarray, is_title: np.ndarray) -> Element:
+    """The box with the most content of its own, widened to its article or to its title.
 
     An article's paragraphs lie side by side, while comments and teasers each have their own box.
     """
-    holders, votes, titles_in = {}, Counter(), _totals(is_title)
-    for one in elements:
-        holds = one.tag in _CONTAINERS and one.end - one.first > 1 or one.tag in _ARTICLES
-        holders[one] = one if holds or not one.parent else holders[one.parent]
+    votes, titles_in = Counter(), _totals(is_title)
     for line, size in zip(lines, content.tolist()):
-        votes[holders[line.block]] += size
-    for holder in {holders[lines[index].block] for index in np.flatnonzero(is_title)}:
-        votes[holder] *= _TITLE_WEIGHT
+        votes[line.block.box] += size
+    for box in {lines[index].block.box for index in np.flatnonzero(is_title)}:
+        votes[box] *= _TITLE_WEIGHT
     best = max(votes, key=votes.get)
-
-    def is_sequel(other: _Element) -> bool:
-        alike = (other.tag, other.style_class) == (best.tag, best.style_class)
-        return alike and other.parent is best.parent and other is not best
-
-    if (best.style_class or best.tag == "section") and any(map(is_sequel, votes)):
+    if any(other.continues(best) for other in votes):
         best = best.parent
     around = list(_outwards(best))[:-1]
     articles = [one for one in around if one.tag == "article"]
     return [*articles, *(one for one in around if titles_in(one) or one.tag == "main"), best][0]
 
 
-def _unboxed(lines: list[_Line], content: np.ndarray, body: _Element) -> range:
+def _unboxed(lines: list[Line], content: np.ndarray, body: Element) -> range:
     """Where no element sets the article apart: the span of content and prose right in the body."""
     loose = [
         index
         for index, line in enumerate(lines)
         if line.block is body
-        or line.block.parent is body and (content[index] or line.block.tag in _PROSE)
+        or line.block.parent is body and (content[index] or line.block.tag in PROSE)
     ]
     ends = loose if content[loose].any() else [*loose, *np.flatnonzero(content)]
     return range(min(ends), max(ends) + 1)
@@ -292,18 +205,25 @@ def _unboxed(lines: list[_Line], content: np.ndarray, body: _Element) -> range:
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The blocks of one page's article, joined by line breaks."""
-    reader = _LineReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("&#0", html or ""))
-    reader.close()
-    lines, elements = reader.lines, reader.elements
-    is_title = np.array([line.block.tag == "h1" for line in lines], bool)
-    if not lines or not (sizes := _text_sizes(lines, elements, is_title)).any():
+    page = read_page(html or "")
+    if not (lines := page.lines):
         return ""
-    # Lengths of paragraphs span orders of magnitude, so ratios are compared on a log scale.
-    ratios = np.log1p(sizes / np.maximum([line.tags for line in lines], 1))
-    # Smoothing lifts a short line between long ones, but must not sink a long one.
-    content = sizes * upper_cluster(np.maximum(smooth(ratios, sigma), ratios))
-    region = _content_region(lines, elements, content, is_title & (sizes > 0))
+    navigation = _navigation(lines)
+    masthead = _masthead(lines, navigation)
+    is_title = np.array([_is_title(line, page.tab_title) for line in lines])
+    is_title[masthead] = False
+    sizes = _text_sizes(page, is_title)
+    sizes[masthead] = 0
+    if not sizes.any():
+        return ""
+    if not sizes[is_title].any():
+        is_title = _second_titles(lines, navigation)
+    is_title &= sizes > 0
+
+    dense = _dense_lines(lines, sizes, sigma)
+    sizes[_insets(page, sizes * dense, is_title)] = 0
+    content = sizes * dense
+    region = _content_region(lines, content, is_title)
     chosen = range(region.first, region.end) if region.parent else _unboxed(lines, content, region)
     return "\n".join(lines[index].text for index in chosen if sizes[index])
 

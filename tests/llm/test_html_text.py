@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import product
 
 import numpy as np
 import pytest
@@ -49,6 +50,50 @@ def test_the_article_is_found_in_common_layouts(layout):
     assert main_text(f"<html>{head}<body>{LAYOUTS[layout]}</body></html>").split("\n") == BLOCKS
 
 
+POSTS = {
+    "name above": "<div><b>reader</b><p>{}</p></div>",
+    "name below": "<div><p>{}</p><small>reader, 2 May</small></div>",
+    "linked name": "<div><p><a href=u>reader</a> 2 May<p>{}</p><a href=r>Reply</a></div>",
+    "listed": "<ol><li><cite>reader</cite><p>{}</p></ol>",
+}
+
+
+@pytest.mark.parametrize("post", POSTS)
+def test_comments_adverts_and_mastheads_are_known_without_any_names(post):
+    thread = "".join(POSTS[post].format(prose(n, 200)) for n in range(3))
+    thread = f"<div><h3>Your views</h3>{thread}</div>"
+    advert = f"<div><p>Anzeige<p>{prose(3, 30)}</div>"
+    top = f"<div><h1>Daily Site</h1><p>All that is new</div><ul>{MENU}</ul>"
+    for rank, wrapper, inside in product(("h1", "h2"), ("div", "main"), (True, False)):
+        article = ARTICLE.replace("<h2>", f"{advert}<h2>").replace("h1>", f"{rank}>")
+        middle = f"<div>{article}{thread}</div>" if inside else f"<div>{article}</div>{thread}"
+        page = f"<div>{top}<{wrapper}>{middle}</{wrapper}><div><p>{prose(4, 30)}{MENU}</div></div>"
+        assert main_text(page).split("\n") == BLOCKS
+
+
+def test_a_lower_heading_that_the_tab_echoes_is_the_title():
+    title, body = "Rain is expected on Monday", [prose(1, 30), prose(2, 30)]
+    article = "<div><h3>{}</h3><div><p>{}<p>{}</div></div>".format(title, *body)
+    page = f"<title>{title} | Site</title>{article}<div><h3>About</h3><p>{prose(3, 40)}</div>"
+    assert main_text(page).split("\n") == [title, *body]
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<section><h2>Causes</h2><p>{0}</section><section><h2>Responses</h2><p>{1}</section>",
+        "<div><h2>1066 AD</h2><p>{0}<p>{1}<p><a href=s>Source</a> page 3</div>",
+        "<div><p><b>A bold heading</b><p>{0}<p>{1}</div>",
+        "<div><h2>Part</h2><div><p>{0}<p>{1}</div><div><p>Advertisement<p>Buy</div></div>",
+        "<ul><li><b>Term</b><p>{0}<li><b>Other term</b><p>{1}</ul>",
+    ],
+)
+def test_parts_of_an_article_that_resemble_comments_stay(part):
+    paragraphs = [prose(5, 40), prose(6, 40)]
+    found = main_text(f"<div>{ARTICLE}</p>{part.format(*paragraphs)}</div>").split("\n")
+    assert set(found) >= {*BLOCKS, *paragraphs} and "Buy" not in found
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -69,9 +114,10 @@ def test_text_rules(html, text):
 
 
 PIECES = "<p> </p> <div> </div> <nav> <li> <h1> <a href=x> <script> </body> <![x <!-- &# < word"
+MORE_PIECES = [" ", "<span hidden>", "<br/>", "<article>", "<h2>", "<b>", MENU, prose(1, 20)]
 
 
-@given(st.lists(st.sampled_from([*PIECES.split(), " ", "<span hidden>", "<br/>", "<article>"])))
+@given(st.lists(st.sampled_from([*PIECES.split(), *MORE_PIECES])))
 def test_broken_markup_gives_tidy_lines(pieces):
     text = main_text("".join(pieces))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
