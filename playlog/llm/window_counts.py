@@ -13,18 +13,23 @@ the text. So windows travel in arrays:
 One 64-bit hash picks the bucket, and an independent one tells windows apart within it. Buckets keep
 their size as the corpus grows, so a window is mistaken for another about once in 10**13 times.
 
-More buckets make the arrays shorter, down to one window a row at a few terabytes. Their length goes
-with the square of ``block_bytes``, so for such a corpus choose blocks as large as memory allows.
+With millions of blocks and buckets, the arrays would shrink to one window each, and the bucket of a
+common word would hear from every block. So entries travel as in a tree aggregation, through
+*relays* that each sum up some blocks' entries for a range of buckets. The depth of the tree keeps
+every group at about the size of a block, and has no effect on the totals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,13 +52,16 @@ from playlog.session import shuffle_partitions
 # A task needs about sixty times this much memory. Buckets are sized to need no more.
 BLOCK_BYTES = 4 << 20
 _BLOCK_BYTES_PER_WINDOW = 4
+# A block sends one array for so much of its text. By default, relays begin at about 100 GB.
+_BLOCK_BYTES_PER_ARRAY = 256
+_MIN_FAN = 64
 
 # Nearly all counts fit into a byte. This byte stands for the next of those that do not.
 _ESCAPE = 255
 _NUMBERS = "struct<small: binary, large: array<long>>"
 
 _BLOCK = "block long, words long, lengths array<long>, vocabulary binary, codes binary"
-_QUESTIONS = f"block long, bucket long, hashes binary, own {_NUMBERS}"
+_QUESTIONS = f"block long, bucket long, homes binary, hashes binary, own {_NUMBERS}"
 _ANSWERS = f"block long, bucket long, others {_NUMBERS}, nonzero long"
 
 
@@ -129,6 +137,84 @@ def _combined(
     return examples, ranks, totals
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to one of ``fan ** hops`` buckets, each hop picking one of ``fan`` ranges of them.
+
+    All stops but the last are relays. A relay is a bucket to its senders and a block to the next.
+    """
+
+    fan: int
+    hops: int
+
+    @classmethod
+    def to(cls, buckets: int, max_fan: int, sweeps: int) -> Route:
+        """The shortest route to at least so many buckets, with whole ranges in each sweep."""
+        hops = next(hops for hops in count(1) if max_fan**hops >= buckets)
+        return cls(ceil(buckets ** (1 / hops) / sweeps) * sweeps, hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan**self.hops
+
+    @property
+    def onward(self) -> Route:
+        return Route(self.fan, self.hops - 1)
+
+    def send(
+        self, sender: int, lane: int, homes: np.ndarray, hashes: np.ndarray, own: np.ndarray
+    ) -> pa.RecordBatch:
+        """A row per next stop, for entries sorted by home. Senders of one ``lane`` share relays."""
+        span = self.onward.buckets
+        stops = homes // span * span + lane % span
+        runs = run_offsets(stops)
+        rows, is_last = len(runs) - 1, self.hops == 1
+        return pa.record_batch(
+            {
+                "block": np.full(rows, sender),
+                "bucket": stops[runs[:-1]],
+                "homes": pa.nulls(rows, pa.binary()) if is_last else _as_binary(homes, runs),
+                "hashes": _as_binary(hashes, runs),
+                "own": _pack_numbers(own, runs),
+            }
+        )
+
+
+def _replies(asked: pa.Table, others: np.ndarray, offsets: np.ndarray, nonzero: int) -> pa.Table:
+    return pa.table(
+        {
+            "block": asked["block"],
+            "bucket": asked["bucket"],
+            "others": _pack_numbers(others, offsets),
+            "nonzero": nonzero * (np.arange(len(asked)) == 0),
+        }
+    )
+
+
+class _Relay:
+    """Entries that meet on their way, sorted so that their order of arrival does not matter."""
+
+    def __init__(self, asked: pa.Table, combine: np.ufunc):
+        self._asked = asked
+        self._own, self._offsets = _unpack_numbers(asked["own"])
+        self._homes = _from_binary(asked["homes"].combine_chunks(), np.int64)
+        self._hashes = _from_binary(asked["hashes"].combine_chunks(), np.uint64)
+        self._order = np.lexsort((self._hashes, self._homes))
+        self._runs = run_offsets(self._homes[self._order], self._hashes[self._order])
+        self._sums = combine.reduceat(self._own[self._order], self._runs[:-1])
+
+    def questions(self, route: Route) -> pa.RecordBatch:
+        number, examples = self._asked["bucket"][0].as_py(), self._order[self._runs[:-1]]
+        return route.send(number, number, self._homes[examples], self._hashes[examples], self._sums)
+
+    def answers(self, received: pa.Table) -> pa.Table:
+        beyond, _ = _unpack_numbers(received.sort_by("bucket")["others"])
+        totals = np.empty_like(self._own)
+        totals[self._order] = np.repeat(self._sums + beyond, np.diff(self._runs))
+        nonzero = pc.sum(received["nonzero"]).as_py()
+        return _replies(self._asked, totals - self._own, self._offsets, nonzero)
+
+
 @dataclass(frozen=True)
 class Tally:
     """What to total.
@@ -143,36 +229,21 @@ class Tally:
     combine: np.ufunc
     sweeps: int = 1
 
-    def questions(self, block: Block, width: int, buckets: int, sweep: int) -> pa.RecordBatch:
+    def questions(self, block: Block, width: int, route: Route, sweep: int) -> pa.RecordBatch:
         windows, values = self.windows(block, width)
         hashes = windows.hashes()
         # Buckets ascend with the hash, so answers sorted by bucket are sorted by hash.
-        homes = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-        due = np.flatnonzero(homes * self.sweeps // buckets == sweep)
+        homes = ((hashes >> 32) * np.uint64(route.buckets) >> 32).view(np.int64)
+        due = np.flatnonzero(homes * self.sweeps // route.buckets == sweep)
         examples, _, own = _combined(hashes[due], values[due], self.combine)
-        examples = due[examples]
-        runs = run_offsets(homes[examples])
-        return pa.record_batch(
-            {
-                "block": np.full(len(runs) - 1, block.number),
-                "bucket": homes[examples[runs[:-1]]],
-                "hashes": _as_binary(windows.hashes(SECOND_BASE)[examples], runs),
-                "own": _pack_numbers(own, runs),
-            }
-        )
+        sent, lane = due[examples], xxhash.xxh3_64_intdigest(block.number.to_bytes(8))
+        return route.send(block.number, lane, homes[sent], windows.hashes(SECOND_BASE)[sent], own)
 
     def answers(self, bucket: pa.Table) -> pa.Table:
         own, offsets = _unpack_numbers(bucket["own"])
         hashes = _from_binary(bucket["hashes"].combine_chunks(), np.uint64)
         _, ranks, totals = _combined(hashes, own, self.combine)
-        return pa.table(
-            {
-                "block": bucket["block"],
-                "bucket": bucket["bucket"],
-                "others": _pack_numbers(totals[ranks] - own, offsets),
-                "nonzero": np.count_nonzero(totals) * (np.arange(len(bucket)) == 0),
-            }
-        )
+        return _replies(bucket, totals[ranks] - own, offsets, np.count_nonzero(totals))
 
     def totals(self, block: Block, answers: pa.Table) -> Iterator[Totals]:
         for width in self.widths:
@@ -206,17 +277,31 @@ def _token_blocks(texts: DataFrame, block_bytes: int, lower: bool) -> DataFrame:
     return texts.mapInArrow(tokenise, schema)
 
 
-def _sweep(blocks: DataFrame, tally: Tally, width: int, buckets: int, sweep: int) -> DataFrame:
+def _answered(questions: DataFrame, tally: Tally, route: Route) -> DataFrame:
+    def answer(bucket: pa.Table) -> pa.Table:
+        return tally.answers(bucket)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        return pa.table(_Relay(asked, tally.combine).questions(route.onward))
+
+    def pass_back(asked: pa.Table, received: pa.Table) -> pa.Table:
+        return _Relay(asked, tally.combine).answers(received)
+
+    stops = questions.groupBy("bucket")
+    if route.hops == 1:
+        return stops.applyInArrow(answer, _ANSWERS)
+    beyond = _answered(stops.applyInArrow(pass_on, _QUESTIONS), tally, route.onward)
+    return stops.cogroup(beyond.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _sweep(blocks: DataFrame, tally: Tally, width: int, route: Route, sweep: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in Block.unpacked(batch):
-                yield tally.questions(block, width, buckets, sweep)
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        return tally.answers(bucket)
+                yield tally.questions(block, width, route, sweep)
 
-    by_bucket = blocks.mapInArrow(ask, _QUESTIONS).groupBy("bucket")
-    return by_bucket.applyInArrow(answer, _ANSWERS).withColumn("width", F.lit(width))
+    answers = _answered(blocks.mapInArrow(ask, _QUESTIONS), tally, route)
+    return answers.withColumn("width", F.lit(width))
 
 
 class CountedCorpus:
@@ -233,8 +318,10 @@ class CountedCorpus:
         words = self._blocks.agg(F.sum("words")).first()[0] or 0
         tasks = tally.sweeps * shuffle_partitions(texts.sparkSession)
         buckets = max(words * _BLOCK_BYTES_PER_WINDOW // block_bytes, tasks)
+        max_fan = max(block_bytes // _BLOCK_BYTES_PER_ARRAY, _MIN_FAN)
+        self.route = Route.to(buckets, max_fan, tally.sweeps)
         self._answers = union_all(
-            scratch.keep(_sweep(self._blocks, tally, width, buckets, sweep))
+            scratch.keep(_sweep(self._blocks, tally, width, self.route, sweep))
             for width in tally.widths
             for sweep in range(tally.sweeps)
         )
