@@ -1,7 +1,8 @@
 """The text operators with their production settings, as functions of ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``, each
-as ``<name>.parquet``. Every query covers its whole table.
+as ``<name>.parquet``. Every query covers its whole table. Where SQL can state a result, it stands
+beside the query, in DuckDB's dialect.
 """
 
 from __future__ import annotations
@@ -98,12 +99,55 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS t
+    FROM documents
+), split AS (
+    SELECT doc_id, regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS words FROM lowered
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 4 OR place = 1
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other_id
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other_id FROM documents
+    UNION
+    SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+)
+SELECT doc_id,
+       (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+       min(other_id) AS component_id
+FROM reached GROUP BY doc_id
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where links need 85% Jaccard similarity of 4-word shingles."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(4, 0.85))
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+EQUAL_TEXTS_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the largest id that has the very same text."""
     return find_copies(read_table(spark, data_dir, "documents"), keep="largest")
@@ -114,6 +158,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mix(read_table(spark, data_dir, "documents")).report()
 
 
+KEPT_WORDS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), passages AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead = 13 AS is_whole
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT *, is_whole AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats FROM passages
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone
+    FROM judged
+)
+SELECT doc_id,
+       count(word) AS n_words,
+       count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps once 13-word passages of earlier documents are removed."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=13)
