@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from playlog.operators.codes import Codes
 from playlog.operators.joins import skew_join
 from playlog.scratch import Scratch, materialize
 
@@ -91,36 +92,62 @@ def page_rank(
     return named.join(parts, "source", "left").select("node", score.alias("score"))
 
 
+def _wishes(votes: DataFrame, labels: DataFrame, round_no: int) -> DataFrame:
+    """Each ``node`` whose votes elect another label, that ``wanted`` one, and ``has_turn``."""
+    # Two successive rounds take opposite halves, so that no node waits long for its turn.
+    has_turn = f"node = voter and pmod(xxhash64(name, {round_no // 2}), 2) = {round_no % 2}"
+    cast = votes.selectExpr("node", "voter", "weight", f"{has_turn} as has_turn")
+    # Unless told otherwise, Spark would broadcast all labels through the driver in every round.
+    return (
+        skew_join(cast, labels.toDF("voter", "label").hint("shuffle_hash"), "voter")
+        .groupBy("node", "label")
+        .agg(
+            F.expr("sum(weight) as weight"),
+            F.expr("bool_or(node = voter) as is_own"),
+            F.expr("bool_or(has_turn) as has_turn"),
+        )
+        .groupBy("node")
+        .agg(
+            F.expr("min_by(label, (-weight, not is_own, label)) as wanted"),
+            F.expr("max_by(label, is_own) as label"),
+            F.expr("bool_or(has_turn) as has_turn"),
+        )
+        .where("wanted != label")
+        .drop("label")
+    )
+
+
 def propagate_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Communities of an undirected graph ``source, target, weight``, as ``node`` and ``label``.
 
     A node wants the label with the most weight among its neighbours, and its own on a tie. If all
     moved at once, neighbours could swap labels for ever, so each round lets only a half of them
     move, chosen by hash. It ends when no node wants to move; ``max_rounds`` before that is an
-    error.
+    error. Votes are counted again only for nodes that wait for their turn or saw a neighbour move.
     """
     ends = "inline(array((source as node, target as voter), (target as node, source as voter)))"
-    # Decimal sums do not depend on the order of addition, so equal votes stay equal.
-    ties = edges.where("source != target").selectExpr(ends, "cast(weight as decimal(18, 9))")
-    own = ties.selectExpr("node", "node as voter", "cast(0 as decimal(18, 9))").distinct()
+    edges = edges.where("source != target").select("source", "target", "weight")
     with Scratch(edges.sparkSession) as scratch:
+        nodes = scratch.keep(edges.selectExpr("explode(array(source, target)) as name").distinct())
+        codes = Codes(nodes, scratch.keep)
+        # Decimal sums do not depend on the order of addition, so equal votes stay equal.
+        ties = codes.encode(edges, "source", "target").selectExpr(
+            ends, "cast(weight as decimal(18, 9))", "null as name"
+        )
+        own = codes.encode(nodes.selectExpr("name", "name as node"), "node").selectExpr(
+            "node", "node as voter", "cast(0 as decimal(18, 9))", "name"
+        )
         votes = scratch.keep(ties.union(own))
-        labels = votes.where("node = voter").selectExpr("node", "node as label")
+        labels, due = votes.where("node = voter").selectExpr("node", "node as label"), votes
         for round_no in range(max_rounds):
-            # Two successive rounds take opposite halves, so that no node waits long for its turn.
-            has_turn = f"pmod(xxhash64(node, {round_no // 2}), 2) = {round_no % 2}"
-            elected = (
-                skew_join(votes, labels.toDF("voter", "label"), "voter")
-                .groupBy("node", "label")
-                .agg(F.expr("sum(weight) as weight"), F.expr("bool_or(node = voter) as is_own"))
-                .groupBy("node")
-                .agg(
-                    F.expr("min_by(label, (-weight, not is_own, label)) as wanted"),
-                    F.expr("max_by(label, is_own) as label"),
-                )
-                .selectExpr("node", f"if({has_turn}, wanted, label) label", "wanted != label moved")
-            )
-            labels, restless = _keep_and_test(scratch, elected)
+            wishes = _wishes(due, labels, round_no).withColumn("moved", F.lit(True))
+            wishes, restless = _keep_and_test(scratch, wishes)
             if not restless:
-                return materialize(labels)
+                return materialize(codes.decode(labels, "node", "label"))
+            moves = wishes.where("has_turn").select("node", "wanted")
+            changed = labels.join(moves, "node", "left")
+            labels = scratch.keep(changed.selectExpr("node", "coalesce(wanted, label) as label"))
+            stirred = skew_join(votes, moves.selectExpr("node as voter"), "voter", "left_semi")
+            unsure = scratch.keep(stirred.select("node").union(wishes.select("node")).distinct())
+            due = skew_join(votes, unsure, "node", "left_semi")
     raise RuntimeError(f"The labels have not settled after {max_rounds} rounds.")

@@ -11,6 +11,14 @@ from playlog.operators.graphs import connected_components, page_rank, propagate_
 from playlog.queries import discovery
 from playlog.schemas import ARTIST
 from tests.helpers import assert_same_rows, frame, run_sql, stored_play, tuples, write_tables
+from tests.traffic import traffic
+
+NAME_BYTES = 512
+
+
+def long_name(number: str) -> str:
+    """SQL for a node's name of ``NAME_BYTES``, which does not compress."""
+    return " || ".join(f"sha2(concat({part}, ':', {number}), 512)" for part in range(4))
 
 
 def test_a_long_shuffled_chain_is_one_component(spark):
@@ -89,6 +97,19 @@ def test_labels_settle_in_a_graph_whose_sides_would_swap_them_for_ever(spark):
         propagate_labels(edges, max_rounds=1)
 
 
+def test_labels_are_not_collected_round_after_round(spark, tmp_path):
+    next_corner = "id div 3 * 3 + (id + 1) % 3"
+    triangles = spark.range(900).selectExpr(
+        f"{long_name('id')} source", f"{long_name(next_corner)} target", "1 weight"
+    )
+    with traffic(spark, tmp_path) as moved:
+        settled = propagate_labels(triangles)
+    labels = dict(tuples(settled))
+    assert all(labels[source] == labels[target] for source, target, _ in tuples(triangles))
+    assert len(set(labels.values())) == 300
+    assert moved["collected_bytes"] < 900 * NAME_BYTES
+
+
 def test_scenes_are_recovered_despite_a_star_whom_everyone_hears(spark, tmp_path):
     random = Random(3)
     scenes = [[f"{scene}{n:02}" for n in range(15)] for scene in "abc"]
