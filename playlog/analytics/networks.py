@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.analytics.credits import lead_links
+from playlog.operators.codes import Codes
 from playlog.operators.graphs import connected_components, page_rank
 from playlog.operators.joins import skew_join
 from playlog.operators.sessions import successions
@@ -78,17 +79,21 @@ def influence_ranks(played: DataFrame, links: DataFrame, iterations: int = 20) -
     Steps count within sessions only, from each lead of a track to each other lead of the next.
     ``in_weight`` is the number of steps that lead to an artist.
     """
-    leads = lead_links(links)
-    from_artist = skew_join(successions(played), leads.toDF("track_id", "source"), "track_id")
+    codes = Codes(lead_links(links).select("artist_id"))
+    leads = materialize(codes.encode(lead_links(links), "artist_id"))
+    # Hash joins stream the steps, which are many, where a merge would sort and spill them.
+    hashed = leads.hint("shuffle_hash")
+    from_artist = skew_join(successions(played), hashed.toDF("track_id", "source"), "track_id")
     flows = materialize(
-        skew_join(from_artist, leads.toDF("next_track_id", "target"), "next_track_id")
+        skew_join(from_artist, hashed.toDF("next_track_id", "target"), "next_track_id")
         .where("source != target")
         .groupBy("source", "target")
         .agg(F.expr("sum(times) as weight"))
     )
     inflow = flows.groupBy(F.expr("target as node")).agg(F.expr("sum(weight) as in_weight"))
-    return (
+    ranks = (
         page_rank(leads.selectExpr("artist_id as node").distinct(), flows, iterations)
         .join(inflow, "node", "left")
         .selectExpr("node as artist_id", "score", "coalesce(in_weight, 0) as in_weight")
     )
+    return codes.decode(ranks, "artist_id")

@@ -10,6 +10,8 @@ from playlog.operators.joins import skew_join
 from playlog.scratch import Scratch, materialize
 
 _ITERATIONS_PER_WRITE = 5
+# No real node has a negative code.
+_BASE = "-1L"
 
 
 def _keep_and_test(scratch: Scratch, rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -59,35 +61,38 @@ def page_rank(
     A node without outgoing edges spreads its score evenly. Each score is held in two parts: what
     the node received along edges, and a base that all nodes have in common. The base is one more
     node of the graph, so that an iteration is one join and one sum, with no total to wait for.
+    Iterations move integer codes, however long the names of the nodes are.
     """
     node_count = max(nodes.count(), 1)
-    # Real nodes get a prefix, which leaves the empty name to the base.
-    named = nodes.selectExpr("node", "concat('+', node) as source")
-    edges = edges.selectExpr("concat('+', source) source", "concat('+', target) target", "weight")
-    outgoing = edges.groupBy("source").agg(F.expr("sum(weight) as outgoing"))
-    passed_on = skew_join(edges, outgoing, "source").select(
-        "source", "target", (F.expr("weight / outgoing") * damping).alias("share")
-    )
-    spread = named.join(outgoing, "source", "left_anti").select(
-        "source", F.lit(""), F.lit(damping / node_count)
-    )
-    base = nodes.sparkSession.range(1, numPartitions=1).selectExpr("'' as source")
+    codes = Codes(nodes.select("node").union(edges.select("source")))
+    named = codes.encode(nodes.selectExpr("node", "node as source"), "source")
+    base = nodes.sparkSession.range(1, numPartitions=1).selectExpr(f"{_BASE} as source")
 
     with Scratch(nodes.sparkSession) as scratch:
-        direct = scratch.keep(passed_on.union(spread).union(base.selectExpr("source", "''", "0d")))
-        from_base = direct.groupBy("target").sum("share").selectExpr("''", "*")
+        edges = edges.select("source", "target", "weight")
+        edges = scratch.keep(codes.encode(edges, "target", "source"))
+        outgoing = edges.groupBy("source").agg(F.expr("sum(weight) as outgoing"))
+        passed_on = skew_join(edges, outgoing.hint("shuffle_hash"), "source").select(
+            "source", "target", (F.expr("weight / outgoing") * damping).alias("share")
+        )
+        spread = named.join(outgoing, "source", "left_anti").select(
+            "source", F.expr(_BASE), F.lit(damping / node_count)
+        )
+        direct = scratch.keep(passed_on.union(spread).union(base.selectExpr("source", _BASE, "0d")))
+        from_base = direct.groupBy("target").sum("share").selectExpr(_BASE, "*")
         links = scratch.keep(direct.union(from_base))
-        restart = F.when(F.col("target") == "", (1 - damping) / node_count).otherwise(0)
+        restart = F.when(F.expr(f"target = {_BASE}"), (1 - damping) / node_count).otherwise(0)
         received = F.expr("sum(share * part)") + restart
         parts = base.withColumn("part", F.lit(1 / node_count))
         for done in range(iterations):
             if done % _ITERATIONS_PER_WRITE == 0:
                 parts = scratch.keep(parts)
-            parts = skew_join(links, parts, "source").groupBy("target").agg(received)
-            parts = parts.toDF("source", "part")
+            # A hash join streams the links, where a merge would sort and spill them every time.
+            arriving = skew_join(links, parts.hint("shuffle_hash"), "source")
+            parts = arriving.groupBy("target").agg(received).toDF("source", "part")
         parts = materialize(parts)
 
-    common = parts.where("source = ''").select("part").scalar()
+    common = parts.where(f"source = {_BASE}").select("part").scalar()
     score = F.expr("coalesce(part, 0)") + common
     return named.join(parts, "source", "left").select("node", score.alias("score"))
 

@@ -69,6 +69,19 @@ def test_page_rank_with_and_without_dead_ends(spark, edges):
     assert dict(tuples(ranked)) == pytest.approx(plain_page_rank(set("abc"), weights), rel=1e-12)
 
 
+def test_further_iterations_of_page_rank_do_not_shuffle_the_names(spark, tmp_path):
+    ring = spark.range(2000).selectExpr(
+        f"{long_name('id')} source", f"{long_name('(id + 1) % 2000')} target", "1 weight"
+    )
+    shuffled = {}
+    for iterations in (1, 6):
+        with traffic(spark, tmp_path / str(iterations)) as moved:
+            ranked = tuples(page_rank(ring.selectExpr("source as node"), ring, iterations))
+        assert [score for _, score in ranked] == pytest.approx([1 / 2000] * 2000)
+        shuffled[iterations] = moved["shuffled_bytes"]
+    assert (shuffled[6] - shuffled[1]) / 5 < 2000 * NAME_BYTES / 4
+
+
 def test_influence_follows_the_steps_between_artists(spark, data_dir):
     leads, weights = defaultdict(set), Counter()
     lead_links = run_sql(data_dir, "FROM track_artist WHERE artist_position = 0")
