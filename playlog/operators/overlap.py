@@ -11,7 +11,8 @@ for Near Duplicate Detection", 2008. Members are ordered only by tiers of simila
 that no set, however large, has to be sorted or collected in one place.
 
 A search for the best partners has only low thresholds to prune by. It therefore counts the pairs of
-ordinary members outright, and prunes only the common ones.
+ordinary members outright, and prunes only the common ones. Those pairs far outnumber the rows, so a
+small set counts all of its own in one task, which only the contenders for a place leave.
 """
 
 from __future__ import annotations
@@ -20,13 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.operators.joins import salted_join, skew_join
-from playlog.operators.ranking import top_per
+from playlog.operators.partners import OTHER, OWN, count_contenders
+from playlog.operators.ranking import number_rows, top_per
 from playlog.scratch import Scratch, materialize
 from playlog.session import shuffle_partitions
 
 # A member of at most so many sets is ordinary: counting its pairs costs less than bounding them.
 ORDINARY_SETS = 1000
+# A set of at most so many members is small: the holders of its ordinary members fit in one task.
+SMALL_SET = 1000
 
+_PAIRS_PER_TASK = 4_000_000
 _TIERS_PER_DOUBLING = 4
 _PAIR = ("set_id", "other_id", "size", "other_size")
 _SMALLER_FIRST = "(size < other_size or (size = other_size and set_id < other_id))"
@@ -138,22 +143,43 @@ def similar_pairs(memberships: DataFrame, threshold: float) -> DataFrame:
     return sets.measure(candidates).where(f"similarity {reached}")
 
 
-def _ordinary_overlaps(members: DataFrame) -> DataFrame:
-    """How many of the given members each pair of coded sets has ``shared``, counted once a pair."""
-    holders = members.groupBy("member").agg(
-        F.expr("sort_array(collect_list(struct(set_id, size, common))) as holders")
-    )
+def _holders(members: DataFrame, tasks: int) -> DataFrame:
     # These rows multiply, so they are dealt out evenly, however few bytes they take.
+    by_member = members.select("member", *OWN).repartition(tasks, "member").groupBy("member")
+    return by_member.agg(F.expr("sort_array(collect_list(struct(size, common, set_id))) holders"))
+
+
+def _all_overlaps(holders: DataFrame) -> DataFrame:
+    """How many members each pair of holders has ``shared``: counted once, and listed both ways."""
+    mirrored = """inline(array(
+        struct(set_id, size, common, other_id, other_size, other_common),
+        struct(other_id as set_id, other_size as size, other_common as common,
+               set_id as other_id, size as other_size, common as other_common)))"""
     return (
-        holders.repartition(shuffle_partitions(members.sparkSession))
-        .selectExpr("holders", "posexplode(holders) as (place, one)")
+        holders.selectExpr("holders", "posexplode(holders) as (place, one)")
         .selectExpr("*", "explode(sequence(place, size(holders) - 1)) as later")
         .where("later > place")
         .selectExpr("one.*", "holders[later] as other")
-        .groupBy("set_id", "size", "common", "other.set_id", "other.size", "other.common")
+        .groupBy(*OWN, "other.set_id", "other.size", "other.common")
         .count()
-        .toDF("set_id", "size", "common", "other_id", "other_size", "other_common", "shared")
+        .toDF(*OWN, *OTHER, "shared")
+        .selectExpr(mirrored, "shared")
+    )
+
+
+def _ordinary_overlaps(members: DataFrame, places: int, small: int, tasks: int) -> DataFrame:
+    """How many of the given members coded sets have ``shared``, for all pairs that may be placed.
+
+    Two large sets meet again and again, so their count is summed up from many tasks.
+    """
+    lists = [f"holders.{own} as {other}" for own, other in zip(OWN, OTHER)]
+    meetings = (
+        _holders(members, tasks)
+        .selectExpr(f"filter(holders, one -> one.size <= {small}) as counting", *lists)
+        .selectExpr("inline(counting)", *OTHER)
     )
+    among_large = _all_overlaps(_holders(members.where(f"size > {small}"), tasks))
+    return count_contenders(meetings, places, small, tasks).union(among_large)
 
 
 def _best(pairs: DataFrame, places: int) -> DataFrame:
@@ -194,32 +220,32 @@ def _with_common_overlap(counted: DataFrame, members: DataFrame, places: int) ->
     return candidates.union(added).groupBy(*_PAIR).agg(F.expr("sum(shared) as shared"))
 
 
-def most_similar(memberships: DataFrame, places: int, ordinary: int = ORDINARY_SETS) -> DataFrame:
+def most_similar(
+    memberships: DataFrame, places: int, ordinary: int = ORDINARY_SETS, small: int = SMALL_SET
+) -> DataFrame:
     """For each set, the overlapping sets with the highest Jaccard similarity; ties by lowest id.
 
     Pairs are counted directly over the members of at most ``ordinary`` sets, which is a bounded
-    cost per row. All other members are common, and are pruned. The result is exact for any such
-    bound.
+    cost per row. All other members are common, and are pruned. Only sets of at most ``small``
+    members are gathered in one task. The result is exact for any such bounds.
     """
-    with Scratch(memberships.sparkSession) as scratch:
+    spark = memberships.sparkSession
+    with Scratch(spark) as scratch:
         memberships = scratch.keep(memberships)
-        common = memberships.groupBy("member").count().where(F.col("count") > ordinary)
-        marked = skew_join(memberships, common.toDF("member", "holders"), "member", "left")
-        # Codes ascend with the ids, so they break ties alike.
-        codes = materialize(
-            marked.groupBy("set_id")
-            .agg(F.expr("count(*) as size"), F.expr("count(holders) as common"))
-            .orderBy("set_id")
-            .withColumn("code", F.monotonically_increasing_id())
+        held = scratch.keep(memberships.groupBy("member").agg(F.expr("count(*) as holders")))
+        is_common = F.col("holders") > ordinary
+        marked = skew_join(memberships, held.where(is_common), "member", "left")
+        work = held.where(~is_common).selectExpr("coalesce(sum(holders * holders), 0)").first()[0]
+        tasks = max(shuffle_partitions(spark), work // _PAIRS_PER_TASK)
+        sizes = marked.groupBy("set_id").agg(
+            F.expr("count(*) as size"), F.expr("count(holders) as common")
         )
+        # Codes ascend with the ids, so they break ties alike.
+        codes = number_rows(sizes.orderBy("set_id"), "code").hint("shuffle_hash")
         coded = salted_join(marked, codes, "set_id", spread_by="member")
-        coded = coded.withColumn("set_id", F.col("code"))
-        mirrored = """inline(array(
-            struct(set_id, size, common, other_id, other_size, other_common),
-            struct(other_id as set_id, other_size as size, other_common as common,
-                   set_id as other_id, size as other_size, common as other_common)))"""
-        pairs = _ordinary_overlaps(coded.where("holders is null")).selectExpr(mirrored, "shared")
-        if not codes.where("common > 0").isEmpty():
+        coded = scratch.keep(coded.selectExpr("code set_id", "size", "common", "member", "holders"))
+        pairs = _ordinary_overlaps(coded.where("holders is null"), places, small, tasks)
+        if not held.where(is_common).isEmpty():
             pairs = _with_common_overlap(scratch.keep(pairs), coded.where("holders > 0"), places)
         best = materialize(_best(pairs, places))
     for side in ("set_id", "other_id"):
