@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from playlog.analytics.credits import lead_links
 from playlog.functions.times import as_utc
 from playlog.learning.scores import report_scores
-from playlog.operators.joins import salted_join
+from playlog.operators.codes import Codes
+from playlog.operators.joins import hot_keys, probe, salted_join, with_salt
 from playlog.operators.overlap import most_similar
 from playlog.operators.ranking import number_rows, top_per
 from playlog.plans.run import Run
 from playlog.schemas import PLAYED, TRACK_ARTIST, TableSpec
+from playlog.session import shuffle_partitions
 from playlog.sources.store import Store
 
 ARTIST_NEIGHBOURS = TableSpec(
@@ -62,15 +64,30 @@ def popular_candidates(heard: DataFrame, places: int) -> DataFrame:
 
 def taste_candidates(heard: DataFrame, model: DataFrame) -> DataFrame:
     """Each heard artist scores its neighbours, the higher the more it was played."""
+    # Coded rows look far smaller on disk than they are, and would be broadcast.
+    model = model.hint("shuffle_hash")
     return salted_join(heard, model, "artist_id", spread_by="listener_id").selectExpr(
         "listener_id", "neighbour_id as artist_id", "log1p(plays) * similarity as score"
     )
 
 
 def best_unheard(candidates: DataFrame, heard: DataFrame, places: int) -> DataFrame:
+    """Each listener's unheard artists with the highest summed scores.
+
+    Candidates are shuffled once, by listener, so that each task can sum, exclude and rank its own.
+    Those of a very busy listener are cut into parts by artist.
+    """
     pair = ["listener_id", "artist_id"]
-    scored = candidates.groupBy(*pair).agg(F.expr("sum(score) as score"))
-    unheard = scored.join(heard, pair, "left_anti")
+    offered = candidates.selectExpr(*pair, "score", "false as is_heard")
+    marked = offered.union(heard.dropna(subset=pair).selectExpr(*pair, "null", "true"))
+    unheard = (
+        with_salt(marked, "listener_id", hot_keys(probe(heard), "listener_id"), "artist_id")
+        .repartition(shuffle_partitions(heard.sparkSession), "listener_id", "_salt")
+        .groupBy(*pair, "_salt")
+        .agg(F.expr("sum(score) as score"), F.expr("bool_or(is_heard) as is_heard"))
+        .where("not is_heard")
+        .select(*pair, "score")
+    )
     return top_per(unheard, ["listener_id"], "score desc, artist_id", places)
 
 
@@ -87,13 +104,20 @@ def recommend(store: Store, cutoff: datetime, places: int = 10) -> DataFrame:
         return recommended.join(later, ["listener_id", "artist_id"], "left_semi").count()
 
     with Run(store.spark, "recommend artists") as run:
-        heard = run.keep(artist_plays(played.where(is_early), links))
+        early = run.keep(artist_plays(played.where(is_early), links))
+        codes = Codes(early.select("artist_id"), run.keep)
+        heard = run.keep(codes.encode(early, "artist_id"))
+
+        def best(candidates: DataFrame) -> DataFrame:
+            return codes.decode(best_unheard(candidates, heard, places), "artist_id")
+
         popular = run.start(lambda: run.keep(popular_candidates(heard, places)))
-        baseline = run.start(lambda: hits(best_unheard(popular.result(), heard, places)))
+        baseline = run.start(lambda: hits(best(popular.result())))
+        neighbours = run.keep(fit_neighbours(heard))
         model = store.table(ARTIST_NEIGHBOURS)
-        model.replace(fit_neighbours(heard))
-        candidates = taste_candidates(heard, model.read()).union(popular.result())
-        store.table(RECOMMENDATIONS).replace(best_unheard(candidates, heard, places))
+        model.replace(codes.decode(neighbours, "artist_id", "neighbour_id"))
+        candidates = taste_candidates(heard, neighbours).union(popular.result())
+        store.table(RECOMMENDATIONS).replace(best(candidates))
         recommended = store.read(RECOMMENDATIONS)
         report_scores(model, "hits", hits(recommended), baseline.result())
     return recommended

@@ -67,6 +67,13 @@ def _salts(column: str, hot: Mapping[Any, int]) -> Column:
     return salts
 
 
+def with_salt(
+    rows: DataFrame, column: str, hot: Mapping[Any, int], spread_by: Column | str
+) -> DataFrame:
+    """Add a ``_salt`` that cuts the rows of each ``hot`` value of a column into parts."""
+    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), _salts(column, hot)))
+
+
 def probe(rows: DataFrame) -> DataFrame:
     """Enough of the rows to tell the hot keys. It decides what is salted, never what is joined."""
     return rows.sample(0.02, seed=1)
@@ -87,7 +94,7 @@ def salted_join(
     their own details are copied for each salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    salts = _salts(keys[0], hot_keys(probe(plays), keys[0]) if hot is None else hot)
-    salted = plays.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    hot = hot_keys(probe(plays), keys[0]) if hot is None else hot
+    salted = with_salt(plays, keys[0], hot, spread_by)
+    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(keys[0], hot) - 1)))
     return skew_join(salted, copied, [*keys, "_salt"], how).drop("_salt")

@@ -19,7 +19,7 @@ from playlog.learning.genres import (
     learn_genres,
     predict_genres,
 )
-from playlog.learning.recommend import ARTIST_NEIGHBOURS, recommend
+from playlog.learning.recommend import ARTIST_NEIGHBOURS, best_unheard, recommend
 from playlog.learning.scores import latest_scores
 from playlog.learning.skips import SKIP_EFFECTS, learn_skips
 from playlog.learning.sound_clusters import SOUND_CLUSTERS, assign_clusters, learn_clusters
@@ -33,6 +33,7 @@ from playlog.schemas import (
     SOUND_MEASURES,
     TRACK_ARTIST,
 )
+from playlog.scratch import materialize
 from playlog.sources.history import history_entries, read_history_files
 from playlog.sources.inputs import adopt
 from tests.helpers import (
@@ -42,11 +43,13 @@ from tests.helpers import (
     millis_of,
     records,
     run_sql,
+    settings,
     stored_artist,
     stored_play,
     tuples,
     values,
 )
+from tests.traffic import traffic
 
 
 @pytest.fixture
@@ -80,6 +83,24 @@ def test_recommendations_hit_more_often_than_the_most_popular_artists(store, lar
     assert (scores["model"], scores["baseline"]) == (hits, baseline)
 
 
+def test_candidates_are_shuffled_once_even_with_a_very_busy_listener(spark, tmp_path):
+    candidates = spark.range(100_000).selectExpr(
+        "if(id < 50000, 0, id div 500) as listener_id", "id as artist_id", "double(id) as score"
+    )
+    # A range counts as partitioned by its id, which rows that come out of a join do not.
+    candidates = materialize(candidates)
+    heard = candidates.where("artist_id % 10 = 9").drop("score")
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks), traffic(spark, tmp_path) as moved:
+        found = tuples(best_unheard(candidates, heard, 9), "listener_id", "place", "artist_id")
+    last = {0: 49_999} | {n: 500 * n + 499 for n in range(100, 200)}
+    assert found == [(n, place, last[n] - place) for n in last for place in range(1, 10)]
+    assert moved["shuffled_rows"] < 130_000
+
+
 def test_every_unheard_artist_is_offered_if_there_are_few_and_later_plays_add_none(store):
     fill(store, TRACK_ARTIST, [(artist, artist, 0) for artist in "abcz"])
     plays = [(1, 1, "a"), (2, 1, "b"), (2, 2, "c"), (2, 100, "z"), (3, 100, "a")]
