refresh_artist_monthly: run each join of a refresh only once

Symptom: A refresh read the whole play table three times and the touched months three times.
Evidence: At ten times sf0.1, a second search for hit tracks ran the join with the changed tracks again (2.7 million rows), and listing the changes joined the old months again (1.2 million rows, 42 MB shuffled).
Fix: Both joins share one search for hit tracks, and the touched monthly rows are computed once for the table and for the returned changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1286 -> 989 s, shuffle 5.53 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.19 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 505 -> 505 MB; at 6 GB of input CPU 4733 -> 3140 s, shuffle 41.90 -> 36.39 GB, spill 0.00 -> 0.00 GB, read 32.23 -> 25.88 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 1 GB of input CPU 982 -> 962 s, shuffle 5.18 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.84 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,11 @@ def count_monthly_plays(played: DataFrame, *groups: Column | str, zone: str = UT
 
 
 def dated_plays_with(
-    played: DataFrame, details: DataFrame, how: str = "inner", zone: str = UTC
+    played: DataFrame,
+    details: DataFrame,
+    how: str = "inner",
+    zone: str = UTC,
+    hot: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Each dated play with its ``year``, its ``month`` and the ``details`` of its track.
 
@@ -46,18 +52,20 @@ def dated_plays_with(
     listeners, so it would cost a shuffle and still need the salt.
     """
     dated = played.where("played_at is not null")
-    joined = salted_join(dated, details, "track_id", how, spread_by="played_at")
+    joined = salted_join(dated, details, "track_id", how, hot, spread_by="played_at")
     return joined.select("*", *year_and_month("played_at", zone))
 
 
-def monthly_totals(played: DataFrame, credits: DataFrame, zone: str = UTC) -> DataFrame:
+def monthly_totals(
+    played: DataFrame, credits: DataFrame, zone: str = UTC, hot: Mapping[str, int] | None = None
+) -> DataFrame:
     """The ``plays`` and ``ms_listened`` of each listener, month and artist.
 
     Plays without a time or without ``credits`` are left out. A track with two leads counts fully
-    for both.
+    for both. A caller who knows the ``hot`` tracks saves the pass over the plays that finds them.
     """
     return (
-        dated_plays_with(played, credits, zone=zone)
+        dated_plays_with(played, credits, zone=zone, hot=hot)
         .withColumnsRenamed({"year": "year_played", "month": "month_played"})
         .groupBy(*MONTHLY_KEY)
         .agg(F.expr("sum(weight) as plays"), F.expr("sum(duration_ms) as ms_listened"))

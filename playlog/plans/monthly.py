@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from playlog.analytics.credits import MONTHLY_KEY, lead_credits, monthly_totals, top_artists
 from playlog.functions.times import UTC, as_utc
-from playlog.operators.joins import salted_join
+from playlog.operators.joins import hot_keys, probe, salted_join
 from playlog.plans.merging import require_valid
 from playlog.plans.run import Run, count_rows, reported
 from playlog.schemas import ARTIST, PLAYED, STAMPS, TRACK, TRACK_ARTIST, TableSpec
+from playlog.scratch import materialize
 from playlog.sources.store import Store, Table, Version
 
 log = logging.getLogger(__name__)
@@ -141,6 +142,7 @@ def add_to_monthly(table: Table, delta: DataFrame, run_time: datetime, **notes:
             "updated": F.expr("if(sec_before = ms_listened div 1000, updated, run_time)"),
         }
     )
+    after = materialize(table.spec.conform(after, "sec_before"))
     untouched = stored.join(delta, key, "left_anti")
     touched = table.spec.conform(after.where("plays > 0"))
     table.replace(untouched.unionByName(touched), only=months, **notes)
@@ -181,8 +183,11 @@ def _delta_since(
     excess = run.keep(excess, changed_credits="true")
     if not run.counts["changed_credits"]:
         return gained
-    affected = salted_join(_read(store, now, PLAYED), excess, "track_id", "left_semi")
-    overstated = monthly_totals(affected, excess, zone)
+    played = _read(store, now, PLAYED)
+    # Both joins share the hot tracks. Probing for the second would run the first one twice.
+    hot = hot_keys(probe(played), "track_id")
+    affected = salted_join(played, excess, "track_id", "left_semi", hot, spread_by="played_at")
+    overstated = monthly_totals(affected, excess, zone, hot)
     return _difference(gained, overstated, MONTHLY_KEY, "plays", "ms_listened")
 
 

@@ -28,6 +28,7 @@ from tests.helpers import (
     tuples,
     values,
 )
+from tests.traffic import traffic
 
 JANUARY = millis_of("2024-01-31T23:30:00Z")
 MARCH = millis_of("2024-03-15T12:00:00Z")
@@ -91,6 +92,37 @@ def test_a_refresh_applies_late_plays_new_durations_and_new_leads(spark, small_s
     assert refresh_monthly(spark, small_store.folder, TUESDAY).isEmpty()
 
 
+def test_a_new_duration_costs_one_probe_and_one_read_of_the_plays(spark, small_store, tmp_path):
+    stored = 5000
+    fill(small_store, PLAYED, [stored_play(1, MARCH + offset, "t1") for offset in range(stored)])
+    rebuild_monthly(spark, small_store.folder, MONDAY)
+    longer = frame(spark, TRACK, [stored_track("t1", duration_ms=3000)])
+    stage_and_merge(small_store, TRACK, longer, TUESDAY)
+    with traffic(spark, tmp_path / "log") as moved:
+        changes = refresh_monthly(spark, small_store.folder, TUESDAY)
+    assert tuples(changes, *SECONDS, "sec_before") == [(3, "a1", 15_000, 9995)]
+    assert moved["read_rows"] < 2.5 * stored
+
+
+def test_the_changes_of_a_refresh_are_not_read_from_the_old_months_again(spark, small_store):
+    rebuild_monthly(spark, small_store.folder, MONDAY)
+    late = frame(spark, PLAYED, [stored_play(1, JANUARY + 2, "t1")])
+    stage_and_merge(small_store, PLAYED, late, TUESDAY)
+    changes = refresh_monthly(spark, small_store.folder, TUESDAY)
+    assert tuples(changes, *SECONDS, "sec_before") == [(1, "a1", 5, 3)]
+    assert not any(f"/{ARTIST_MONTHLY.name}/" in path for path in changes.inputFiles())
+
+
+def test_a_refresh_with_repeated_undated_and_no_longer_credited_plays(spark, small_store):
+    odd = [(1, 0, None, "t1"), stored_play(1, 1, None), *[stored_play(1, MARCH, "t1")] * 2]
+    fill(small_store, PLAYED, odd)
+    rebuild_monthly(spark, small_store.folder, MONDAY)
+    fill(small_store, TRACK_ARTIST, [("t1", "a3", 0), (None, "a3", 0)])
+    changes = refresh_monthly(spark, small_store.folder, TUESDAY)
+    assert tuples(changes, *SECONDS, "sec_before") == [(3, "a1", 0, 3), (3, "a3", 3, None)]
+    assert tuples(small_store.read(ARTIST_MONTHLY), *SECONDS, "plays") == [(3, "a3", 3, 2)]
+
+
 def test_the_top_artist_of_a_month(spark, store):
     pictures = {"a1": images("large", "medium", "small"), "a2": images("large"), "a3": None}
     fill(store, ARTIST, [stored_artist(key, images=value) for key, value in pictures.items()])

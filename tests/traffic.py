@@ -14,7 +14,7 @@ _REPORT_BYTES = 20_000
 
 @contextmanager
 def traffic(spark, folder: Path) -> Iterator[Counter]:
-    """Holds ``shuffled_rows``, ``shuffled_bytes`` and ``collected_bytes`` once the block ends."""
+    """Ends with ``read_rows``, ``shuffled_rows``, ``shuffled_bytes``, ``collected_bytes``."""
     folder.mkdir(exist_ok=True)
     jvm, context, totals = spark._jvm, spark._jsc.sc(), Counter()
     conf = context.getConf().set("spark.eventLog.compress", "false")
@@ -34,6 +34,7 @@ def traffic(spark, folder: Path) -> Iterator[Counter]:
     for line in (folder / "events").read_text().splitlines():
         if task := json.loads(line).get("Task Metrics"):
             totals.update(
+                read_rows=task["Input Metrics"]["Records Read"],
                 shuffled_rows=task["Shuffle Write Metrics"]["Shuffle Records Written"],
                 shuffled_bytes=task["Shuffle Write Metrics"]["Shuffle Bytes Written"],
                 collected_bytes=max(0, task["Result Size"] - _REPORT_BYTES),
