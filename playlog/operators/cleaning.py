@@ -99,19 +99,23 @@ def screen_plays(
     tracks: DataFrame,
     window_ms: int = REPLAY_WINDOW_MS,
     per: Sequence[str] = (),
+    no_track_only: Sequence[str] = (),
 ) -> DataFrame:
     """Give each play an ``outcome``, in place of its track's details.
 
     The outcome is ``no_track`` if its track is not among the clean ``tracks``; ``replay`` if one of
     the listener's replays marks its millisecond, whatever their tracks; and ``kept`` otherwise.
     A marked millisecond has its number of ``replays``, and the latest play that one of them
-    repeats as ``replayed_ms``.
+    repeats as ``replayed_ms``. The columns named in ``no_track_only`` keep their values only for
+    that outcome, so that all other plays are rid of them after the first join.
     """
     plays = plays.drop(*(name for name in NAME_IN_PLAY.values() if name != "track_id"))
     known = tracks.selectExpr(*per, "id as track_id", "true as _known")
     # Keys that include the page are small by nature.
     join = skew_join if per else salted_join
     matched = join(plays, known, ["track_id", *per], "left")
+    for name in no_track_only:
+        matched = matched.withColumn(name, F.when(F.isnull("_known"), F.col(name)))
     marks = (
         skew_join(_replays(plays, window_ms, per), known, [*per, "track_id"])
         .groupBy(*per, *PLAYED.key)

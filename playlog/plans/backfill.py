@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators.cleaning import screen_plays
 from playlog.operators.enrichment import Lookup, look_up
-from playlog.operators.joins import salted_join, union_all
+from playlog.operators.joins import union_all
 from playlog.plans.load import Load, LoadResult, make_ready
 from playlog.plans.quarantine import REJECTED_ENTRIES, REJECTED_FILES
 from playlog.plans.run import count_rows, log_counts
@@ -51,10 +51,22 @@ def scan_history(
     return plays
 
 
-def _rejected_entries(entries: DataFrame, tracks: DataFrame) -> DataFrame:
-    faulty = entries.where(ENTRY_OUTCOMES["rejected"]).withColumnRenamed("outcome", "reason")
-    known = tracks.selectExpr("id as track_id")
-    unknown = salted_join(history_plays(entries, "track_uri"), known, "track_id", "left_anti")
+def _faults(entries: DataFrame) -> DataFrame:
+    """The unreadable files and the faulty entries, with the columns that quarantine records."""
+    recorded = {"status", "outcome", *REJECTED_FILES.columns, *REJECTED_ENTRIES.columns}
+    faults = entries.where(f"status = 'unreadable' or {ENTRY_OUTCOMES['rejected']}")
+    return faults.select(*(name for name in entries.columns if name in recorded))
+
+
+def _screened(entries: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Each play with its outcome. Those of unknown tracks keep their exported time and URI."""
+    plays = history_plays(entries, "track_uri").withColumnRenamed("track_uri", "exported_uri")
+    return screen_plays(plays, tracks, no_track_only=["played_at", "exported_uri"])
+
+
+def _rejected_entries(faults: DataFrame, screened: DataFrame) -> DataFrame:
+    faulty = faults.where(ENTRY_OUTCOMES["rejected"]).withColumnRenamed("outcome", "reason")
+    unknown = screened.where("outcome = 'no_track'").withColumnRenamed("exported_uri", "track_uri")
     return union_all([faulty, unknown.selectExpr("*", "'unknown_track' as reason")])
 
 
@@ -78,12 +90,13 @@ def backfill(
         files = read_history_files(spark, history, listener_id)
         entries = load.keep(history_entries(files, formats), **_SCAN_COUNTS)
         _complain_if_empty(load.counts, history)
-        load.set_aside(REJECTED_FILES, entries.where("status = 'unreadable'"), "unreadable")
+        faults = load.keep(_faults(entries))
+        load.set_aside(REJECTED_FILES, faults.where("status = 'unreadable'"), "unreadable")
         plays = history_plays(entries)
 
         load.begin_staging()
         tracks = load.stage_tracks(look_up(plays, "track_id", TRACKS, track_lookup, keep=load.keep))
         load.stage_artists_and_links(tracks, artist_lookup)
-        load.set_aside(REJECTED_ENTRIES, _rejected_entries(entries, tracks))
-        load.stage_plays(screen_plays(plays, tracks), "file_id, entry_index")
+        screened = load.stage_plays(_screened(entries, tracks), "file_id, entry_index")
+        load.set_aside(REJECTED_ENTRIES, _rejected_entries(faults, screened))
         return load.merge()

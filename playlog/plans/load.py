@@ -139,10 +139,14 @@ class Load(Run):
         """Start looking up all artists of clean tracks, stored ones too, to keep them fresh."""
         self.start(self._look_up_and_stage, tracks, artist_lookup, per)
 
-    def stage_plays(self, screened: DataFrame, row_order: str) -> None:
-        """Stage the plays whose outcome is ``kept``, and count what each cleaning rule removed."""
-        kept = cleaning.kept_plays(self.keep(screened, **cleaning.OUTCOME_COUNTS))
-        self._stage(PLAYED, cleaning.storable_plays(kept, row_order))
+    def stage_plays(self, screened: DataFrame, row_order: str) -> DataFrame:
+        """Stage the plays whose outcome is ``kept``, and count what each cleaning rule removed.
+
+        Returns all screened plays as written, for the rest of the run.
+        """
+        screened = self.keep(screened, **cleaning.OUTCOME_COUNTS)
+        self._stage(PLAYED, cleaning.storable_plays(cleaning.kept_plays(screened), row_order))
+        return screened
 
     def merge(self, on_merged: OnMerged | None = None) -> LoadResult:
         """Check the staging tables, then publish their merges in order.

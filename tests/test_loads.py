@@ -53,6 +53,7 @@ from tests.helpers import (
     values,
     write_tables,
 )
+from tests.traffic import traffic
 
 MUSIC = "Streaming_History_Audio_0.json"
 
@@ -275,6 +276,55 @@ def test_a_backfill_loads_old_plays_once_and_quarantines_the_rest(spark, landing
     assert tuples(store.read(quarantine.REJECTED_TRACKS), "id", "reason") == [("gone", "missing")]
 
 
+def backfill_files(store, tmp_path, files):
+    """Load history files, of whose tracks the service knows only ``t1``."""
+    landing = write_tables(
+        tmp_path / "landing",
+        history_files=files,
+        track_pages=[lookup_page(1, "tracks", [track_json("t1")])],
+        artist_pages=[lookup_page(1, "artists", [artist_json("a1")])],
+    )
+    lookup = RecordedLookup(landing)
+    return backfill(store.spark, landing, store.folder, MONDAY, lookup, lookup)
+
+
+def test_the_quarantine_of_a_backfill_shares_its_passes_over_the_entries(spark, store, tmp_path):
+    entries = 3000
+    unknown = [(minute * 60_000, "gone") for minute in range(entries)]
+    # A sound play and two faults, made up for the test, keep Parquet from skipping any pass.
+    files = [(1, 1, MUSIC, history_body([*unknown, (1, "t1"), (2, "")])), (2, 1, MUSIC, "[{")]
+    with traffic(spark, tmp_path / "log") as moved:
+        result = backfill_files(store, tmp_path, files)
+    assert result.counts["quarantined_history_entries"] == entries + 1
+    # One pass each for faults, ids, hot tracks, matching, replays, staging and unknown tracks.
+    assert moved["read_rows"] < 7.5 * entries
+
+
+def test_a_backfill_quarantines_odd_entries_once_and_as_they_were_exported(store, tmp_path):
+    # These broken entries and files are made up for the test.
+    noon = "2024-05-15 12:00:00+02:00"
+    entries = [
+        {"ts": noon, "track_uri": "music:track:t1"},
+        {"ts": noon, "track_uri": "music:track:gone"},
+        {"ts": noon, "track_uri": "music:track:gone"},
+        {"ts": None, "track_uri": "music:track:t1"},
+        {"ts": noon, "track_uri": "music:track:"},
+        {"ts": noon, "track_uri": None},
+        None,
+    ]
+    odd = [(2, 1, MUSIC, None), (3, 1, MUSIC, "[]"), (4, 1, None, "[]")]
+    twice, once = (1, 1, MUSIC, json.dumps(entries)), (5, 1, MUSIC, history_body([(7, "t1")]))
+    backfill_files(store, tmp_path, [twice, twice, once, *odd])
+    assert tuples(store.read(PLAYED)) == [stored_play(1, 7, "t1")]
+    assert tuples(store.read(quarantine.REJECTED_FILES)) == [(*odd[0], "unreadable", MONDAY)]
+    assert tuples(store.read(quarantine.REJECTED_ENTRIES)) == [
+        (1, 1, 1, noon, "music:track:gone", "unknown_track", MONDAY),
+        (1, 2, 1, noon, "music:track:gone", "unknown_track", MONDAY),
+        (1, 3, 1, None, "music:track:t1", "bad_time", MONDAY),
+        (1, 4, 1, noon, "music:track:", "bad_uri", MONDAY),
+    ]
+
+
 def test_tracks_without_audio_features_are_reported(spark, store, tmp_path):
     answers = [{"id": "t1", "tempo": 99}, None, {"id": "not stored", "tempo": 1}]
     landing = write_tables(tmp_path / "landing", feature_pages=[lookup_page(1, None, answers)])
