@@ -81,10 +81,19 @@ def failed_lookups(answers: DataFrame) -> DataFrame:
 
 
 def split_links(
-    links: DataFrame, artist_answers: DataFrame, artists: DataFrame, stored_links: DataFrame
+    links: DataFrame,
+    artist_answers: DataFrame,
+    artists: DataFrame,
+    stored_links: DataFrame,
+    keep: Keep = materialize,
 ) -> tuple[DataFrame, DataFrame]:
-    """The links whose artist is stored or was just found, and the new links to other artists."""
-    unknown = new_rows(artists, failed_lookups(artist_answers), ARTIST).selectExpr("id artist_id")
-    orphans = skew_join(links, unknown, "artist_id", "left_semi")
+    """The links whose artist is stored or was just found, and the new links to other artists.
+
+    The unknown artists and their links feed several joins each, so they are computed once. Where
+    they measure small, these joins shuffle neither the given nor the stored links.
+    """
+    unknown = new_rows(artists, failed_lookups(artist_answers), ARTIST)
+    unknown = keep(unknown.selectExpr("id as artist_id"))
+    orphans = keep(skew_join(links, unknown, "artist_id", "left_semi"))
     accepted = skew_join(links, unknown, "artist_id", "left_anti")
     return accepted, new_rows(stored_links, orphans, TRACK_ARTIST)

@@ -186,7 +186,7 @@ class Load(Run):
         if self.counts["artists_failed"]:
             self.set_aside(REJECTED_ARTISTS, failed_lookups(answers))
             stored = map(self.store.read, (ARTIST, TRACK_ARTIST))
-            links, rejected = split_links(links, answers, *stored)
+            links, rejected = split_links(links, answers, *stored, keep=self.keep)
             self.set_aside(REJECTED_LINKS, rejected, "unknown_artist")
         self.start(self._stage, TRACK_ARTIST, links)
 

@@ -8,8 +8,9 @@ from uuid import uuid4
 
 import pytest
 
-from playlog.operators.enrichment import id_batches, look_up
+from playlog.operators.enrichment import id_batches, look_up, split_links
 from playlog.queries.preparation import lookup_id_batches
+from playlog.schemas import ARTIST, TRACK_ARTIST
 from playlog.sources import service
 from playlog.sources.lookups import ARTISTS, RecordedLookup, ServiceLookup
 from playlog.sources.service import HttpFetch, RateLimit, fetch_pages
@@ -17,9 +18,11 @@ from tests.helpers import (
     MONDAY,
     TUESDAY,
     artist_json,
+    fill,
     frame,
     lookup_page,
     run_sql,
+    stored_artist,
     tuples,
     values,
     write_tables,
@@ -134,3 +137,27 @@ def test_a_final_failure_is_returned_and_not_raised(fake_network, outcomes, body
     script += outcomes
     assert FETCH(REQUEST) == body
     assert not script
+
+
+def split_by_artist(store, links):
+    """Only the lookup of ``found`` succeeds; ``stored`` and one link to ``gone`` are stored."""
+    fill(store, ARTIST, [stored_artist("stored")])
+    fill(store, TRACK_ARTIST, [("old", "gone", 0)])
+    failed = [(artist, "missing") for artist in ("stored", "gone", "gone", None)]
+    answers = frame(store.spark, "id string, status string", [("found", "complete"), *failed])
+    links = frame(store.spark, TRACK_ARTIST, links)
+    return split_links(links, answers, store.read(ARTIST), store.read(TRACK_ARTIST))
+
+
+def test_using_the_split_links_does_not_read_the_stored_artists_again(store):
+    for part in split_by_artist(store, [("t1", "found", 0), ("t1", "gone", 1)]):
+        assert set(part.inputFiles()).isdisjoint(store.read(ARTIST).inputFiles())
+
+
+def test_links_are_split_with_their_nulls_and_repeats(store):
+    sound = [("t1", None, 2), ("t1", "found", 0), ("t1", "found", 0), ("t1", "stored", 1)]
+    orphans = [(None, "gone", 0), ("t2", "gone", 0), ("t2", "gone", 0)]
+    accepted, rejected = split_by_artist(store, [*sound, *orphans, ("old", "gone", 0)])
+    assert tuples(accepted, *TRACK_ARTIST.columns) == sound
+    assert tuples(rejected, *TRACK_ARTIST.columns) == orphans
+    assert all(part.isEmpty() for part in split_by_artist(store, []))
